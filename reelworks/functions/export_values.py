@@ -26,6 +26,32 @@ _FORMATS = {
 }
 _FORMAT_SUFFICES = ("boolean", "binary", "array<string>")
 
+# Raw fields that are certain to read as their type. They leave out rare cases, such as 29 February.
+_PLAIN_DATE = (
+    r"[1-9][0-9]{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
+    r"|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
+_PLAIN_ELEMENT = r'(?:"[^"\\\t]*+"|[^\s,{}"\\]++)'
+_PLAIN_FORMATS = {
+    "bigint": r"-?[0-9]{1,18}",
+    "int": r"-?[0-9]{1,9}",
+    "smallint": r"-?[0-9]{1,4}",
+    "decimal(4,2)": r"-?[0-9]{1,2}\.[0-9]{2}",
+    "decimal(5,2)": r"-?[0-9]{1,3}\.[0-9]{2}",
+    "date": _PLAIN_DATE,
+    "timestamp_ntz": _PLAIN_DATE + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?",
+    "boolean": "[tf]",
+    "binary": r"\\\\x(?:[0-9a-fA-F]{2})*+",
+    "array<string>": rf"\{{(?:{_PLAIN_ELEMENT}(?:,{_PLAIN_ELEMENT})*+)?\}}",
+}
+
+
+def plain_format(data_type: str, max_length: int | None) -> str:
+    """A pattern that only raw fields match which read as the type and are short enough; not all of them do."""
+    if data_type == "string":
+        return rf"[^\t\\]{{0,{'' if max_length is None else max_length}}}+"
+    return _PLAIN_FORMATS.get(data_type, "(?!)") if max_length is None else "(?!)"
+
 
 def unescape(field: Column) -> Column:
     """The text that a raw field stands for, or null.

@@ -45,7 +45,8 @@ def array_to_text(texts: Column | str) -> Column:
     """A list in brace form. Elements are quoted only where ``text_to_array`` needs it."""
 
     def written(text: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.regexp_replace(text, r'["\\]', r"\\$0"), F.lit('"'))
+        escaped = F.replace(F.replace(text, F.lit("\\"), F.lit(r"\\")), F.lit('"'), F.lit(r'\"'))
+        quoted = F.concat(F.lit('"'), escaped, F.lit('"'))
         return F.when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(text)
 
     return F.concat(F.lit("{"), F.array_join(F.transform(texts, written), ",", "NULL"), F.lit("}"))

@@ -28,9 +28,9 @@ def _vector(*features: Column | str) -> Column:
 def early_behaviour(tables: Tables) -> DataFrame:
     """Per renter: ``day_0``, ``features`` known by the end of day 29, and the ``later_revenue`` of days 30 to 179."""
     rentals = tables.rental.select("rental_id", "customer_id", day_of("rental_date").alias("rented"))
-    payments = tables.payment.select("rental_id", "amount", day_of("payment_date").alias("paid")).join(rentals, "rental_id")
+    payments = tables.payment.select("rental_id", "amount", day_of("payment_date").alias("paid"))
     days = (
-        rentals.unionByName(payments, allowMissingColumns=True)
+        rentals.unionByName(payments.join(rentals, "rental_id"), allowMissingColumns=True)
         .groupBy("customer_id", "rented", "paid")
         .agg(F.count_if(F.isnull("paid")).alias("rentals"), F.sum("amount").alias("amount"))
         .withColumn("day_0", F.min("rented").over(Window.partitionBy("customer_id")))
@@ -61,7 +61,8 @@ def lifetime_value_model(
     A ridge regression learns from the customers who began in the first period, and is applied to
     those of the second. With nobody to learn from, it predicts 0.
     """
-    customers = materialise(early_behaviour(open_tables(spark, source)).where(in_period("day_0", learn_from, predict_until)))
+    behaviour = early_behaviour(open_tables(spark, source))
+    customers = materialise(behaviour.where(in_period("day_0", learn_from, predict_until)))
     training = customers.where(in_period("day_0", learn_from, predict_from))
     newcomers = customers.where(in_period("day_0", predict_from, predict_until))
     if training.isEmpty():
@@ -75,7 +76,7 @@ def lifetime_value_model(
 
 
 def recent_customers(rentals: DataFrame, time: datetime) -> DataFrame:
-    """Who rented in the 90 days before ``time``, with ``features`` from before it, and whether they then ``churned``."""
+    """Who rented in the 90 days before ``time``, with ``features`` from before it, and whether they ``churned``."""
     window = timedelta(days=CHURN_DAYS)
     visit = F.when(F.col("rental_date") < moment(time), day_of("rental_date"))
     days = (
@@ -86,10 +87,11 @@ def recent_customers(rentals: DataFrame, time: datetime) -> DataFrame:
     absent, tenure = F.datediff(moment(time), F.max("visit")), F.datediff(F.max("visit"), F.min("visit"))
     # The visits that the customer's own pace would have brought since they were last seen.
     missed_visits = absent * F.count("visit") / (tenure + 14)
+    counts = (F.count_if("is_recent"), F.count("visit"), tenure, missed_visits)
     return (
         days.groupBy("customer_id")
         .agg(
-            _vector(absent / CHURN_DAYS, *map(F.log1p, (F.count_if("is_recent"), F.count("visit"), tenure, missed_visits))),
+            _vector(absent / CHURN_DAYS, *map(F.log1p, counts)),
             F.bool_and(F.isnotnull("visit")).alias("churned"),
             F.bool_or("is_recent").alias("is_recent"),
         )
@@ -120,14 +122,20 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 6, se
     renters = materialise(
         paid_rentals(open_tables(spark, source))
         .groupBy("customer_id")
-        .agg(F.max(day_of("rental_date")).alias("last_day"), F.count("*").alias("rentals"), total("revenue").alias("revenue"))
+        .agg(
+            F.max(day_of("rental_date")).alias("last_day"),
+            F.count("*").alias("rentals"),
+            total("revenue").alias("revenue"),
+        )
     )
     latest_day = renters.agg(F.max("last_day")).first()[0]
     recency = F.datediff(F.lit(latest_day), "last_day").alias("recency_days")
     customers = renters.select("customer_id", recency, "rentals", "revenue")
-    if latest_day is None:
+    features = ("recency_days", "rentals", F.greatest("revenue", F.lit(0)))
+    # Spark's k-means fails unless there are at least two different points.
+    if not customers.agg(F.min(F.struct(*features)) != F.max(F.struct(*features))).first()[0]:
         return customers.withColumn("segment", F.lit(0))
-    points = customers.select("*", _vector(*map(F.log1p, ("recency_days", "rentals", F.greatest("revenue", F.lit(0))))))
+    points = customers.select("*", _vector(*map(F.log1p, features)))
     scaled = StandardScaler(withMean=True, inputCol="features", outputCol="point").fit(points).transform(points)
     clusters = KMeans(k=segments, featuresCol="point", predictionCol="segment", tol=0.01, seed=seed).fit(scaled)
     return clusters.transform(scaled).select(*customers.columns, "segment")

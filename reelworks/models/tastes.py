@@ -47,7 +47,9 @@ def film_neighbours(watched: DataFrame, films: DataFrame) -> DataFrame:
     )
 
 
-def learned_recommendations(spark: SparkSession, source: Source, cutoff: Moment = "2005-12-01", k: int = 10) -> DataFrame:
+def learned_recommendations(
+    spark: SparkSession, source: Source, cutoff: Moment = "2005-12-01", k: int = 10
+) -> DataFrame:
     """Learn from the rentals before ``cutoff``, and give each renter the ``k`` unseen films with most votes.
 
     Each seen film votes for its neighbours. The most rented unseen films fill up a short list,
@@ -58,12 +60,15 @@ def learned_recommendations(spark: SparkSession, source: Source, cutoff: Moment
         .groupBy("customer_id", "film_id")
         .agg(F.count("*").alias("rentals"), F.min("rental_date").alias("first_rented"))
     )
-    films = materialise(watched.groupBy("film_id").agg(F.sum("rentals").alias("popularity"), F.count("*").alias("renters")))
+    films = materialise(
+        watched.groupBy("film_id").agg(F.sum("rentals").alias("popularity"), F.count("*").alias("renters"))
+    )
+    catalogue = films.selectExpr("film_id", "popularity", "0 AS shelf")
     everyone = watched.selectExpr("customer_id", "0 AS shelf").distinct()
     votes, popular = concurrently(
         spark,
         lambda: neighbour_votes(watched, film_neighbours(watched, films)),
-        lambda: popular_unseen(films.selectExpr("film_id", "popularity", "0 AS shelf"), everyone, watched, ["shelf"], k),
+        lambda: popular_unseen(catalogue, everyone, watched, ["shelf"], k),
     )
     candidates = tally_unseen(votes.unionByName(popular.selectExpr("customer_id", "film_id", "0 AS weight")), watched)
     lists = best_per_customer(candidates.join(films, "film_id"), [F.desc("score"), F.desc("popularity"), "film_id"], k)

@@ -23,7 +23,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         best = F.min_by("b", F.xxhash64("b", F.lit(step)))
         stays = F.xxhash64("a", F.lit(step)) <= F.xxhash64(best, F.lit(step))
         into = F.when(stays, F.col("a")).otherwise(best)
-        merge = materialise(both_ways(links).groupBy("a").agg(into).toDF("node", "into"))
+        hop = both_ways(links).groupBy("a").agg(into).hint("rebalance")
+        merge = materialise(hop.toDF("node", "via").join(hop.toDF("via", "into"), "via").select("node", "into"))
         merges.append(merge)
         links = materialise(
             links.join(merge.toDF("a", "new_a"), "a")
@@ -39,7 +40,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     roots = merges.pop()
     for merge in reversed(merges):
         composed = merge.join(roots.toDF("into", "root"), "into", "left")
-        roots = materialise(composed.select("node", F.coalesce("root", "into").alias("into")))
+        roots = composed.select("node", F.coalesce("root", "into").alias("into"))
+    roots = materialise(roots)
     parts = roots.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return roots.join(materialise(parts), "into").select("node", "component", "size")
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelworks.operators.sizing import fits_one_task
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A join on shared columns in which null equals null. The left side's columns are kept."""
@@ -19,4 +21,5 @@ def restrict(table: DataFrame, to: DataFrame, on: Sequence[str]) -> DataFrame:
     Spark cannot broadcast the preserved side of an outer or anti join, so looking a small load up
     in a large table would shuffle the table. Restricting the table first only scans it.
     """
-    return table.join(to.select(*on).distinct(), list(on), "semi")
+    keys = to.select(*on)
+    return table.join(keys if fits_one_task(keys) else keys.distinct(), list(on), "semi")

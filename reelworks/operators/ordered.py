@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelworks.operators.joins import join_null_safe
 from reelworks.operators.ranking import Order
+from reelworks.operators.sizing import fits_one_task
 from reelworks.sources.scratch import materialise
 
 _SLICE = "_slice"
@@ -33,12 +34,17 @@ def with_running(
     Each keyword names a new column and gives its kind (sum, min or max) and input, for example
     ``balance=("sum", "amount")``. ``order`` must leave no ties within a group.
     """
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    if by and fits_one_task(rows):
+        whole = so_far.partitionBy(*by)
+        return rows.withColumns({name: _KINDS[kind][0](value).over(whole) for name, (kind, value) in totals.items()})
+
+    columns = rows.columns
     if not by:
-        as_one_group = rows.withColumn("_all", F.lit(0))
-        return with_running(as_one_group, ["_all"], order, before=before, **totals).drop("_all")
+        rows, by = rows.withColumn("_all", F.lit(0)), ["_all"]
     sliced = materialise(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
     piece = [_SLICE, *by]
-    within = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    within = so_far.partitionBy(*piece)
     earlier = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
     per_piece, carried_in, results = [], [], []
@@ -55,7 +61,7 @@ def with_running(
         .where(F.col("_earlier_pieces") > 0)
     )
     # Only the first group of a slice can have begun earlier, so there are fewer carries than slices.
-    return join_null_safe(sliced, F.broadcast(carries), piece, "left").select(*rows.columns, *results)
+    return join_null_safe(sliced, F.broadcast(carries), piece, "left").select(*columns, *results)
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:

@@ -22,7 +22,8 @@ CUSTOMER_BALANCES = balances_at("2005-09-01")
 CUSTOMER_LEDGER = f"""
 SELECT *, (sum(amount) OVER (PARTITION BY customer_id ORDER BY entry_time, kind, entry_id))::DECIMAL(18,2) AS balance
 FROM (
-    SELECT 'charge' AS kind, rental_id AS entry_id, customer_id, rental_date AS entry_time, charge::DECIMAL(18,2) AS amount
+    SELECT 'charge' AS kind, rental_id AS entry_id, customer_id, rental_date AS entry_time,
+        charge::DECIMAL(18,2) AS amount
     FROM {CHARGED_RENTALS}
     UNION ALL
     SELECT 'payment', payment_id, customer_id, payment_date, -amount FROM payment

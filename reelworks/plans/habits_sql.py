@@ -22,7 +22,8 @@ FROM ({RENTAL_DETAIL}) JOIN ({CUSTOMER_KEY_DATES}) USING (customer_id) GROUP BY
 """
 
 TIME_BETWEEN_RENTALS = """
-SELECT customer_id, count(*) AS visits, sum(gap) / 1e6 / count(gap) AS avg_time_seconds, max(gap) / 1e6 AS max_time_seconds
+SELECT customer_id, count(*) AS visits,
+    sum(gap) / 1e6 / count(gap) AS avg_time_seconds, max(gap) / 1e6 AS max_time_seconds
 FROM (
     SELECT customer_id, visit - lag(visit) OVER (PARTITION BY customer_id ORDER BY visit) AS gap
     FROM (SELECT DISTINCT customer_id, epoch_us(rental_date) AS visit FROM rental)
@@ -34,7 +35,8 @@ FAVOURITE_ACTORS = f"""
 SELECT customer_id,
     (row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, a.actor_id NULLS LAST))::INT AS place,
     a.actor_id, any_value(first_name || ' ' || last_name) AS actor_name, count(*) AS appearances
-FROM {RENTALS_WITH_FILM} LEFT JOIN film_actor AS credit USING (film_id) LEFT JOIN actor AS a ON a.actor_id = credit.actor_id
+FROM {RENTALS_WITH_FILM} LEFT JOIN film_actor AS credit USING (film_id)
+LEFT JOIN actor AS a ON a.actor_id = credit.actor_id
 GROUP BY customer_id, a.actor_id QUALIFY place <= 3
 """
 

@@ -21,6 +21,7 @@ from reelworks.sources.warehouse import Update, Warehouse
 
 RENTALS = "rental"
 QUARANTINE = "rental_feed_quarantine"
+ISSUED_IDS = "issued_rental_ids"
 KEY_VIOLATIONS = "rental_key_violations"
 
 REQUIRED = ("rental_date", "inventory_id", "customer_id", "staff_id")
@@ -69,14 +70,17 @@ def rental_feed_rejects(spark: SparkSession, source: Source, target: str | None
     return warehouse.read(QUARANTINE).select("change_id", "load_hour", F.inline("faults"))
 
 
-def hourly_rental_load(spark: SparkSession, source: Source, target: str | None = None, strict: bool = False) -> DataFrame:
+def hourly_rental_load(
+    spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Merge the rental feed into the stored rental table, and return that table.
 
-    Per rental the accepted change with the highest id wins. Changes from offline tills are issued
-    new rental ids, and a new rental that repeats a known loan is dropped. Refused and dropped
-    changes go to ``rental_feed_quarantine``. Rows that still share a unique key, as corrections
-    can, are listed in ``rental_key_violations``; with ``strict`` they refuse the load. ``action``
-    tells whether a row was last kept, updated or inserted. Merging a feed again changes nothing.
+    Per rental the accepted change with the highest id wins. Changes from offline tills get new
+    rental ids, recorded in ``issued_rental_ids``, and a new rental that repeats a known loan is
+    dropped. Refused and dropped changes go to ``rental_feed_quarantine``. Rows that still share a
+    unique key, as corrections can, are listed in ``rental_key_violations``; with ``strict`` they
+    refuse the load. ``action`` tells whether a row was last kept, updated or inserted. Merging a
+    feed again changes nothing.
     """
     tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
     with warehouse.update() as update:
@@ -105,15 +109,15 @@ def hourly_rental_load(spark: SparkSession, source: Source, target: str | None =
 
 def _with_rental_ids(update: Update, checked: DataFrame) -> DataFrame:
     """The accepted changes. Those without a rental id get the next ones, unless an earlier run saw them."""
-    accepted, stored = checked.where("size(faults) = 0"), update.read(RENTALS)
-    offline = accepted.where("rental_id IS NULL").join(stored.dropna(subset="change_id"), "change_id", "anti")
-    if QUARANTINE in update:
-        dropped = update.read(QUARANTINE).where("array_contains(faults.rule, 'repeated_loan')")
-        offline = offline.join(dropped, "change_id", "anti")
+    update.declare(ISSUED_IDS, "change_id bigint, rental_id bigint")
+    accepted = checked.where("size(faults) = 0")
+    offline = accepted.where("rental_id IS NULL").join(update.read(ISSUED_IDS), "change_id", "anti")
     note = last_id_note(RENTALS)
-    last_id = highest_id("rental_id", stored, checked, issued=update.notes.get(note))
+    last_id = highest_id("rental_id", update.read(RENTALS), checked, issued=update.notes.get(note))
     numbered = with_sequence(offline, ["change_id"], "rental_id", last_id)
     update.notes[note] = last_id + numbered.count()
+    if update.notes[note] > last_id:
+        update.append(ISSUED_IDS, numbered)
     return accepted.where("rental_id IS NOT NULL").unionByName(numbered)
 
 
@@ -150,7 +154,7 @@ def load_order_audit(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     feed = tables.rental_feed
-    dated = feed.dropna(subset=["rental_id", "rental_date"]).select("rental_id", "load_hour", "change_id", "rental_date")
+    dated = feed.dropna(subset=["rental_id", "rental_date"])
     arrivals = materialise(
         first_per_group(dated, ["rental_id"], ["load_hour", "change_id"])
         .join(restrict(tables.rental, dated, ["rental_id"]), "rental_id", "anti")
@@ -161,10 +165,9 @@ def load_order_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
     arrived = arrivals.groupBy("load_hour").agg(F.count("*").alias("new_rentals"), F.max("rental_date").alias("latest"))
     stored_latest = tables.rental.agg(F.max("rental_date")).scalar()
-    loads = materialise(
-        with_running(delivered.join(arrived, "load_hour", "left"), [], ["load_hour"], before=True, seen=("max", "latest"))
-        .withColumn("cursor_before", F.greatest("seen", stored_latest))
-    )
+    loads = delivered.join(arrived, "load_hour", "left")
+    loads = with_running(loads, [], ["load_hour"], before=True, arrived_latest=("max", "latest"))
+    loads = materialise(loads.withColumn("cursor_before", F.greatest("arrived_latest", stored_latest)))
     missed = (
         arrivals.join(loads, "load_hour")
         .where("rental_date <= cursor_before")

@@ -45,7 +45,11 @@ def number_export_rentals(spark: SparkSession, source: Source, target: str | Non
 
 
 def deactivate_lapsed_customers(
-    spark: SparkSession, source: Source, target: str | None = None, since: Moment = "2005-09-01", now: Moment | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    since: Moment = "2005-09-01",
+    now: Moment | None = None,
 ) -> DataFrame:
     """Publish the customer table with ``active`` set to 0 for everyone who has not rented ``since``.
 
@@ -131,7 +135,11 @@ def save_watched_films(
 
 
 def append_daily_takings(
-    spark: SparkSession, source: Source, target: str | None = None, start: Moment | None = None, end: Moment | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    start: Moment | None = None,
+    end: Moment | None = None,
 ) -> DataFrame:
     """Append each staff member's takings per day, for a period, to ``daily_takings``, and return the table.
 

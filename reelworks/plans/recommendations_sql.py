@@ -8,7 +8,8 @@ WATCHED_FILMS = f"SELECT customer_id, film_id, count(*) AS rentals FROM {RENTED_
 _POPULARITY = f"(SELECT film_id, count(*) AS popularity FROM {RENTED_FILMS} GROUP BY ALL)"
 
 CATEGORY_AFFINITY = f"""
-SELECT customer_id, category_id, count(*) AS rentals, rank() OVER (PARTITION BY customer_id ORDER BY rentals DESC) AS rnk
+SELECT customer_id, category_id, count(*) AS rentals,
+    rank() OVER (PARTITION BY customer_id ORDER BY rentals DESC) AS rnk
 FROM {RENTALS_WITH_FILM} LEFT JOIN film_category USING (film_id)
 GROUP BY customer_id, category_id
 """
@@ -39,7 +40,8 @@ FROM {_CANDIDATES} QUALIFY recommendation <= 10
 IN_STOCK_RECOMMENDATIONS = f"""
 SELECT customer_id, {_POSITION}, film_id, category_id, score, copies_in_stock
 FROM {_CANDIDATES}
-JOIN (SELECT film_id, store_id, count(*) AS copies_in_stock FROM ({FILM_IN_STOCK}) GROUP BY ALL) USING (film_id, store_id)
+JOIN (SELECT film_id, store_id, count(*) AS copies_in_stock FROM ({FILM_IN_STOCK}) GROUP BY ALL)
+    USING (film_id, store_id)
 QUALIFY recommendation <= 10
 """
 

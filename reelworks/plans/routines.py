@@ -4,6 +4,8 @@ They are SQL functions, which Spark inlines and turns into joins. Calling one fo
 table therefore costs one aggregation, not one lookup per row.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelworks.functions.money import MONEY
@@ -11,7 +13,8 @@ from reelworks.functions.temporal import HISTORY_END, Moment
 from reelworks.plans.billing import account_entries
 from reelworks.plans.rewards import MONTHS_BACK
 from reelworks.plans.stock import copies_out, film_in_stock, film_not_in_stock
-from reelworks.sources.tables import Source, open_tables
+from reelworks.plans.views import VIEWS
+from reelworks.sources.tables import SCHEMAS, Source, open_tables
 
 FUNCTIONS = (
     """inventory_in_stock(p_inventory_id BIGINT) RETURNS BOOLEAN
@@ -93,6 +96,23 @@ def register_functions(spark: SparkSession, source: Source) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
+def sql(spark: SparkSession, source: Source, query: str) -> DataFrame:
+    """Run SQL text over the typed tables, the reporting views and the functions.
+
+    Only the tables and views whose names occur in the text are opened.
+    """
+    tables, text = open_tables(spark, source), query.lower()
+    for name in SCHEMAS:
+        if re.search(rf"\b{name}\b", text):
+            tables[name].createOrReplaceTempView(name)
+    for view in VIEWS:
+        if view.__name__ in text:
+            view(spark, tables)
+    if any(definition.partition("(")[0] in text for definition in FUNCTIONS):
+        register_functions(spark, tables)
+    return spark.sql(query)
+
+
 def copies_out_report(spark: SparkSession, source: Source, cutoff: Moment = HISTORY_END) -> DataFrame:
     """Each copy that is out, with its holder, their balance and the copies left, made in SQL from the functions."""
     register_functions(spark, source)

@@ -42,7 +42,8 @@ def _status(tables: Tables, inventory_ids: Sequence[int] | None) -> DataFrame:
         return stock_status(tables.inventory, tables.rental)
     ids = list(dict.fromkeys(inventory_ids))
     asked = tables.spark.createDataFrame([(value,) for value in ids], "inventory_id bigint")
-    return stock_status(asked, tables.rental.where(F.col("inventory_id").isin(ids)).join(tables.inventory, "inventory_id"))
+    known = tables.inventory.where(F.col("inventory_id").isin(ids))
+    return stock_status(asked, tables.rental.join(known, "inventory_id", "semi"))
 
 
 def inventory_in_stock(spark: SparkSession, source: Source, inventory_ids: Sequence[int] | None = None) -> DataFrame:
@@ -114,39 +115,35 @@ def film_stockouts(
 ) -> DataFrame:
     """How often and how long all of a store's copies of a film were out at once, within a period.
 
-    One sweep merges each copy's overlapping loans, and a second counts the copies that are out.
+    One sweep trims each copy's loans so that they do not overlap, and a second counts the copies that are out.
     The time sold out is the sum of the stretches' ends less the sum of their starts.
     """
     tables = open_tables(spark, source)
     title = ["film_id", "store_id"]
-    loans = tables.rental.where(F.col("rental_date") < moment(end)).select(
+    loans = tables.rented_before(end).rental.select(
+        "rental_id",
         "inventory_id",
         F.greatest("rental_date", moment(start)).alias("taken"),
         F.least("return_date", moment(end)).alias("back"),
     )
-    loan_steps = loans.where("taken < back").selectExpr("inventory_id", "stack(2, taken, 1, back, -1) AS (time, step)")
-    copy_steps = (
-        _levels(loan_steps, ["inventory_id"])
-        .where("level = 0 OR level = step")
-        .join(tables.inventory, "inventory_id")
-        .selectExpr(*title, "time", "if(level = 0, -1, 1) AS step")
+    loans = with_running(
+        loans.where("taken < back"), ["inventory_id"], ["taken", "rental_id"], before=True, out_until=("max", "back")
     )
+    disjoint = loans.withColumn("taken", F.greatest("taken", "out_until")).where("taken < back")
+    located = disjoint.join(tables.inventory, "inventory_id").select(*title, "rental_id", "taken", "back")
+    steps = materialise(located).selectExpr(*title, "rental_id", "stack(2, taken, 1, back, -1) AS (time, step)")
     owned = materialise(tables.inventory.groupBy(title).agg(F.count("*").alias("copies")))
-    begins = F.col("level") == F.col("copies")
-    offset = seconds_between(moment(start), F.col("time"))
     return (
-        _levels(copy_steps, title)
+        with_running(steps, title, ["time", "rental_id"], out=("sum", "step"))
         .join(owned, title)
-        .where("level = copies OR level - step = copies")
+        .where("greatest(out, out - step) = copies")
+        # Selling out and restocking in one instant cancel, in whichever order they were swept.
+        .groupBy(*title, "copies", "time")
+        .agg(F.sum("step").alias("step"))
+        .where("step != 0")
         .groupBy(*title, "copies")
         .agg(
-            F.count_if(begins).alias("stockouts"),
-            F.sum(F.when(begins, -offset).otherwise(offset)).cast("double").alias("seconds_out"),
+            F.count_if(F.col("step") > 0).alias("stockouts"),
+            F.sum(F.col("step") * seconds_between(F.col("time"), moment(end))).cast("double").alias("seconds_out"),
         )
     )
-
-
-def _levels(steps: DataFrame, by: list[str]) -> DataFrame:
-    """The net ``step`` at each time and the ``level`` after it. Steps that cancel out leave no row."""
-    net = steps.groupBy(*by, "time").agg(F.sum("step").alias("step")).where("step != 0")
-    return with_running(net, by, ["time"], level=("sum", "step"))

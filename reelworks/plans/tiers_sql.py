@@ -29,7 +29,8 @@ TIER_COHORT_RETENTION = f"""
 WITH member AS (
     SELECT customer_id, customer_value_tier AS tier, start, count(*) OVER (PARTITION BY start, tier) AS cohort_size
     FROM ({CUSTOMER_VALUE_TIER})
-    JOIN (SELECT customer_id, date_trunc('month', min(rental_date)) AS start FROM rental GROUP BY ALL) USING (customer_id)
+    JOIN (SELECT customer_id, date_trunc('month', min(rental_date)) AS start FROM rental GROUP BY ALL)
+        USING (customer_id)
 )
 SELECT strftime(start, '%Y-%m') AS cohort, tier, date_diff('month', start, rental_date)::INT AS month_number,
     cohort_size, count(DISTINCT member.customer_id) AS active_customers, active_customers / cohort_size AS retention,

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from reelworks.functions.export_values import read_value, reads_as, unescape
+from reelworks.functions.export_values import plain_format, read_value, reads_as, unescape
 from reelworks.operators.constraints import key_violations
-from reelworks.sources.layouts import FIRST_YEAR, LAST_YEAR, RATINGS, Layout
+from reelworks.sources.layouts import FIRST_YEAR, LAST_YEAR, RATINGS, Field, Layout
 from reelworks.sources.scratch import materialise
 
 END_MARKER = "\\."
@@ -23,6 +23,7 @@ RAW_LINE = ("line_id", "file_name", "table_name", "line")
 PRIMARY_KEY = ["table_name", "key_1", "key_2"]
 
 _MALFORMED = ("field_count", "bad_value")
+_DOMAINS = {"rating": RATINGS, "year": [str(year) for year in range(FIRST_YEAR, LAST_YEAR + 1)]}
 _LAYOUT_TYPE = """struct<key_width: int, fields: array<struct<
     name: string, type: string, nullable: boolean, max_length: int, domain: string, parent: string>>>"""
 
@@ -77,17 +78,35 @@ def parse_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     text = F.expr(r"if(endswith(line, '\r'), substring(line, 1, length(line) - 1), line)")
     field_faults = F.filter(F.zip_with("values", fields, check), lambda fault: fault["rule"].isNotNull())
     wrong_count = F.array(_fault(F.lit(None), F.lit("field_count")))
-    faults = F.when(F.size("values") == F.size(fields), field_faults).otherwise(wrong_count)
+    faults = (
+        F.when(F.col("plain"), F.array())
+        .when(F.size("values") == F.size(fields), field_faults)
+        .otherwise(wrong_count)
+    )
     unreadable = F.get(F.filter("faults", lambda fault: fault["rule"].isin(*_MALFORMED)), 0)
     return (
         data_lines(lines.where(F.col("table_name").isin([layout.name for layout in layouts])))
-        .withColumn("values", F.transform(F.split(text, "\t"), unescape))
+        .withColumns({"values": F.transform(F.split(text, "\t"), unescape), "plain": _is_plain(layouts)})
         # A generator keeps later filters from being pushed down, where each would parse the line again.
         .select(*RAW_LINE, "values", F.explode(F.array(faults)).alias("faults"))
         .withColumns({"malformed": unreadable.isNotNull(), "fault": F.coalesce(unreadable, F.get("faults", 0))})
     )
 
 
+def _is_plain(layouts: Sequence[Layout]) -> Column:
+    """One pattern per table clears nearly all good lines, many times faster than checking each field."""
+
+    def pattern(field: Field) -> str:
+        value = "|".join(_DOMAINS[field.domain]) if field.domain else plain_format(field.type, field.max_length)
+        return rf"(?:{value}|\\N)" if field.nullable else f"(?:{value})"
+
+    plain = F.when(F.lit(False), False)
+    for layout in layouts:
+        whole_line = r"\A" + r"\t".join(map(pattern, layout.fields)) + r"\r?\z"
+        plain = plain.when(F.col("table_name") == layout.name, F.col("line").rlike(whole_line))
+    return plain
+
+
 def _fault(column_name: Column, rule: Column) -> Column:
     return F.struct(column_name.cast("string").alias("column_name"), rule.alias("rule"))
 

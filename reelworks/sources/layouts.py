@@ -30,6 +30,10 @@ class Layout:
     key_width: int = 1
     unique: tuple[str, ...] = ()
 
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{field.name} {field.type}" for field in self.fields)
+
 
 def _table(name: str, *fields: Field, **keys) -> Layout:
     return Layout(name, fields, **keys)

@@ -27,7 +27,7 @@ def export_files_stream(
     layout, name = LAYOUTS[table], f"{table}_from_files"
     warehouse = Warehouse(spark, target)
     with warehouse.update() as update:
-        update.declare(name, ", ".join(["file_name string", *(f"{field.name} {field.type}" for field in layout.fields)]))
+        update.declare(name, f"file_name string, {layout.schema}")
 
     def apply(update: Update, load: DataFrame) -> None:
         parsed = parse_lines(identify_lines(load, F.lit(table)), [layout])

@@ -53,9 +53,12 @@ def hourly_rentals_stream(
     that count back and adds its own, and an hour left with nothing loses its row.
     """
     warehouse = Warehouse(spark, target)
-    hour = ["store_id", "hour_start"]
     with warehouse.update() as update:
-        update.declare(HOURLY_COUNTS, "store_id bigint, hour_start timestamp_ntz, rentals bigint, returned bigint", hour)
+        update.declare(
+            HOURLY_COUNTS,
+            "store_id bigint, hour_start timestamp_ntz, rentals bigint, returned bigint",
+            ["store_id", "hour_start"],
+        )
         update.declare(
             COUNTED_RENTALS,
             "rental_id bigint, change_id bigint, store_id bigint, rental_date timestamp_ntz, return_date timestamp_ntz",
@@ -166,12 +169,14 @@ def customer_balance_stream(
     """Keep ``customer_balances``, each account's charges less its payments, current from new rows of both."""
     warehouse = Warehouse(spark, target)
     with warehouse.update() as update:
-        update.declare(BALANCES, f"customer_id bigint, charges {MONEY}, payments {MONEY}, balance {MONEY}", ["customer_id"])
+        schema = f"customer_id bigint, charges {MONEY}, payments {MONEY}, balance {MONEY}"
+        update.declare(BALANCES, schema, ["customer_id"])
 
     def apply(update: Update, load: DataFrame) -> None:
         entries = account_entries(_with_load(open_tables(spark, source), **separate(load)))
         moved = entries.groupBy("customer_id").agg(total("charge").alias("charges"), total("paid").alias("payments"))
-        update.upsert(BALANCES, _new_totals(update, BALANCES, moved).withColumn("balance", F.expr("charges - payments")))
+        totals = _new_totals(update, BALANCES, moved)
+        update.upsert(BALANCES, totals.withColumn("balance", F.expr("charges - payments")))
 
     loads = arriving_together(spark, files_per_load, rental=rental_inbox, payment=payment_inbox)
     return follow(loads, warehouse, BALANCES, apply, every)
