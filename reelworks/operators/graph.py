@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Every step is written to shared storage, so lineage stays short."""
+"""Iterative graph algorithms. Every few steps are written to shared storage, so lineage stays short."""
 
 import math
 from itertools import count
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from reelworks.operators.baskets import Baskets, both_ways
 from reelworks.sources.scratch import materialise
 
+_STEPS_PER_CHECK = 6
+
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """Each ``node`` of the links ``a``-``b``, with the lowest node (``component``) and ``size`` of its part.
@@ -54,40 +56,35 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.01)
     """
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("damping must lie strictly between 0 and 1, and tolerance above 0")
-    links = materialise(both_ways(baskets.narrow_pairs()))
-
-    def sent(items: DataFrame) -> DataFrame:
-        """Rows of ``item`` and ``amount``: each item's ``share``, passed on once per shared basket."""
-        shares = items.select("item", "share")
-        amounts = links.join(shares.toDF("a", "share"), "a").selectExpr("b AS item", "share * together AS amount")
-        if baskets.wide is None:
-            return amounts
-        # Within a wide basket everyone gets the basket's total less their own share: no pairs needed.
-        members = baskets.wide.join(shares, "item")
-        pools = materialise(members.groupBy("basket").agg(F.sum("share").alias("pool")))
-        return amounts.unionByName(members.join(pools, "basket").selectExpr("item", "pool - share AS amount"))
-
-    weights = links.selectExpr("a AS item", "together")
+    pairs = materialise(both_ways(baskets.narrow_pairs()).toDF("item", "receiver", "together"))
+    weights = pairs.select("item", "together")
     if baskets.wide is not None:
         weights = weights.unionByName(baskets.wide.where("size > 1").selectExpr("item", "size - 1 AS together"))
-    scores = materialise(weights.groupBy("item").agg(F.sum("together").alias("strength"), F.lit(1.0).alias("score")))
-
+    strengths = materialise(weights.groupBy("item").agg(F.sum("together").alias("strength")))
+    links = materialise(pairs.join(strengths, "item").selectExpr("item", "receiver", "together / strength AS share"))
     base = 1 - damping
-    steps = 1
-    while steps:
-        for _ in range(steps):
-            received = sent(scores.selectExpr("item", "score / strength AS share"))
-            own = scores.selectExpr("item", "0D AS amount", "strength", "score AS previous")
-            scores = materialise(
-                received.unionByName(own, allowMissingColumns=True)
-                .groupBy("item")
-                .agg(
-                    F.max("strength").alias("strength"),
-                    (base + damping * F.sum("amount")).alias("score"),
-                    F.max("previous").alias("previous"),
-                )
-            )
+    new_score = (base + damping * F.sum("amount")).alias("score")
+
+    def step(scores: DataFrame) -> DataFrame:
+        amounts = links.join(scores, "item").selectExpr("receiver AS item", "score * share AS amount")
+        if baskets.wide is None:
+            return amounts.groupBy("item").agg(new_score)
+        pooled = _pooled_amounts(baskets.wide.where("size > 1"), scores.join(strengths, "item"))
+        return materialise(amounts.unionByName(pooled).groupBy("item").agg(new_score))
+
+    scores, movement = strengths.withColumn("score", F.lit(1.0)), math.inf
+    while movement > tolerance * base:
+        previous = scores.select("item", "score")
+        for _ in range(_STEPS_PER_CHECK - 1):
+            previous = step(previous)
+        previous = materialise(previous)
+        scores = materialise(step(previous).join(previous.toDF("item", "previous"), "item"))
         movement = scores.selectExpr("coalesce(max(abs(score - previous)), 0)").first()[0]
-        # A step seldom cuts the movement to less than a third, so checking sooner would be wasted.
-        steps = math.ceil(math.log(max(movement / (tolerance * base), 1), 3))
-    return scores.select("item", "strength", "score")
+    return strengths.join(scores.select("item", "score"), "item")
+
+
+def _pooled_amounts(wide: DataFrame, scores: DataFrame) -> DataFrame:
+    """What items receive through wide baskets: the basket's total less their own share, so no pairs are needed."""
+    members = wide.join(scores.selectExpr("item", "score / strength AS share").hint("rebalance"), "item")
+    pools = materialise(members.groupBy("basket").agg(F.sum("share").alias("pool")))
+    return members.join(pools, "basket").selectExpr("item", "pool - share AS amount")

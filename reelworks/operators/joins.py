@@ -1,11 +1,15 @@
-"""Two join shapes that the DataFrame API has no short form for."""
+"""Join shapes that the DataFrame API has no short form for.
+
+Adaptive execution splits a hot join key over many tasks, but only on a side whose rows the join
+treats one by one: either side of an inner join, and the left side of a left, semi or anti join.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.operators.sizing import fits_one_task
+from reelworks.operators.sizing import fits_broadcast
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,11 +19,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def restrict(table: DataFrame, to: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of ``table`` whose key occurs in ``to``.
+def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """A left join from a primary key, which also holds up when one parent has most of the children.
+
+    Each childless parent gets one child of nulls. That makes the join an inner one, in which the
+    children's side can be split.
+    """
+    childless = parents.select(key).join(children.select(key).distinct(), key, "anti")
+    return parents.join(children.unionByName(childless, allowMissingColumns=True), key)
+
+
+def prefilter(table: DataFrame, load: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least the rows of ``table`` whose key occurs in ``load``, for a join that is to follow.
 
     Spark cannot broadcast the preserved side of an outer or anti join, so looking a small load up
-    in a large table would shuffle the table. Restricting the table first only scans it.
+    in a large table would shuffle the table. Filtering by the broadcast keys only scans it. If the
+    keys are too many for that, or the table is small anyway, it is returned as it is.
     """
-    keys = to.select(*on)
-    return table.join(keys if fits_one_task(keys) else keys.distinct(), list(on), "semi")
+    keys = load.select(*on)
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(keys, list(on), "semi").select(table.columns)

@@ -1,7 +1,9 @@
-"""An exact Jaccard self-join that compares only owners who share several of their rarest items.
+"""An exact Jaccard self-join that compares only owners who share one of their rarest items.
 
-It uses the prefix and length filters of Xiao, Wang, Lin and Yu (2008) with the longer prefixes of
-Wang, Li and Feng (2012). No set is ever collected, so an owner of any size is fine.
+Candidates come from the prefix, length and position filters of Xiao, Wang, Lin and Yu (2008), so
+an item that everybody has pairs nobody up. The bitmap filter of Sandes, Teodoro and Melo (2020)
+then discards nearly all wrong ones before they are shuffled. No filter can lose a true pair, and
+no set is ever collected, so an owner of any size is fine.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +12,8 @@ from pyspark.sql import functions as F
 from reelworks.operators.ordered import with_position
 from reelworks.sources.scratch import materialise
 
-# Common items that two prefixes must show before the pair is counted in full.
-_WITNESSES = 3
-
-
-def _at_least(value: Column) -> Column:
-    """Round up, without letting floating-point noise raise a whole number to the next."""
-    return F.ceil(value - 1e-6)
+# The bitmap of a set has this many words of 64 bits. It is most useful for sets with fewer items than bits.
+_BITMAP_WORDS = 4
 
 
 def similar_sets(rows: DataFrame, owner: str, item: str, threshold: float, min_size: int = 1) -> DataFrame:
@@ -24,33 +21,10 @@ def similar_sets(rows: DataFrame, owner: str, item: str, threshold: float, min_s
     if not 0 < threshold <= 1:
         raise ValueError(f"a similarity threshold must be above 0 and at most 1, not {threshold}")
     members = materialise(rows.select(owner, item).toDF("owner", "item").distinct())
-    sizes = materialise(members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size))
-    spread = materialise(members.groupBy("item").agg(F.count("*").alias("owners")))
-    rarest_first = with_position(
-        members.join(sizes, "owner").join(spread, "item"), ["owner"], ["owners", "item"], "position"
-    )
-    # If two sets share n items, the first w of those leave at least n - w items behind them in
-    # both. So ``room`` is the largest overlap for which an item can be among the witnesses.
-    prefixes = materialise(
-        rarest_first.withColumn("room", F.col("size") - F.col("position") + _WITNESSES)
-        .where((F.col("owners") > 1) & (F.col("room") >= _at_least(threshold * F.col("size"))))
-        .select("item", "owner", "size", "room")
-    )
-    share = threshold / (1 + threshold)
-    smaller = prefixes.where(F.col("room") >= _at_least(2 * share * F.col("size")))
-    needed = _at_least(share * (F.col("size_a") + F.col("size_b")))
-    candidates = materialise(
-        smaller.toDF("item", "a", "size_a", "room_a")
-        .join(prefixes.toDF("item", "b", "size_b", "room_b"), "item")
-        .where("size_a < size_b OR (size_a = size_b AND a < b)")
-        .where(F.least("size_a", "room_a", "room_b") >= needed)
-        .groupBy("a", "b", "size_a", "size_b")
-        .count()
-        .where(F.col("count") >= F.least(needed, F.lit(_WITNESSES)))
-    )
     return (
-        candidates.join(members.toDF("a", "item"), "a")
-        .join(members.toDF("b", "item"), ["b", "item"], "semi")
+        materialise(_candidates(members, threshold, min_size))
+        .join(members.toDF("a", "item"), "a")
+        .join(members.toDF("b", "item"), ["b", "item"])
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
         .selectExpr(
@@ -61,3 +35,45 @@ def similar_sets(rows: DataFrame, owner: str, item: str, threshold: float, min_s
         )
         .where(F.col("similarity") >= threshold)
     )
+
+
+def _candidates(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
+    """A superset of the similar pairs, with both sizes and the smaller set as ``a``."""
+    sets = members.groupBy("owner").agg(F.count("*").alias("size"), _bitmap("item").alias("bitmap"))
+    sets = materialise(sets.where(F.col("size") >= min_size))
+    rarity = materialise(members.groupBy("item").agg(F.count("*").alias("owners")))
+    rarest_first = with_position(members.join(rarity, "item"), ["owner"], ["owners", "item"], "position")
+
+    # ``room`` is the most items that two sets can share if this is the rarest one they share.
+    prefixes = materialise(
+        rarest_first.where("owners > 1")
+        .join(sets, "owner")
+        .selectExpr("item", "owner", "size", "size - position + 1 AS room", "bitmap")
+        .where(F.col("room") >= _round_up(threshold * F.col("size")))
+    )
+    # Two sets are similar when they share this part of their two sizes together.
+    part = threshold / (1 + threshold)
+    needed = _round_up(part * (F.col("size_a") + F.col("size_b")))
+    smaller = prefixes.where(F.col("room") >= _round_up(2 * part * F.col("size")))
+    differing_bits = sum(F.expr(f"bit_count(bitmap_a[{i}] ^ bitmap_b[{i}])") for i in range(_BITMAP_WORDS))
+    return (
+        smaller.toDF("item", "a", "size_a", "room_a", "bitmap_a")
+        .join(prefixes.toDF("item", "b", "size_b", "room_b", "bitmap_b"), "item")
+        .where("size_a < size_b OR (size_a = size_b AND a < b)")
+        .where(F.least("room_a", "room_b") >= needed)
+        .where(differing_bits <= F.col("size_a") + F.col("size_b") - 2 * needed)
+        .select("a", "b", "size_a", "size_b")
+        .distinct()
+    )
+
+
+def _bitmap(item: str) -> Column:
+    """Aggregate: every item flips one bit, so two sets differ in at least as many items as bits."""
+    bit = f"pmod(hash({item}), {64 * _BITMAP_WORDS})"
+    words = (f"bit_xor(if({bit} div 64 = {i}, shiftleft(1L, {bit} % 64), 0L))" for i in range(_BITMAP_WORDS))
+    return F.array(*map(F.expr, words))
+
+
+def _round_up(value: Column) -> Column:
+    """Like ``ceil``, without letting floating-point noise raise a whole number to the next."""
+    return F.ceil(value - 1e-6)

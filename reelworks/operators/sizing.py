@@ -18,6 +18,11 @@ def fits_one_task(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= ONE_TASK_BYTES
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast the rows by itself, under ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Before costly per-row work, deal out an input too small to reach every core. Large ones stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -24,7 +24,7 @@ def copies_of_known_films(tables: Tables, *film_columns: str) -> DataFrame:
     Joining rentals to this shuffles them once, by copy, and never by a film that may be a hit.
     """
     films = tables.film.select("film_id", *film_columns)
-    return tables.inventory.select("inventory_id", "film_id").join(films, "film_id")
+    return tables.inventory.select("inventory_id", "film_id").join(films, "film_id", "inner" if film_columns else "semi")
 
 
 def paid_rentals(tables: Tables) -> DataFrame:

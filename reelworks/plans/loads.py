@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelworks.concurrency import concurrently
 from reelworks.operators.constraints import require_none, unique_violations
-from reelworks.operators.joins import restrict
+from reelworks.operators.joins import prefilter
 from reelworks.operators.mutations import highest_id, newer_changes
 from reelworks.operators.ordered import with_running, with_sequence
 from reelworks.operators.ranking import first_per_group
@@ -35,8 +35,8 @@ def check_changes(changes: DataFrame, tables: Tables, required: tuple[str, ...]
     for column in required:
         rule = F.when(F.isnull(column), "not_null")
         if column in _PARENTS:
-            known = restrict(tables[_PARENTS[column]], changes, [column]).selectExpr(column, f"true AS has_{column}")
-            checked = checked.join(known, column, "left")
+            known = tables[_PARENTS[column]].selectExpr(column, f"true AS has_{column}")
+            checked = checked.join(prefilter(known, changes, [column]), column, "left")
             rule = rule.when(F.isnull(f"has_{column}"), "foreign_key")
         faults.append(F.struct(F.lit(column).alias("column_name"), rule.alias("rule")))
     broken = F.filter(F.array(faults), lambda fault: fault["rule"].isNotNull())
@@ -50,14 +50,17 @@ def quarantine_changes(update: Update, checked: DataFrame) -> None:
 
 
 def seed_rentals(update: Update, tables: Tables) -> None:
-    """Make the stored copy of the rental table that loads are merged into, unless there is one."""
-    seed = tables.rental.selectExpr("*", "'kept' AS action", "CAST(NULL AS bigint) AS change_id")
-    update.create(RENTALS, seed, ["rental_id"])
+    """Set up the stored rental table for its first load. It starts from a restored one, or else the source's."""
+    if RENTALS in update and "change_id" in update.schema(RENTALS).names:
+        return
+    rentals = update.read(RENTALS) if RENTALS in update else tables.rental
+    seed = rentals.withColumns({"action": F.lit("kept"), "change_id": F.lit(None).cast("bigint")})
+    update.replace(RENTALS, seed, ["rental_id"])
 
 
 def rental_images(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows that accepted changes write into the stored rentals, each with the ``previous`` one."""
-    return newer_changes(changes, restrict(stored, changes, ["rental_id"]), "rental_id", "change_id").selectExpr(
+    return newer_changes(changes, prefilter(stored, changes, ["rental_id"]), "rental_id", "change_id").selectExpr(
         "*", "load_hour AS last_update", "if(previous IS NULL, 'inserted', 'updated') AS action"
     )
 
@@ -84,7 +87,6 @@ def hourly_rental_load(
     """
     tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
     with warehouse.update() as update:
-        first_load = RENTALS not in update
         _, checked = concurrently(
             spark,
             lambda: seed_rentals(update, tables),
@@ -101,7 +103,7 @@ def hourly_rental_load(
             lambda: update.upsert(RENTALS, merged),
             lambda: quarantine_changes(update, checked.unionByName(dropped)),
         )
-        violations = _report_key_violations(update, None if first_load else merged)
+        violations = _report_key_violations(update, merged)
         if strict:
             require_none(violations, "a unique key of rental")
     return warehouse.read(RENTALS).drop("change_id")
@@ -124,7 +126,7 @@ def _with_rental_ids(update: Update, checked: DataFrame) -> DataFrame:
 def _repeated_loans(images: DataFrame, stored: DataFrame) -> DataFrame:
     """The added rows whose time, copy and customer belong to a stored rental or to a lower added one."""
     added = images.where("action = 'inserted'")
-    untouched = restrict(stored, added, _LOAN).join(images, "rental_id", "anti")
+    untouched = stored.join(added.select(_LOAN).distinct(), _LOAN, "semi").join(images, "rental_id", "anti")
     claims = images.selectExpr(*_LOAN, "rental_id", "action = 'inserted' AS is_new").unionByName(
         untouched.selectExpr(*_LOAN, "rental_id", "false AS is_new")
     )
@@ -132,14 +134,14 @@ def _repeated_loans(images: DataFrame, stored: DataFrame) -> DataFrame:
     return added.join(owners, "rental_id", "anti").select("rental_id", "change_id")
 
 
-def _report_key_violations(update: Update, merged: DataFrame | None) -> DataFrame:
-    """List the rentals that share a unique key: all of them, or only where a load can have changed that."""
+def _report_key_violations(update: Update, merged: DataFrame) -> DataFrame:
+    """List the rentals that share a unique key. After the first audit, only loaded and listed keys can."""
     rentals = update.read(RENTALS).select("rental_id", *_LOAN)
 
     def violations(key: list[str]) -> DataFrame:
         suspects = rentals
-        if merged is not None and KEY_VIOLATIONS in update:
-            suspects = restrict(rentals, merged.select(key).union(update.read(KEY_VIOLATIONS).select(key)), key)
+        if KEY_VIOLATIONS in update:
+            suspects = prefilter(rentals, merged.select(key).union(update.read(KEY_VIOLATIONS).select(key)), key)
         return unique_violations(suspects, key).withColumn("unique_key", F.lit(", ".join(key)))
 
     by_id, by_loan = concurrently(update.spark, lambda: violations(["rental_id"]), lambda: violations(_LOAN))
@@ -157,7 +159,7 @@ def load_order_audit(spark: SparkSession, source: Source) -> DataFrame:
     dated = feed.dropna(subset=["rental_id", "rental_date"])
     arrivals = materialise(
         first_per_group(dated, ["rental_id"], ["load_hour", "change_id"])
-        .join(restrict(tables.rental, dated, ["rental_id"]), "rental_id", "anti")
+        .join(prefilter(tables.rental, dated, ["rental_id"]), "rental_id", "anti")
         .select("load_hour", "rental_date")
     )
     delivered = feed.groupBy("load_hour").agg(

@@ -85,7 +85,8 @@ def parse_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     )
     unreadable = F.get(F.filter("faults", lambda fault: fault["rule"].isin(*_MALFORMED)), 0)
     return (
-        data_lines(lines.where(F.col("table_name").isin([layout.name for layout in layouts])))
+        data_lines(lines)
+        .where(F.col("table_name").isin([layout.name for layout in layouts]))
         .withColumns({"values": F.transform(F.split(text, "\t"), unescape), "plain": _is_plain(layouts)})
         # A generator keeps later filters from being pushed down, where each would parse the line again.
         .select(*RAW_LINE, "values", F.explode(F.array(faults)).alias("faults"))

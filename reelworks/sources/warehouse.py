@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelworks.operators.constraints import key_violations, require_none
-from reelworks.operators.joins import join_null_safe, restrict
+from reelworks.operators.joins import join_null_safe, prefilter
 from reelworks.operators.ranking import first_per_group
 from reelworks.sources.scratch import scratch_path
 from reelworks.sources.storage import StoragePath
@@ -106,7 +106,7 @@ class Update(Snapshot):
         folder = self._write(name, rows.select(self._typed_columns(name)))
         added = self._scan([folder], self.schema(name))
         if key := self.key(name):
-            keys = restrict(self.read(name), added, key).select(key).union(added.select(key))
+            keys = prefilter(self.read(name), added, key).select(key).union(added.select(key))
             require_none(key_violations(keys, key), f"the primary key of {name}")
         self._table(name)["rows"].append(folder)
         return added

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelworks.concurrency import concurrently
-from reelworks.operators.joins import restrict
+from reelworks.operators.joins import prefilter
 from reelworks.plans.lifecycle import INCREMENTAL_TABLE, rebuild_profiles, refresh_profiles, start_profiles
 from reelworks.plans.loads import RENTALS, REQUIRED, check_changes, quarantine_changes, rental_images, seed_rentals
 from reelworks.sources.scratch import materialise
@@ -35,7 +35,7 @@ def lifecycle_stream(
             start_profiles(update, open_tables(spark, source), INCREMENTAL_TABLE)
 
     def apply(update: Update, load: DataFrame) -> None:
-        known = restrict(update.read(ARRIVED_RENTALS), load, ["rental_id"])
+        known = prefilter(update.read(ARRIVED_RENTALS), load, ["rental_id"])
         added = update.append(ARRIVED_RENTALS, load.dropDuplicates(["rental_id"]).join(known, "rental_id", "anti"))
         tables = open_tables(spark, source).replace(rental=update.read(ARRIVED_RENTALS))
         refresh_profiles(update, tables, INCREMENTAL_TABLE, added)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelworks.concurrency import concurrently
 from reelworks.functions.money import MONEY, total
 from reelworks.functions.temporal import day_of, hour_start, month_end, month_label
-from reelworks.operators.joins import join_null_safe, restrict
+from reelworks.operators.joins import join_null_safe, prefilter
 from reelworks.operators.mutations import newer_changes
 from reelworks.plans.billing import account_entries
 from reelworks.plans.popularity import chart, title_counts
@@ -36,7 +36,7 @@ def _new_totals(update: Update, table: str, differences: DataFrame) -> DataFrame
 
 def _with_load(tables: Tables, rental: DataFrame, **others: DataFrame) -> Tables:
     """The tables with a load in place of the facts, and only the copies that its rentals name."""
-    return tables.replace(rental=rental, inventory=restrict(tables.inventory, rental, ["inventory_id"]), **others)
+    return tables.replace(rental=rental, inventory=prefilter(tables.inventory, rental, ["inventory_id"]), **others)
 
 
 def hourly_rentals_stream(
@@ -68,7 +68,7 @@ def hourly_rentals_stream(
     def apply(update: Update, load: DataFrame) -> None:
         copies = open_tables(spark, source).inventory.select("inventory_id", "store_id")
         usable = load.dropna(subset=["rental_id", "rental_date"]).join(copies, "inventory_id")
-        counted = restrict(update.read(COUNTED_RENTALS), load, ["rental_id"])
+        counted = prefilter(update.read(COUNTED_RENTALS), load, ["rental_id"])
         newer = materialise(newer_changes(usable, counted, "rental_id", "change_id"))
         taken_back = newer.selectExpr("previous.*", "-1 AS sign")
         differences = (
@@ -146,9 +146,8 @@ def sales_by_store_stream(
 
     def apply(update: Update, load: DataFrame) -> None:
         tables = open_tables(spark, source)
-        paid_for = materialise(restrict(tables.rental.select("rental_id", "inventory_id"), load, ["rental_id"]))
         takings = (
-            sold_copies(_with_load(tables, paid_for, payment=load))
+            sold_copies(tables.replace(payment=load))
             .groupBy("store_id", day_of("payment_date").alias("payment_day"))
             .agg(F.count("*").alias("payments"), total("amount").alias("total_sales"))
         )
