@@ -1,7 +1,10 @@
 """Analytics, loading and data-quality jobs for a film-rental chain, written for PySpark."""
 
+from reelworks.operators.constraints import ConstraintViolation
 from reelworks.session import build_session
+from reelworks.sources.published import published_tables
+from reelworks.sources.scratch import scratch_scope
 from reelworks.sources.tables import Tables
 from reelworks.sources.warehouse import Warehouse
 
-__all__ = ["Tables", "Warehouse", "build_session"]
+__all__ = ["ConstraintViolation", "Tables", "Warehouse", "build_session", "published_tables", "scratch_scope"]

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 from types import UnionType
@@ -33,6 +34,7 @@ from reelworks.plans import (
 )
 from reelworks.session import build_session
 from reelworks.sources.export import read_export_files
+from reelworks.sources.published import published_tables
 from reelworks.sources.scratch import scratch_scope
 from reelworks.sources.tables import Source, Tables
 from reelworks.sources.warehouse import Warehouse
@@ -58,6 +60,7 @@ JOBS: tuple[Callable[..., DataFrame | StreamingQuery], ...] = (
     spend.approx_trimmed_customer_value,
     recommendations.film_recommendations,
     recommendations.refresh_recommendations,
+    recommendations.withdraw_rented_recommendations,
     recommendations.weighted_films,
     recommendations.in_stock_recommendations,
     recommendations.actor_based_recommendations,
@@ -74,6 +77,7 @@ JOBS: tuple[Callable[..., DataFrame | StreamingQuery], ...] = (
     lifecycle.refresh_lifecycle,
     lifecycle.refresh_tiers,
     lifecycle.changed_customers,
+    lifecycle.lifecycle_drift,
     tiers.first_30_days_revenue,
     tiers.lifetime_revenue,
     tiers.customer_value_tier,
@@ -94,9 +98,11 @@ JOBS: tuple[Callable[..., DataFrame | StreamingQuery], ...] = (
     stock.film_not_in_stock,
     stock.overlapping_rentals,
     stock.film_stockouts,
+    stock.copy_utilisation,
     billing.get_customer_balance,
     billing.month_end_balances,
     billing.customer_ledger,
+    billing.receivables_ageing,
     billing.rental_payment_reconciliation,
     billing.overdue_rentals,
     rewards.rewards_report,
@@ -106,11 +112,13 @@ JOBS: tuple[Callable[..., DataFrame | StreamingQuery], ...] = (
     loads.load_order_audit,
     catalogue.add_new_films,
     catalogue.search_vector,
+    catalogue.search_catalogue,
     catalogue.film_search,
     maintenance.number_export_rentals,
     maintenance.deactivate_lapsed_customers,
     maintenance.renumber_customers,
     maintenance.delete_deactivated_customers,
+    maintenance.delete_rows,
     maintenance.save_watched_films,
     maintenance.append_daily_takings,
     lifecycle_streams.lifecycle_stream,
@@ -128,6 +136,14 @@ JOBS: tuple[Callable[..., DataFrame | StreamingQuery], ...] = (
     customers.customer_segments,
 )
 
+# The options that together say where a job's ``source`` tables are.
+_SOURCE_OPTIONS = {
+    "source": "folder of <table>.parquet",
+    "database": "catalog database to read the tables from, in place of a folder",
+    "published": "target of earlier jobs, such as a restore; the tables that it has are read from there",
+    "export_files": "folder of export text files to use as dump_line",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelworks", description="Rental analytics jobs on Spark.")
@@ -136,14 +152,12 @@ def build_parser() -> argparse.ArgumentParser:
         description, signature = inspect.getdoc(job), inspect.signature(job)
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        for parameter in signature.parameters.values():
-            if parameter.name == "source":
-                tables = command.add_mutually_exclusive_group()
-                tables.add_argument("--source", help="folder of <table>.parquet")
-                tables.add_argument("--restored", help="target of an earlier restore_database to read instead")
-                command.add_argument("--export-files", help="folder of export text files to use as dump_line")
-            elif parameter.name != "spark":
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+        if "source" in signature.parameters:
+            for name, meaning in _SOURCE_OPTIONS.items():
+                command.add_argument(_flag(name), help=meaning)
+        for name, parameter in signature.parameters.items():
+            if name != "spark" and name not in _SOURCE_OPTIONS:
+                command.add_argument(_flag(name), **_option(parameter))
         if signature.return_annotation is DataFrame:
             result = command.add_mutually_exclusive_group()
             result.add_argument("--output", help="new folder to write the result to; by default some rows are shown")
@@ -151,6 +165,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _option(parameter: inspect.Parameter) -> dict:
     kind = get_args(parameter.annotation)[0] if isinstance(parameter.annotation, UnionType) else parameter.annotation
     if kind is bool:
@@ -166,21 +184,25 @@ def _option(parameter: inspect.Parameter) -> dict:
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
-    if options.restored:
-        tables = restore.restored_tables(Warehouse(spark, options.restored).snapshot())
-    elif options.export_files:
-        tables = Tables(spark, options.source)
-    else:
+    # A stream opens a plain folder anew for every load, and so sees its tables grow.
+    if not (options.database or options.published or options.export_files):
         return options.source
-    return tables.replace(dump_line=read_export_files(spark, options.export_files)) if options.export_files else tables
+    tables = Tables(spark, options.source, options.database)
+    if options.published:
+        tables = published_tables(Warehouse(spark, options.published).snapshot(), tables)
+    if options.export_files:
+        tables = tables.replace(dump_line=read_export_files(spark, options.export_files))
+    return tables
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
-    if "source" in options and not (options.source or options.restored or options.export_files):
-        parser.error("give --source, --restored or --export-files")
+    if "source" in options and not any(getattr(options, name) for name in _SOURCE_OPTIONS):
+        parser.error(f"say where the tables are, with {' or '.join(map(_flag, _SOURCE_OPTIONS))}")
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("reelworks").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     with scratch_scope(spark):
         if "source" in options:

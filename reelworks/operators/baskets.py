@@ -25,19 +25,24 @@ class Baskets:
     """
 
     def __init__(self, rows: DataFrame, basket: Sequence[str], item: str, width: int = NARROW_BASKET_ROWS):
-        basket = list(basket)
-        members = materialise(rows.select(*basket, F.col(item).alias("item")))
-        crowded = materialise(members.groupBy(*basket).count().where(F.col("count") > width))
+        members = rows.select(*basket, F.col(item).alias("item"))
+        name = F.struct(*basket)
+        # One row more than the width tells that a basket is wide, without gathering all of it.
+        sorted_out = materialise(
+            top_k(members, basket, ["item"], width + 1)
+            .groupBy(*basket)
+            .agg(F.sort_array(F.collect_set("item")).alias("items"), F.count("*").alias("rows"))
+            .select("items", F.when(F.col("rows") > width, name).alias("basket"))
+        )
         self._width = width
+        self.narrow = sorted_out.where("basket IS NULL").select("items")
         self.wide = None
+        crowded = sorted_out.where("basket IS NOT NULL").select("basket")
         if not crowded.isEmpty():
-            wide = members.join(crowded, basket, "semi").select(F.struct(basket).alias("basket"), "item")
-            wide = materialise(wide.distinct())
+            wide = members.select(name.alias("basket"), "item").distinct()
+            wide = materialise(wide.join(materialise(crowded), "basket", "semi"))
             sizes = materialise(wide.groupBy("basket").agg(F.count("*").alias("size")))
             self.wide = materialise(wide.join(sizes, "basket"))
-            members = members.join(crowded, basket, "anti")
-        listed = members.groupBy(*basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
-        self.narrow = materialise(listed.select("items"))
 
     def count(self) -> int:
         return self.narrow.count() + (0 if self.wide is None else self.wide.select("basket").distinct().count())

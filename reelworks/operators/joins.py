@@ -19,14 +19,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """A left join from a primary key, which also holds up when one parent has most of the children.
+def with_placeholders(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The children, and one child of nulls for each parent that has none. ``key`` identifies a parent.
 
-    Each childless parent gets one child of nulls. That makes the join an inner one, in which the
-    children's side can be split.
+    An inner join to these rows gives what a left join to the children gives. Unlike that, it
+    can be split when one parent has most of the children.
     """
     childless = parents.select(key).join(children.select(key).distinct(), key, "anti")
-    return parents.join(children.unionByName(childless, allowMissingColumns=True), key)
+    return children.unionByName(childless, allowMissingColumns=True)
 
 
 def prefilter(table: DataFrame, load: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -1,7 +1,8 @@
 """DuckDB SQL for the results of ``audits``."""
 
-from reelworks.plans.audits import TYPED_REFERENCES
+from reelworks.plans.audits import LARGE_TABLES
 from reelworks.sources.export_sql import PARSED_EXPORT, typed_lines
+from reelworks.sources.tables import REFERENCES
 
 
 def missing_parents(condition: str) -> str:
@@ -47,5 +48,6 @@ ORPHAN_COUNTS = "\nUNION ALL\n".join(
         count(*) FILTER (p.{column} IS NULL) AS orphan_rows,
         count(DISTINCT c.{column}) FILTER (p.{column} IS NULL) AS missing_ids
     FROM {child} AS c LEFT JOIN {parent} AS p ON c.{column} = p.{column}"""
-    for child, column, parent in TYPED_REFERENCES
+    for child, column, parent in REFERENCES
+    if child in LARGE_TABLES
 )

@@ -12,6 +12,9 @@ from reelworks.sources.tables import Source, Tables, open_tables
 # A copy counts as lost once it is overdue by more than this many times its rental duration.
 LOST_AFTER_DURATIONS = 2
 
+# The columns of the ageing report, youngest first, each with the most whole days that its debts are old.
+AGE_BANDS = {"days_0_30": 30, "days_31_60": 60, "days_61_90": 90}
+
 
 def account_entries(tables: Tables) -> DataFrame:
     """One row per charge or payment: its ``kind``, ``entry_id``, ``entry_time`` and signed ``amount``.
@@ -87,6 +90,28 @@ def customer_ledger(spark: SparkSession, source: Source) -> DataFrame:
     return ledger.withColumn("balance", money("balance"))
 
 
+def receivables_ageing(spark: SparkSession, source: Source, report_time: Moment = HISTORY_END) -> DataFrame:
+    """Every account that owes money at ``report_time``, with its balance split by the age of the debt.
+
+    Payments settle the oldest charges first, so what is owed is the newest ones. That takes a sum
+    per age band and no ledger. What the bands do not cover is ``older``.
+    """
+    age = whole_days_between(F.col("entry_time"), moment(report_time))
+    balance = total("amount")
+    bands, younger = [], F.lit(0)
+    for name, days in AGE_BANDS.items():
+        owed = F.least(balance, total(F.when(age <= days, F.col("charge"))))
+        bands.append(money(owed - younger).alias(name))
+        younger = owed
+    return (
+        account_entries(open_tables(spark, source))
+        .where(F.col("entry_time") <= moment(report_time))
+        .groupBy("customer_id")
+        .agg(balance.alias("balance"), *bands, money(balance - younger).alias("older"))
+        .where("balance > 0")
+    )
+
+
 def rental_payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Rentals whose payments differ from their charge, with the number of payments taken twice.
 

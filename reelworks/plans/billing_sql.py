@@ -38,6 +38,22 @@ SELECT customer_id, last_day(entry_time) AS month_end,
 FROM ({CUSTOMER_LEDGER}) GROUP BY ALL
 """
 
+RECEIVABLES_AGEING = f"""
+WITH entry AS (
+    SELECT *, date_diff('microsecond', entry_time, TIMESTAMP '2006-03-01') // 86400000000 AS age,
+        sum(if(kind = 'charge', amount, 0)) OVER (PARTITION BY customer_id ORDER BY entry_time, kind, entry_id)
+            + sum(if(kind = 'payment', amount, 0)) OVER (PARTITION BY customer_id) AS uncovered,
+        if(kind = 'charge', greatest(least(amount, uncovered), 0), 0) AS owed
+    FROM ({CUSTOMER_LEDGER}) WHERE entry_time <= '2006-03-01'
+)
+SELECT customer_id, sum(amount)::DECIMAL(18,2) AS balance,
+    sum(if(age <= 30, owed, 0))::DECIMAL(18,2) AS days_0_30,
+    sum(if(age BETWEEN 31 AND 60, owed, 0))::DECIMAL(18,2) AS days_31_60,
+    sum(if(age BETWEEN 61 AND 90, owed, 0))::DECIMAL(18,2) AS days_61_90,
+    (sum(amount) - days_0_30 - days_31_60 - days_61_90)::DECIMAL(18,2) AS older
+FROM entry GROUP BY customer_id HAVING sum(amount) > 0
+"""
+
 RENTAL_PAYMENT_RECONCILIATION = f"""
 SELECT rental_id, r.customer_id, charge::DECIMAL(18,2) AS due, coalesce(sum(amount), 0)::DECIMAL(18,2) AS paid,
     CASE WHEN count(amount) = 0 THEN 'unpaid' WHEN paid < due THEN 'underpaid' ELSE 'overpaid' END AS status,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelworks.functions.temporal import day_of, hour_start, seconds_between
 from reelworks.functions.text import collect_counted, full_name
-from reelworks.operators.joins import with_children
+from reelworks.operators.joins import with_placeholders
 from reelworks.operators.ranking import top_k
 from reelworks.plans.facts import copies_of_known_films, paid_rentals, watch_counts
 from reelworks.sources.tables import Source, Tables, open_tables
@@ -20,7 +20,8 @@ def rental_detail(spark: SparkSession, source: Source) -> DataFrame:
     """Every rental with its title, once per payment, or once with null revenue if it is unpaid."""
     tables = open_tables(spark, source)
     payments = tables.payment.selectExpr("rental_id", "payment_id", "amount AS revenue")
-    return with_film(with_children(tables.rental, payments, "rental_id"), tables, "title").select(
+    titled = with_film(tables.rental, tables, "title")
+    return titled.join(with_placeholders(payments, tables.rental, "rental_id"), "rental_id").select(
         "rental_id",
         "payment_id",
         "customer_id",

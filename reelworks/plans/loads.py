@@ -13,8 +13,8 @@ from reelworks.operators.joins import prefilter
 from reelworks.operators.mutations import highest_id, newer_changes
 from reelworks.operators.ordered import with_running, with_sequence
 from reelworks.operators.ranking import first_per_group
-from reelworks.plans.restore import last_id_note
 from reelworks.sources.layouts import LAYOUTS
+from reelworks.sources.published import last_id_note
 from reelworks.sources.scratch import materialise
 from reelworks.sources.tables import Source, Tables, open_tables
 from reelworks.sources.warehouse import Update, Warehouse

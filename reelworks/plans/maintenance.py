@@ -1,6 +1,7 @@
 """Bulk changes to stored tables: issuing ids, updating, renumbering, deleting and appending."""
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +12,15 @@ from reelworks.operators.constraints import key_violations, require_none
 from reelworks.operators.mutations import highest_id, remap_key, update_rows, with_reference_counts
 from reelworks.operators.ordered import with_sequence
 from reelworks.plans.recommendations import watched_films
-from reelworks.plans.restore import last_id_note
 from reelworks.sources.export import parse_lines, typed_rows
 from reelworks.sources.layouts import LAYOUTS
-from reelworks.sources.tables import Source, Tables, open_tables
+from reelworks.sources.published import last_id_note
+from reelworks.sources.tables import PRIMARY_KEYS, Source, Tables, children_of, id_column, open_tables
 from reelworks.sources.warehouse import Update, Warehouse
 
 CUSTOMERS = "store_customer"
-KEY_MAP = "customer_key_map"
 TAKINGS = "daily_takings"
 
-# The tables that hold customer ids, each with its own key.
-_CUSTOMER_TABLES = {CUSTOMERS: "customer_id", "rental": "rental_id", "payment": "payment_id"}
-
 
 def number_export_rentals(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Give the export's rentals gapless ids that follow the rental table's, in order of date and line.
@@ -68,22 +65,23 @@ def deactivate_lapsed_customers_at_history_end(spark: SparkSession, source: Sour
     return deactivate_lapsed_customers(spark, source, now=HISTORY_END)
 
 
-def change_customer_ids(update: Update, tables: Tables, key_map: DataFrame, now: Column) -> None:
-    """Write customers, rentals and payments with each ``old_id`` of the map replaced by its ``new_id``.
+def change_ids(update: Update, tables: Tables, table: str, key_map: DataFrame, now: Column) -> DataFrame:
+    """Write a table, and all that refer to it, with each ``old_id`` of the map replaced by its ``new_id``.
 
-    A map is refused if it lists a customer twice, or would leave two customers with one id.
+    A map is refused if it lists an id twice, or would leave two rows with one id. Its entries for
+    ids that the table has are stored as ``<table>_key_map`` and returned; the others are ignored.
     """
+    column = id_column(table)
+    known = key_map.join(tables[table].select(F.col(column).alias("old_id")), "old_id", "semi")
+    key_map = update.replace(f"{table}_key_map", known.select("old_id", "new_id"), ["old_id"])
     require_none(key_violations(key_map, ["old_id"]), "the rule that a key map lists each id once")
-    known = key_map.join(tables.store_customer.selectExpr("customer_id AS old_id"), "old_id", "semi")
-    key_map = update.replace(KEY_MAP, known.select("old_id", "new_id"), ["old_id"])
-    customers, *_ = concurrently(
-        update.spark,
-        *(
-            partial(update.replace, name, remap_key(tables[name], "customer_id", key_map, now), [key])
-            for name, key in _CUSTOMER_TABLES.items()
-        ),
-    )
-    require_none(key_violations(customers, ["customer_id"]), f"the primary key of {CUSTOMERS}")
+
+    def rewrite(name: str) -> DataFrame:
+        return update.replace(name, remap_key(tables[name], column, key_map, now), PRIMARY_KEYS[name])
+
+    require_none(key_violations(rewrite(table), [column]), f"the primary key of {table}")
+    concurrently(update.spark, *(partial(rewrite, child) for child in children_of(table)))
+    return key_map
 
 
 def renumber_customers(
@@ -95,32 +93,51 @@ def renumber_customers(
     """
     tables = open_tables(spark, source)
     joined = tables.store_customer.selectExpr("create_date", "customer_id AS old_id")
+    numbered = with_sequence(joined, ["create_date", "old_id"], "new_id")
     with Warehouse(spark, target).update() as update:
-        change_customer_ids(update, tables, with_sequence(joined, joined.columns, "new_id"), clock(spark, now))
+        key_map = change_ids(update, tables, CUSTOMERS, numbered, clock(spark, now))
+
+    def old_ids(name: str) -> DataFrame:
+        columns = (f"'{name}' AS table_name", f"{id_column(name)} AS row_id", "customer_id AS old_id")
+        return tables[name].selectExpr(*columns)
+
+    return (
+        reduce(DataFrame.union, map(old_ids, [CUSTOMERS, *children_of(CUSTOMERS)]))
+        .join(key_map, "old_id", "left")
+        .selectExpr("table_name", "row_id", "old_id AS old_customer_id", "coalesce(new_id, old_id) AS customer_id")
+    )
+
 
-    def trail(name: str, key: str) -> DataFrame:
-        before = tables[name].selectExpr(f"{key} AS row_id", "customer_id AS old_customer_id")
-        after = update.read(name).selectExpr(f"{key} AS row_id", "customer_id")
-        return before.join(after, "row_id").select(F.lit(name).alias("table_name"), "*")
+def delete_unreferenced(update: Update, tables: Tables, table: str, requested: Column) -> DataFrame:
+    """Write a table without the ``requested`` rows, but for those that another table still refers to.
 
-    customers = update.read(KEY_MAP).select(F.lit(CUSTOMERS), "old_id", "old_id", "new_id")
-    return trail("rental", "rental_id").union(trail("payment", "payment_id")).union(customers)
+    The result, also stored as ``<table>_deletions``, has each request's ``outcome`` and, under the
+    name of each referring table, the number of its rows that stand in the way.
+    """
+    column, children = id_column(table), {child: tables[child] for child in children_of(table)}
+    counted = with_reference_counts(tables[table].where(requested).select(column), column, **children)
+    outcome = F.when(sum(map(F.col, children), F.lit(0)) == 0, "deleted").otherwise("refused")
+    requests = update.replace(f"{table}_deletions", counted.withColumn("outcome", outcome), [column])
+    update.replace(table, tables[table].join(requests.where("outcome = 'deleted'"), column, "anti"), [column])
+    return requests
+
+
+def delete_rows(
+    spark: SparkSession, source: Source, table: str, ids: Sequence[int], target: str | None = None
+) -> DataFrame:
+    """Publish a table without the rows of the given ids, refusing each one that is still referred to."""
+    with Warehouse(spark, target).update() as update:
+        return delete_unreferenced(update, open_tables(spark, source), table, F.col(id_column(table)).isin(list(ids)))
 
 
 def delete_deactivated_customers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish the customer table without the deactivated customers that no rental or payment refers to.
 
-    The result, also stored as ``customer_deletions``, says for each request whether it was refused.
+    The result says for each deactivated customer whether the deletion was refused, and why.
     """
-    tables = open_tables(spark, source)
-    requested = tables.store_customer.where("NOT activebool").select("customer_id")
-    counted = with_reference_counts(requested, "customer_id", rentals=tables.rental, payments=tables.payment)
-    outcome = F.when(F.col("rentals") + F.col("payments") == 0, "deleted").otherwise("refused")
     with Warehouse(spark, target).update() as update:
-        requests = update.replace("customer_deletions", counted.withColumn("outcome", outcome), ["customer_id"])
-        remaining = tables.store_customer.join(requests.where("outcome = 'deleted'"), "customer_id", "anti")
-        update.replace(CUSTOMERS, remaining, ["customer_id"])
-    return requests
+        requests = delete_unreferenced(update, open_tables(spark, source), CUSTOMERS, ~F.col("activebool"))
+    return requests.withColumnsRenamed({"rental": "rentals", "payment": "payments"})
 
 
 def save_watched_films(

@@ -15,6 +15,7 @@ from reelworks.plans.rewards import MONTHS_BACK
 from reelworks.plans.stock import copies_out, film_in_stock, film_not_in_stock
 from reelworks.plans.views import VIEWS
 from reelworks.sources.tables import SCHEMAS, Source, open_tables
+from reelworks.sources.warehouse import Warehouse
 
 FUNCTIONS = (
     """inventory_in_stock(p_inventory_id BIGINT) RETURNS BOOLEAN
@@ -96,20 +97,24 @@ def register_functions(spark: SparkSession, source: Source) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
-def sql(spark: SparkSession, source: Source, query: str) -> DataFrame:
+def sql(spark: SparkSession, source: Source, query: str, published: str | None = None) -> DataFrame:
     """Run SQL text over the typed tables, the reporting views and the functions.
 
-    Only the tables and views whose names occur in the text are opened.
+    The tables ``published`` at a location can be queried too, and win where names clash. Only what
+    the text mentions is opened, so the source need not have the other tables.
     """
-    tables, text = open_tables(spark, source), query.lower()
-    for name in SCHEMAS:
-        if re.search(rf"\b{name}\b", text):
-            tables[name].createOrReplaceTempView(name)
+    tables, mentioned = open_tables(spark, source), set(re.findall(r"\w+", query.lower()))
+    for name in mentioned & SCHEMAS.keys():
+        tables[name].createOrReplaceTempView(name)
     for view in VIEWS:
-        if view.__name__ in text:
+        if view.__name__ in mentioned:
             view(spark, tables)
-    if any(definition.partition("(")[0] in text for definition in FUNCTIONS):
+    if any(definition.partition("(")[0] in mentioned for definition in FUNCTIONS):
         register_functions(spark, tables)
+    if published:
+        snapshot = Warehouse(spark, published).snapshot()
+        for name in mentioned & set(snapshot):
+            snapshot.read(name).createOrReplaceTempView(name)
     return spark.sql(query)
 
 

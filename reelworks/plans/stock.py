@@ -110,17 +110,12 @@ def overlapping_rentals(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def film_stockouts(
-    spark: SparkSession, source: Source, start: Moment = "2005-01-01", end: Moment = "2006-01-01"
-) -> DataFrame:
-    """How often and how long all of a store's copies of a film were out at once, within a period.
+def time_on_loan(rentals: DataFrame, start: Moment, end: Moment) -> DataFrame:
+    """The stretches, from ``taken`` until ``back``, in which copies were out within a period.
 
-    One sweep trims each copy's loans so that they do not overlap, and a second counts the copies that are out.
-    The time sold out is the sum of the stretches' ends less the sum of their starts.
+    Each loan is trimmed by the copy's earlier ones, so no moment of a copy is counted twice.
     """
-    tables = open_tables(spark, source)
-    title = ["film_id", "store_id"]
-    loans = tables.rented_before(end).rental.select(
+    loans = rentals.where(F.col("rental_date") < moment(end)).select(
         "rental_id",
         "inventory_id",
         F.greatest("rental_date", moment(start)).alias("taken"),
@@ -129,9 +124,48 @@ def film_stockouts(
     loans = with_running(
         loans.where("taken < back"), ["inventory_id"], ["taken", "rental_id"], before=True, out_until=("max", "back")
     )
-    disjoint = loans.withColumn("taken", F.greatest("taken", "out_until")).where("taken < back")
-    located = disjoint.join(tables.inventory, "inventory_id").select(*title, "rental_id", "taken", "back")
-    steps = materialise(located).selectExpr(*title, "rental_id", "stack(2, taken, 1, back, -1) AS (time, step)")
+    return loans.withColumn("taken", F.greatest("taken", "out_until")).where("taken < back").drop("out_until")
+
+
+def copy_utilisation(
+    spark: SparkSession, source: Source, start: Moment = "2005-01-01", end: Moment = "2006-01-01"
+) -> DataFrame:
+    """Per film and store, the share of a period that its copies were out, and how many never left the shelf.
+
+    ``film_stockouts`` shows where copies are too few; this shows where they can be spared.
+    """
+    tables = open_tables(spark, source)
+    per_copy = (
+        time_on_loan(tables.rental, start, end)
+        .groupBy("inventory_id")
+        .agg(F.sum(seconds_between(F.col("taken"), F.col("back"))).alias("seconds_out"))
+    )
+    seconds_out = F.coalesce(F.sum("seconds_out"), F.lit(0)).cast("double")
+    seconds_owned = F.count("*") * seconds_between(moment(start), moment(end)).cast("double")
+    return (
+        tables.inventory.join(per_copy, "inventory_id", "left")
+        .groupBy("film_id", "store_id")
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_if(F.isnull("seconds_out")).alias("idle_copies"),
+            F.try_divide(seconds_out, seconds_owned).alias("utilisation"),
+        )
+    )
+
+
+def film_stockouts(
+    spark: SparkSession, source: Source, start: Moment = "2005-01-01", end: Moment = "2006-01-01"
+) -> DataFrame:
+    """How often and how long all of a store's copies of a film were out at once, within a period.
+
+    A sweep over ``time_on_loan`` counts the copies that are out. The time sold out is the sum of
+    the stretches' ends less the sum of their starts.
+    """
+    tables = open_tables(spark, source)
+    title = ["film_id", "store_id"]
+    located = time_on_loan(tables.rental, start, end).join(tables.inventory, "inventory_id")
+    loans = materialise(located.select(*title, "rental_id", "taken", "back"))
+    steps = loans.selectExpr(*title, "rental_id", "stack(2, taken, 1, back, -1) AS (time, step)")
     owned = materialise(tables.inventory.groupBy(title).agg(F.count("*").alias("copies")))
     return (
         with_running(steps, title, ["time", "rental_id"], out=("sum", "step"))

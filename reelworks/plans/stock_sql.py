@@ -29,12 +29,28 @@ WHERE (earlier.rental_date, earlier.rental_id) < (later.rental_date, later.renta
 GROUP BY ALL
 """
 
-FILM_STOCKOUTS = """
-WITH loan AS (
+_LOANS_OF_2005 = """
+loan AS (
     SELECT film_id, store_id, inventory_id,
         greatest(rental_date, '2005-01-01') AS taken, least(return_date, '2006-01-01') AS back
     FROM rental JOIN inventory USING (inventory_id) WHERE taken < back
-), span AS (
+)"""
+
+COPY_UTILISATION = f"""
+WITH {_LOANS_OF_2005}, span AS (
+    SELECT *, epoch_us(lead(start) OVER (PARTITION BY inventory_id ORDER BY start)) - epoch_us(start) AS micros
+    FROM (SELECT inventory_id, taken AS start FROM loan UNION SELECT inventory_id, back FROM loan)
+), on_loan AS (
+    FROM span
+    WHERE EXISTS (FROM loan WHERE loan.inventory_id = span.inventory_id AND taken <= start AND start < back)
+)
+SELECT film_id, store_id, count(DISTINCT inventory_id) AS copies, count(*) FILTER (micros IS NULL) AS idle_copies,
+    coalesce(sum(micros), 0) / 1e6 / (copies * 365 * 86400) AS utilisation
+FROM inventory LEFT JOIN on_loan USING (inventory_id) GROUP BY film_id, store_id
+"""
+
+FILM_STOCKOUTS = f"""
+WITH {_LOANS_OF_2005}, span AS (
     SELECT *, lead(start) OVER (PARTITION BY film_id, store_id ORDER BY start) AS stop
     FROM (SELECT film_id, store_id, taken AS start FROM loan UNION SELECT film_id, store_id, back FROM loan)
 ), sold_out AS (

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each stream would otherwise get a class loader of its own, and compile all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

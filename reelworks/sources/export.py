@@ -76,6 +76,8 @@ def parse_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         return _fault(field["name"], _broken_rule(value, field, types))
 
     text = F.expr(r"if(endswith(line, '\r'), substring(line, 1, length(line) - 1), line)")
+    raw = F.split(text, "\t")
+    values = F.when(F.col("line").contains("\\"), F.transform(raw, unescape)).otherwise(raw)
     field_faults = F.filter(F.zip_with("values", fields, check), lambda fault: fault["rule"].isNotNull())
     wrong_count = F.array(_fault(F.lit(None), F.lit("field_count")))
     faults = (
@@ -87,7 +89,7 @@ def parse_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return (
         data_lines(lines)
         .where(F.col("table_name").isin([layout.name for layout in layouts]))
-        .withColumns({"values": F.transform(F.split(text, "\t"), unescape), "plain": _is_plain(layouts)})
+        .withColumns({"values": values, "plain": _is_plain(layouts)})
         # A generator keeps later filters from being pushed down, where each would parse the line again.
         .select(*RAW_LINE, "values", F.explode(F.array(faults)).alias("faults"))
         .withColumns({"malformed": unreadable.isNotNull(), "fault": F.coalesce(unreadable, F.get("faults", 0))})

@@ -1,7 +1,10 @@
-"""The chain's typed tables and their declared schemas."""
+"""The chain's typed tables: their declared schemas, keys and references, and where to read them."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelworks.functions.temporal import Moment, moment
 
@@ -30,19 +33,79 @@ SCHEMAS = {
     "dump_line": "line_id bigint, file_name string, table_name string, line string",
 }
 
+PRIMARY_KEYS = {
+    "rental": ["rental_id"],
+    "payment": ["payment_id"],
+    "film": ["film_id"],
+    "film_category": ["film_id", "category_id"],
+    "actor": ["actor_id"],
+    "film_actor": ["actor_id", "film_id"],
+    "inventory": ["inventory_id"],
+    "store_customer": ["customer_id"],
+    "store": ["store_id"],
+    "address": ["address_id"],
+}
+
+
+class Reference(NamedTuple):
+    """The ``column`` of ``child`` holds the key of ``parent``, which has the same name."""
+
+    child: str
+    column: str
+    parent: str
+
+
+REFERENCES = (
+    Reference("rental", "inventory_id", "inventory"),
+    Reference("rental", "customer_id", "store_customer"),
+    Reference("payment", "customer_id", "store_customer"),
+    Reference("payment", "rental_id", "rental"),
+    Reference("inventory", "film_id", "film"),
+    Reference("inventory", "store_id", "store"),
+    Reference("store_customer", "store_id", "store"),
+    Reference("store_customer", "address_id", "address"),
+    Reference("store", "address_id", "address"),
+    Reference("film_category", "film_id", "film"),
+    Reference("film_actor", "film_id", "film"),
+    Reference("film_actor", "actor_id", "actor"),
+)
+
+
+def schema_of(table: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[table])
+
+
+def id_column(table: str) -> str:
+    """The single column that identifies a table's rows."""
+    if len(key := PRIMARY_KEYS.get(table, [])) != 1:
+        raise ValueError(f"{table} is not a table with an id of its own")
+    return key[0]
+
+
+def children_of(table: str) -> list[str]:
+    """The tables that refer to a table's ids."""
+    return [reference.child for reference in REFERENCES if reference.parent == table]
+
 
 class Tables:
     """The tables named in ``SCHEMAS``, as attributes.
 
-    A table given as a keyword is used as it is. Any other is read on first use from
-    ``<folder>/<name>.parquet``, so a job needs only the tables that it touches.
+    A table given as a keyword is used as it is. Any other is read on first use, so a job needs only
+    the tables that it touches: from ``<folder>/<name>.parquet``, or from the catalog as
+    ``<database>.<name>``. Catalog tables keep their partitioning and bucketing, so with ``rental``
+    and ``payment`` bucketed by ``rental_id`` the largest join needs no shuffle.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, database: str | None = None, **frames: DataFrame
+    ):
         if unknown := sorted(frames.keys() - SCHEMAS.keys()):
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
+        if folder and database:
+            raise ValueError("give a folder or a database, not both")
         self.spark = spark
         self._folder = folder
+        self._database = database
         self._frames = frames
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -52,15 +115,19 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self._folder is None:
-                raise LookupError(f"table {name} was not given, and there is no folder to read it from")
-            path = f"{self._folder}/{name}.parquet"
-            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            self._frames[name] = self._read(name)
         return self._frames[name]
 
+    def _read(self, name: str) -> DataFrame:
+        if self._folder:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
+        if self._database:
+            return self.spark.table(f"{self._database}.{name}").to(schema_of(name))
+        raise LookupError(f"table {name} was not given, and there is no folder or database to read it from")
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """The same tables with some of them swapped."""
-        return Tables(self.spark, self._folder, **(self._frames | frames))
+        return Tables(self.spark, self._folder, self._database, **(self._frames | frames))
 
     def rented_before(self, time: Moment) -> "Tables":
         """The tables without the rentals that began at or after ``time``."""

@@ -7,6 +7,7 @@ stops earlier leaves the previous tables as they were. There is one writer per l
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -17,12 +18,15 @@ from pyspark.sql.types import StructType
 
 from reelworks.operators.constraints import key_violations, require_none
 from reelworks.operators.joins import join_null_safe, prefilter
+from reelworks.operators.mutations import fill_defaults
 from reelworks.operators.ranking import first_per_group
 from reelworks.sources.scratch import scratch_path
 from reelworks.sources.storage import StoragePath
 
-# Upserted rows are kept beside a table until they reach this share of its bytes.
-_MAX_CHANGES_SHARE = 0.5
+_log = logging.getLogger(__name__)
+
+# Upserted rows are kept beside a table until carrying them has cost this share of its bytes in writes.
+_MERGE_AFTER_SHARE = 0.5
 _REMOVED = "_removed"
 
 
@@ -114,25 +118,31 @@ class Update(Snapshot):
     def upsert(self, name: str, rows: DataFrame, remove: Column | None = None) -> None:
         """Replace or add rows by the table's key; rows for which ``remove`` holds delete their key.
 
-        Only the changes are written, so the cost follows the size of a load and not that of the
-        table. Once the changes are large, the next upsert merges them into the table.
+        Only the changes since the last merge are written, and not the table. They are merged into
+        it once writing them again and again has cost about as much as the merge will.
         """
         table, key = self._table(name), self.key(name)
         if not key:
             raise ValueError(f"table {name} has no key to upsert by")
         removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
         incoming = rows.select(*self._typed_columns(name), removed.alias(_REMOVED))
-        if self._bytes(table["changes"]) < _MAX_CHANGES_SHARE * self._bytes(table["rows"]):
+        if table["carried_bytes"] < _MERGE_AFTER_SHARE * self._bytes(table["rows"]):
             changes = _overlay(self._changes(name), incoming, key) if table["changes"] else incoming
             table["changes"] = [self._write(name, changes)]
+            table["carried_bytes"] += self._bytes(table["changes"])
             return
         if table["rows"]:
             incoming = _overlay(self.read(name).withColumn(_REMOVED, F.lit(False)), incoming, key)
         self.replace(name, incoming.where(~F.col(_REMOVED)).drop(_REMOVED), key)
 
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Remove the rows whose key occurs in ``keys``. Keys that the table lacks are ignored."""
+        removals = fill_defaults(keys.select(self.key(name)).distinct(), self.schema(name), {})
+        self.upsert(name, removals, remove=F.lit(True))
+
     def _define(self, name: str, schema: StructType, key: Sequence[str], folders: list[str]) -> None:
         described = schema.toNullable().jsonValue()
-        self._tables[name] = {"schema": described, "key": list(key), "rows": folders, "changes": []}
+        self._tables[name] = {"schema": described, "key": list(key), "rows": folders, "changes": [], "carried_bytes": 0}
 
     def _typed_columns(self, name: str) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema(name)]
@@ -140,6 +150,7 @@ class Update(Snapshot):
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._location}/{folder}")
+        _log.info("wrote %s/%s", self._location, folder)
         return folder
 
     def _bytes(self, folders: list[str]) -> int:
@@ -189,6 +200,7 @@ class Warehouse:
         draft.write_text(after)
         if not draft.rename(self._manifest_path(version + 1)):
             raise RuntimeError(f"another job published to {self.location} first; run this one again")
+        _log.info("published version %d of %s", version + 1, self.location)
 
     def _manifest(self, version: int) -> str:
         return self._manifest_path(version).read_text() if version else '{"tables": {}, "notes": {}}'

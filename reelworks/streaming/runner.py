@@ -4,6 +4,7 @@ No row may be dropped for lateness, so there is no watermark by which Spark coul
 The state therefore lives in the published tables themselves, and a load touches only its own keys.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from reelworks.sources.scratch import scratch_scope
 from reelworks.sources.tables import SCHEMAS
 from reelworks.sources.warehouse import Update, Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def file_reader(spark: SparkSession, files_per_load: int | None) -> DataStreamReader:
     """A reader whose loads hold all the files that are new, or at most ``files_per_load`` of them."""
@@ -52,9 +55,12 @@ def follow(
 
     def apply_once(load: DataFrame, number: int) -> None:
         with scratch_scope(warehouse.spark), warehouse.update() as update:
-            if number > update.notes.get(note, -1):
-                apply(update, load)
-                update.notes[note] = number
+            if number <= update.notes.get(note, -1):
+                _log.info("%s: load %d was published before, and is skipped", name, number)
+                return
+            _log.info("%s: applying load %d", name, number)
+            apply(update, load)
+            update.notes[note] = number
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -3,19 +3,21 @@ import os
 import pytest
 
 from reelworks import build_session
-from reelworks.operators import sizing
 from tests.invented import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import as_on_a_cluster, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving shows up any expression that does not treat times as wall-clock ones.
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
         },
@@ -36,6 +38,12 @@ def awkward(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    """The folder of a database without any rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def make(tmp_path_factory):
     """Write the given rows as a folder of tables. Columns and tables that are left out get defaults."""
@@ -48,11 +56,6 @@ def target(tmp_path):
 
 
 @pytest.fixture
-def distributed(spark, monkeypatch):
-    """Keep even tiny data in several partitions and join it by shuffling, as a cluster would."""
-    monkeypatch.setattr(sizing, "ONE_TASK_BYTES", 0)
-    with settings(
-        spark,
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"},
-    ):
+def distributed(spark):
+    with as_on_a_cluster(spark):
         yield

@@ -1,15 +1,18 @@
 """Building small tables, and comparing results."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from reelworks.operators import sizing
 from reelworks.sources.tables import SCHEMAS
 
 # Each column type in Arrow, and the value that a test gets for a column it does not care about.
@@ -112,3 +115,38 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def assert_scalable(result: DataFrame) -> None:
+    """The plan pairs no two inputs row by row, and sends no rows through Python."""
+    assert not re.findall(r"CartesianProduct|NestedLoopJoin|\w+Python|\w+InPandas", physical_plan(result))
+
+
+@contextmanager
+def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
+    """Keep even tiny data in several partitions and join it by shuffling. Every write must be scalable."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    shuffling = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, shuffling):
+        patch.setattr(sizing, "ONE_TASK_BYTES", 0)
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[object, Future]]:
+    """For a class fixture: start ``check`` on the ``job`` of each selected test of the class.
+
+    Jobs on small tables mostly wait for Spark to plan and schedule, so several fit in the time of one.
+    """
+    jobs = [item.callspec.params["job"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {job: pool.submit(check, job) for job in jobs}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -38,7 +38,7 @@ from reelworks.plans import (
     views,
     views_sql,
 )
-from tests.support import assert_matches_sql
+from tests.comparisons import SqlComparison
 
 STATEMENTS = {
     popularity.top_films_by_category: popularity_sql.TOP_FILMS_BY_CATEGORY,
@@ -84,9 +84,11 @@ STATEMENTS = {
     stock.inventory_held_by_customer: stock_sql.INVENTORY_HELD_BY_CUSTOMER,
     stock.overlapping_rentals: stock_sql.OVERLAPPING_RENTALS,
     stock.film_stockouts: stock_sql.FILM_STOCKOUTS,
+    stock.copy_utilisation: stock_sql.COPY_UTILISATION,
     billing.get_customer_balance: billing_sql.CUSTOMER_BALANCES,
     billing.month_end_balances: billing_sql.MONTH_END_BALANCES,
     billing.customer_ledger: billing_sql.CUSTOMER_LEDGER,
+    billing.receivables_ageing: billing_sql.RECEIVABLES_AGEING,
     billing.rental_payment_reconciliation: billing_sql.RENTAL_PAYMENT_RECONCILIATION,
     billing.overdue_rentals: billing_sql.OVERDUE_RENTALS,
     rewards.july_2005_rewards: rewards_sql.JULY_2005_REWARDS,
@@ -121,17 +123,8 @@ ORDERED = {
     views.sales_by_store,
 }
 
-pytestmark = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
-
-def test_on_the_sample(spark, sample, job):
-    assert assert_matches_sql(job(spark, sample), STATEMENTS[job], sample, job in ORDERED) > 0
-
-
-def test_on_awkward_rows_spread_over_partitions(spark, awkward, distributed, job):
-    assert assert_matches_sql(job(spark, awkward), STATEMENTS[job], awkward, job in ORDERED) > 0
-
-
-def test_on_empty_tables(spark, make, job):
-    empty = make()
-    assert_matches_sql(job(spark, empty), STATEMENTS[job], empty)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+class TestBatchJobs(SqlComparison):
+    statements = STATEMENTS
+    ordered = ORDERED

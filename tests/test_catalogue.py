@@ -2,11 +2,13 @@
 
 from decimal import Decimal
 
+import pytest
+
 from reelworks import Tables, Warehouse
 from reelworks.operators.mutations import fill_defaults
 from reelworks.operators.stemming import english_stems
 from reelworks.plans import catalogue
-from tests.support import export, rows, table
+from tests.support import export, in_order, rows, table
 
 # Words and their stems, worked by hand from the published algorithm. Together they use every step.
 STEMS = """
@@ -61,6 +63,18 @@ def test_search_needs_every_term_as_a_whole_word(spark, make):
     assert rows(catalogue.film_search(spark, make(film=films), ["Red", "fox", "red"])) == [(1, "RED", 3, 0, 0)]
 
 
+def test_the_stored_terms_are_searched_in_the_catalogues_language(spark, make, target):
+    films = table("title description", ("Painted Storm", None), ("Storms", "paints a storm"), ("Storm", ""), ("", None))
+    with pytest.raises(LookupError, match="no search terms"):
+        catalogue.search_catalogue(spark, target, "storm")
+    catalogue.search_vector(spark, make(film=films), target)
+    assert rows(catalogue.search_catalogue(spark, target, "the STORMS")) == [(2, "Storms", 1)]
+    catalogue.search_vector_english(spark, make(), target)
+    found = catalogue.search_catalogue(spark, target, "painting the storms, storm")
+    assert in_order(found) == [(2, "Storms", 3), (1, "Painted Storm", 2)]
+    assert rows(catalogue.search_catalogue(spark, target, "of the")) == []
+
+
 def test_new_films_follow_the_stored_ones_and_bad_lines_are_quarantined(spark, make, target):
     # The last two lines are corrupted on purpose.
     lines = ["Same\t\\N\t1\t\\N", "Same\t\\N\t1\t\\N", "Rated\t\t1\tX", "Short"]

@@ -35,12 +35,15 @@ def test_an_audit_can_fail_the_command(make, capsys):
     assert "not_null" in capsys.readouterr().err
 
 
-def test_text_files_are_restored_and_then_queried_in_sql(tmp_path, target, capsys):
+def test_text_files_are_restored_loaded_into_and_then_queried_in_sql(make, tmp_path, target, capsys):
     stamp = "2006-01-01 00:00:00"
     files = {
         "country.dat": f"1\tElsewhere\t{stamp}",
         "city.dat": f"1\tTown\t1\t{stamp}",
         "address_00001.dat": f"1\t1 Lane\t\\N\tNorth\t1\t007\t\t{stamp}",
+        "language.dat": f"1\tEnglish\t{stamp}",
+        "film.dat": f"1\tStorm\t\\N\t\\N\t1\t3\t4.99\t\\N\t19.99\tG\t{stamp}\t{{}}",
+        "inventory.dat": f"1\t1\t1\t{stamp}",
         "customer.dat": "1\t1\tAnn\tLee\t\\N\t1\tt\t2006-01-01\t\\N\t1",
     }
     (tmp_path / "export").mkdir()
@@ -48,9 +51,15 @@ def test_text_files_are_restored_and_then_queried_in_sql(tmp_path, target, capsy
         (tmp_path / "export" / name).write_text(f"{line}\n\\.\n\n")
     main(["restore_database", "--export-files", str(tmp_path / "export"), "--target", target, "--strict"])
     summary = "concat_ws('/', name, `zip code`, country, get_customer_balance(id, '2006-01-01'))"
-    main(["sql", "--restored", target, "--query", f"SELECT {summary} FROM customer_list"])
+    main(["sql", "--published", target, "--query", f"SELECT {summary} FROM customer_list"])
     assert "Ann Lee/007/Elsewhere/0.00" in capsys.readouterr().out
 
+    main(["hourly_rental_load", "--source", make(rental_feed=[{}]), "--published", target, "--target", target])
+    main(["refresh_lifecycle", "--published", target, "--target", target])
+    profile = "SELECT first_name || last_rental FROM customer JOIN customer_lifecycle_incremental USING (customer_id)"
+    main(["sql", "--published", target, "--query", profile])
+    assert "Ann{Storm}" in capsys.readouterr().out
+
 
 def test_a_stream_drains_its_inbox_and_ends(spark, make, tmp_path, target):
     write_table(tmp_path / "inbox" / "0.parquet", "rental", [{}])

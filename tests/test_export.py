@@ -13,8 +13,9 @@ from reelworks.operators.constraints import ConstraintViolation, require_none
 from reelworks.plans import audits, restore
 from reelworks.sources.export import data_lines, parse_lines, read_export_files
 from reelworks.sources.export_sql import PARSED_EXPORT, typed_lines
-from reelworks.sources.layouts import DATABASE, Field, Layout
-from tests.support import assert_matches_sql, export, in_order, rows, settings
+from reelworks.sources.layouts import DATABASE, LAYOUTS, Field, Layout
+from reelworks.sources.published import last_id_note
+from tests.support import assert_matches_sql, export, in_order, rows, settings, table
 
 STAMP = "2006-02-15 09:00:00"
 
@@ -106,7 +107,7 @@ def test_restore_accounts_for_every_line_and_can_be_rerun(spark, make, target):
         (7, "duplicate", None, None),
     ]
     assert rows(restored.read(restore.BROKEN_UNIQUE_RULES), "line_id") == [(11,), (12,)]
-    assert restored.notes[restore.last_id_note("country")] == 7
+    assert restored.notes[last_id_note("country")] == 7
 
 
 def test_every_restored_table_holds_the_loadable_lines(spark, awkward, target):
@@ -118,6 +119,12 @@ def test_every_restored_table_holds_the_loadable_lines(spark, awkward, target):
     assert not restored.read("film_recommendations").isEmpty()
 
 
+def test_an_end_marker_ends_its_file_whatever_table_the_lines_name(spark, make):
+    lines = table("file_name table_name line", ("f", "staff", "kept"), ("f", "city", "\\."), ("f", "staff", "too late"))
+    parsed = parse_lines(Tables(spark, make(dump_line=lines)).dump_line, [LAYOUTS["staff"]])
+    assert rows(parsed, "line") == [("kept",)]
+
+
 def test_a_strict_restore_publishes_nothing_from_a_spoilt_export(spark, make, target):
     with pytest.raises(ConstraintViolation):
         restore.restore_database(spark, make(dump_line=SPOILT_EXPORT), target, strict=True)

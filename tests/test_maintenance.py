@@ -8,7 +8,7 @@ from reelworks import Tables, Warehouse
 from reelworks.functions.temporal import moment
 from reelworks.operators.constraints import ConstraintViolation
 from reelworks.plans import maintenance
-from reelworks.plans.restore import last_id_note
+from reelworks.sources.published import last_id_note
 from tests.support import export, rows, table
 
 OLD, NOW = datetime(2005, 3, 1), datetime(2007, 1, 1)
@@ -46,7 +46,7 @@ def test_renumbering_swaps_overlapping_ids_and_stamps_what_it_changes(spark, cus
 def test_a_key_map_that_would_repeat_a_key_publishes_nothing(spark, customers, target, pairs):
     key_map = spark.sql(f"SELECT * FROM VALUES {pairs} AS t(old_id, new_id)")
     with pytest.raises(ConstraintViolation), Warehouse(spark, target).update() as update:
-        maintenance.change_customer_ids(update, Tables(spark, customers), key_map, moment(NOW))
+        maintenance.change_ids(update, Tables(spark, customers), "store_customer", key_map, moment(NOW))
     assert Warehouse(spark, target).version() == 0
 
 
@@ -56,6 +56,26 @@ def test_only_unreferenced_customers_are_deleted(spark, customers, target):
     assert rows(Warehouse(spark, target).read("store_customer"), "customer_id") == [(1,), (2,), (4,)]
 
 
+def test_new_film_ids_reach_every_table_that_refers_to_films(spark, make, target):
+    source = make(film=[{}], inventory=table("film_id", 1, 2), film_actor=[{}], film_category=[{}])
+    key_map = spark.sql("SELECT * FROM VALUES (1L, 50L), (2L, 60L) AS t(old_id, new_id)")
+    with Warehouse(spark, target).update() as update:
+        maintenance.change_ids(update, Tables(spark, source), "film", key_map, moment(NOW))
+    for name in ("film", "film_actor", "film_category"):
+        assert rows(update.read(name), "film_id", "last_update") == [(50, NOW)]
+    assert rows(update.read("inventory"), "film_id", "last_update") == [(2, OLD), (50, NOW)]
+
+
+def test_any_referring_table_can_refuse_a_delete(spark, make, target):
+    source = make(address=[{}] * 4, store=[{}], store_customer=table("address_id", 2, 2), payment=[{}, {}])
+    outcomes = maintenance.delete_rows(spark, source, "address", [1, 2, 3, 99], target)
+    assert rows(outcomes) == [(1, 0, 1, "refused"), (2, 2, 0, "refused"), (3, 0, 0, "deleted")]
+    assert rows(Warehouse(spark, target).read("address"), "address_id") == [(1,), (2,), (4,)]
+    assert rows(maintenance.delete_rows(spark, source, "payment", [2], target)) == [(2, "deleted")]
+    with pytest.raises(ValueError, match="id of its own"):
+        maintenance.delete_rows(spark, source, "film_actor", [1], target)
+
+
 def test_an_update_stamps_with_one_reading_of_the_present_time(spark, customers):
     updated = maintenance.deactivate_lapsed_customers(spark, customers)
     (_, stamp), untouched = rows(updated.select("active", "last_update").distinct())
