@@ -146,6 +146,7 @@ _SOURCE_OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand for each of the ``JOBS``, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="reelworks", description="Rental analytics jobs on Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
     for job in JOBS:
@@ -196,6 +197,7 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job. A refused write or a failed audit exits with status 1, and a usage error with 2."""
     parser = build_parser()
     options = parser.parse_args(arguments)
     if "source" in options and not any(getattr(options, name) for name in _SOURCE_OPTIONS):

@@ -29,6 +29,7 @@ def in_period(time: str, start: Moment, end: Moment) -> Column:
 
 
 def day_of(time: str) -> Column:
+    """The calendar day."""
     return F.col(time).cast("date")
 
 
@@ -38,6 +39,7 @@ def month_end(time: str) -> Column:
 
 
 def month_label(time: str) -> Column:
+    """The month as text, such as 2005-07."""
     return F.date_format(day_of(time), "yyyy-MM")
 
 

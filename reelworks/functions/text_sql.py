@@ -2,6 +2,7 @@
 
 
 def list_as_text(texts: str) -> str:
+    """SQL for the brace text form of a list."""
     return rf"""CASE WHEN {texts} IS NOT NULL THEN '{{' || coalesce(array_to_string([
         CASE WHEN element IS NULL THEN 'NULL'
              WHEN element = '' OR regexp_matches(element, '^[Nn][Uu][Ll][Ll]$|[ \t\n\r\v\f,{{}}"\\]')
@@ -11,6 +12,7 @@ def list_as_text(texts: str) -> str:
 
 
 def text_as_list(text: str) -> str:
+    """SQL for the list that a brace text stands for."""
     return rf"""[
         CASE WHEN element[1] = '"' THEN regexp_replace(element[2:-2], '(?s)\\(.)', '\1', 'g')
              WHEN upper(element) != 'NULL' THEN element END

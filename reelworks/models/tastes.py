@@ -13,9 +13,9 @@ from reelworks.functions.temporal import Moment
 from reelworks.operators.baskets import both_ways, count_pairs
 from reelworks.operators.ordered import with_position
 from reelworks.operators.ranking import top_k
-from reelworks.plans.corentals import neighbour_votes, tally_unseen
+from reelworks.plans.corentals import most_voted_unseen, neighbour_votes
 from reelworks.plans.facts import rented_films
-from reelworks.plans.recommendations import POSITION, best_per_customer, popular_unseen
+from reelworks.plans.recommendations import popular_unseen
 from reelworks.sources.scratch import materialise
 from reelworks.sources.tables import Source, open_tables
 
@@ -42,8 +42,8 @@ def film_neighbours(watched: DataFrame, films: DataFrame) -> DataFrame:
     return (
         top_k(links, ["a"], [F.desc("together"), F.desc("popularity"), "b"], NEIGHBOURS)
         .join(films.selectExpr("film_id AS a", "renters"), "a")
-        .select("a", "b", F.ceil(chance / _VOTE_UNIT))
-        .toDF("item", "neighbour", "weight")
+        .select("a", "b", F.ceil(chance / _VOTE_UNIT), "popularity")
+        .toDF("item", "neighbour", "weight", "popularity")
     )
 
 
@@ -70,6 +70,6 @@ def learned_recommendations(
         lambda: neighbour_votes(watched, film_neighbours(watched, films)),
         lambda: popular_unseen(catalogue, everyone, watched, ["shelf"], k),
     )
-    candidates = tally_unseen(votes.unionByName(popular.selectExpr("customer_id", "film_id", "0 AS weight")), watched)
-    lists = best_per_customer(candidates.join(films, "film_id"), [F.desc("score"), F.desc("popularity"), "film_id"], k)
-    return lists.select(*POSITION, "film_id", (F.col("score") * _VOTE_UNIT).alias("score"))
+    fillers = popular.selectExpr("customer_id", "film_id", "0 AS weight", "popularity")
+    lists = most_voted_unseen(votes.unionByName(fillers), watched, k, tie_breaks=["popularity"])
+    return lists.withColumn("score", F.col("score") * _VOTE_UNIT)

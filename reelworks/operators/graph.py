@@ -1,14 +1,14 @@
 """Iterative graph algorithms. Every few steps are written to shared storage, so lineage stays short."""
 
-import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.operators.baskets import Baskets, both_ways
 from reelworks.sources.scratch import materialise
 
+_HOPS_PER_MERGE = 4
 _STEPS_PER_CHECK = 6
 
 
@@ -22,11 +22,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     links = materialise(pairs.select("a", "b"))
     merges = []
     for step in count():
-        best = F.min_by("b", F.xxhash64("b", F.lit(step)))
-        stays = F.xxhash64("a", F.lit(step)) <= F.xxhash64(best, F.lit(step))
-        into = F.when(stays, F.col("a")).otherwise(best)
-        hop = both_ways(links).groupBy("a").agg(into).hint("rebalance")
-        merge = materialise(hop.toDF("node", "via").join(hop.toDF("via", "into"), "via").select("node", "into"))
+        merge = materialise(_merge_targets(links, step))
         merges.append(merge)
         links = materialise(
             links.join(merge.toDF("a", "new_a"), "a")
@@ -48,6 +44,21 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     return roots.join(materialise(parts), "into").select("node", "component", "size")
 
 
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    """Each linked ``node`` and the one it merges ``into``: where a few hops to the lowest hash in reach lead."""
+
+    def hashed(node: Column) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    node, neighbour = F.col("a"), F.min_by("b", hashed(F.col("b")))
+    lowest = F.when(hashed(node) <= hashed(neighbour), node).otherwise(neighbour)
+    hops = materialise(both_ways(links).groupBy("a").agg(lowest).toDF("node", "into"))
+    targets = hops
+    for _ in range(_HOPS_PER_MERGE - 1):
+        targets = targets.toDF("node", "via").join(hops.toDF("via", "into"), "via", "left").select("node", "into")
+    return targets
+
+
 def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Weighted PageRank of items, linked once for each basket they share: ``item``, ``strength``, ``score``.
 
@@ -63,28 +74,34 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.01)
     strengths = materialise(weights.groupBy("item").agg(F.sum("together").alias("strength")))
     links = materialise(pairs.join(strengths, "item").selectExpr("item", "receiver", "together / strength AS share"))
     base = 1 - damping
-    new_score = (base + damping * F.sum("amount")).alias("score")
 
     def step(scores: DataFrame) -> DataFrame:
-        amounts = links.join(scores, "item").selectExpr("receiver AS item", "score * share AS amount")
         if baskets.wide is None:
-            return amounts.groupBy("item").agg(new_score)
-        pooled = _pooled_amounts(baskets.wide.where("size > 1"), scores.join(strengths, "item"))
-        return materialise(amounts.unionByName(pooled).groupBy("item").agg(new_score))
+            amounts = _linked_amounts(links, scores)
+        else:
+            scores = materialise(scores.join(strengths, "item"))
+            amounts = _linked_amounts(links, scores).unionByName(_pooled_amounts(baskets.wide, scores))
+        return amounts.groupBy("item").agg((base + damping * F.sum("amount")).alias("score"))
 
-    scores, movement = strengths.withColumn("score", F.lit(1.0)), math.inf
-    while movement > tolerance * base:
-        previous = scores.select("item", "score")
+    start = strengths.select("item", F.lit(1.0).alias("score"))
+    while True:
         for _ in range(_STEPS_PER_CHECK - 1):
-            previous = step(previous)
-        previous = materialise(previous)
-        scores = materialise(step(previous).join(previous.toDF("item", "previous"), "item"))
-        movement = scores.selectExpr("coalesce(max(abs(score - previous)), 0)").first()[0]
-    return strengths.join(scores.select("item", "score"), "item")
+            start = step(start)
+        previous = materialise(start)
+        latest = materialise(step(previous).join(previous.toDF("item", "previous"), "item"))
+        if latest.where(F.abs(F.col("score") - F.col("previous")) > tolerance * base).isEmpty():
+            return strengths.join(latest.drop("previous"), "item")
+        # In a chain or a star, scores swing back and forth and settle slowly. This mean cancels the swing.
+        start = latest.select("item", ((F.col("score") + damping * F.col("previous")) / (1 + damping)).alias("score"))
+
+
+def _linked_amounts(links: DataFrame, scores: DataFrame) -> DataFrame:
+    """What items receive through narrow baskets: each link's share of the score at its other end."""
+    return links.join(scores, "item").selectExpr("receiver AS item", "score * share AS amount")
 
 
 def _pooled_amounts(wide: DataFrame, scores: DataFrame) -> DataFrame:
     """What items receive through wide baskets: the basket's total less their own share, so no pairs are needed."""
-    members = wide.join(scores.selectExpr("item", "score / strength AS share").hint("rebalance"), "item")
+    members = wide.join(scores.selectExpr("item", "score / strength AS share"), "item")
     pools = materialise(members.groupBy("basket").agg(F.sum("share").alias("pool")))
     return members.join(pools, "basket").selectExpr("item", "pool - share AS amount")

@@ -1,19 +1,19 @@
 """Running totals and row numbers over groups of any size.
 
 A window sends each group to one task, which fails for an account that holds a third of all rows.
-Here the rows are cut into even, ordered slices regardless of groups. Each slice is scanned on its
-own, and then corrected by what the earlier slices hold.
+So only ordinary groups get a plain window. The rows of hot ones are cut into even, ordered slices.
+Each slice is scanned on its own, and then corrected by what the earlier slices hold.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelworks.operators.joins import join_null_safe
 from reelworks.operators.ranking import Order
-from reelworks.operators.sizing import fits_one_task
+from reelworks.operators.skew import HotGroups
 from reelworks.sources.scratch import materialise
 
 _SLICE = "_slice"
@@ -25,23 +25,33 @@ _KINDS = {
     "max": (F.max, F.greatest),
 }
 
+Total = tuple[str, Column | str]
+
 
 def with_running(
-    rows: DataFrame, by: Sequence[str], order: Order, *, before: bool = False, **totals: tuple[str, Column | str]
+    rows: DataFrame, by: Sequence[str], order: Order, *, before: bool = False, **totals: Total
 ) -> DataFrame:
     """Add aggregates over each group's rows up to the current one, or only those ``before`` it.
 
     Each keyword names a new column and gives its kind (sum, min or max) and input, for example
-    ``balance=("sum", "amount")``. ``order`` must leave no ties within a group.
+    ``balance=("sum", "amount")``. ``order`` must leave no ties within a group. ``rows`` is read
+    more than once, so it should be stored or cheap to compute.
     """
+    if not by:
+        return with_running(rows.withColumn("_all", F.lit(0)), ["_all"], order, before=before, **totals).drop("_all")
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
-    if by and fits_one_task(rows):
-        whole = so_far.partitionBy(*by)
-        return rows.withColumns({name: _KINDS[kind][0](value).over(whole) for name, (kind, value) in totals.items()})
+    windows = {name: _KINDS[kind][0](value).over(so_far.partitionBy(*by)) for name, (kind, value) in totals.items()}
+    return HotGroups(rows, by).split(
+        rows,
+        ordinary=lambda groups: groups.withColumns(windows),
+        hot=lambda groups: _running_in_slices(groups, by, order, so_far, totals),
+    )
 
-    columns = rows.columns
-    if not by:
-        rows, by = rows.withColumn("_all", F.lit(0)), ["_all"]
+
+def _running_in_slices(
+    rows: DataFrame, by: Sequence[str], order: Order, so_far: WindowSpec, totals: Mapping[str, Total]
+) -> DataFrame:
+    # Storing the slices fixes their bounds, which would differ from one computation to the next.
     sliced = materialise(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
     piece = [_SLICE, *by]
     within = so_far.partitionBy(*piece)
@@ -61,7 +71,7 @@ def with_running(
         .where(F.col("_earlier_pieces") > 0)
     )
     # Only the first group of a slice can have begun earlier, so there are fewer carries than slices.
-    return join_null_safe(sliced, F.broadcast(carries), piece, "left").select(*columns, *results)
+    return join_null_safe(sliced, F.broadcast(carries), piece, "left").select(*rows.columns, *results)
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:

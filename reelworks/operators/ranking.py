@@ -30,6 +30,7 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int, place: str =
 
 
 def first_per_group(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """The one row of each group that comes first."""
     return top_k(rows, by, order, 1, "_place").drop("_place")
 
 

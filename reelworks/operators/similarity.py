@@ -42,7 +42,7 @@ def _candidates(members: DataFrame, threshold: float, min_size: int) -> DataFram
     sets = members.groupBy("owner").agg(F.count("*").alias("size"), _bitmap("item").alias("bitmap"))
     sets = materialise(sets.where(F.col("size") >= min_size))
     rarity = materialise(members.groupBy("item").agg(F.count("*").alias("owners")))
-    rarest_first = with_position(members.join(rarity, "item"), ["owner"], ["owners", "item"], "position")
+    rarest_first = with_position(materialise(members.join(rarity, "item")), ["owner"], ["owners", "item"], "position")
 
     # ``room`` is the most items that two sets can share if this is the rarest one they share.
     prefixes = materialise(

@@ -15,6 +15,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are too few for spreading them to be worth a job."""
     return estimated_bytes(rows) <= ONE_TASK_BYTES
 
 

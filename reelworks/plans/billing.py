@@ -7,6 +7,7 @@ from reelworks.functions.money import money, total
 from reelworks.functions.temporal import HISTORY_END, Moment, moment, month_end, whole_days_between
 from reelworks.operators.ordered import with_running
 from reelworks.plans.facts import charged_rentals, copies_of_known_films, open_rentals
+from reelworks.sources.scratch import materialise
 from reelworks.sources.tables import Source, Tables, open_tables
 
 # A copy counts as lost once it is overdue by more than this many times its rental duration.
@@ -86,7 +87,8 @@ def customer_ledger(spark: SparkSession, source: Source) -> DataFrame:
     entries = account_entries(open_tables(spark, source)).select(
         "kind", "entry_id", "customer_id", "entry_time", money("amount").alias("amount")
     )
-    ledger = with_running(entries, ["customer_id"], ["entry_time", "kind", "entry_id"], balance=("sum", "amount"))
+    order = ["entry_time", "kind", "entry_id"]
+    ledger = with_running(materialise(entries), ["customer_id"], order, balance=("sum", "amount"))
     return ledger.withColumn("balance", money("balance"))
 
 

@@ -4,6 +4,7 @@ from reelworks.plans.facts_sql import CHARGED_RENTALS
 
 
 def balances_at(cutoff: str) -> str:
+    """SQL for every known customer's balance at a time."""
     return f"""
     SELECT customer_id, coalesce(rates, 0)::DECIMAL(18,2) AS rental_fees, coalesce(late, 0)::DECIMAL(18,2) AS late_fees,
         coalesce(paid, 0)::DECIMAL(18,2) AS payments, (rental_fees + late_fees - payments)::DECIMAL(18,2) AS balance

@@ -4,19 +4,22 @@ A *checkout* is the set of films that one customer took at one exact time. Only
 copies count, and every account does, the walk-in one included.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.operators.baskets import Baskets
 from reelworks.operators.graph import connected_components, page_rank
 from reelworks.operators.similarity import similar_sets
-from reelworks.plans.facts import rented_films
+from reelworks.plans.facts import busy_customers, rented_films
 from reelworks.plans.recommendations import POSITION, best_per_customer, watched_films
 from reelworks.sources.scratch import materialise
 from reelworks.sources.tables import Source, Tables, open_tables
 
 
 def checkouts(tables: Tables) -> Baskets:
+    """Every checkout as a basket of film ids."""
     return Baskets(rented_films(tables), ["customer_id", "rental_date"], "film_id")
 
 
@@ -37,22 +40,25 @@ def films_rented_together(spark: SparkSession, source: Source, min_together: int
 def neighbour_votes(watched: DataFrame, neighbours: DataFrame) -> DataFrame:
     """For each film that a customer has seen, one vote of some ``weight`` for each of its neighbours."""
     votes = watched.selectExpr("customer_id", "film_id AS item").join(materialise(neighbours), "item")
-    return votes.selectExpr("customer_id", "neighbour AS film_id", "weight")
+    return votes.drop("item").withColumnRenamed("neighbour", "film_id")
 
 
-def tally_unseen(votes: DataFrame, watched: DataFrame) -> DataFrame:
-    """Each customer's unseen films with the sum of their votes as ``score``.
+def most_voted_unseen(votes: DataFrame, watched: DataFrame, k: int, tie_breaks: Sequence[str] = ()) -> DataFrame:
+    """Each customer's list of the ``k`` unseen films with the highest sum of votes as ``score``.
 
-    Seen films join the votes with a marker, so one shuffle both sums the votes and rules them out.
+    Ties go to the higher value in the votes' ``tie_breaks`` columns, and then to the lower id. Seen
+    films join the votes with a marker, so one shuffle sums the votes, rules those out and cuts the lists.
     """
-    return (
-        votes.withColumn("seen", F.lit(False))
-        .unionByName(watched.selectExpr("customer_id", "film_id", "0 AS weight", "true AS seen"))
-        .groupBy("customer_id", "film_id")
-        .agg(F.sum("weight").alias("score"), F.bool_or("seen").alias("seen"))
-        .where("NOT seen")
-        .drop("seen")
-    )
+    vetoes = watched.selectExpr("customer_id", "film_id", "true AS seen")
+
+    def count(ballots: DataFrame) -> DataFrame:
+        tally = ballots.groupBy("customer_id", "film_id").agg(
+            F.sum("weight").alias("score"), *(F.max(column).alias(column) for column in ("seen", *tie_breaks))
+        )
+        return best_per_customer(tally.where("seen IS NULL"), [*map(F.desc, ("score", *tie_breaks)), "film_id"], k)
+
+    lists = busy_customers(watched).per_group(votes.unionByName(vetoes, allowMissingColumns=True), count)
+    return lists.select(*POSITION, "film_id", "score")
 
 
 def corental_recommendations(spark: SparkSession, source: Source, k: int = 10, neighbours: int = 10) -> DataFrame:
@@ -61,9 +67,8 @@ def corental_recommendations(spark: SparkSession, source: Source, k: int = 10, n
     Each seen film votes for its closest ``neighbours`` with the number of checkouts they share.
     """
     tables = open_tables(spark, source)
-    watched = watched_films(spark, tables)
-    candidates = tally_unseen(neighbour_votes(watched, checkouts(tables).neighbours(neighbours)), watched)
-    return best_per_customer(candidates, [F.desc("score"), "film_id"], k).select(*POSITION, "film_id", "score")
+    watched = materialise(watched_films(spark, tables))
+    return most_voted_unseen(neighbour_votes(watched, checkouts(tables).neighbours(neighbours)), watched, k)
 
 
 def film_centrality(spark: SparkSession, source: Source, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:

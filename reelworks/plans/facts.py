@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.functions.temporal import whole_days_between
+from reelworks.operators.skew import HotGroups
 from reelworks.sources.tables import Tables
 
 LATE_FEE_PER_DAY = 1
@@ -23,8 +24,8 @@ def copies_of_known_films(tables: Tables, *film_columns: str) -> DataFrame:
 
     Joining rentals to this shuffles them once, by copy, and never by a film that may be a hit.
     """
-    films = tables.film.select("film_id", *film_columns)
-    return tables.inventory.select("inventory_id", "film_id").join(films, "film_id", "inner" if film_columns else "semi")
+    copies = tables.inventory.select("inventory_id", "film_id")
+    return copies.join(tables.film.select("film_id", *film_columns), "film_id", "inner" if film_columns else "semi")
 
 
 def paid_rentals(tables: Tables) -> DataFrame:
@@ -52,5 +53,11 @@ def watch_counts(rentals: DataFrame) -> DataFrame:
     return rentals.groupBy("customer_id", "film_id").agg(F.count("*").alias("rentals"))
 
 
+def busy_customers(rentals: DataFrame) -> HotGroups:
+    """The accounts, such as the walk-in one, whose rentals are too many for one task."""
+    return HotGroups(rentals, ["customer_id"])
+
+
 def open_rentals(rentals: DataFrame) -> DataFrame:
+    """The rentals that have not come back."""
     return rentals.where(F.isnull("return_date"))

@@ -7,7 +7,8 @@ from reelworks.functions.temporal import day_of, hour_start, seconds_between
 from reelworks.functions.text import collect_counted, full_name
 from reelworks.operators.joins import with_placeholders
 from reelworks.operators.ranking import top_k
-from reelworks.plans.facts import copies_of_known_films, paid_rentals, watch_counts
+from reelworks.operators.skew import HotGroups
+from reelworks.plans.facts import busy_customers, copies_of_known_films, paid_rentals
 from reelworks.sources.tables import Source, Tables, open_tables
 
 
@@ -73,16 +74,22 @@ def first_last_rental_films(spark: SparkSession, source: Source) -> DataFrame:
 def time_between_rentals(spark: SparkSession, source: Source) -> DataFrame:
     """The mean and longest pause, in seconds, of each customer with at least two visits.
 
-    Pauses are found within each hour first and between hours second, so no task has to sort all
-    the visits of a busy account. They add up to the time from first to last visit, which gives the mean.
+    The pauses add up to the time from first to last visit, which gives the mean. Those of a busy
+    account are found within each hour first and between hours second, so no task sorts all its visits.
     """
-    visits = open_tables(spark, source).rental.select("customer_id", "rental_date").distinct()
-    spans = visits.withColumn("hour", hour_start("rental_date")).selectExpr(
-        "customer_id", "hour", "rental_date AS first", "rental_date AS last", "1L AS visits", "NULL AS longest"
-    )
+    rentals = open_tables(spark, source).rental.select("customer_id", "rental_date")
+
+    def at_once(rows: DataFrame) -> DataFrame:
+        return _merge_spans(_visits(rows.repartition("customer_id")), "customer_id")
+
+    def hour_by_hour(rows: DataFrame) -> DataFrame:
+        hours = _merge_spans(_visits(rows).withColumn("hour", hour_start("first")), "customer_id", "hour")
+        return _merge_spans(hours, "customer_id")
+
     span = seconds_between(F.col("first"), F.col("last")).cast("double")
     return (
-        _merge_spans(_merge_spans(spans, "customer_id", "hour"), "customer_id")
+        busy_customers(rentals)
+        .split(rentals, ordinary=at_once, hot=hour_by_hour)
         .where("visits > 1")
         .select(
             "customer_id",
@@ -93,6 +100,12 @@ def time_between_rentals(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _visits(rentals: DataFrame) -> DataFrame:
+    """Each distinct rental time of a customer, as a span of one visit and no pause."""
+    span = ("rental_date AS first", "rental_date AS last", "1L AS visits", "NULL AS longest")
+    return rentals.distinct().selectExpr("customer_id", *span)
+
+
 def _merge_spans(spans: DataFrame, *by: str) -> DataFrame:
     """Join the disjoint spans of each group into one, keeping the longest pause in or between them."""
     previous_end = F.lag("last").over(Window.partitionBy(*by).orderBy("first"))
@@ -108,39 +121,40 @@ def _merge_spans(spans: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def _favourites(watched: DataFrame, film_tags: DataFrame, tag: str, k: int) -> DataFrame:
-    """Each customer's ``k`` most rented tags. Untagged films form one null entry, which loses ties."""
-    counts = (
-        watched.join(film_tags.select("film_id", tag), "film_id", "left")
-        .groupBy("customer_id", tag)
-        .agg(F.sum("rentals").alias("appearances"))
-    )
-    return top_k(counts, ["customer_id"], [F.desc("appearances"), F.asc_nulls_last(tag)], k)
+def favourites(rentals: DataFrame, tag: str, busy: HotGroups, k: int) -> DataFrame:
+    """The ``k`` values of ``tag`` with most ``appearances`` in each customer's rows. Null counts, but loses ties."""
+
+    def most_frequent(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy("customer_id", tag).agg(F.count("*").alias("appearances"))
+        return top_k(counts, ["customer_id"], [F.desc("appearances"), F.asc_nulls_last(tag)], k)
+
+    return busy.per_group(rentals, most_frequent)
 
 
-def top_actors(tables: Tables, watched: DataFrame, k: int) -> DataFrame:
-    """Favourite actors by id, with ``place`` and ``name``. Unknown actors count toward the null entry."""
+def top_actors(tables: Tables, rentals: DataFrame, busy: HotGroups, k: int) -> DataFrame:
+    """Favourite actors by id, with ``place`` and ``name``. Unknown actors and films without any share a null entry."""
+    known, unknown = (tables.film_actor.join(tables.actor, "actor_id", how) for how in ("semi", "anti"))
+    cast = known.unionByName(unknown.withColumn("actor_id", F.lit(None)))
     names = tables.actor.select("actor_id", full_name().alias("name"))
-    credits = tables.film_actor.selectExpr("film_id", "actor_id AS credited_id")
-    cast = credits.join(names, F.col("credited_id") == F.col("actor_id"), "left")
-    return _favourites(watched, cast, "actor_id", k).join(names, "actor_id", "left")
+    return favourites(rentals.join(cast, "film_id", "left"), "actor_id", busy, k).join(names, "actor_id", "left")
 
 
-def top_categories(tables: Tables, watched: DataFrame, k: int) -> DataFrame:
-    """Favourite categories by id, with ``place`` and ``name``."""
+def top_categories(tables: Tables, rentals: DataFrame, busy: HotGroups, k: int) -> DataFrame:
+    """Favourite categories by id, with ``place`` and ``name``. Films without any form a null entry."""
     names = tables.film_category.groupBy("category_id").agg(F.min("name").alias("name"))
-    return _favourites(watched, tables.film_category, "category_id", k).join(names, "category_id", "left")
+    categorised = rentals.join(tables.film_category, "film_id", "left")
+    return favourites(categorised, "category_id", busy, k).join(names, "category_id", "left")
 
 
 def favourite_actors(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """The actors that each renter has rented most. Namesakes stay apart."""
     tables = open_tables(spark, source)
-    favourites = top_actors(tables, watch_counts(with_film(tables.rental, tables)), k)
-    return favourites.selectExpr("customer_id", "place", "actor_id", "name AS actor_name", "appearances")
+    actors = top_actors(tables, with_film(tables.rental, tables), busy_customers(tables.rental), k)
+    return actors.selectExpr("customer_id", "place", "actor_id", "name AS actor_name", "appearances")
 
 
 def favourite_categories(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """The categories that each renter has rented most. Categories of one name stay apart."""
     tables = open_tables(spark, source)
-    favourites = top_categories(tables, watch_counts(with_film(tables.rental, tables)), k)
-    return favourites.selectExpr("customer_id", "place", "category_id", "name AS category", "appearances")
+    categories = top_categories(tables, with_film(tables.rental, tables), busy_customers(tables.rental), k)
+    return categories.selectExpr("customer_id", "place", "category_id", "name AS category", "appearances")

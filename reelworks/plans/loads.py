@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.concurrency import concurrently
+from reelworks.functions.temporal import moment
 from reelworks.operators.constraints import require_none, unique_violations
 from reelworks.operators.joins import prefilter
 from reelworks.operators.mutations import highest_id, newer_changes
@@ -166,10 +167,10 @@ def load_order_audit(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("delivered"), F.count_distinct("change_id").alias("changes")
     )
     arrived = arrivals.groupBy("load_hour").agg(F.count("*").alias("new_rentals"), F.max("rental_date").alias("latest"))
-    stored_latest = tables.rental.agg(F.max("rental_date")).scalar()
-    loads = delivered.join(arrived, "load_hour", "left")
+    stored_latest = tables.rental.agg(F.max("rental_date")).first()[0]
+    loads = materialise(delivered.join(arrived, "load_hour", "left"))
     loads = with_running(loads, [], ["load_hour"], before=True, arrived_latest=("max", "latest"))
-    loads = materialise(loads.withColumn("cursor_before", F.greatest("arrived_latest", stored_latest)))
+    loads = loads.withColumn("cursor_before", F.greatest("arrived_latest", moment(stored_latest)))
     missed = (
         arrivals.join(loads, "load_hour")
         .where("rental_date <= cursor_before")

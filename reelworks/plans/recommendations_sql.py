@@ -47,6 +47,7 @@ QUALIFY recommendation <= 10
 
 
 def lists_before(cutoff: str) -> str:
+    """SQL for the lists as they were at a time, as a subquery."""
     return f"(WITH rental AS (FROM main.rental WHERE rental_date < '{cutoff}') {WEIGHTED_FILMS})"
 
 

@@ -2,6 +2,7 @@
 
 
 def tier_of(pct_rank: str) -> str:
+    """SQL for the tier letter of a percent rank."""
     return f"'FEDCBA'[1 + len([1 FOR floor IN [0.2, 0.4, 0.6, 0.8, 0.9] IF {pct_rank} >= floor])]"
 
 

@@ -72,6 +72,7 @@ REFERENCES = (
 
 
 def schema_of(table: str) -> StructType:
+    """A table's declared schema, parsed."""
     return StructType.fromDDL(SCHEMAS[table])
 
 

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from reelworks.operators import sizing
+from reelworks.operators import sizing, skew
 from reelworks.sources.tables import SCHEMAS
 
 # Each column type in Arrow, and the value that a test gets for a column it does not care about.
@@ -134,6 +134,7 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     shuffling = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with pytest.MonkeyPatch.context() as patch, settings(spark, shuffling):
         patch.setattr(sizing, "ONE_TASK_BYTES", 0)
+        patch.setattr(skew, "MIN_HOT_ROWS", 0)
         patch.setattr(DataFrameWriter, "parquet", checked_write)
         yield
 

@@ -17,7 +17,8 @@ from reelworks.operators.ordered import with_running, with_sequence
 from reelworks.operators.ranking import top_k, with_ranks
 from reelworks.operators.shelves import first_unseen
 from reelworks.operators.similarity import similar_sets
-from tests.support import rows, settings
+from reelworks.operators.skew import HotGroups
+from tests.support import physical_plan, rows, settings
 
 pytestmark = pytest.mark.usefixtures("distributed")
 
@@ -53,6 +54,25 @@ def test_running_values_spread_a_hot_key_over_tasks(skewed):
     assert len(tasks) >= 3
 
 
+def test_only_groups_beyond_an_even_share_are_hot(frame):
+    keys = [(1, "a")] * 40 + [(None, "a")] * 40 + [(1, "b")] * 10 + [(key, "c") for key in range(30)]
+    members = frame("key part", keys)
+    routed = HotGroups(members, ["key", "part"]).split(
+        members, lambda rest: rest.withColumn("hot", F.lit(False)), lambda hot: hot.withColumn("hot", F.lit(True))
+    )
+    assert Counter(rows(routed)) == Counter((key, part, part == "a") for key, part in keys)
+
+
+def test_steps_per_group_give_the_same_rows_and_shuffle_ordinary_groups_once(skewed):
+    def commonest(members):
+        return top_k(members.groupBy("key", "value").count(), ["key"], [F.desc("count"), "value"], 2)
+
+    members = skewed.withColumn("key", F.expr("if(key = 1, 0, position % 40 + 1)"))
+    assert rows(HotGroups(members, ["key"]).per_group(members, commonest)) == rows(commonest(members))
+    ordinary = members.where("key > 0")
+    assert physical_plan(HotGroups(ordinary, ["key"]).per_group(ordinary, commonest)).count("Exchange") == 1
+
+
 def test_sequence_has_no_gaps_however_the_input_is_split(skewed):
     order = [F.asc_nulls_last("value"), "position"]
     expected = rows(skewed.withColumn("id", F.row_number().over(Window.orderBy(*order)) + 10**12))
