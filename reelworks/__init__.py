@@ -5,6 +5,14 @@ from reelworks.session import build_session
 from reelworks.sources.published import published_tables
 from reelworks.sources.scratch import scratch_scope
 from reelworks.sources.tables import Tables
-from reelworks.sources.warehouse import Warehouse
+from reelworks.sources.warehouse import Warehouse, publishing
 
-__all__ = ["ConstraintViolation", "Tables", "Warehouse", "build_session", "published_tables", "scratch_scope"]
+__all__ = [
+    "ConstraintViolation",
+    "Tables",
+    "Warehouse",
+    "build_session",
+    "published_tables",
+    "publishing",
+    "scratch_scope",
+]

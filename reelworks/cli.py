@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -170,14 +170,22 @@ def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 
 
+def _amount(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"invalid amount: {text!r}") from None
+
+
 def _option(parameter: inspect.Parameter) -> dict:
+    """How to read one of a job's arguments, going by its annotation. Of a union, the first type counts."""
     kind = get_args(parameter.annotation)[0] if isinstance(parameter.annotation, UnionType) else parameter.annotation
     if kind is bool:
         return {"action": "store_true"}
     option = {}
     if get_origin(kind) is Sequence:
         option["nargs"], kind = "+", get_args(kind)[0]
-    option["type"] = kind if kind in (int, float, Decimal) else str
+    option["type"] = {int: int, float: float, Decimal: _amount}.get(kind, str)
     # Without a target, a job would publish to a scratch location that nobody could find again.
     if parameter.default is parameter.empty or parameter.name == "target":
         return option | {"required": True}
@@ -190,7 +198,10 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
         return options.source
     tables = Tables(spark, options.source, options.database)
     if options.published:
-        tables = published_tables(Warehouse(spark, options.published).snapshot(), tables)
+        warehouse = Warehouse(spark, options.published)
+        if not warehouse.version():
+            raise LookupError(f"nothing has been published at {options.published}")
+        tables = published_tables(warehouse.snapshot(), tables)
     if options.export_files:
         tables = tables.replace(dump_line=read_export_files(spark, options.export_files))
     return tables
@@ -206,14 +217,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelworks").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    with scratch_scope(spark):
-        if "source" in options:
-            options.source = _source(spark, options)
-        names = list(inspect.signature(options.job).parameters)[1:]
-        try:
-            _deliver(options.job(spark, **{name: getattr(options, name) for name in names}), options)
-        except ConstraintViolation as refusal:
-            parser.exit(1, f"{refusal}\n")
+    try:
+        with scratch_scope(spark):
+            _deliver(_run(spark, options), options)
+    except ConstraintViolation as refusal:
+        parser.exit(1, f"{refusal}\n")
+    except (LookupError, ValueError) as mistake:
+        # The jobs raise exactly these two for bad arguments. A subclass, such as KeyError, is a bug.
+        if type(mistake) not in (LookupError, ValueError):
+            raise
+        parser.error(str(mistake))
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | StreamingQuery:
+    arguments = {name: getattr(options, name) for name in inspect.signature(options.job).parameters if name != "spark"}
+    if "source" in arguments:
+        arguments["source"] = _source(spark, options)
+    return options.job(spark, **arguments)
 
 
 def _deliver(result: DataFrame | StreamingQuery, options: argparse.Namespace) -> None:

@@ -30,13 +30,15 @@ def with_placeholders(children: DataFrame, parents: DataFrame, key: str) -> Data
 
 
 def prefilter(table: DataFrame, load: DataFrame, on: Sequence[str]) -> DataFrame:
-    """At least the rows of ``table`` whose key occurs in ``load``, for a join that is to follow.
+    """At least the rows of ``table`` whose key occurs in ``load``, so that a join need not shuffle all of it.
 
-    Spark cannot broadcast the preserved side of an outer or anti join, so looking a small load up
-    in a large table would shuffle the table. Filtering by the broadcast keys only scans it. If the
-    keys are too many for that, or the table is small anyway, it is returned as it is.
+    Ids and dates rise with time, so the load's range in the first key column lets the scan skip
+    old files. If the keys can be broadcast, they filter what is left. A small table stays as it is.
     """
-    keys = load.select(*on)
-    if fits_broadcast(table) or not fits_broadcast(keys):
+    if fits_broadcast(table):
         return table
-    return table.join(keys, list(on), "semi").select(table.columns)
+    keys, leading = load.select(*on), table.schema[on[0]]
+    # As text, a wall-clock time makes the trip through Python without meeting a time zone.
+    bounds = keys.agg(F.min(leading.name).cast("string"), F.max(leading.name).cast("string")).first()
+    in_range = table.where(F.col(leading.name).between(*(F.lit(bound).cast(leading.dataType) for bound in bounds)))
+    return in_range.join(keys, list(on), "semi").select(table.columns) if fits_broadcast(keys) else in_range

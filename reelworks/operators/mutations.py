@@ -1,6 +1,7 @@
 """What a database does row by row on insert, update and delete, as whole-table transforms."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ STAMP = "last_update"
 
 def highest_id(column: str, *tables: DataFrame, issued: int | None = None) -> int:
     """The last id that any of the tables uses or that is known to be ``issued``; 0 if there is none."""
-    highest = [issued, *(table.agg(F.max(column)).first()[0] for table in tables)]
-    return max((value for value in highest if value is not None), default=0)
+    (used,) = reduce(DataFrame.union, (table.select(column) for table in tables)).agg(F.max(column)).first()
+    return max((value for value in (used, issued) if value is not None), default=0)
 
 
 def fill_defaults(rows: DataFrame, schema: StructType, defaults: Mapping[str, object]) -> DataFrame:

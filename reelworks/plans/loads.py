@@ -18,7 +18,7 @@ from reelworks.sources.layouts import LAYOUTS
 from reelworks.sources.published import last_id_note
 from reelworks.sources.scratch import materialise
 from reelworks.sources.tables import Source, Tables, open_tables
-from reelworks.sources.warehouse import Update, Warehouse
+from reelworks.sources.warehouse import Update, publishing
 
 RENTALS = "rental"
 QUARANTINE = "rental_feed_quarantine"
@@ -57,6 +57,9 @@ def seed_rentals(update: Update, tables: Tables) -> None:
     rentals = update.read(RENTALS) if RENTALS in update else tables.rental
     seed = rentals.withColumns({"action": F.lit("kept"), "change_id": F.lit(None).cast("bigint")})
     update.replace(RENTALS, seed, ["rental_id"])
+    # After a new restore, these would describe loads that the table no longer holds.
+    update.drop(ISSUED_IDS)
+    update.drop(KEY_VIOLATIONS)
 
 
 def rental_images(changes: DataFrame, stored: DataFrame) -> DataFrame:
@@ -68,10 +71,10 @@ def rental_images(changes: DataFrame, stored: DataFrame) -> DataFrame:
 
 def rental_feed_rejects(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Quarantine the changes that lack a required value or name an unknown copy or customer, and list why."""
-    tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
-    with warehouse.update() as update:
+    tables = open_tables(spark, source)
+    with publishing(spark, target) as update:
         quarantine_changes(update, check_changes(tables.rental_feed, tables))
-    return warehouse.read(QUARANTINE).select("change_id", "load_hour", F.inline("faults"))
+    return update.read(QUARANTINE).select("change_id", "load_hour", F.inline("faults"))
 
 
 def hourly_rental_load(
@@ -86,8 +89,8 @@ def hourly_rental_load(
     refuse the load. ``action`` tells whether a row was last kept, updated or inserted. Merging a
     feed again changes nothing.
     """
-    tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
-    with warehouse.update() as update:
+    tables = open_tables(spark, source)
+    with publishing(spark, target) as update:
         _, checked = concurrently(
             spark,
             lambda: seed_rentals(update, tables),
@@ -107,7 +110,7 @@ def hourly_rental_load(
         violations = _report_key_violations(update, merged)
         if strict:
             require_none(violations, "a unique key of rental")
-    return warehouse.read(RENTALS).drop("change_id")
+    return update.read(RENTALS).drop("change_id")
 
 
 def _with_rental_ids(update: Update, checked: DataFrame) -> DataFrame:

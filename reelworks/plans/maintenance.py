@@ -16,7 +16,7 @@ from reelworks.sources.export import parse_lines, typed_rows
 from reelworks.sources.layouts import LAYOUTS
 from reelworks.sources.published import last_id_note
 from reelworks.sources.tables import PRIMARY_KEYS, Source, Tables, children_of, id_column, open_tables
-from reelworks.sources.warehouse import Update, Warehouse
+from reelworks.sources.warehouse import Update, publishing
 
 CUSTOMERS = "store_customer"
 TAKINGS = "daily_takings"
@@ -34,7 +34,7 @@ def number_export_rentals(spark: SparkSession, source: Source, target: str | Non
     last_id = highest_id("rental_id", tables.rental)
     order = [F.asc_nulls_last("rental_date"), "line_id"]
     numbered = with_sequence(incoming.withColumnRenamed("rental_id", "source_rental_id"), order, "rental_id", last_id)
-    with Warehouse(spark, target).update() as update:
+    with publishing(spark, target) as update:
         stored = update.replace("numbered_rentals", numbered, ["rental_id"])
         note = last_id_note("rental")
         update.notes[note] = max(last_id + stored.count(), update.notes.get(note) or 0)
@@ -56,7 +56,7 @@ def deactivate_lapsed_customers(
     recent = tables.rental.where(F.col("rental_date") >= moment(since)).select("customer_id").distinct()
     lapsed = tables.store_customer.join(recent, "customer_id", "anti").selectExpr("customer_id", "0 AS active")
     customers = update_rows(tables.store_customer, lapsed, "customer_id", clock(spark, now))
-    with Warehouse(spark, target).update() as update:
+    with publishing(spark, target) as update:
         return update.replace(CUSTOMERS, customers, ["customer_id"])
 
 
@@ -94,7 +94,7 @@ def renumber_customers(
     tables = open_tables(spark, source)
     joined = tables.store_customer.selectExpr("create_date", "customer_id AS old_id")
     numbered = with_sequence(joined, ["create_date", "old_id"], "new_id")
-    with Warehouse(spark, target).update() as update:
+    with publishing(spark, target) as update:
         key_map = change_ids(update, tables, CUSTOMERS, numbered, clock(spark, now))
 
     def old_ids(name: str) -> DataFrame:
@@ -126,7 +126,7 @@ def delete_rows(
     spark: SparkSession, source: Source, table: str, ids: Sequence[int], target: str | None = None
 ) -> DataFrame:
     """Publish a table without the rows of the given ids, refusing each one that is still referred to."""
-    with Warehouse(spark, target).update() as update:
+    with publishing(spark, target) as update:
         return delete_unreferenced(update, open_tables(spark, source), table, F.col(id_column(table)).isin(list(ids)))
 
 
@@ -135,7 +135,7 @@ def delete_deactivated_customers(spark: SparkSession, source: Source, target: st
 
     The result says for each deactivated customer whether the deletion was refused, and why.
     """
-    with Warehouse(spark, target).update() as update:
+    with publishing(spark, target) as update:
         requests = delete_unreferenced(update, open_tables(spark, source), CUSTOMERS, ~F.col("activebool"))
     return requests.withColumnsRenamed({"rental": "rentals", "payment": "payments"})
 
@@ -144,7 +144,7 @@ def save_watched_films(
     spark: SparkSession, source: Source, target: str | None = None, name: str = "watched_films", rebuild: bool = False
 ) -> DataFrame:
     """Store the films each customer has watched as a table. An existing one stays unless ``rebuild`` is set."""
-    with Warehouse(spark, target).update() as update:
+    with publishing(spark, target) as update:
         if rebuild:
             update.drop(name)
         update.create(name, watched_films(spark, source), ["customer_id", "film_id"])
@@ -171,7 +171,7 @@ def append_daily_takings(
     takings = payments.groupBy(day_of("payment_date").alias("payment_day"), "staff_id").agg(
         F.count("*").alias("payments"), F.sum("amount").alias("revenue")
     )
-    with Warehouse(spark, target).update() as update:
+    with publishing(spark, target) as update:
         schema = "payment_day date, staff_id bigint, payments bigint, revenue double"
         update.declare(TAKINGS, schema, ["payment_day", "staff_id"])
         update.append(TAKINGS, takings)

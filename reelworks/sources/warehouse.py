@@ -20,7 +20,7 @@ from reelworks.operators.constraints import key_violations, require_none
 from reelworks.operators.joins import join_null_safe, prefilter
 from reelworks.operators.mutations import fill_defaults
 from reelworks.operators.ranking import first_per_group
-from reelworks.sources.scratch import scratch_path
+from reelworks.sources.scratch import scratch_path, scratch_scope
 from reelworks.sources.storage import StoragePath
 
 _log = logging.getLogger(__name__)
@@ -207,3 +207,10 @@ class Warehouse:
 
     def _manifest_path(self, version: int) -> StoragePath:
         return StoragePath(self.spark, f"{self.location}/_versions/{version:010d}.json")
+
+
+@contextmanager
+def publishing(spark: SparkSession, target: str | None) -> Iterator[Update]:
+    """One run of a job: an update of the warehouse at ``target``, whose intermediate tables end with it."""
+    with scratch_scope(spark), Warehouse(spark, target).update() as update:
+        yield update

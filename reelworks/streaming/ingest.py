@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelworks.concurrency import concurrently
 from reelworks.sources.export import identify_lines, parse_lines, quarantined, text_lines, typed_rows
 from reelworks.sources.layouts import LAYOUTS
-from reelworks.sources.warehouse import Update, Warehouse
+from reelworks.sources.warehouse import Update, publishing
 from reelworks.streaming.runner import file_reader, follow
 
 
@@ -25,8 +25,7 @@ def export_files_stream(
     with their ``file_name``, and the others go to ``<table>_from_files_quarantine``.
     """
     layout, name = LAYOUTS[table], f"{table}_from_files"
-    warehouse = Warehouse(spark, target)
-    with warehouse.update() as update:
+    with publishing(spark, target) as update:
         update.declare(name, f"file_name string, {layout.schema}")
 
     def apply(update: Update, load: DataFrame) -> None:
@@ -37,4 +36,4 @@ def export_files_stream(
             lambda: update.append(f"{name}_quarantine", quarantined(parsed.where("malformed"))),
         )
 
-    return follow(text_lines(file_reader(spark, files_per_load), str(inbox)), warehouse, name, apply, every)
+    return follow(text_lines(file_reader(spark, files_per_load), str(inbox)), target, name, apply, every)

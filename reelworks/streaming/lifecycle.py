@@ -9,7 +9,7 @@ from reelworks.plans.lifecycle import INCREMENTAL_TABLE, rebuild_profiles, refre
 from reelworks.plans.loads import RENTALS, REQUIRED, check_changes, quarantine_changes, rental_images, seed_rentals
 from reelworks.sources.scratch import materialise
 from reelworks.sources.tables import SCHEMAS, Source, open_tables
-from reelworks.sources.warehouse import Update, Warehouse
+from reelworks.sources.warehouse import Update, publishing
 from reelworks.streaming.runner import arriving, follow
 
 ARRIVED_RENTALS = "arrived_rentals"
@@ -28,19 +28,18 @@ def lifecycle_stream(
     A profile needs its customer's whole history, which is kept in ``arrived_rentals``. A rental
     that is there already is ignored, so a file that is delivered twice changes nothing.
     """
-    warehouse = Warehouse(spark, target)
-    with warehouse.update() as update:
+    with publishing(spark, target) as update:
         if ARRIVED_RENTALS not in update:
             update.declare(ARRIVED_RENTALS, SCHEMAS["rental"])
             start_profiles(update, open_tables(spark, source), INCREMENTAL_TABLE)
 
     def apply(update: Update, load: DataFrame) -> None:
-        known = prefilter(update.read(ARRIVED_RENTALS), load, ["rental_id"])
+        known = prefilter(update.read(ARRIVED_RENTALS).select("rental_id"), load, ["rental_id"])
         added = update.append(ARRIVED_RENTALS, load.dropDuplicates(["rental_id"]).join(known, "rental_id", "anti"))
         tables = open_tables(spark, source).replace(rental=update.read(ARRIVED_RENTALS))
         refresh_profiles(update, tables, INCREMENTAL_TABLE, added)
 
-    return follow(arriving(spark, "rental", rental_inbox, files_per_load), warehouse, "lifecycle", apply, every)
+    return follow(arriving(spark, "rental", rental_inbox, files_per_load), target, "lifecycle", apply, every)
 
 
 def hourly_load_and_refresh(
@@ -57,8 +56,7 @@ def hourly_load_and_refresh(
     id, are quarantined. A rental that moves to another customer refreshes both. The rentals and
     the profiles are published together, so a stop between the two steps loses nothing.
     """
-    warehouse = Warehouse(spark, target)
-    with warehouse.update() as update:
+    with publishing(spark, target) as update:
         seed_rentals(update, open_tables(spark, source))
         if INCREMENTAL_TABLE not in update:
             rebuild_profiles(update, open_tables(spark, source).replace(rental=update.read(RENTALS)), INCREMENTAL_TABLE)
@@ -76,4 +74,4 @@ def hourly_load_and_refresh(
         concurrently(spark, merge_and_refresh, lambda: quarantine_changes(update, checked))
 
     loads = arriving(spark, "rental_feed", feed_inbox, files_per_load)
-    return follow(loads, warehouse, "load_and_refresh", apply, every)
+    return follow(loads, target, "load_and_refresh", apply, every)

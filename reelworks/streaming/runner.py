@@ -1,7 +1,9 @@
 """What all streams share: reading loads from a folder, and applying each exactly once.
 
-No row may be dropped for lateness, so there is no watermark by which Spark could expire state.
-The state therefore lives in the published tables themselves, and a load touches only its own keys.
+The state lives in the published tables and not in Spark's state store, for three reasons. No row
+may be dropped for lateness, so there is no watermark by which state could expire. Stateful queries
+run without adaptive execution, which splits hot join keys. And every load can open the lookup
+tables anew, so it sees the copies and films that were added since the stream began.
 """
 
 import logging
@@ -11,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from reelworks.sources.scratch import scratch_scope
 from reelworks.sources.tables import SCHEMAS
-from reelworks.sources.warehouse import Update, Warehouse
+from reelworks.sources.warehouse import Update, publishing
 
 _log = logging.getLogger(__name__)
 
@@ -43,9 +44,9 @@ def separate(load: DataFrame) -> dict[str, DataFrame]:
 
 
 def follow(
-    loads: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Update, DataFrame], None], every: str | None
+    loads: DataFrame, target: str, name: str, apply: Callable[[Update, DataFrame], None], every: str | None
 ) -> StreamingQuery:
-    """Start applying each load to the warehouse in one update.
+    """Start applying each load to the tables at ``target`` in one update.
 
     With ``every`` (such as ``"1 hour"``) the stream runs until it is stopped. Without, it drains
     what has arrived and ends. Either way it resumes from the checkpoint kept with the tables. A
@@ -54,7 +55,7 @@ def follow(
     note = f"last_load.{name}"
 
     def apply_once(load: DataFrame, number: int) -> None:
-        with scratch_scope(warehouse.spark), warehouse.update() as update:
+        with publishing(loads.sparkSession, target) as update:
             if number <= update.notes.get(note, -1):
                 _log.info("%s: load %d was published before, and is skipped", name, number)
                 return
@@ -65,7 +66,7 @@ def follow(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         loads.writeStream.foreachBatch(apply_once)
-        .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
+        .option("checkpointLocation", f"{target}/_streams/{name}")
         .trigger(**trigger)
         .start()
     )

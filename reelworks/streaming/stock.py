@@ -9,7 +9,7 @@ from reelworks.plans.facts import open_rentals
 from reelworks.plans.stock import stock_status
 from reelworks.sources.scratch import materialise
 from reelworks.sources.tables import Source, open_tables
-from reelworks.sources.warehouse import Update, Warehouse
+from reelworks.sources.warehouse import Update, publishing
 from reelworks.streaming.runner import arriving, follow
 
 STOCK = "stock"
@@ -33,8 +33,7 @@ def stock_stream(
     each rental, so a checkout that arrives after its return does not reopen it. A change updates
     the copy that it names, and the one that its rental named before.
     """
-    warehouse = Warehouse(spark, target)
-    with warehouse.update() as update:
+    with publishing(spark, target) as update:
         tables = open_tables(spark, source)
         loans = open_rentals(tables.rental).selectExpr(*_REQUIRED, "return_date", "CAST(NULL AS bigint) AS change_id")
         update.create(LOANS, loans, ["rental_id"])
@@ -48,4 +47,4 @@ def stock_stream(
         copies = open_tables(spark, source).inventory.join(touched.distinct(), _COPY, "semi")
         update.upsert(STOCK, stock_status(copies, prefilter(update.read(LOANS), touched, _COPY)))
 
-    return follow(arriving(spark, "rental_feed", feed_inbox, files_per_load), warehouse, STOCK, apply, every)
+    return follow(arriving(spark, "rental_feed", feed_inbox, files_per_load), target, STOCK, apply, every)

@@ -14,7 +14,7 @@ from reelworks.plans.popularity import chart, title_counts
 from reelworks.plans.views import sold_copies, store_labels
 from reelworks.sources.scratch import materialise
 from reelworks.sources.tables import Source, Tables, open_tables
-from reelworks.sources.warehouse import Update, Warehouse
+from reelworks.sources.warehouse import Update, publishing
 from reelworks.streaming.runner import arriving, arriving_together, follow, separate
 
 HOURLY_COUNTS = "hourly_rentals"
@@ -52,8 +52,7 @@ def hourly_rentals_stream(
     ``counted_rentals`` remembers the change that each rental is counted by. A newer one takes
     that count back and adds its own, and an hour left with nothing loses its row.
     """
-    warehouse = Warehouse(spark, target)
-    with warehouse.update() as update:
+    with publishing(spark, target) as update:
         update.declare(
             HOURLY_COUNTS,
             "store_id bigint, hour_start timestamp_ntz, rentals bigint, returned bigint",
@@ -86,7 +85,7 @@ def hourly_rentals_stream(
             lambda: update.upsert(COUNTED_RENTALS, newer),
         )
 
-    return follow(arriving(spark, "rental_feed", feed_inbox, files_per_load), warehouse, HOURLY_COUNTS, apply, every)
+    return follow(arriving(spark, "rental_feed", feed_inbox, files_per_load), target, HOURLY_COUNTS, apply, every)
 
 
 def top_films_stream(
@@ -103,9 +102,8 @@ def top_films_stream(
     Counts only grow, so a title can enter the chart only in a load that rents it. The new chart is
     ranked from the old one and those titles; the full counts wait in ``title_rentals``.
     """
-    warehouse = Warehouse(spark, target)
     title = ["yearmonth", "category", "film"]
-    with warehouse.update() as update:
+    with publishing(spark, target) as update:
         update.declare(TITLE_COUNTS, "yearmonth string, category string, film string, number_of_rentals bigint", title)
         update.declare(
             CHART,
@@ -127,7 +125,7 @@ def top_films_stream(
             lambda: update.upsert(TITLE_COUNTS, risen),
         )
 
-    return follow(arriving(spark, "rental", rental_inbox, files_per_load), warehouse, CHART, apply, every)
+    return follow(arriving(spark, "rental", rental_inbox, files_per_load), target, CHART, apply, every)
 
 
 def sales_by_store_stream(
@@ -139,21 +137,21 @@ def sales_by_store_stream(
     files_per_load: int | None = None,
 ) -> StreamingQuery:
     """Keep ``daily_store_sales``, revenue per day and store that owns the copy, current from new payments."""
-    warehouse = Warehouse(spark, target)
-    with warehouse.update() as update:
+    with publishing(spark, target) as update:
         schema = f"store_id bigint, payment_day date, store string, payments bigint, total_sales {MONEY}"
         update.declare(DAILY_SALES, schema, ["store_id", "payment_day"])
 
     def apply(update: Update, load: DataFrame) -> None:
         tables = open_tables(spark, source)
+        paid_for = prefilter(tables.rental.select("rental_id", "inventory_id"), load, ["rental_id"])
         takings = (
-            sold_copies(tables.replace(payment=load))
+            sold_copies(tables.replace(rental=paid_for, payment=load))
             .groupBy("store_id", day_of("payment_date").alias("payment_day"))
             .agg(F.count("*").alias("payments"), total("amount").alias("total_sales"))
         )
         update.upsert(DAILY_SALES, _new_totals(update, DAILY_SALES, takings).join(store_labels(tables), "store_id"))
 
-    return follow(arriving(spark, "payment", payment_inbox, files_per_load), warehouse, DAILY_SALES, apply, every)
+    return follow(arriving(spark, "payment", payment_inbox, files_per_load), target, DAILY_SALES, apply, every)
 
 
 def customer_balance_stream(
@@ -166,8 +164,7 @@ def customer_balance_stream(
     files_per_load: int | None = None,
 ) -> StreamingQuery:
     """Keep ``customer_balances``, each account's charges less its payments, current from new rows of both."""
-    warehouse = Warehouse(spark, target)
-    with warehouse.update() as update:
+    with publishing(spark, target) as update:
         schema = f"customer_id bigint, charges {MONEY}, payments {MONEY}, balance {MONEY}"
         update.declare(BALANCES, schema, ["customer_id"])
 
@@ -178,4 +175,4 @@ def customer_balance_stream(
         update.upsert(BALANCES, totals.withColumn("balance", F.expr("charges - payments")))
 
     loads = arriving_together(spark, files_per_load, rental=rental_inbox, payment=payment_inbox)
-    return follow(loads, warehouse, BALANCES, apply, every)
+    return follow(loads, target, BALANCES, apply, every)

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelworks.concurrency import concurrently
 from reelworks.functions.temporal import moment
+from reelworks.operators.joins import prefilter
 from reelworks.sources.scratch import materialise
-from reelworks.sources.warehouse import Update, Warehouse
+from reelworks.sources.warehouse import Update, publishing
 from reelworks.streaming.runner import arriving_together, follow, separate
 
 FLAGGED = "unpaid_rentals"
@@ -35,14 +36,13 @@ def unpaid_rentals_stream(
     back, so both sides are stored: each load's rentals meet all ``payment_receipts``, and its
     payments meet the ``rentals_awaiting_payment``.
     """
-    warehouse = Warehouse(spark, target)
-    with warehouse.update() as update:
+    with publishing(spark, target) as update:
         update.declare(RECEIPTS, "rental_id bigint, payment_date timestamp_ntz")
         for table in (AWAITING, FLAGGED):
             update.declare(table, "rental_id bigint, customer_id bigint, rental_date timestamp_ntz", ["rental_id"])
 
     loads = arriving_together(spark, files_per_load, rental=rental_inbox, payment=payment_inbox)
-    return follow(loads, warehouse, FLAGGED, _apply, every)
+    return follow(loads, target, FLAGGED, _apply, every)
 
 
 def _apply(update: Update, load: DataFrame) -> None:
@@ -66,7 +66,7 @@ def _apply(update: Update, load: DataFrame) -> None:
     changed = materialise(
         rentals.union(newly_due)
         .withColumn("is_paid", F.lit(False))
-        .union(paid(rentals, update.read(RECEIPTS)))
+        .union(paid(rentals, prefilter(update.read(RECEIPTS), rentals, ["rental_id"])))
         .union(paid(awaiting, receipts))
         .groupBy(_RENTAL)
         .agg(F.bool_or("is_paid").alias("is_paid"))

@@ -28,6 +28,21 @@ def test_a_missing_source_or_target_is_a_usage_error(arguments):
         main(arguments)
 
 
+@pytest.mark.parametrize(
+    ("options", "complaint"),
+    [
+        (["--min-amount", "abc"], "invalid amount"),
+        (["--min-amount", "0"], "above zero"),
+        (["--published", "mistyped"], "nothing has been published at mistyped"),
+        (["--database", "rentals"], "not both"),
+    ],
+)
+def test_a_wrong_option_is_a_usage_error(empty, capsys, options, complaint):
+    with pytest.raises(SystemExit, match="2"):
+        main(["rewards_report", "--source", empty, *options])
+    assert complaint in capsys.readouterr().err
+
+
 def test_an_audit_can_fail_the_command(make, capsys):
     main(["check_columns", "--source", make(), "--expect-empty"])
     with pytest.raises(SystemExit, match="1"):

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from reelworks import Warehouse
+from reelworks import Tables, Warehouse
 from reelworks.operators.constraints import ConstraintViolation
 from reelworks.plans import loads
 from reelworks.plans.loads_sql import MERGED_RENTALS
@@ -50,6 +50,15 @@ def test_a_later_load_ignores_outdated_and_redelivered_changes(spark, with_feed,
     assert days(merged) == [(1, 5, "updated"), (2, 2, "kept"), (3, 7, "updated"), (4, 8, "inserted")]
 
 
+def test_after_the_rentals_are_restored_anew_the_feed_can_be_merged_again(spark, with_feed, target):
+    source = with_feed((6, None, 6, 1))
+    expected = days(loads.hourly_rental_load(spark, source, target))
+    with Warehouse(spark, target).update() as update:
+        update.replace("rental", Tables(spark, source).rental)
+    assert days(loads.hourly_rental_load(spark, source, target)) == expected
+    assert expected[-1] == (3, 6, "inserted")
+
+
 def test_merging_the_same_feed_again_changes_nothing(spark, awkward, target):
     loads.hourly_rental_load(spark, awkward, target)
     first = Warehouse(spark, target).snapshot()

@@ -15,7 +15,7 @@ from reelworks.operators.baskets import Baskets
 from reelworks.operators.graph import connected_components, page_rank
 from reelworks.operators.ordered import with_running, with_sequence
 from reelworks.operators.ranking import top_k, with_ranks
-from reelworks.operators.shelves import first_unseen
+from reelworks.operators.shelves import Shelves
 from reelworks.operators.similarity import similar_sets
 from reelworks.operators.skew import HotGroups
 from tests.support import physical_plan, rows, settings
@@ -103,14 +103,11 @@ def test_first_unseen_finds_the_leftovers_of_owners_who_saw_nearly_everything(fr
     shelves = {"long": range(400), "odd": range(1, 257, 2), "short": range(3)}
     seen = {owner: set(draw.sample(range(400), count)) for owner, count in enumerate((0, 9, 200, 350, 395, 400))}
     seen[6], seen[7] = set(range(128)), set(range(64, 400))
-    found = first_unseen(
-        frame("shelf item", [(shelf, item) for shelf, items in shelves.items() for item in items]),
+    listed = frame("shelf item", [(shelf, item) for shelf, items in shelves.items() for item in items])
+    found = Shelves(listed, ["shelf"], "item", order=["item"]).first_unseen(
         frame("owner shelf", [(owner, shelf) for owner in seen for shelf in [*shelves, "missing"]]),
         frame("owner item", [(owner, item) for owner, items in seen.items() for item in items]),
         owner="owner",
-        item="item",
-        shelf=["shelf"],
-        order=["item"],
         k=k,
     )
     expected = [

@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from reelworks import Warehouse
+from reelworks import Warehouse, publishing
 from reelworks.concurrency import concurrently
 from reelworks.operators.constraints import ConstraintViolation
-from reelworks.sources.scratch import materialise, scratch_path, scratch_scope
+from reelworks.sources.scratch import materialise, scratch_path
 from tests.support import rows
 
 
@@ -108,7 +108,7 @@ def test_a_small_upsert_does_not_rewrite_the_table(spark, warehouse):
         assert before < update.folders()
 
 
-def test_scratch_scope_removes_only_what_was_materialised_inside_it(spark):
+def test_a_job_removes_only_what_was_materialised_inside_it(spark):
     def folder(frame) -> Path:
         return Path(urlparse(frame.inputFiles()[0]).path).parent
 
@@ -116,7 +116,7 @@ def test_scratch_scope_removes_only_what_was_materialised_inside_it(spark):
         return folder(materialise(spark.range(3)))
 
     outside = intermediate()
-    with scratch_scope(spark), Warehouse(spark).update() as update:
+    with publishing(spark, None) as update:
         inside = [intermediate(), *concurrently(spark, intermediate)]
         published = folder(update.replace("a", spark.range(3)))
     assert [path.exists() for path in (outside, published, *inside)] == [True, True, False, False]
