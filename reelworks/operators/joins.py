@@ -29,16 +29,26 @@ def with_placeholders(children: DataFrame, parents: DataFrame, key: str) -> Data
     return children.unionByName(childless, allowMissingColumns=True)
 
 
-def prefilter(table: DataFrame, load: DataFrame, on: Sequence[str]) -> DataFrame:
-    """At least the rows of ``table`` whose key occurs in ``load``, so that a join need not shuffle all of it.
+def within_range(table: DataFrame, load: DataFrame, column: str) -> DataFrame:
+    """At least the rows of ``table`` from the load's lowest value in a column to its highest.
 
-    Ids and dates rise with time, so the load's range in the first key column lets the scan skip
-    old files. If the keys can be broadcast, they filter what is left. A small table stays as it is.
+    Ids and dates rise with time, so this lets the scan skip old files. A small table stays as it is.
     """
     if fits_broadcast(table):
         return table
-    keys, leading = load.select(*on), table.schema[on[0]]
     # As text, a wall-clock time makes the trip through Python without meeting a time zone.
-    bounds = keys.agg(F.min(leading.name).cast("string"), F.max(leading.name).cast("string")).first()
-    in_range = table.where(F.col(leading.name).between(*(F.lit(bound).cast(leading.dataType) for bound in bounds)))
-    return in_range.join(keys, list(on), "semi").select(table.columns) if fits_broadcast(keys) else in_range
+    bounds = load.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    lowest, highest = (F.lit(bound).cast(table.schema[column].dataType) for bound in bounds)
+    return table.where(F.col(column).between(lowest, highest))
+
+
+def prefilter(table: DataFrame, load: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least the rows of ``table`` whose key occurs in ``load``, so that a join need not shuffle all of it.
+
+    A large table is cut to the range of the first key column, and then by the keys if they can be broadcast.
+    """
+    keys = load.select(*on)
+    in_range = within_range(table, keys, on[0])
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return in_range
+    return in_range.join(keys, list(on), "semi").select(table.columns)

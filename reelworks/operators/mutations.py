@@ -14,8 +14,10 @@ STAMP = "last_update"
 
 def highest_id(column: str, *tables: DataFrame, issued: int | None = None) -> int:
     """The last id that any of the tables uses or that is known to be ``issued``; 0 if there is none."""
-    (used,) = reduce(DataFrame.union, (table.select(column) for table in tables)).agg(F.max(column)).first()
-    return max((value for value in (used, issued) if value is not None), default=0)
+    ids = reduce(DataFrame.union, (table.select(column) for table in tables))
+    if issued is not None:
+        ids = ids.where(F.col(column) > issued)
+    return ids.agg(F.coalesce(F.max(column), F.lit(issued or 0))).first()[0]
 
 
 def fill_defaults(rows: DataFrame, schema: StructType, defaults: Mapping[str, object]) -> DataFrame:

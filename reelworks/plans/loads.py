@@ -63,8 +63,9 @@ def seed_rentals(update: Update, tables: Tables) -> None:
 
 
 def rental_images(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that accepted changes write into the stored rentals, each with the ``previous`` one."""
-    return newer_changes(changes, prefilter(stored, changes, ["rental_id"]), "rental_id", "change_id").selectExpr(
+    """The rows that accepted changes write into the stored rentals, each with its ``previous`` customer."""
+    replaceable = prefilter(stored.select("rental_id", "change_id", "customer_id"), changes, ["rental_id"])
+    return newer_changes(changes, replaceable, "rental_id", "change_id").selectExpr(
         "*", "load_hour AS last_update", "if(previous IS NULL, 'inserted', 'updated') AS action"
     )
 
@@ -130,7 +131,7 @@ def _with_rental_ids(update: Update, checked: DataFrame) -> DataFrame:
 def _repeated_loans(images: DataFrame, stored: DataFrame) -> DataFrame:
     """The added rows whose time, copy and customer belong to a stored rental or to a lower added one."""
     added = images.where("action = 'inserted'")
-    untouched = stored.join(added.select(_LOAN).distinct(), _LOAN, "semi").join(images, "rental_id", "anti")
+    untouched = prefilter(stored, added, _LOAN).join(images, "rental_id", "anti")
     claims = images.selectExpr(*_LOAN, "rental_id", "action = 'inserted' AS is_new").unionByName(
         untouched.selectExpr(*_LOAN, "rental_id", "false AS is_new")
     )

@@ -75,9 +75,6 @@ def parse_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     def check(value: Column, field: Column) -> Column:
         return _fault(field["name"], _broken_rule(value, field, types))
 
-    text = F.expr(r"if(endswith(line, '\r'), substring(line, 1, length(line) - 1), line)")
-    raw = F.split(text, "\t")
-    values = F.when(F.col("line").contains("\\"), F.transform(raw, unescape)).otherwise(raw)
     field_faults = F.filter(F.zip_with("values", fields, check), lambda fault: fault["rule"].isNotNull())
     wrong_count = F.array(_fault(F.lit(None), F.lit("field_count")))
     faults = (
@@ -89,13 +86,19 @@ def parse_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return (
         data_lines(lines)
         .where(F.col("table_name").isin([layout.name for layout in layouts]))
-        .withColumns({"values": values, "plain": _is_plain(layouts)})
+        .withColumns({"values": _values(), "plain": _is_plain(layouts)})
         # A generator keeps later filters from being pushed down, where each would parse the line again.
         .select(*RAW_LINE, "values", F.explode(F.array(faults)).alias("faults"))
         .withColumns({"malformed": unreadable.isNotNull(), "fault": F.coalesce(unreadable, F.get("faults", 0))})
     )
 
 
+def _values() -> Column:
+    """The line's fields, unescaped. Most lines have no escape and are only split."""
+    fields = F.split(F.expr(r"if(endswith(line, '\r'), substring(line, 1, length(line) - 1), line)"), "\t")
+    return F.when(F.col("line").contains("\\"), F.transform(fields, unescape)).otherwise(fields)
+
+
 def _is_plain(layouts: Sequence[Layout]) -> Column:
     """One pattern per table clears nearly all good lines, many times faster than checking each field."""
 
@@ -159,21 +162,18 @@ def with_primary_key(parsed: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 def classify_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Parsed data lines with their ``outcome``: malformed, invalid, duplicate or loaded.
 
-    Of the faultless lines with one primary key, the first is loaded. The lines are staged by
-    table, so reading one table from the result touches only that table's files. Only the keys
-    are shuffled to find the repeats.
+    Of the faultless lines with one primary key, the first is loaded. One pass finds the repeated
+    keys, and a second marks the lines and stages them by table, so that reading one table from the
+    result touches only that table's files. The lines are shuffled at most once, and not at all if
+    the repeated keys can be broadcast.
     """
-    keyed = with_primary_key(parse_lines(lines, layouts), layouts)
-    staged = materialise(keyed.drop("line", "faults"), partition_by="table_name")
-    repeated = key_violations(staged.where("fault IS NULL"), PRIMARY_KEY, F.min("line_id").alias("first_line_id"))
+    keyed = with_primary_key(parse_lines(lines, layouts), layouts).drop("values", "faults")
+    repeated = key_violations(keyed.where("fault IS NULL"), PRIMARY_KEY, F.min("line_id").alias("first_line_id"))
     outcome = (
         F.when(F.col("malformed"), "malformed")
         .when(F.isnotnull("fault"), "invalid")
         .when(F.col("line_id") > F.col("first_line_id"), "duplicate")
         .otherwise("loaded")
     )
-    return (
-        staged.join(materialise(repeated.drop("rows")), PRIMARY_KEY, "left")
-        .withColumn("outcome", outcome)
-        .drop("first_line_id")
-    )
+    marked = keyed.join(materialise(repeated.drop("rows")), PRIMARY_KEY, "left").withColumn("outcome", outcome)
+    return materialise(marked.drop("first_line_id"), partition_by="table_name").withColumn("values", _values())

@@ -46,9 +46,11 @@ class Snapshot:
         return iter(self._tables)
 
     def key(self, name: str) -> list[str]:
+        """The columns that identify a table's rows; none if it has no key."""
         return self._table(name)["key"]
 
     def schema(self, name: str) -> StructType:
+        """A table's declared columns."""
         return StructType.fromJson(self._table(name)["schema"])
 
     def folders(self) -> set[str]:
@@ -56,6 +58,7 @@ class Snapshot:
         return {folder for table in self._tables.values() for folder in table["rows"] + table["changes"]}
 
     def read(self, name: str) -> DataFrame:
+        """A table's rows, with any upserts and deletes applied that are not merged into it yet."""
         table = self._table(name)
         rows = self._scan(table["rows"], self.schema(name))
         if not table["changes"]:
@@ -112,7 +115,11 @@ class Update(Snapshot):
         if key := self.key(name):
             keys = prefilter(self.read(name), added, key).select(key).union(added.select(key))
             require_none(key_violations(keys, key), f"the primary key of {name}")
-        self._table(name)["rows"].append(folder)
+        if self._table(name)["changes"]:
+            # A pending delete of the same key would hide a row that was merely added to the table.
+            self.upsert(name, added)
+        else:
+            self._table(name)["rows"].append(folder)
         return added
 
     def upsert(self, name: str, rows: DataFrame, remove: Column | None = None) -> None:
@@ -170,6 +177,7 @@ class Warehouse:
         self.location = str(location).rstrip("/") if location else scratch_path(spark, "warehouse")
 
     def read(self, name: str) -> DataFrame:
+        """A table as it was last published."""
         return self.snapshot().read(name)
 
     def snapshot(self, version: int | None = None) -> Snapshot:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelworks.concurrency import concurrently
 from reelworks.functions.money import MONEY, total
 from reelworks.functions.temporal import day_of, hour_start, month_end, month_label
-from reelworks.operators.joins import join_null_safe, prefilter
+from reelworks.operators.joins import join_null_safe, prefilter, within_range
 from reelworks.operators.mutations import newer_changes
 from reelworks.plans.billing import account_entries
 from reelworks.plans.popularity import chart, title_counts
@@ -26,16 +26,20 @@ BALANCES = "customer_balances"
 
 
 def _new_totals(update: Update, table: str, differences: DataFrame) -> DataFrame:
-    """Stored totals plus differences, for the keys that have a difference. The table is only scanned."""
+    """Stored totals plus differences, for the keys that have a difference.
+
+    The table's first key column is never null. Where it is a time, only the load's period is read.
+    """
     key = update.key(table)
     differences = materialise(differences)
-    stored = join_null_safe(update.read(table), differences.select(key), key, "semi")
+    in_range = within_range(update.read(table), differences, key[0])
+    stored = join_null_safe(in_range, differences.select(key), key, "semi")
     sums = (F.sum(column).alias(column) for column in differences.columns if column not in key)
     return stored.select(differences.columns).union(differences).groupBy(key).agg(*sums)
 
 
 def _with_load(tables: Tables, rental: DataFrame, **others: DataFrame) -> Tables:
-    """The tables with a load in place of the facts, and only the copies that its rentals name."""
+    """The tables with a load in place of the facts, and the copies prefiltered by its rentals."""
     return tables.replace(rental=rental, inventory=prefilter(tables.inventory, rental, ["inventory_id"]), **others)
 
 
@@ -56,7 +60,7 @@ def hourly_rentals_stream(
         update.declare(
             HOURLY_COUNTS,
             "store_id bigint, hour_start timestamp_ntz, rentals bigint, returned bigint",
-            ["store_id", "hour_start"],
+            ["hour_start", "store_id"],
         )
         update.declare(
             COUNTED_RENTALS,
@@ -139,7 +143,7 @@ def sales_by_store_stream(
     """Keep ``daily_store_sales``, revenue per day and store that owns the copy, current from new payments."""
     with publishing(spark, target) as update:
         schema = f"store_id bigint, payment_day date, store string, payments bigint, total_sales {MONEY}"
-        update.declare(DAILY_SALES, schema, ["store_id", "payment_day"])
+        update.declare(DAILY_SALES, schema, ["payment_day", "store_id"])
 
     def apply(update: Update, load: DataFrame) -> None:
         tables = open_tables(spark, source)

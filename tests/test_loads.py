@@ -8,6 +8,7 @@ from reelworks import Tables, Warehouse
 from reelworks.operators.constraints import ConstraintViolation
 from reelworks.plans import loads
 from reelworks.plans.loads_sql import MERGED_RENTALS
+from reelworks.sources.published import last_id_note
 from tests.support import assert_matches_sql, rows, table
 
 
@@ -55,6 +56,7 @@ def test_after_the_rentals_are_restored_anew_the_feed_can_be_merged_again(spark,
     expected = days(loads.hourly_rental_load(spark, source, target))
     with Warehouse(spark, target).update() as update:
         update.replace("rental", Tables(spark, source).rental)
+        update.notes[last_id_note("rental")] = 2
     assert days(loads.hourly_rental_load(spark, source, target)) == expected
     assert expected[-1] == (3, 6, "inserted")
 

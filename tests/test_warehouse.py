@@ -100,6 +100,14 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, warehouse):
     assert folder_counts == {1, 2}, "changes should have been both kept aside and merged"
 
 
+def test_a_deleted_key_can_be_appended_again(spark, warehouse):
+    with warehouse.update() as update:
+        update.replace("a", spark.range(4).withColumn("value", F.lit("old")), ["id"])
+        update.delete("a", spark.sql("SELECT explode(array(1, 2, 2, 9)) AS id"))
+        update.append("a", spark.sql("SELECT 2 AS id, 'new' AS value"))
+    assert rows(warehouse.read("a")) == [(0, "old"), (2, "new"), (3, "old")]
+
+
 def test_a_small_upsert_does_not_rewrite_the_table(spark, warehouse):
     with warehouse.update() as update:
         update.replace("a", spark.range(10_000), ["id"])
