@@ -1,3 +1,6 @@
+"""The entry point for ``python -m reelworks`` and ``spark-submit``."""
+
 from reelworks.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

@@ -75,6 +75,7 @@ JOBS: tuple[Callable[..., DataFrame | StreamingQuery], ...] = (
     corentals.similar_customers,
     lifecycle.customer_lifecycle,
     lifecycle.refresh_lifecycle,
+    lifecycle.rebuild_lifecycle,
     lifecycle.refresh_tiers,
     lifecycle.changed_customers,
     lifecycle.lifecycle_drift,

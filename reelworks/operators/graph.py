@@ -15,9 +15,9 @@ _STEPS_PER_CHECK = 6
 def connected_components(pairs: DataFrame) -> DataFrame:
     """Each ``node`` of the links ``a``-``b``, with the lowest node (``component``) and ``size`` of its part.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
-    member of its neighbourhood with the lowest hash, and the hash changes at each step. The graph
-    shrinks by a constant factor on average, so even a long chain takes logarithmically few steps.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into a
+    nearby one with a lower hash, and the hash changes at each step. The graph shrinks by a
+    constant factor on average, so even a long chain takes logarithmically few steps.
     """
     links = materialise(pairs.select("a", "b"))
     merges = []
@@ -67,41 +67,53 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.01)
     """
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("damping must lie strictly between 0 and 1, and tolerance above 0")
-    pairs = materialise(both_ways(baskets.narrow_pairs()).toDF("item", "receiver", "together"))
-    weights = pairs.select("item", "together")
-    if baskets.wide is not None:
-        weights = weights.unionByName(baskets.wide.where("size > 1").selectExpr("item", "size - 1 AS together"))
-    strengths = materialise(weights.groupBy("item").agg(F.sum("together").alias("strength")))
-    links = materialise(pairs.join(strengths, "item").selectExpr("item", "receiver", "together / strength AS share"))
-    base = 1 - damping
+    network, base = _Network(baskets), 1 - damping
 
     def step(scores: DataFrame) -> DataFrame:
-        if baskets.wide is None:
-            amounts = _linked_amounts(links, scores)
-        else:
-            scores = materialise(scores.join(strengths, "item"))
-            amounts = _linked_amounts(links, scores).unionByName(_pooled_amounts(baskets.wide, scores))
-        return amounts.groupBy("item").agg((base + damping * F.sum("amount")).alias("score"))
-
-    start = strengths.select("item", F.lit(1.0).alias("score"))
+        return network.pass_on(scores).groupBy("item").agg((base + damping * F.sum("amount")).alias("score"))
+
+    scores = network.strengths.select("item", F.lit(1.0).alias("score"))
     while True:
         for _ in range(_STEPS_PER_CHECK - 1):
-            start = step(start)
-        previous = materialise(start)
+            scores = step(scores)
+        previous = materialise(scores)
         latest = materialise(step(previous).join(previous.toDF("item", "previous"), "item"))
         if latest.where(F.abs(F.col("score") - F.col("previous")) > tolerance * base).isEmpty():
-            return strengths.join(latest.drop("previous"), "item")
+            return network.strengths.join(latest.drop("previous"), "item")
         # In a chain or a star, scores swing back and forth and settle slowly. This mean cancels the swing.
-        start = latest.select("item", ((F.col("score") + damping * F.col("previous")) / (1 + damping)).alias("score"))
+        scores = latest.select("item", ((F.col("score") + damping * F.col("previous")) / (1 + damping)).alias("score"))
 
 
-def _linked_amounts(links: DataFrame, scores: DataFrame) -> DataFrame:
-    """What items receive through narrow baskets: each link's share of the score at its other end."""
-    return links.join(scores, "item").selectExpr("receiver AS item", "score * share AS amount")
+class _Network:
+    """Items that are linked by shared baskets. An item's ``strength`` is the weight of all its links.
 
+    A wide basket is never turned into links. It acts as a pool: each member pays its share in,
+    receives the whole pool, and gives its own share back through a link to itself of weight -1.
+    """
 
-def _pooled_amounts(wide: DataFrame, scores: DataFrame) -> DataFrame:
-    """What items receive through wide baskets: the basket's total less their own share, so no pairs are needed."""
-    members = wide.join(scores.selectExpr("item", "score / strength AS share"), "item")
-    pools = materialise(members.groupBy("basket").agg(F.sum("share").alias("pool")))
-    return members.join(pools, "basket").selectExpr("item", "pool - share AS amount")
+    def __init__(self, baskets: Baskets):
+        links = materialise(both_ways(baskets.narrow_pairs()).toDF("item", "receiver", "weight"))
+        weights = links.select("item", "weight")
+        if baskets.wide is not None:
+            members = baskets.wide.where("size > 1")
+            weights = weights.unionByName(members.selectExpr("item", "size - 1 AS weight"))
+            links = links.unionByName(members.selectExpr("item", "item AS receiver", "-1 AS weight"))
+        self.strengths = materialise(weights.groupBy("item").agg(F.sum("weight").alias("strength")))
+        self._links = self._with_share(links)
+        self._members = None if baskets.wide is None else self._with_share(members.withColumn("weight", F.lit(1)))
+
+    def _with_share(self, weighted: DataFrame) -> DataFrame:
+        shares = weighted.join(self.strengths, "item").withColumn("share", F.col("weight") / F.col("strength"))
+        return materialise(shares.drop("weight", "strength"))
+
+    def pass_on(self, scores: DataFrame) -> DataFrame:
+        """Divide each item's ``score`` among its links, giving rows of the receiving ``item`` and an ``amount``."""
+        if self._members is None:
+            return self._along_links(scores)
+        scores = materialise(scores)
+        pools = self._members.join(scores, "item").groupBy("basket").agg(F.expr("sum(score * share) AS amount"))
+        from_pools = self._members.join(materialise(pools), "basket").select("item", "amount")
+        return self._along_links(scores).unionByName(from_pools)
+
+    def _along_links(self, scores: DataFrame) -> DataFrame:
+        return self._links.join(scores, "item").selectExpr("receiver AS item", "score * share AS amount")

@@ -1,7 +1,9 @@
 """The stock, balance and rewards operations as functions that SQL users call by name.
 
 They are SQL functions, which Spark inlines and turns into joins. Calling one for every row of a
-table therefore costs one aggregation, not one lookup per row.
+table therefore costs one aggregation, not one lookup per row. The exception is a balance with a
+different cut-off in every row, which pairs each cut-off with all of its account's entries; for
+balances over time, use ``billing.customer_ledger``.
 """
 
 import re
