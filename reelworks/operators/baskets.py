@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.operators.ranking import top_k
+from reelworks.operators.sizing import measured
 from reelworks.sources.scratch import materialise
 
 NARROW_BASKET_ROWS = 64
@@ -40,7 +41,7 @@ class Baskets:
         crowded = sorted_out.where("basket IS NOT NULL").select("basket")
         if not crowded.isEmpty():
             wide = members.select(name.alias("basket"), "item").distinct()
-            wide = materialise(wide.join(materialise(crowded), "basket", "semi"))
+            wide = materialise(wide.join(measured(crowded), "basket", "semi"))
             sizes = materialise(wide.groupBy("basket").agg(F.count("*").alias("size")))
             self.wide = materialise(wide.join(sizes, "basket"))
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from reelworks.sources.scratch import materialise
+
 # Adaptive execution gives this much to a single task anyway, so splitting it gains nothing.
 ONE_TASK_BYTES = 1 << 20
 
@@ -24,6 +26,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """For rows that are likely far fewer than the planner thinks, such as a narrow filter of a large table.
+
+    They are stored first, so that a join can broadcast them before it has shuffled its other side.
+    """
+    return rows if fits_broadcast(rows) else materialise(rows)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Before costly per-row work, deal out an input too small to reach every core. Large ones stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
