@@ -15,6 +15,8 @@ from reelworks.llm.batches import ranges
 _DISTANCES = 65
 _VISITS_AT_ONCE = 2_000_000
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 class Forest(NamedTuple):
     buckets: np.ndarray
@@ -42,7 +44,7 @@ def grow(buckets: np.ndarray, fingerprints: np.ndarray) -> Forest:
     return Forest(buckets, fingerprints, all_edges[order], np.concatenate(children)[order])
 
 
-def search(forest: Forest, buckets: np.ndarray, fingerprints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def search(forest: Forest, buckets: np.ndarray, fingerprints: np.ndarray, radius: int) -> Iterator[Pairs]:
     """Batches of (probe, node) within ``radius``. Each probe descends the tree of its own bucket.
 
     From a node at distance d, the triangle inequality leaves only the edges from d - radius to d + radius.
@@ -61,7 +63,7 @@ def search(forest: Forest, buckets: np.ndarray, fingerprints: np.ndarray, radius
             probes, nodes = probes[visits], forest.children[edges]
 
 
-def spanning_links(forest: Forest, buckets: np.ndarray, fingerprints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+def spanning_links(forest: Forest, buckets: np.ndarray, fingerprints: np.ndarray, radius: int) -> Pairs:
     """Pairs of fingerprints that connect exactly what the matches connect, with at most one pair per fingerprint."""
     values, index = np.unique(np.concatenate([fingerprints, forest.fingerprints]), return_inverse=True)
     leader = np.arange(len(values))

@@ -55,7 +55,8 @@ class Template:
 
     def read_masked(self, formatted: Column, loss_mask: Column) -> Column:
         """The unescaped text of each span of a loss mask."""
-        return F.transform(loss_mask, lambda span: self.unescape(formatted.substr(span.start + 1, span.end - span.start)))
+        escaped = F.transform(loss_mask, lambda span: formatted.substr(span.start + 1, span.end - span.start))
+        return F.transform(escaped, self.unescape)
 
     def _openings(self, backslashes: str) -> str:
         marks = (f"{re.escape(mark[0])}(?={backslashes}{re.escape(mark[1:])})" for mark in self.control_strings)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelworks.operators.sizing import estimated_bytes
 from reelworks.sources.scratch import materialise
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -25,9 +26,9 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def keyed_texts(documents: DataFrame) -> DataFrame:
+def keyed_texts(documents: DataFrame, *more: Column) -> DataFrame:
     """The ``document`` key and the ``text`` of each row, so that no other column can clash with a working one."""
-    return documents.select(document_key().alias("document"), whole_text().alias("text"))
+    return documents.select(document_key().alias("document"), whole_text().alias("text"), *more)
 
 
 def key_field(keyed: DataFrame) -> str:
@@ -48,11 +49,10 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether stored rows, measured uncompressed, are within ``MAX_BROADCAST_BYTES``."""
-    overhead = rows.count() * _ROW_OVERHEAD_BYTES
-    if overhead > MAX_BROADCAST_BYTES:
+    if estimated_bytes(rows) > MAX_BROADCAST_BYTES:
         return False
-    content = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
-    return overhead + (content or 0) <= MAX_BROADCAST_BYTES
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

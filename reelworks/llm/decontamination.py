@@ -4,7 +4,7 @@ A window of a benchmark item is a set of word shingles, all of which a document
 the prefix that the join needs is one shingle long: the window's rarest in the corpus.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm.corpus import broadcast_if_small, is_small, keyed_texts, stored, whole_text, without_documents
@@ -32,7 +32,8 @@ def find_contamination(
     texts = keyed_texts(documents)
     item_windows = stored(_item_windows(benchmark, window_words))
     windows = item_windows.select("window").distinct().withColumn("words", F.split("window", " "))
-    window_shingles = stored(_shingles(windows.withColumn("width", F.least(F.size("words"), F.lit(SHINGLE_WORDS)))).drop("words"))
+    windows = windows.withColumn("width", F.least(F.size("words"), F.lit(SHINGLE_WORDS)))
+    window_shingles = stored(_shingles(windows).drop("words"))
 
     widths = sorted(row.width for row in window_shingles.select("width").distinct().collect()) or [SHINGLE_WORDS]
     corpus_words = texts.select("document", alphanumeric_words(F.col("text")).alias("words"))
@@ -46,9 +47,9 @@ def find_contamination(
         F.when(occurs, F.col("window")).alias("window"),
         F.when(occurs, F.sequence("start", F.col("start") + F.col("length") - 1)).alias("places"),
     )
-    return _per_document(verified, item_windows).withColumn(
-        "contaminated", (F.size("hit_words") > 0) & (F.size("hit_words").cast("long") * 100 >= F.col("n_words") * min_percent)
-    )
+    hits = F.size("hit_words").cast("long")
+    contaminated = (hits > 0) & (100 * hits >= min_percent * F.col("n_words"))
+    return _per_document(verified, item_windows).withColumn("contaminated", contaminated)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -95,7 +96,8 @@ def _candidates(texts: DataFrame, corpus_shingles: DataFrame, prefixes: DataFram
     if broadcast:
         return candidates
     # A shuffle must not carry all of a document's words with each shingle, so they are fetched again afterwards.
-    places = candidates.groupBy("document", "n_words").agg(F.collect_set(F.struct("start", "length", "window")).alias("places"))
+    place = F.struct("start", "length", "window")
+    places = candidates.groupBy("document", "n_words").agg(F.collect_set(place).alias("places"))
     with_words = stored(places).join(texts, "document").withColumn("words", alphanumeric_words(F.col("text")))
     return with_words.select("document", "n_words", "words", F.inline("places"))
 
@@ -103,7 +105,7 @@ def _candidates(texts: DataFrame, corpus_shingles: DataFrame, prefixes: DataFram
 def _per_document(verified: DataFrame, item_windows: DataFrame) -> DataFrame:
     """Items are looked up once per document and window, however often that window occurs there."""
 
-    def merged(places: str):
+    def merged(places: str) -> Column:
         return F.array_distinct(F.flatten(F.collect_list(places)))
 
     per_window = verified.groupBy("document", "n_words", "window").agg(merged("places").alias("places"))

@@ -47,10 +47,11 @@ def _scan_band(rows: Column, columns: Column, limit: int) -> Column:
     slant = F.size(rows) - F.size(columns)
 
     def state(rises: Column, falls: Column, distance: Column) -> Column:
-        return F.struct(rises.cast("long").alias("rises"), falls.cast("long").alias("falls"), distance.alias("distance"))
+        return F.struct(rises.alias("rises"), falls.alias("falls"), distance.alias("distance"))
 
     def equal_cells(character: Column, column: Column) -> Column:
-        return _any(*(F.when(F.get(rows, column + k - limit) == character, 1 << k).otherwise(0) for k in range(2 * limit + 1))).cast("long")
+        cells = (F.get(rows, column + k - limit) for k in range(2 * limit + 1))
+        return _any(*(F.when(cell == character, 1 << k).otherwise(0).cast("long") for k, cell in enumerate(cells)))
 
     def advance(before: Column, equal: Column) -> Column:
         def next_state(unchanged: Column) -> Column:
@@ -62,5 +63,5 @@ def _scan_band(rows: Column, columns: Column, limit: int) -> Column:
         carried = (equal.bitwiseAND(before.rises) + before.rises).bitwiseXOR(before.rises)
         return let(_any(carried, equal, before.falls).bitwiseAND(band), next_state)
 
-    start = state(F.lit(band - above), F.lit(above), F.abs(slant))
+    start = state(F.lit(band - above).cast("long"), F.lit(above).cast("long"), F.abs(slant))
     return F.aggregate(F.transform(columns, equal_cells), start, advance).distance

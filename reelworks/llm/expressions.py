@@ -48,4 +48,7 @@ def running_sums(numbers: Column) -> Column:
         reach = power_of_two(bit).cast("int")
         return F.transform(sums, lambda value, index: value + F.coalesce(F.get(sums, index - reach), F.lit(0)))
 
-    return let(numbers, lambda values: F.aggregate(F.sequence(F.lit(0), highest_bit(F.size(values))), values, add_earlier))
+    def all_passes(values: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), highest_bit(F.size(values))), values, add_earlier)
+
+    return let(numbers, all_passes)

@@ -30,7 +30,7 @@ _CC = "creative commons attribution"
 _NC = "non ?commercial"
 _SA = "share ?alike"
 _ND = "no ?deriv(?:s|atives|ative works)"
-_GRANTED = "(?:licen[cs]ed|released|distributed|published|provided|available|covered) under (?:the terms of )?(?:the |an? )?"
+_GRANTED = "(?:licen[cs]ed|released|distributed|published|provided|available) under (?:the terms of )?(?:the |an? )?"
 _SPDX = "spdx license identifier"
 
 PHRASES = _tier(
@@ -337,9 +337,10 @@ _NOTICES = _tier(
     ("copyright", "©", "© (?:19|20)[0-9]{2}"),
     ("copyright", "urheberrechtlich", "urheberrechtlich geschützt"),
     ("no-derivatives", "derivative", "no derivative works (?:are )?(?:allowed|permitted)"),
-    ("no-redistribution", "reproduced", "no part of this [a-z]+ may be reproduced|may not be (?:copied or )?reproduced"),
+    ("no-redistribution", "reproduced", "no part of this [a-z]+ may be reproduced"),
+    ("no-redistribution", "reproduced", "may not be (?:copied or )?reproduced"),
     ("no-redistribution", "redistributed", "may not be (?:published broadcast rewritten or )?redistributed"),
-    ("no-redistribution", "prohibited", "unauthori[sz]ed (?:copying|reproduction|distribution) (?:[a-z]+ ){0,8}prohibited"),
+    ("no-redistribution", "prohibited", "unauthori[sz]ed (?:copying|reproduction) (?:[a-z]+ ){0,8}prohibited"),
     ("no-training", "mining", "text and data mining (?:[a-z]+ ){0,6}(?:reserved|prohibited)"),
     ("no-training", "train", "(?:may|must|shall) not be used to train (?:ai|artificial intelligence|machine learning)"),
     ("no-training", "noai", "noai"),

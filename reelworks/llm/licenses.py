@@ -5,9 +5,10 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm.batches import text_slices
@@ -15,9 +16,8 @@ from reelworks.llm.corpus import key_field, keyed_texts
 from reelworks.llm.license_rules import PHRASES, RULES, Rule
 from reelworks.llm.terms import WORD_BYTES
 
-_MATCH = pa.struct([("rule", pa.int32()), ("start", pa.int64()), ("end", pa.int64())])
-
-Match = tuple[int, int, int]
+_FINDINGS = "array<struct<start long, end long, label string, confidence double>>"
+_FINDING = pa.struct({"start": pa.int64(), "end": pa.int64(), "label": pa.string(), "confidence": pa.float64()})
 
 
 def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES, phrases: Sequence[Rule] = PHRASES) -> DataFrame:
@@ -32,66 +32,68 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES, phrases:
     Null and empty texts have no words. Repeated rows each give a row, other columns are ignored, and
     no rows give no rows. Nothing is shuffled.
     """
-    all_rules = [*phrases, *rules]
-    signatures = [(rule.keyword.encode(), rule.pattern.encode(), rule.priority) for rule in all_rules]
-    unsuppressed = len(phrases)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gated = defaultdict(list)
-        for number, (keyword, pattern, _) in enumerate(signatures):
-            gated[keyword].append((number, re.compile(b" (?:%s)(?= )" % pattern)))
-        keywords, priorities = frozenset(gated), [priority for *_, priority in signatures]
+        signatures = _Signatures([*phrases, *rules])
         for batch in text_slices(batches):
-            counts, found = [], []
+            counts, fixed, detected = [], [], []
             for text in batch["text"].cast(pa.binary()).to_pylist():
                 words = text.translate(WORD_BYTES).split()
-                matches = _matches(words, [rule for keyword in keywords.intersection(words) for rule in gated[keyword]])
-                contested = _survivors([match for match in matches if match[0] >= unsuppressed], priorities)
+                matches = signatures.find(words)
                 counts.append(len(words))
-                found.append([match for match in matches if match[0] < unsuppressed] + contested)
-            yield pa.record_batch([batch["document"], counts, pa.array(found, pa.list_(_MATCH))], ["document", "n_words", "matches"])
-
-    def described(keep) -> Column:
-        labels, confidences = F.lit([rule.label for rule in all_rules]), F.lit([rule.confidence for rule in all_rules])
-        matches = F.transform(
-            F.filter("matches", lambda match: keep(match.rule) & labels[match.rule].isNotNull()),
-            lambda match: F.struct(match.start.alias("start"), match.end.alias("end"), labels[match.rule].alias("label"), confidences[match.rule].alias("confidence")),
-        )
-        return F.sort_array(matches)
+                fixed.append(_findings([match for match in matches if match.order < len(phrases)]))
+                detected.append(_findings(_survivors([match for match in matches if match.order >= len(phrases)])))
+            lists = [pa.array(findings, pa.list_(_FINDING)) for findings in (fixed, detected)]
+            yield pa.record_batch([batch["document"], counts, *lists], ["document", "n_words", "phrases", "detections"])
 
     texts = keyed_texts(documents)
-    scanned = texts.mapInArrow(scan, f"{key_field(texts)}, n_words long, matches array<struct<rule int, start long, end long>>")
-    everything = F.concat("phrases", "detections")
-    return scanned.select(
-        "document",
-        "n_words",
-        described(lambda rule: rule < unsuppressed).alias("phrases"),
-        described(lambda rule: rule >= unsuppressed).alias("detections"),
-    ).withColumns(
-        {
-            "labels": F.sort_array(F.array_distinct(everything.label)),
-            "score": F.coalesce(F.array_max(everything.confidence), F.lit(0.0)),
-        }
-    )
-
-
-def _matches(words: list[bytes], rules: list[tuple[int, re.Pattern]]) -> list[Match]:
-    """The rule's number, the first word and the word after the last, for each match of each rule."""
-    if not rules:
-        return []
-    text = b" %s " % b" ".join(words)
-    spans = [(number, *match.span()) for number, pattern in rules for match in pattern.finditer(text)]
-    spaces = list(accumulate((len(word) + 1 for word in words), initial=0)) if spans else []
-    return [(number, bisect_left(spaces, start), bisect_left(spaces, end)) for number, start, end in spans]
-
-
-def _survivors(matches: list[Match], priorities: list[int]) -> list[Match]:
+    scanned = texts.mapInArrow(scan, f"{key_field(texts)}, n_words long, phrases {_FINDINGS}, detections {_FINDINGS}")
+    findings = F.concat("phrases", "detections")
+    score = F.coalesce(F.array_max(findings.confidence), F.lit(0.0))
+    return scanned.withColumns({"labels": F.sort_array(F.array_distinct(findings.label)), "score": score})
+
+
+class _Match(NamedTuple):
+    """``order`` is the rule's place in the list. ``start`` and ``end`` count words."""
+
+    order: int
+    rule: Rule
+    start: int
+    end: int
+
+    def suppresses(self, overlapping: "_Match") -> bool:
+        contains = self.start <= overlapping.start and overlapping.end <= self.end
+        return contains or self.rule.priority > overlapping.rule.priority
+
+
+class _Signatures:
+    """The rules, compiled and filed under their keywords."""
+
+    def __init__(self, rules: Sequence[Rule]):
+        self._gated = defaultdict(list)
+        for order, rule in enumerate(rules):
+            self._gated[rule.keyword.encode()].append((order, rule, re.compile(f" (?:{rule.pattern})(?= )".encode())))
+        self._keywords = frozenset(self._gated)
+
+    def find(self, words: list[bytes]) -> list[_Match]:
+        admitted = [entry for keyword in self._keywords.intersection(words) for entry in self._gated[keyword]]
+        text = b" %s " % b" ".join(words) if admitted else b""
+        spans = [(order, rule, match.span()) for order, rule, pattern in admitted for match in pattern.finditer(text)]
+        spaces = list(accumulate((len(word) + 1 for word in words), initial=0)) if spans else []
+        return [_Match(order, rule, *(bisect_left(spaces, offset) for offset in span)) for order, rule, span in spans]
+
+
+def _survivors(matches: list[_Match]) -> list[_Match]:
     """Take the matches from strongest to weakest, and keep each that no kept one suppresses."""
     kept, covering = [], defaultdict(list)
-    for rule, start, end in sorted(matches, key=lambda match: (-priorities[match[0]], match[1] - match[2], match)):
-        rivals = {rival for word in range(start, end) for rival in covering[word]}
-        if not any(priorities[other] > priorities[rule] or (first <= start and end <= last) for other, first, last in rivals):
-            kept.append((rule, start, end))
-            for word in range(start, end):
-                covering[word].append(kept[-1])
+    for match in sorted(matches, key=lambda match: (-match.rule.priority, match.start - match.end, match.order)):
+        words = range(match.start, match.end)
+        if not any(rival.suppresses(match) for word in words for rival in covering[word]):
+            kept.append(match)
+            for word in words:
+                covering[word].append(match)
     return kept
+
+
+def _findings(matches: list[_Match]) -> list[tuple]:
+    return sorted((start, end, rule.label, rule.confidence) for _, rule, start, end in matches if rule.label)

@@ -30,16 +30,16 @@ def repeated_lines(documents: DataFrame, max_edits: int = 2, shortest: int = 12)
     text = F.col("text")
     probes = F.when(F.length(text) >= shortest, _probe_keys(text, max_edits))
     # Two hashes of 64 bits tell apart the lines of any corpus.
-    digest = F.struct(F.xxhash64(text).alias("high"), F.xxhash64(F.lit(1), text).alias("low"))
-    occurrences = stored(lines.select("place", digest.alias("digest"), probes.alias("keys")).select("place", "digest.*", "keys"))
+    digest = F.xxhash64(text).alias("high"), F.xxhash64(F.lit(1), text).alias("low")
+    occurrences = stored(lines.select("place", *digest, probes.alias("keys")))
     distinct = stored(
         occurrences.groupBy("high", "low")
         .agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("keys").alias("keys"))
         .withColumn("id", F.monotonically_increasing_id())
     )
 
-    components = connected_components(_similar_pairs(lines, distinct, max_edits))
-    linked = stored(distinct.join(broadcast_if_small(stored(components.selectExpr("node AS id", "component"))), "id").drop("keys"))
+    components = connected_components(_similar_pairs(lines, distinct, max_edits)).selectExpr("node AS id", "component")
+    linked = stored(distinct.join(broadcast_if_small(stored(components)), "id").drop("keys"))
     firsts = stored(linked.groupBy("component").agg(F.min("place").alias("kept")))
     near = linked.join(firsts, "component").select("high", "low", "kept")
     exact = distinct.where("copies > 1").selectExpr("high", "low", "place AS kept")
@@ -55,8 +55,9 @@ def drop_repeated_lines(documents: DataFrame, **options) -> DataFrame:
     are one document and keep the same lines. A column ``removed_lines`` is replaced, all others are
     kept, and no rows give no rows.
     """
-    entry = F.struct("place.line", F.col("kept.document.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line"))
-    removals = repeated_lines(documents, **options).groupBy("place.document").agg(F.sort_array(F.collect_set(entry)).alias("removed"))
+    entry = F.expr("struct(place.line, kept.document.doc_id AS kept_doc_id, kept.line AS kept_line)")
+    repeats = repeated_lines(documents, **options)
+    removals = repeats.groupBy("place.document").agg(F.sort_array(F.collect_set(entry)).alias("removed"))
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed.line"))
@@ -124,8 +125,9 @@ def _similar_pairs(lines: DataFrame, distinct: DataFrame, max_edits: int) -> Dat
 
 
 def _sketches(texts: DataFrame) -> DataFrame:
-    """Each line's ``length``, and the parities of its hashed ``letters`` and ``bigrams``. An edit flips two and four."""
-    characters = texts.select("id", F.split("text", "").alias("all")).select("*", F.posexplode_outer("all").alias("at", "letter"))
+    """Each line's ``length``, and the parities of its hashed ``letters`` and ``bigrams``. An edit flips 2 and 4."""
+    characters = texts.select("id", F.split("text", "").alias("all"))
+    characters = characters.select("*", F.posexplode_outer("all").alias("at", "letter"))
     return characters.groupBy("id").agg(
         F.count("*").alias("length"),
         F.bit_xor(power_of_two(F.hash("letter"))).alias("letters"),
@@ -142,7 +144,8 @@ def _candidate_pairs(entries: DataFrame, max_edits: int) -> DataFrame:
     segments = entries.where("is_segment")
     tiles = stored(segments.groupBy("key", "length").agg(F.ceil(F.count("*") / LINES_PER_TILE).alias("tiles")))
     line = F.struct("length", "id", "letters", "bigrams")
-    index = segments.join(tiles, ["key", "length"]).select("key", "length", F.pmod(F.xxhash64("id"), "tiles").alias("tile"), line.alias("a"))
+    tile = F.pmod(F.xxhash64("id"), "tiles").alias("tile")
+    index = segments.join(tiles, ["key", "length"]).select("key", "length", tile, line.alias("a"))
     lengths = F.explode(F.sequence(F.col("length") - max_edits, "length"))
     probes = entries.select("key", line.alias("b"), lengths.alias("length")).join(tiles, ["key", "length"])
     probes = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
@@ -150,5 +153,6 @@ def _candidate_pairs(entries: DataFrame, max_edits: int) -> DataFrame:
     def flipped(sketch: str) -> Column:
         return F.bit_count(F.col("a")[sketch].bitwiseXOR(F.col("b")[sketch]))
 
-    plausible = (flipped("bigrams") <= 4 * max_edits) & (flipped("letters") <= 2 * max_edits) & (F.col("a") < F.col("b"))
-    return probes.join(index, ["key", "length", "tile"]).where(plausible).selectExpr("a.id AS a", "b.id AS b").distinct()
+    plausible = (flipped("bigrams") <= 4 * max_edits) & (flipped("letters") <= 2 * max_edits)
+    pairs = probes.join(index, ["key", "length", "tile"]).where(plausible).where("a < b")
+    return pairs.selectExpr("a.id AS a", "b.id AS b").distinct()

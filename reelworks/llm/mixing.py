@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm.batches import matrix, nested, text_slices
-from reelworks.llm.corpus import document_key, join_documents, key_field, labelled_texts, stored, whole_text
+from reelworks.llm.corpus import join_documents, key_field, keyed_texts, labelled_texts, stored
 from reelworks.llm.terms import count_terms, split_terms
 
 _log = logging.getLogger(__name__)
@@ -37,16 +37,17 @@ class DomainClassifier(NamedTuple):
 def train_domain_classifier(
     documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 20_000
 ) -> DomainClassifier:
-    """Learn domains from at most ``max_examples`` rows of ``labels`` (``doc_id``, ``domain``), by their commonest words.
+    """Learn domains from at most ``max_examples`` rows of ``labels`` (``doc_id``, ``domain``).
 
-    Without usable labels there is the single domain "unknown".
+    The features are their ``max_terms`` commonest words. Without usable labels there is the single domain "unknown".
     """
-    examples = labelled_texts(documents, labels.withColumn("domain", F.col("domain").cast("string")), "domain", max_examples)
+    labels = labels.withColumn("domain", F.col("domain").cast("string"))
+    examples = labelled_texts(documents, labels, "domain", max_examples)
     sizes = dict(examples.groupBy("label").count().orderBy("label").take(MAX_DOMAINS + 1)) or {"unknown": 1}
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"the labels name more than {MAX_DOMAINS} domains")
     counts = count_terms(examples.withColumn("label", F.array_position(F.lit(list(sizes)), F.col("label")) - 1))
-    by_domain = [F.sum(F.when(F.col("label") == index, F.col("occurrences")).otherwise(0)) for index in range(len(sizes))]
+    by_domain = [F.expr(f"sum(if(label = {index}, occurrences, 0))") for index in range(len(sizes))]
     words = counts.groupBy("term").agg(F.array(*by_domain).alias("counts"), F.sum("texts").alias("texts"))
     commonest = words.orderBy(F.desc("texts"), "term").take(max_terms)
     smoothed = 1.0 + np.array([word.counts for word in commonest]).reshape(-1, len(sizes)).T
@@ -59,7 +60,7 @@ def train_domain_classifier(
 
 
 def domain_posteriors(documents: DataFrame, classifier: DomainClassifier) -> DataFrame:
-    """Each row's ``document`` key, ``source``, number of word ``tokens`` and ``posteriors`` in the order of the domains.
+    """Each row's ``document`` key, ``source``, word ``tokens``, and ``posteriors`` in the order of the domains.
 
     Words are not independent, so the evidence of n words is divided by √n. That keeps a short or
     mixed text in several domains. A text without known words gets the priors.
@@ -78,9 +79,10 @@ def domain_posteriors(documents: DataFrame, classifier: DomainClassifier) -> Dat
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
             posteriors = (odds / odds.sum(axis=1, keepdims=True)).ravel()
             lists = nested(np.arange(len(batch)).repeat(len(domains)), posteriors, len(batch))
-            yield batch.drop_columns("text").append_column("tokens", pa.array(tokens)).append_column("posteriors", lists)
+            carried = {name: batch[name] for name in ("document", "source")}
+            yield pa.record_batch(carried | {"tokens": tokens, "posteriors": lists})
 
-    texts = documents.select(document_key().alias("document"), F.col("source").cast("string"), whole_text().alias("text"))
+    texts = keyed_texts(documents, F.col("source").cast("string"))
     return texts.mapInArrow(classify, f"{key_field(texts)}, source string, tokens long, posteriors array<double>")
 
 
@@ -122,18 +124,19 @@ def fit_rates(
     groups = len(classifier.domains) + 1 + len(sources)
     supply, _ = _Descent(1.0, 1.0, ()).totals(rows, groups)
     by_domain, by_source = np.split(supply, [len(classifier.domains)])
-    shares = [_shares(domain_weights, classifier.domains, by_domain), _shares(source_weights, [None, *sources], by_source)]
-    targets = budget * by_source.sum() * np.concatenate(shares)
+    domain_shares = _shares(domain_weights, classifier.domains, by_domain)
+    source_shares = _shares(source_weights, [None, *sources], by_source)
+    targets = budget * by_source.sum() * np.concatenate([domain_shares, source_shares])
 
     descent = _Descent(min(budget, max_rate), max_rate, ())
-    for _ in range(max_steps):
+    for step in range(max_steps):
         expected, moved = descent.totals(rows, groups)
-        if descent.gradients and (moved <= tolerance * budget * supply).all():
+        _log.info("after %d steps the largest gap to a target is %.0f tokens", step, np.abs(expected - targets).max())
+        if step and (moved <= tolerance * budget * supply).all():
             break
         # Rounding hides the order in which the sums were taken, so that every run takes the same steps.
         gradient = np.round((expected - targets) / np.maximum(supply, 1), 9)
         descent = descent._replace(gradients=(*descent.gradients, gradient))
-    _log.info("after %d steps the largest gap to a target is %.0f tokens", len(descent.gradients), np.abs(expected - targets).max())
 
     def rate(posteriors: pa.Array, source_group: pa.Array) -> pa.Array:
         return pa.array(descent.replay(matrix(posteriors), source_group.to_numpy())[0])
@@ -151,9 +154,9 @@ def fit_rates(
 
 def mix(documents: DataFrame, classifier: DomainClassifier, **options) -> DataFrame:
     """Each row, with all its columns, as many times as ``fit_rates`` draws it."""
-    drawn = stored(fit_rates(documents, classifier, **options).select("document", "copies").distinct()).where("copies > 0")
+    drawn = stored(fit_rates(documents, classifier, **options).select("document", "copies").distinct())
     copies = F.explode(F.sequence(F.lit(1), "copies"))
-    return join_documents(documents, drawn, "inner").select("row", copies).select("row.*")
+    return join_documents(documents, drawn.where("copies > 0"), "inner").select("row", copies).select("row.*")
 
 
 class _Descent(NamedTuple):
@@ -184,7 +187,8 @@ class _Descent(NamedTuple):
                     total += np.bincount(source_groups, tokens, groups)
             yield pa.record_batch([np.arange(groups), *sums], ["group", "expected", "moved"])
 
-        partial = rows.select("tokens", "posteriors", "source_group").mapInArrow(add_up, "group long, expected double, moved double")
+        inputs = rows.select("tokens", "posteriors", "source_group")
+        partial = inputs.mapInArrow(add_up, "group long, expected double, moved double")
         totals = np.zeros((2, groups))
         for group, *sums in partial.groupBy("group").sum("expected", "moved").collect():
             totals[:, group] = sums

@@ -37,7 +37,7 @@ class NeighbourGraph(NamedTuple):
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """The ``vec_id`` and ``vector`` of rows with an id and a finite, non-zero ``embedding``. An id keeps its smallest."""
+    """The ``vec_id`` and ``vector`` of rows with an id and a finite, non-zero ``embedding``; one per id."""
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = rows.where(F.isnotnull("vec_id") & finite & F.exists("vector", lambda value: value != 0))
@@ -69,12 +69,12 @@ def build_graph(embeddings: DataFrame, degree: int = 32, settled: float = 0.05,
         if changed <= settled * graph.size * degree:
             break
         neighbourhoods = _neighbourhoods(links, degree, [F.desc("fresh"), F.xxhash64("centre", "node")])
-    both_ways = _neighbourhoods(links, degree, ["distance", "node"])
-    return graph._replace(links=stored(both_ways.groupBy("centre").agg(F.collect_set("node")).toDF("node", "neighbours")))
+    both_ways = _neighbourhoods(links, degree, ["distance", "node"]).groupBy("centre").agg(F.collect_set("node"))
+    return graph._replace(links=stored(both_ways.toDF("node", "neighbours")))
 
 
 def _neighbourhoods(links: DataFrame, degree: int, preference: list) -> DataFrame:
-    """Each ``centre`` with every ``node`` that it chose and ``degree`` of those that chose it, which bounds a hub's work."""
+    """Each ``centre`` with every ``node`` that it chose and, to bound a hub, ``degree`` of those that chose it."""
     edges = links.select("node", F.inline(F.arrays_zip("neighbours", "distances", "fresh")))
     reverse = top_k(edges.toDF("node", "centre", "distance", "fresh"), ["centre"], preference, degree)
     return edges.toDF("centre", "node", "distance", "fresh").unionByName(reverse.drop("place"))
@@ -99,7 +99,7 @@ def _improved_links(graph: NeighbourGraph, links: DataFrame, neighbourhoods: Dat
 
 
 def _introduce(block: pa.Table, degree: int) -> pa.Table:
-    """Offer each node the members of its neighbourhoods that beat its worst link. Pairs of old links have met before."""
+    """Offer each node the members of its neighbourhoods that beat its worst link. Old links have met before."""
     block = block.sort_by("node")
     ids, vectors, radii = block["node"].to_numpy(), matrix(block["vector"]), block["radius"].to_numpy()
     members, centres = flattened(block["centre"])
@@ -134,12 +134,14 @@ def _merge(block: pa.Table, degree: int) -> pa.Table:
     rows, neighbours = flattened(block["neighbours"])
     ids, owners = np.unique(block["node"].to_numpy(), return_inverse=True)
     others, other_of = np.unique(neighbours, return_inverse=True)
-    offered = block["offered"].to_numpy()[rows]
-    owners, other_of, distances, fresh = _closest(degree, owners[rows], other_of, flattened(block["distances"])[1], offered)
+    distances, offered = flattened(block["distances"])[1], block["offered"].to_numpy()[rows]
+    owners, other_of, distances, fresh = _closest(degree, owners[rows], other_of, distances, offered)
     return _link_lists(ids, owners, others[other_of], distances, fresh)
 
 
-def _closest(degree: int, owners: np.ndarray, others: np.ndarray, distances: np.ndarray, *offered: np.ndarray) -> tuple[np.ndarray, ...]:
+def _closest(
+    degree: int, owners: np.ndarray, others: np.ndarray, distances: np.ndarray, *offered: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """The ``degree`` nearest distinct others of each owner, in order. Of repeats, one that is not ``offered`` wins."""
     pairs = owners << 32 | others << 1 | (offered[0] if offered else 0)
     order = np.argsort(pairs)

@@ -24,7 +24,7 @@ def nearest_neighbours(
     min_recall: float = 0.95,
     recall_sample: int = 100,
 ) -> DataFrame:
-    """The ``k`` nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id``, ``distance``, ``sample_recall``.
+    """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id``, ``distance``, ``sample_recall``.
 
     ``queries`` has ``vec_id`` and ``embedding``. The row with a query's own id is no candidate.
     Distances are Euclidean, in double precision, and ties go to the smaller id.
@@ -37,8 +37,7 @@ def nearest_neighbours(
     Queries that are not ``usable_vectors`` of the graph's length get no rows, and others fewer than
     ``k`` only if there are fewer candidates. Repeated rows count once, and other columns are ignored.
     """
-    asked = usable_vectors(queries).where(F.size("vector") == graph.dimensions).toDF("query_id", "query")
-    asked = stored(asked)
+    asked = stored(usable_vectors(queries).where(F.size("vector") == graph.dimensions).toDF("query_id", "query"))
     # Copies tie, so no query can need more of them than the k + 1 smallest ids.
     members = stored(top_k(graph.members, ["node"], ["vec_id"], k + 1).drop("place"))
     truth = stored(_ranked(_scan(graph, bounded_sample(asked, "query_id", recall_sample), k + 1), members, k))
@@ -50,7 +49,8 @@ def nearest_neighbours(
         reached = _walk(graph, asked, starts.union(asked.join(graph.nodes, group).select("query_id", "node")), width)
         found = stored(_ranked(reached, members, k))
         if (measured := recall(found, truth)) >= min_recall or width >= graph.size:
-            _log.log(logging.INFO if measured >= min_recall else logging.WARNING, "recall %.3f with a beam of %d", measured, width)
+            level = logging.INFO if measured >= min_recall else logging.WARNING
+            _log.log(level, "recall %.3f with a beam of %d", measured, width)
             return found.withColumn("sample_recall", F.lit(measured))
         starts, width = reached.select("query_id", "node"), 2 * width
 
@@ -62,12 +62,12 @@ def recall(found: DataFrame, truth: DataFrame) -> float:
 
 
 def _walk(graph: NeighbourGraph, asked: DataFrame, starts: DataFrame, width: int) -> DataFrame:
-    """Each query's ``width`` nearest nodes, with their ``distance``, once the links of all of them have been followed."""
+    """Each query's ``width`` nearest nodes, with their ``distance``, once all their links have been followed."""
     visits, held = starts.groupBy("query_id").agg(F.collect_set("node").alias("nodes")), None
     while True:
         pairs = visits.join(asked, "query_id").select("query_id", "query", F.explode("nodes").alias("node"))
-        distance = F.arrow_udf(_distances, "double")("query", "vector")
-        met = pairs.join(graph.nodes, "node").select("query_id", "node", distance.alias("distance"), F.lit(True).alias("is_new"))
+        distance = F.arrow_udf(_distances, "double")("query", "vector").alias("distance")
+        met = pairs.join(graph.nodes, "node").select("query_id", "node", distance, F.lit(True).alias("is_new"))
         if held is not None:
             met = met.union(held.withColumn("is_new", F.lit(False)))
         held = stored(top_k(met, ["query_id"], ["distance", "node"], width).drop("place"))
@@ -97,11 +97,13 @@ def _scan(graph: NeighbourGraph, sample: DataFrame, k: int) -> DataFrame:
             for query_id, query in queries:
                 distances = _lengths(query - vectors)
                 best = np.lexsort((nodes, distances))[:k]
-                yield pa.record_batch([np.full(len(best), query_id), nodes[best], distances[best]], ["query_id", "node", "distance"])
+                asker = np.full(len(best), query_id)
+                yield pa.record_batch({"query_id": asker, "node": nodes[best], "distance": distances[best]})
 
     return graph.nodes.mapInArrow(nearest, "query_id long, node long, distance double")
 
 
 def _ranked(reached: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    nearest = top_k(reached, ["query_id"], ["distance", "node"], k + 1).join(members, "node").where("vec_id != query_id")
-    return top_k(nearest, ["query_id"], ["distance", "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "distance")
+    nearest = top_k(reached, ["query_id"], ["distance", "node"], k + 1).join(members, "node")
+    ranked = top_k(nearest.where("vec_id != query_id"), ["query_id"], ["distance", "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "distance")

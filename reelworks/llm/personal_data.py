@@ -4,6 +4,7 @@ Everything here is DataFrame code. The texts are read once, and only their menti
 """
 
 from collections.abc import Callable
+from functools import reduce
 from string import ascii_letters, digits
 from typing import NamedTuple
 
@@ -42,6 +43,9 @@ class Format(NamedTuple):
     pattern: str
     is_valid: Callable[[Column], Column]
 
+    def describes(self, value: Column) -> Column:
+        return value.rlike(f"^{self.pattern}$") & self.is_valid(value)
+
 
 # Possessive repeats and look-behinds change no match. They keep long runs from taking quadratic time or the stack.
 FORMATS = {
@@ -97,7 +101,8 @@ def find_personal_data(
     known = mentions.select("value", F.col("seed_kind").alias("kind"))
     if seeds is not None:
         known = known.unionByName(seeds.select("value", "kind"))
-    instances = bootstrap(mentions.select("value", F.explode("patterns").alias("pattern")), known, min_support, min_confidence, max_passes)
+    edges = mentions.select("value", F.explode("patterns").alias("pattern"))
+    instances = bootstrap(edges, known, min_support, min_confidence, max_passes)
 
     kind = F.when(F.col("is_seed"), F.col("kind")).otherwise(F.concat("kind", F.lit("_like")))
     added = (
@@ -110,8 +115,10 @@ def find_personal_data(
     return scanned.join(stored(added), "row", "left").select("document", spans.alias("spans"))
 
 
-def bootstrap(edges: DataFrame, seeds: DataFrame, min_support: int, min_confidence: float, max_passes: int) -> DataFrame:
-    """Spread the kinds of ``seeds`` over a graph of ``pattern``-``value`` edges: ``value``, ``kind``, ``confidence``, ``is_seed``.
+def bootstrap(
+    edges: DataFrame, seeds: DataFrame, min_support: int, min_confidence: float, max_passes: int
+) -> DataFrame:
+    """Spread the seeds' kinds over ``pattern``-``value`` edges: ``value``, ``kind``, ``confidence``, ``is_seed``.
 
     A pattern's confidence in a kind is the summed confidence of its values of that kind, over one
     more than the number of all its values. It is trusted from ``min_confidence``, given ``min_support``
@@ -133,8 +140,8 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, min_support: int, min_confiden
             .agg((F.sum("confidence") / (F.max("size") + 1)).alias("confidence"), F.count("*").alias("support"))
             .where((F.col("confidence") >= min_confidence) & (F.col("support") >= min_support))
         )
-        any_is_right = F.round(1 - F.exp(F.sum(F.log1p(-F.col("confidence")))), 9)
-        guesses = open_edges.join(stored(trusted), "pattern").groupBy("value", "kind").agg(any_is_right.alias("confidence"))
+        any_is_right = F.round(1 - F.exp(F.sum(F.log1p(-F.col("confidence")))), 9).alias("confidence")
+        guesses = open_edges.join(stored(trusted), "pattern").groupBy("value", "kind").agg(any_is_right)
         learned = stored(first_per_group(guesses, ["value"], [F.desc("confidence"), "kind"]))
         instances = seeds.unionByName(learned.withColumn("is_seed", F.lit(False)))
         before, found = found, learned.count()
@@ -150,14 +157,18 @@ def redact(documents: DataFrame, **options) -> DataFrame:
     """
     found = stored(find_personal_data(documents, **options).where(F.size("spans") > 0).distinct())
     text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(_masked(F.col("row.text"), F.col("spans")))
-    return join_documents(documents, found, "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    redacted = join_documents(documents, found, "left").withColumn("row", F.col("row").withField("text", text))
+    return redacted.select("row.*")
 
 
 def _masked(text: Column, spans: Column) -> Column:
     """Sweep over the starts and ends of the spans, and keep the text wherever none is open."""
 
     def bounds(span: Column) -> Column:
-        return F.array(*(F.struct(span[name].alias("at"), F.lit(step).alias("step"), span.kind.alias("kind")) for name, step in (("start", 1), ("end", -1))))
+        def event(at: Column, step: int) -> Column:
+            return F.struct(at.alias("at"), F.lit(step).alias("step"), span.kind.alias("kind"))
+
+        return F.array(event(span.start, 1), event(span.end, -1))
 
     def sweep(events: Column) -> Column:
         def piece(depth: Column, index: Column) -> Column:
@@ -171,13 +182,14 @@ def _masked(text: Column, spans: Column) -> Column:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """The ``value``, ``start`` and ``end`` of each match, and the text ``before`` and ``after`` it up to the next ones."""
+    """The ``value``, ``start`` and ``end`` of each match, and the unmatched text ``before`` and ``after`` it."""
 
     def place(parts: Column) -> Column:
         def match(end: Column, index: Column) -> Column:
             value = parts.found[index]
             before, after = parts.gaps[index].alias("before"), parts.gaps[index + 1].alias("after")
-            return F.struct(value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end"), before, after)
+            start = end - F.length(value)
+            return F.struct(value.alias("value"), start.alias("start"), end.alias("end"), before, after)
 
         lengths = F.transform(parts.found, lambda value, index: F.length(parts.gaps[index]) + F.length(value))
         return F.transform(running_sums(lengths), match)
@@ -190,11 +202,12 @@ def _matches(text: Column, pattern: str) -> Column:
 
 def _format_spans(text: Column) -> Column:
     def spans(kind: str, form: Format) -> Column:
+        def span(match: Column) -> Column:
+            place = (match[name].alias(name) for name in ("start", "end"))
+            return F.struct(F.lit(kind).alias("kind"), *place, F.lit(1.0).alias("confidence"))
+
         matches = _matches(F.when(text.contains(form.hint), text).otherwise(""), form.pattern)
-        return F.transform(
-            F.filter(matches, lambda match: form.is_valid(match.value)),
-            lambda match: F.struct(F.lit(kind).alias("kind"), match.start.alias("start"), match.end.alias("end"), F.lit(1.0).alias("confidence")),
-        )
+        return F.transform(F.filter(matches, lambda match: form.is_valid(match.value)), span)
 
     return F.concat(*(spans(kind, form) for kind, form in FORMATS.items()))
 
@@ -203,15 +216,17 @@ def _mentions(text: Column) -> Column:
     """Each candidate's ``value`` and place, the lexical ``patterns`` around it, and its ``seed_kind`` if it has one."""
 
     def mention(match: Column) -> Column:
-        before, after = F.lower(F.right(match.before, F.lit(_CONTEXT_CHARS))), F.lower(F.left(match.after, F.lit(_CONTEXT_CHARS)))
+        value, reach = match.value, F.lit(_CONTEXT_CHARS)
+        before, after = F.lower(F.right(match.before, reach)), F.lower(F.left(match.after, reach))
         left, right = (F.regexp_extract_all(side, F.lit(r"\p{L}+"), 0) for side in (before, after))
         patterns = let(F.struct(F.reverse(left).alias("left"), right.alias("right")), _patterns)
-        kinds = [F.when(match.value.rlike(f"^{form.pattern}$") & form.is_valid(match.value), kind) for kind, form in FORMATS.items()]
-        secret = F.when(match.value.rlike(_SECRET_FORMAT) | before.rlike(_SECRET_CUE), "secret")
+        kinds = [F.when(form.describes(value), kind) for kind, form in FORMATS.items()]
+        secret = F.when(value.rlike(_SECRET_FORMAT) | before.rlike(_SECRET_CUE), "secret")
         place = (match[name].alias(name) for name in ("value", "start", "end"))
         return F.struct(*place, patterns.alias("patterns"), F.coalesce(*kinds, secret).alias("seed_kind"))
 
-    return F.transform(F.filter(_matches(text, _CANDIDATE), lambda match: F.length(match.value) >= _SHORTEST_IDENTIFIER), mention)
+    candidates = F.filter(_matches(text, _CANDIDATE), lambda match: F.length(match.value) >= _SHORTEST_IDENTIFIER)
+    return F.transform(candidates, mention)
 
 
 def _patterns(context: Column) -> Column:
@@ -219,5 +234,5 @@ def _patterns(context: Column) -> Column:
     last, second_last, first, second = (F.get(context[side], index) for side in ("left", "right") for index in (0, 1))
     slot = F.lit("_")
     phrases = [(last, slot), (second_last, last, slot), (last, slot, first), (slot, first, second)]
-    whole = F.filter(F.array(*(F.array(*phrase) for phrase in phrases)), lambda words: F.forall(words, lambda word: word.isNotNull()))
-    return F.transform(whole, lambda words: F.array_join(words, " "))
+    spaced = (reduce(lambda start, word: F.concat(start, F.lit(" "), word), phrase) for phrase in phrases)
+    return F.array_compact(F.array(*spaced))

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelworks.llm import chat, decontamination, licenses, line_dedup, mixing, personal_data, sharding, simhash, toxicity
+from reelworks.llm import chat, licenses, line_dedup, mixing, personal_data, sharding, simhash, toxicity
 from reelworks.llm.corpus import whole_text
+from reelworks.llm.decontamination import find_contamination
 from reelworks.llm.neighbour_graph import build_graph
 from reelworks.llm.neighbours import nearest_neighbours
 
@@ -42,13 +43,13 @@ def _sha256(parts: Column | str, separator: str = "") -> Column:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format flat transcripts, then count and hash the turns and the masked text as read back from the output."""
     template, text = chat.DEFAULT_TEMPLATE, F.col("text")
-    read_back = chat.format_reply_trees(chat.link_turns(turns), template=template).withColumns(
-        {"turns": template.read_turns(text), "learned": F.array_join(template.read_masked(text, F.col("loss_mask")), "")}
-    )
-    return read_back.select(
+    formatted = chat.format_reply_trees(chat.link_turns(turns), template=template)
+    learned = F.array_join(template.read_masked(text, F.col("loss_mask")), "")
+    written = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return formatted.withColumns({"turns": template.read_turns(text), "learned": learned}).select(
         "conv_id",
         _count("turns").alias("n_turns"),
-        _sha256(F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))).alias("turns_sha256"),
+        _sha256(written).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"),
         F.length(text).cast("long").alias("formatted_chars"),
@@ -84,7 +85,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words lie in benchmark passages, from which items, and whether that is too many."""
     documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    return decontamination.find_contamination(documents, benchmark).select(
+    return find_contamination(documents, benchmark).select(
         "document.doc_id",
         "n_words",
         _count("hit_words").alias("n_hit"),
@@ -97,10 +98,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size, checksum, shard and slot among 16 shards that are balanced by their number of rows."""
     entries = read_table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(whole_text()).cast("long") + 1).alias("size"), F.crc32(whole_text()).alias("text_crc32")
+        "doc_id",
+        (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
+        F.crc32(whole_text()).alias("text_crc32"),
+        F.lit("rows").alias("law"),
     )
-    placed = sharding.assign_shards(entries.withColumn("law", F.lit("rows")))
-    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
+    return sharding.assign_shards(entries).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

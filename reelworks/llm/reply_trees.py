@@ -42,8 +42,8 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
 
 def _links(messages: DataFrame) -> DataFrame:
     """Each distinct message as a path of length 1, with the message ``above`` that path."""
-    score = F.nanvl(F.col("score").cast("double"), F.lit(None))
-    distinct = messages.groupBy("conv_id", "message_id").agg(F.min("parent_id").alias("parent"), F.max(score).alias("score"))
+    score = F.max(F.nanvl(F.col("score").cast("double"), F.lit(None))).alias("score")
+    distinct = messages.groupBy("conv_id", "message_id").agg(F.min("parent_id").alias("parent"), score)
     return stored(
         distinct.select(
             message_key().alias("message"),

@@ -1,5 +1,6 @@
 """A reproducible shuffle into even shards, by a Feistel permutation of the global row numbers."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import isqrt
 
@@ -49,7 +50,7 @@ class Permutation:
         left, right = self._halves(number)
         return F.pmod(right - self._scramble(left, key), self._side) * self._side + left
 
-    def _walk(self, number: Column, one_round, keys: range) -> Column:
+    def _walk(self, number: Column, one_round: Callable[[Column, Column], Column], keys: range) -> Column:
         def step(value: Column) -> Column:
             return F.aggregate(F.lit(list(keys)), value, one_round)
 
@@ -57,7 +58,7 @@ class Permutation:
             F.array_repeat(F.lit(0), _LONGEST_WALK),
             step(number.cast("long")),
             lambda value, _: F.when(value < self.size, value).otherwise(step(value)),
-            lambda value: F.when(value < self.size, value).otherwise(F.raise_error("the walk is too long; change the seed")),
+            lambda value: F.when(value < self.size, value).otherwise(F.raise_error("try another seed")),
         )
 
 
@@ -93,5 +94,5 @@ def in_reading_order(sharded: DataFrame) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, target: str) -> None:
-    """Write one folder ``shard=<n>`` per shard under a new ``target``. Files hold the slots in the order of their names."""
+    """Write one folder ``shard=<n>`` per shard under a new ``target``, with its files in slot order."""
     in_reading_order(sharded).write.partitionBy("shard").parquet(target)

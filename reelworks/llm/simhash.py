@@ -32,9 +32,11 @@ def fingerprint_documents(documents: DataFrame, shingle_words: int = 4) -> DataF
     """
 
     def shingle_hashes(words: Column) -> Column:
+        def hash_at(start: Column) -> Column:
+            return F.xxhash64(F.concat_ws(" ", *(F.get(words, start + index) for index in range(shingle_words))))
+
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-        hashes = F.transform(starts, lambda at: F.xxhash64(F.concat_ws(" ", *(F.get(words, at + i) for i in range(shingle_words)))))
-        return F.when(F.size(words) > 0, hashes).otherwise(F.array())
+        return F.when(F.size(words) > 0, F.transform(starts, hash_at)).otherwise(F.array())
 
     hashed = keyed_texts(documents).select("document", let(spaced_words(F.col("text")), shingle_hashes).alias("hashes"))
     return hashed.mapInArrow(_majority_bits, f"{key_field(hashed)}, fingerprint long")
@@ -65,7 +67,8 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 4) -> DataFrame:
     shard = F.pmod("bucket", F.lit(count * len(masks) // NODES_PER_SHARD + 1))
     entries = fingerprints.select("fingerprint", F.explode(buckets).alias("bucket")).withColumn("shard", shard)
     sizes = stored(entries.groupBy("shard").agg(F.ceil(F.count("*") / (2 * NODES_PER_SHARD)).alias("pieces")))
-    pieces = entries.join(broadcast_if_small(sizes), "shard").withColumn("piece", F.pmod(F.xxhash64("fingerprint"), "pieces"))
+    piece = F.pmod(F.xxhash64("fingerprint"), "pieces")
+    pieces = entries.join(broadcast_if_small(sizes), "shard").withColumn("piece", piece)
     arrays = ", ".join(f"{name} array<long>" for name in bk_trees.Forest._fields)
     forests = stored(pieces.groupBy("shard", "piece").applyInArrow(_grow_forest, f"shard long, piece long, {arrays}"))
 
@@ -92,14 +95,15 @@ def _bucket_masks(count: int, radius: int) -> list[int]:
 def _grow_forest(key: tuple[pa.Scalar, ...], piece: pa.Table) -> pa.Table:
     nodes = piece.sort_by([("bucket", "ascending"), ("fingerprint", "ascending")])
     forest = bk_trees.grow(nodes["bucket"].to_numpy(), nodes["fingerprint"].to_numpy())
-    return pa.table({"shard": [key[0]], "piece": [key[1]]} | {name: [array] for name, array in forest._asdict().items()})
+    return pa.table([[cell] for cell in (*key, *forest)], ["shard", "piece", *forest._fields])
 
 
 def _search_forests(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for meeting in zip(*batch.select(["probe_buckets", "probes", *bk_trees.Forest._fields]).columns):
             buckets, probes, *forest = (cell.values.to_numpy() for cell in meeting)
-            yield pa.record_batch(list(bk_trees.spanning_links(bk_trees.Forest(*forest), buckets, probes, radius)), ["a", "b"])
+            a, b = bk_trees.spanning_links(bk_trees.Forest(*forest), buckets, probes, radius)
+            yield pa.record_batch({"a": a, "b": b})
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
@@ -116,7 +120,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, radius:
     linked = stored(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
     leaders = stored(linked.groupBy("component").agg(F.min("first").alias("leader")))
     led = linked.join(leaders, "component").select("fingerprint", "leader")
-    keepers = distinct.join(led, "fingerprint", "left").select("fingerprint", F.coalesce("leader", "first").document.alias("keeper"))
+    keeper = F.coalesce("leader", "first").document.alias("keeper")
+    keepers = distinct.join(led, "fingerprint", "left").select("fingerprint", keeper)
     return prints.join(stored(keepers), "fingerprint").select("document", "fingerprint", "keeper")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelworks.llm.batches import text_slices
 
-# For bytes.translate: lower-cases A to Z, and turns every other ASCII character that is no letter or digit into a space.
+# For bytes.translate: lower-cases A to Z, and turns all ASCII but letters and digits into spaces.
 WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
 _NON_ASCII_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN\p{So}]"

@@ -5,10 +5,12 @@ vectors keep only the terms that the labels tie to toxicity, as in Yang and Pede
 """
 
 from collections.abc import Iterator
+from functools import partial
 from math import log
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,10 +66,12 @@ def score_toxicity(
     counted = stored(_term_counts(texts, vocabulary))
     idf = _inverse_document_frequencies(counted, len(vocabulary))
     labelled = stored(counted.join(F.broadcast(examples), "document").distinct())
-    vote = _voter(labelled.where("NOT calibrates"), vocabulary, idf, neighbours, max_postings)
+    index = _index_examples(labelled.where("NOT calibrates"), idf, max_postings)
+    vote = partial(_votes, index=index, vocabulary=vocabulary, idf=idf, neighbours=neighbours)
 
-    held_aside = vote(labelled.where("calibrates")).select("vote", "label").toArrow().sort_by([("vote", "ascending"), ("label", "ascending")])
-    slope, intercept = _fit_curve(held_aside["vote"].to_numpy(), held_aside["label"].to_numpy())
+    trials = vote(labelled.where("calibrates")).join(F.broadcast(examples), "document").select("vote", "label")
+    trials = trials.toArrow().sort_by([("vote", "ascending"), ("label", "ascending")])
+    slope, intercept = _fit_curve(trials["vote"].to_numpy(), trials["label"].to_numpy())
     score = 1 / (1 + F.exp(-slope * F.col("vote") - intercept))
     return vote(counted).select("document", score.alias("score"), "terms", "evidence")
 
@@ -91,7 +95,8 @@ def _telling_terms(examples: DataFrame, class_sizes: dict[int, int], max_terms:
         cells = ((toxic, share * toxic_total), (clean, share * clean_total))
         return sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
 
-    counts = stored(count_terms(examples, STEM_LENGTH).groupBy("term").agg(texts_with(1).alias("toxic"), texts_with(0).alias("clean")))
+    by_label = count_terms(examples, STEM_LENGTH)
+    counts = stored(by_label.groupBy("term").agg(texts_with(1).alias("toxic"), texts_with(0).alias("clean")))
     toxic, clean = F.col("toxic"), F.col("clean")
     g_value = 2 * (surprise(toxic, clean) + surprise(toxic_total - toxic, clean_total - clean))
     telling = counts.where((toxic * clean_total > clean * toxic_total) & (g_value > 2 * log(counts.count() + 1)))
@@ -126,32 +131,46 @@ def _unit_vectors(terms: pa.Array, counts: pa.Array, idf: np.ndarray) -> tuple[n
     return rows, indexes, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
 
-def _voter(examples: DataFrame, vocabulary: pa.Array, idf: np.ndarray, neighbours: int, max_postings: int):
-    """Index the examples, and return a transform that adds each counted row's ``vote`` and ``evidence``."""
+def _index_examples(examples: DataFrame, idf: np.ndarray, max_postings: int) -> Broadcast:
+    """The index of as many examples as ``max_postings`` allows, with their ids and labels."""
     order = [F.col("document.text_hash")]
     sized = with_running(examples.where(F.size("terms") > 0), [], order, postings=("sum", F.size("terms")))
     chosen = sized.where(F.col("postings") <= max_postings).select("document.*", "label", "terms", "counts")
     indexed = chosen.toArrow().sort_by("text_hash")
-    index = build_index(*_unit_vectors(indexed["terms"], indexed["counts"], idf), len(vocabulary))
-    shared = examples.sparkSession.sparkContext.broadcast((tuple(index), indexed["doc_id"].combine_chunks(), indexed["label"].to_numpy()))
-
-    def consult(terms: pa.Array, counts: pa.Array) -> pa.Array:
-        arrays, doc_ids, labels = shared.value
-        rows, indexes, weights = _unit_vectors(terms, counts, idf)
-        voters, nearest, similarity = _nearest_examples(BlockMaxIndex(*arrays), rows, indexes, weights, neighbours)
-        # The weight falls from 9 at distance 0 to nothing at distance 1, against a standing vote of 1 for "clean".
-        say = 1 / (1.1 - similarity) - 1 / 1.1
-        votes = np.bincount(voters, say * labels[nearest], len(terms)) / (1 + np.bincount(voters, say, len(terms)))
-        evidence = pa.StructArray.from_arrays([doc_ids.take(nearest), similarity, labels[nearest]], ["doc_id", "similarity", "toxic"])
-        lists = [nested(rows, vocabulary.take(indexes), len(terms)), nested(voters, evidence, len(terms))]
-        return pa.StructArray.from_arrays([votes, *lists], ["vote", "terms", "evidence"])
-
-    example_type = f"struct<doc_id {chosen.schema['doc_id'].dataType.simpleString()}, similarity double, toxic int>"
-    verdict = F.arrow_udf(consult, f"vote double, terms array<string>, evidence array<{example_type}>").asNondeterministic()
-    return lambda rows: rows.withColumn("verdict", verdict("terms", "counts")).drop("terms", "counts").select("*", "verdict.*")
-
-
-def _nearest_examples(index: BlockMaxIndex, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    index = build_index(*_unit_vectors(indexed["terms"], indexed["counts"], idf), len(idf))
+    model = tuple(index), indexed["doc_id"].combine_chunks(), indexed["label"].to_numpy()
+    return examples.sparkSession.sparkContext.broadcast(model)
+
+
+def _votes(counted: DataFrame, index: Broadcast, vocabulary: pa.Array, idf: np.ndarray, neighbours: int) -> DataFrame:
+    """Each ``document`` with its ``terms`` as text, its nearest examples as ``evidence``, and their ``vote``."""
+
+    def consult(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays, doc_ids, labels = index.value
+        for batch in batches:
+            rows, terms, weights = _unit_vectors(batch["terms"], batch["counts"], idf)
+            voters, nearest, similarity = _nearest_examples(BlockMaxIndex(*arrays), rows, terms, weights, neighbours)
+            # The weight falls from 9 at distance 0 to nothing at distance 1, against a standing vote of 1 for "clean".
+            say, toxic, size = 1 / (1.1 - similarity) - 1 / 1.1, labels[nearest], len(batch)
+            evidence = pa.record_batch({"doc_id": doc_ids.take(nearest), "similarity": similarity, "toxic": toxic})
+            yield pa.record_batch(
+                {
+                    "document": batch["document"],
+                    "terms": nested(rows, vocabulary.take(terms), size),
+                    "evidence": nested(voters, evidence.to_struct_array(), size),
+                    "vote": np.bincount(voters, say * toxic, size) / (1 + np.bincount(voters, say, size)),
+                }
+            )
+
+    id_type = counted.schema["document"].dataType["doc_id"].dataType.simpleString()
+    example = f"struct<doc_id {id_type}, similarity double, toxic int>"
+    schema = f"{key_field(counted)}, terms array<string>, evidence array<{example}>, vote double"
+    return counted.mapInArrow(consult, schema)
+
+
+def _nearest_examples(
+    index: BlockMaxIndex, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int
+) -> Iterator[np.ndarray]:
     """For all neighbours of all rows: the row, the example and their cosine."""
     found = [(rows[:0], rows[:0], weights[:0])]
     for row, start, length in zip(*np.unique(rows, return_index=True, return_counts=True)):
