@@ -6,13 +6,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm.batches import matrix, nested, text_slices
 from reelworks.llm.corpus import join_documents, key_field, keyed_texts, labelled_texts, stored
-from reelworks.llm.terms import count_terms, split_terms
+from reelworks.llm.terms import count_terms, find_terms, split_terms
 
 _log = logging.getLogger(__name__)
 
@@ -72,8 +71,7 @@ def domain_posteriors(documents: DataFrame, classifier: DomainClassifier) -> Dat
         for batch in text_slices(batches):
             rows, words = split_terms(batch["text"])
             tokens = np.bincount(rows, minlength=len(batch))
-            terms = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()
-            rows, terms = rows[terms >= 0], terms[terms >= 0]
+            rows, terms = find_terms(rows, words, vocabulary)
             evidence = np.column_stack([np.bincount(rows, domain[terms], len(batch)) for domain in log_likelihoods])
             logits = log_priors + evidence / np.sqrt(np.maximum(tokens, 1))[:, None]
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))

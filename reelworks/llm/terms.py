@@ -1,6 +1,6 @@
 """The words of texts as features for the classifiers, split with Arrow's string kernels."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,34 +16,33 @@ WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in
 _NON_ASCII_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN\p{So}]"
 
 
-def split_terms(texts: pa.Array, stem_length: int = 0) -> tuple[np.ndarray, pa.Array]:
+def split_terms(texts: pa.Array, stem_lengths: Sequence[int] = ()) -> tuple[np.ndarray, pa.Array]:
     """For every lower-cased word of the texts, its row and the word.
 
-    With ``stem_length``, each longer word also gives its first letters and a star, which its other forms share.
+    For each of the ``stem_lengths``, a longer word also gives so many letters and a star, which its other forms share.
     """
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_PUNCTUATION, " ")
     spaced = pa.array([text.translate(WORD_BYTES) for text in plain.cast(pa.binary()).to_pylist()], pa.string())
     lists = pc.ascii_split_whitespace(spaced)
     rows, words = pc.list_parent_indices(lists).to_numpy(), lists.flatten()
     lengths = pc.utf8_length(words).to_numpy()
-    is_word, has_stem = lengths > 0, (lengths > stem_length) & bool(stem_length)
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.filter(has_stem), 0, stem_length), "*", "")
-    return np.concatenate([rows[is_word], rows[has_stem]]), pa.concat_arrays([words.filter(is_word), stems])
+    stems = (pc.utf8_slice_codeunits(words.filter(lengths > length), 0, length) for length in stem_lengths)
+    terms = [words.filter(lengths > 0), *(pc.binary_join_element_wise(stem, "*", "") for stem in stems)]
+    return np.concatenate([rows[lengths > length] for length in (0, *stem_lengths)]), pa.concat_arrays(terms)
 
 
-def find_terms(texts: pa.Array, vocabulary: pa.Array, stem_length: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """For every occurrence of a term of the vocabulary, its row and the term's index."""
-    rows, terms = split_terms(texts, stem_length)
+def find_terms(rows: np.ndarray, terms: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For those of ``split_terms`` that are in the vocabulary, the row and the index there."""
     indexes = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
     return rows[indexes >= 0], indexes[indexes >= 0]
 
 
-def count_terms(labelled: DataFrame, stem_length: int = 0) -> DataFrame:
+def count_terms(labelled: DataFrame, stem_lengths: Sequence[int] = ()) -> DataFrame:
     """For each int ``label`` and ``term``: its ``occurrences``, and in how many ``texts`` it stands."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            rows, terms = split_terms(batch["text"], stem_length)
+            rows, terms = split_terms(batch["text"], stem_lengths)
             encoded = terms.dictionary_encode()
             size = max(len(encoded.dictionary), 1)
             in_text, occurrences = np.unique(rows * size + encoded.indices.to_numpy(), return_counts=True)

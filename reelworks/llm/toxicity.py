@@ -5,7 +5,6 @@ vectors keep only the terms that the labels tie to toxicity, as in Yang and Pede
 """
 
 from collections.abc import Iterator
-from functools import partial
 from math import log
 
 import numpy as np
@@ -17,12 +16,15 @@ from pyspark.sql import functions as F
 from reelworks.llm.batches import flattened, nested, text_slices
 from reelworks.llm.block_max import BlockMaxIndex, build_index, most_similar
 from reelworks.llm.corpus import key_field, keyed_texts, labelled_texts, stored, without_documents
-from reelworks.llm.terms import count_terms, find_terms
+from reelworks.llm.terms import count_terms, find_terms, split_terms
 from reelworks.operators.ordered import with_running
 
-STEM_LENGTH = 4
+STEM_LENGTHS = (4, 6)
 
-# One labelled text in this many is kept out of the vocabulary and the index, to calibrate the votes on.
+# A term in fewer labelled texts than this cannot be told from chance.
+_FEWEST_TEXTS = 3
+
+# One labelled text in this many is kept out of a trial model, whose votes on it calibrate the final one.
 _CALIBRATE_ONE_IN = 5
 
 # The slope and intercept that calibration starts from, and stays near when it has few examples.
@@ -42,7 +44,7 @@ def score_toxicity(
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). The evidence lists the ``doc_id``, ``similarity`` and
     ``toxic`` label of the nearest examples. Their vote, weighted by inverse cosine distance, becomes a
-    probability through a logistic curve fitted on examples that are not in the index.
+    probability through a logistic curve fitted on examples that a trial model has not seen.
 
     Only the model is bounded: it learns from ``max_examples`` labelled rows, keeps ``max_terms`` terms,
     and broadcasts ``max_postings`` weights. Document frequencies count all documents, and whole texts are scored.
@@ -52,28 +54,27 @@ def score_toxicity(
     neighbours and gets the lowest score, as does every text when there are no usable labels. Other
     columns are ignored, and no rows give no rows.
     """
-    texts = keyed_texts(documents)
-    examples = stored(
-        labelled_texts(documents, labels, "toxic", max_examples)
-        .groupBy("document.text_hash")
-        .agg(F.min("document").alias("document"), (F.avg(F.col("label").cast("int")) >= 0.5).cast("int").alias("label"))
-        .select("document", "label", (F.pmod("text_hash", F.lit(_CALIBRATE_ONE_IN)) == 0).alias("calibrates"))
-    )
-    fitted = examples.where("NOT calibrates")
-    class_sizes = dict(fitted.groupBy("label").count().collect())
-    vocabulary = _telling_terms(texts.join(F.broadcast(fitted), "document"), class_sizes, max_terms)
+    texts, examples = keyed_texts(documents), _examples(documents, labels, max_examples)
+    term_counts = _texts_per_term(texts.join(F.broadcast(examples), "document"))
+    trial_part, everything = ~F.col("calibrates"), F.lit(True)
+    trial_terms = _telling_terms(term_counts.where(trial_part), examples.where(trial_part), max_terms)
+    final_terms = _telling_terms(term_counts, examples, max_terms)
+    vocabulary = pa.array(sorted(trial_terms | final_terms), pa.string())
 
     counted = stored(_term_counts(texts, vocabulary))
     idf = _inverse_document_frequencies(counted, len(vocabulary))
     labelled = stored(counted.join(F.broadcast(examples), "document").distinct())
-    index = _index_examples(labelled.where("NOT calibrates"), idf, max_postings)
-    vote = partial(_votes, index=index, vocabulary=vocabulary, idf=idf, neighbours=neighbours)
 
-    trials = vote(labelled.where("calibrates")).join(F.broadcast(examples), "document").select("vote", "label")
-    trials = trials.toArrow().sort_by([("vote", "ascending"), ("label", "ascending")])
+    def votes(rows: DataFrame, voters: Column, terms: set[str]) -> DataFrame:
+        own_idf = idf * [term in terms for term in vocabulary.to_pylist()]
+        index = _index_examples(labelled.where(voters), own_idf, max_postings)
+        return _votes(rows, index, vocabulary, own_idf, neighbours)
+
+    trials = votes(labelled.where("calibrates"), trial_part, trial_terms).join(F.broadcast(examples), "document")
+    trials = trials.select("vote", "label").toArrow().sort_by([("vote", "ascending"), ("label", "ascending")])
     slope, intercept = _fit_curve(trials["vote"].to_numpy(), trials["label"].to_numpy())
     score = 1 / (1 + F.exp(-slope * F.col("vote") - intercept))
-    return vote(counted).select("document", score.alias("score"), "terms", "evidence")
+    return votes(counted, everything, final_terms).select("document", score.alias("score"), "terms", "evidence")
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.3, **options) -> DataFrame:
@@ -81,26 +82,45 @@ def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.3,
     return without_documents(documents, score_toxicity(documents, labels, **options).where(F.col("score") >= threshold))
 
 
-def _telling_terms(examples: DataFrame, class_sizes: dict[int, int], max_terms: int) -> pa.Array:
+def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """One ``document`` for each labelled text, with the majority's ``label`` and whether it ``calibrates``."""
+    majority = (F.avg(F.col("label").cast("int")) >= 0.5).cast("int")
+    return stored(
+        labelled_texts(documents, labels, "toxic", max_examples)
+        .groupBy("document.text_hash")
+        .agg(F.min("document").alias("document"), majority.alias("label"))
+        .select("document", "label", (F.pmod("text_hash", F.lit(_CALIBRATE_ONE_IN)) == 0).alias("calibrates"))
+    )
+
+
+def _texts_per_term(examples: DataFrame) -> DataFrame:
+    """How many ``texts`` hold each ``term``, by their ``label`` and whether they are set aside to calibrate."""
+    both = examples.withColumn("label", F.expr("label + 2 * int(calibrates)"))
+    counts = count_terms(both, STEM_LENGTHS)
+    return stored(counts.selectExpr("term", "texts", "label % 2 AS label", "label >= 2 AS calibrates"))
+
+
+def _telling_terms(term_counts: DataFrame, examples: DataFrame, max_terms: int) -> set[str]:
     """The terms that toxic examples hold more often, by a G-test strict enough for the number of terms tried."""
+    class_sizes = dict(examples.groupBy("label").count().collect())
     toxic_total, clean_total = class_sizes.get(1, 0), class_sizes.get(0, 0)
     if not (toxic_total and clean_total):
-        return pa.array([], pa.string())
-
-    def texts_with(label: int) -> Column:
-        return F.least(F.sum(F.when(F.col("label") == label, F.col("texts")).otherwise(0)), F.lit(class_sizes[label]))
+        return set()
 
     def surprise(toxic: Column, clean: Column) -> Column:
         share = (toxic + clean) / (toxic_total + clean_total)
         cells = ((toxic, share * toxic_total), (clean, share * clean_total))
         return sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
 
-    by_label = count_terms(examples, STEM_LENGTH)
-    counts = stored(by_label.groupBy("term").agg(texts_with(1).alias("toxic"), texts_with(0).alias("clean")))
+    def texts_with(label: int) -> Column:
+        return F.expr(f"least(sum(if(label = {label}, texts, 0)), {class_sizes[label]})")
+
     toxic, clean = F.col("toxic"), F.col("clean")
+    counts = term_counts.groupBy("term").agg(texts_with(1).alias("toxic"), texts_with(0).alias("clean"))
+    tried = stored(counts.where(toxic + clean >= _FEWEST_TEXTS))
     g_value = 2 * (surprise(toxic, clean) + surprise(toxic_total - toxic, clean_total - clean))
-    telling = counts.where((toxic * clean_total > clean * toxic_total) & (g_value > 2 * log(counts.count() + 1)))
-    return pa.array([row.term for row in telling.orderBy(g_value.desc(), "term").take(max_terms)], pa.string())
+    telling = tried.where((toxic * clean_total > clean * toxic_total) & (g_value > 2 * log(tried.count() + 1)))
+    return {row.term for row in telling.orderBy(g_value.desc(), "term").take(max_terms)}
 
 
 def _term_counts(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
@@ -109,7 +129,7 @@ def _term_counts(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            rows, terms = find_terms(batch["text"], vocabulary, STEM_LENGTH)
+            rows, terms = find_terms(*split_terms(batch["text"], STEM_LENGTHS), vocabulary)
             cells, counts = np.unique(rows * size + terms, return_counts=True)
             lists = [nested(cells // size, values, len(batch)) for values in (cells % size, counts)]
             yield pa.record_batch([batch["document"], *lists], ["document", "terms", "counts"])
@@ -125,9 +145,10 @@ def _inverse_document_frequencies(counted: DataFrame, term_count: int) -> np.nda
 
 
 def _unit_vectors(terms: pa.Array, counts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, term and weight of each entry of the TF-IDF vectors, which use 1 + log of the counts."""
+    """The row, term and weight of each non-zero entry of the TF-IDF vectors, which use 1 + log of the counts."""
     rows, indexes = flattened(terms)
     weights = (1 + np.log(flattened(counts)[1])) * idf[indexes]
+    rows, indexes, weights = (column[weights > 0] for column in (rows, indexes, weights))
     return rows, indexes, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
 
