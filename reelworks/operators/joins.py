@@ -9,7 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.operators.sizing import fits_broadcast
+from reelworks.operators.sizing import broadcast_limit, fits_broadcast
+from reelworks.sources.scratch import materialise
+
+# A Bloom filter has at most this many words of 64 bits, and so as many rows to broadcast.
+MAX_FILTER_WORDS = 1 << 21
+
+# With few keys in a word, one row in a hundred passes by mistake. With the most, about half of them do.
+_FEW_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 32
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,10 +52,26 @@ def within_range(table: DataFrame, load: DataFrame, column: str) -> DataFrame:
 def prefilter(table: DataFrame, load: DataFrame, on: Sequence[str]) -> DataFrame:
     """At least the rows of ``table`` whose key occurs in ``load``, so that a join need not shuffle all of it.
 
-    A large table is cut to the range of the first key column, and then by the keys if they can be broadcast.
+    A large table is cut to the range of the first key column. It is then cut by the keys if they can
+    be broadcast, and else by a Bloom filter of them.
     """
     keys = load.select(*on)
     in_range = within_range(table, keys, on[0])
-    if fits_broadcast(table) or not fits_broadcast(keys):
+    if fits_broadcast(table) or broadcast_limit(table.sparkSession) < 0:
         return in_range
-    return in_range.join(keys, list(on), "semi").select(table.columns)
+    if fits_broadcast(keys):
+        return in_range.join(keys, list(on), "semi").select(table.columns)
+    return _through_bloom_filter(in_range, keys)
+
+
+def _through_bloom_filter(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each key sets three bits of one word. Keys that would fill the largest filter leave the table as it is."""
+    count = keys.count()
+    if count > _MOST_KEYS_PER_WORD * MAX_FILTER_WORDS:
+        return table
+    typed = [F.col(column).cast(table.schema[column].dataType) for column in keys.columns]
+    word = F.pmod(F.xxhash64(*typed), F.lit(min(count // _FEW_KEYS_PER_WORD + 1, MAX_FILTER_WORDS)))
+    a, b, c = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(*typed, F.lit(bit))) for bit in range(3))
+    bits = a.bitwiseOR(b).bitwiseOR(c)
+    words = materialise(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return table.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")

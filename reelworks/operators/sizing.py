@@ -1,6 +1,6 @@
 """Choices that depend on how large the planner takes some rows to be."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelworks.sources.scratch import materialise
 
@@ -21,9 +21,14 @@ def fits_one_task(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= ONE_TASK_BYTES
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast the rows by itself, under ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether Spark would broadcast the rows by itself."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def measured(rows: DataFrame) -> DataFrame:

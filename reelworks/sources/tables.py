@@ -1,5 +1,7 @@
 """The chain's typed tables: their declared schemas, keys and references, and where to read them."""
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelworks.functions.temporal import Moment, moment
+from reelworks.operators.joins import prefilter
+from reelworks.sources.warehouse import Snapshot
 
 SCHEMAS = {
     "rental": """rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, customer_id bigint,
@@ -108,6 +112,7 @@ class Tables:
         self._folder = folder
         self._database = database
         self._frames = frames
+        self._lookups: dict[str, Callable[[DataFrame, list[str]], DataFrame]] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -128,7 +133,20 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """The same tables with some of them swapped."""
-        return Tables(self.spark, self._folder, self._database, **(self._frames | frames))
+        swapped = Tables(self.spark, self._folder, self._database, **(self._frames | frames))
+        swapped._lookups = {name: lookup for name, lookup in self._lookups.items() if name not in frames}
+        return swapped
+
+    def stored_in(self, snapshot: Snapshot, **stored_as: str) -> "Tables":
+        """The same tables with some of them swapped for the named ones of a snapshot."""
+        frames = {name: snapshot.read(stored).select(schema_of(name).names) for name, stored in stored_as.items()}
+        swapped = self.replace(**frames)
+        swapped._lookups |= {name: partial(snapshot.lookup, stored) for name, stored in stored_as.items()}
+        return swapped
+
+    def lookup(self, name: str, load: DataFrame, on: list[str]) -> DataFrame:
+        """At least a table's rows whose values of ``on`` occur in ``load``. The others are cut before any shuffle."""
+        return self._lookups[name](load, on) if name in self._lookups else prefilter(self[name], load, on)
 
     def rented_before(self, time: Moment) -> "Tables":
         """The tables without the rentals that began at or after ``time``."""
@@ -139,9 +157,14 @@ class Tables:
         return self.replace(payment=self.payment.where(F.col("payment_date") < moment(time)))
 
 
-Source = str | Tables
+Source = str | Tables | Callable[[], Tables]
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """Every job takes its input as a folder of Parquet tables or as ready ``Tables``."""
+    """Every job takes its input as a folder of Parquet tables, as ready ``Tables``, or as a function that opens them.
+
+    A stream opens a folder or calls the function anew for every load, and so sees its tables grow.
+    """
+    if callable(source):
+        return source()
     return source if isinstance(source, Tables) else Tables(spark, str(source))

@@ -9,7 +9,7 @@ stops earlier leaves the previous tables as they were. There is one writer per l
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +19,7 @@ from pyspark.sql.types import StructType
 from reelworks.operators.constraints import key_violations, require_none
 from reelworks.operators.joins import join_null_safe, prefilter
 from reelworks.operators.mutations import fill_defaults
-from reelworks.operators.ranking import first_per_group
-from reelworks.sources.scratch import scratch_path, scratch_scope
+from reelworks.sources.scratch import materialise, scratch_path, scratch_scope
 from reelworks.sources.storage import StoragePath
 
 _log = logging.getLogger(__name__)
@@ -29,6 +28,9 @@ _log = logging.getLogger(__name__)
 _MERGE_AFTER_SHARE = 0.5
 _REMOVED = "_removed"
 
+# Appended folders are combined once there are this many of a similar size.
+_COMBINE_FOLDERS = 8
+
 
 class Snapshot:
     """The tables of one published version, and the notes (cursors, last ids) saved with them."""
@@ -59,13 +61,20 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """A table's rows, with any upserts and deletes applied that are not merged into it yet."""
+        return self._current_rows(name, lambda rows: rows)
+
+    def lookup(self, name: str, load: DataFrame, on: Sequence[str]) -> DataFrame:
+        """At least the table's rows whose values of ``on`` occur in ``load``. The others are cut before any shuffle."""
+        return self._current_rows(name, lambda rows: prefilter(rows, load, on))
+
+    def _current_rows(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         table = self._table(name)
-        rows = self._scan(table["rows"], self.schema(name))
+        rows = narrow(self._scan(table["rows"], self.schema(name)))
         if not table["changes"]:
             return rows
         changes = self._changes(name)
-        unchanged = join_null_safe(rows, changes.select(table["key"]), table["key"], "anti")
-        return unchanged.unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED))
+        changed = narrow(changes.where(~F.col(_REMOVED)).drop(_REMOVED))
+        return _without_keys(rows, changes, table["key"]).unionByName(changed)
 
     def _table(self, name: str) -> dict:
         if name not in self:
@@ -112,41 +121,62 @@ class Update(Snapshot):
         self.declare(name, rows.schema)
         folder = self._write(name, rows.select(self._typed_columns(name)))
         added = self._scan([folder], self.schema(name))
+        if added.isEmpty():
+            return added
         if key := self.key(name):
-            keys = prefilter(self.read(name), added, key).select(key).union(added.select(key))
+            keys = self.lookup(name, added, key).select(key).union(added.select(key))
             require_none(key_violations(keys, key), f"the primary key of {name}")
         if self._table(name)["changes"]:
             # A pending delete of the same key would hide a row that was merely added to the table.
             self.upsert(name, added)
         else:
             self._table(name)["rows"].append(folder)
+            self._combine_newest(name)
         return added
 
     def upsert(self, name: str, rows: DataFrame, remove: Column | None = None) -> None:
         """Replace or add rows by the table's key; rows for which ``remove`` holds delete their key.
 
         Only the changes since the last merge are written, and not the table. They are merged into
-        it once writing them again and again has cost about as much as the merge will.
+        it once writing them again and again has cost about as much as the merge will. A repeated
+        key refuses all the rows.
         """
         table, key = self._table(name), self.key(name)
         if not key:
             raise ValueError(f"table {name} has no key to upsert by")
         removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
-        incoming = rows.select(*self._typed_columns(name), removed.alias(_REMOVED))
+        incoming = materialise(rows.select(*self._typed_columns(name), removed.alias(_REMOVED)))
+        require_none(key_violations(incoming, key).where(F.col("rows") > 1), f"the primary key of {name}")
         if table["carried_bytes"] < _MERGE_AFTER_SHARE * self._bytes(table["rows"]):
-            changes = _overlay(self._changes(name), incoming, key) if table["changes"] else incoming
-            table["changes"] = [self._write(name, changes)]
+            changes = _without_keys(self._changes(name), incoming, key).unionByName(incoming)
+            table["changes"] = [self._write(name, changes.hint("rebalance") if table["changes"] else changes)]
             table["carried_bytes"] += self._bytes(table["changes"])
-            return
-        if table["rows"]:
-            incoming = _overlay(self.read(name).withColumn(_REMOVED, F.lit(False)), incoming, key)
-        self.replace(name, incoming.where(~F.col(_REMOVED)).drop(_REMOVED), key)
+        else:
+            added = incoming.where(~F.col(_REMOVED)).drop(_REMOVED)
+            self.replace(name, self._in_order(name, _without_keys(self.read(name), incoming, key).union(added)), key)
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove the rows whose key occurs in ``keys``. Keys that the table lacks are ignored."""
         removals = fill_defaults(keys.select(self.key(name)).distinct(), self.schema(name), {})
         self.upsert(name, removals, remove=F.lit(True))
 
+    def _combine_newest(self, name: str) -> None:
+        """Rewrite the newest folders as one, from the first that is no larger than all after it together.
+
+        That leaves logarithmically many folders, and rewrites a row logarithmically often.
+        """
+        folders = self._table(name)["rows"]
+        sizes = [self._bytes([folder]) for folder in folders]
+        for first in range(len(folders) - _COMBINE_FOLDERS + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                rows = self._scan(folders[first:], self.schema(name))
+                folders[first:] = [self._write(name, self._in_order(name, rows))]
+                return
+
+    def _in_order(self, name: str, rows: DataFrame) -> DataFrame:
+        """Give each file its own range of the key, or else of the first column, so that lookups can skip files."""
+        return rows.orderBy(self.key(name) or rows.columns[:1])
+
     def _define(self, name: str, schema: StructType, key: Sequence[str], folders: list[str]) -> None:
         described = schema.toNullable().jsonValue()
         self._tables[name] = {"schema": described, "key": list(key), "rows": folders, "changes": [], "carried_bytes": 0}
@@ -164,9 +194,8 @@ class Update(Snapshot):
         return sum(StoragePath(self.spark, f"{self._location}/{folder}").size() for folder in folders)
 
 
-def _overlay(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    both = old.withColumn("_is_old", F.lit(True)).unionByName(new.withColumn("_is_old", F.lit(False)))
-    return first_per_group(both, key, ["_is_old"]).drop("_is_old")
+def _without_keys(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    return join_null_safe(rows, changes.select(*key), key, "anti")
 
 
 class Warehouse:

@@ -1,6 +1,7 @@
 """Publishing: all or nothing, old readers undisturbed, and scratch that cleans up only after itself."""
 
 import random
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,7 +13,7 @@ from reelworks import Warehouse, publishing
 from reelworks.concurrency import concurrently
 from reelworks.operators.constraints import ConstraintViolation
 from reelworks.sources.scratch import materialise, scratch_path
-from tests.support import rows
+from tests.support import rows, settings, shuffled_rows
 
 
 @pytest.fixture
@@ -138,3 +139,44 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(spark, "rows")
+
+
+@pytest.mark.parametrize("earlier", [[], [1000], [1000, 1], [1, 1000]], ids=["empty", "first", "pending", "merge"])
+def test_an_upsert_refuses_a_repeated_key_on_every_path(spark, warehouse, earlier):
+    with warehouse.update() as update:
+        update.declare("a", "id bigint", ["id"])
+        for size in earlier:
+            update.upsert("a", spark.range(size))
+        with pytest.raises(ConstraintViolation, match="primary key of a"):
+            update.upsert("a", spark.sql("SELECT explode(array(-1, -1)) AS id"))
+    assert warehouse.read("a").count() == max(earlier, default=0)
+
+
+def test_a_lookup_cuts_the_table_at_its_scan_even_after_a_large_upsert(spark, warehouse):
+    numbers = spark.range(100_000).selectExpr("id", "id % 1000 AS owner")
+    with warehouse.update() as update:
+        update.replace("a", numbers, ["id"])
+        update.upsert("a", numbers.where("id % 7 = 0").withColumn("owner", F.col("owner") + 1))
+    owners = materialise(spark.range(1, 1000, 400, 1).toDF("owner"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        found = warehouse.snapshot().lookup("a", owners, ["owner"])
+        assert len(found.collect()) == sum(key % 1000 + (key % 7 == 0) in (1, 401, 801) for key in range(100_000))
+    assert 0 < shuffled_rows(found) <= 100_000 // 7 + 1 + 300
+
+
+def test_merged_files_have_key_ranges_of_their_own(spark, warehouse, distributed):
+    with warehouse.update() as update:
+        update.declare("a", "id bigint", ["id"])
+        for step in (3, 2, 5):
+            update.upsert("a", spark.range(0, 3000, step))
+    ranges = rows(warehouse.read("a").groupBy("_metadata.file_path").agg(F.min("id"), F.max("id")).drop("file_path"))
+    assert len(update.folders()) == 1 < len(ranges)
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(ranges))
+
+
+def test_a_hundred_appends_leave_few_folders(spark, warehouse):
+    with warehouse.update() as update:
+        for number in range(100):
+            update.append("a", spark.range(number, number + (number % 10 > 0), 1, 1))
+            assert len(update.folders()) < 10
+    assert rows(warehouse.read("a")) == [(number,) for number in range(100) if number % 10]
