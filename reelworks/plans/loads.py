@@ -14,6 +14,7 @@ from reelworks.operators.joins import prefilter
 from reelworks.operators.mutations import highest_id, newer_changes
 from reelworks.operators.ordered import with_running, with_sequence
 from reelworks.operators.ranking import first_per_group
+from reelworks.operators.sizing import measured
 from reelworks.sources.layouts import LAYOUTS
 from reelworks.sources.published import last_id_note
 from reelworks.sources.scratch import materialise
@@ -22,6 +23,7 @@ from reelworks.sources.warehouse import Update, publishing
 
 RENTALS = "rental"
 QUARANTINE = "rental_feed_quarantine"
+REJECTS = "rental_feed_rejects"
 ISSUED_IDS = "issued_rental_ids"
 KEY_VIOLATIONS = "rental_key_violations"
 
@@ -62,20 +64,24 @@ def seed_rentals(update: Update, tables: Tables) -> None:
     update.drop(KEY_VIOLATIONS)
 
 
-def rental_images(changes: DataFrame, stored: DataFrame) -> DataFrame:
+def rental_images(update: Update, changes: DataFrame) -> DataFrame:
     """The rows that accepted changes write into the stored rentals, each with its ``previous`` customer."""
-    replaceable = prefilter(stored.select("rental_id", "change_id", "customer_id"), changes, ["rental_id"])
+    replaceable = update.lookup(RENTALS, changes, ["rental_id"]).select("rental_id", "change_id", "customer_id")
     return newer_changes(changes, replaceable, "rental_id", "change_id").selectExpr(
         "*", "load_hour AS last_update", "if(previous IS NULL, 'inserted', 'updated') AS action"
     )
 
 
 def rental_feed_rejects(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Quarantine the changes that lack a required value or name an unknown copy or customer, and list why."""
+    """Quarantine the changes that lack a required value or name an unknown copy or customer, and list why.
+
+    The list, stored as ``rental_feed_rejects``, covers this feed alone. The quarantine is shared with the loads.
+    """
     tables = open_tables(spark, source)
     with publishing(spark, target) as update:
-        quarantine_changes(update, check_changes(tables.rental_feed, tables))
-    return update.read(QUARANTINE).select("change_id", "load_hour", F.inline("faults"))
+        refused = materialise(check_changes(tables.rental_feed, tables).where("size(faults) > 0"))
+        quarantine_changes(update, refused)
+        return update.replace(REJECTS, refused.select("change_id", "load_hour", F.inline("faults")))
 
 
 def hourly_rental_load(
@@ -97,9 +103,8 @@ def hourly_rental_load(
             lambda: seed_rentals(update, tables),
             lambda: materialise(check_changes(tables.rental_feed, tables)),
         )
-        stored = update.read(RENTALS)
-        images = materialise(rental_images(_with_rental_ids(update, checked), stored).drop("previous"))
-        repeated = materialise(_repeated_loans(images, stored))
+        images = materialise(rental_images(update, _with_rental_ids(update, checked)).drop("previous"))
+        repeated = materialise(_repeated_loans(update, images))
         merged = images.join(repeated, "rental_id", "anti")
         repeat = F.expr("array(named_struct('column_name', CAST(NULL AS string), 'rule', 'repeated_loan'))")
         dropped = checked.join(repeated, "change_id", "semi").withColumn("faults", repeat)
@@ -128,10 +133,10 @@ def _with_rental_ids(update: Update, checked: DataFrame) -> DataFrame:
     return accepted.where("rental_id IS NOT NULL").unionByName(numbered)
 
 
-def _repeated_loans(images: DataFrame, stored: DataFrame) -> DataFrame:
+def _repeated_loans(update: Update, images: DataFrame) -> DataFrame:
     """The added rows whose time, copy and customer belong to a stored rental or to a lower added one."""
     added = images.where("action = 'inserted'")
-    untouched = prefilter(stored, added, _LOAN).join(images, "rental_id", "anti")
+    untouched = update.lookup(RENTALS, added, _LOAN).join(images, "rental_id", "anti")
     claims = images.selectExpr(*_LOAN, "rental_id", "action = 'inserted' AS is_new").unionByName(
         untouched.selectExpr(*_LOAN, "rental_id", "false AS is_new")
     )
@@ -141,12 +146,13 @@ def _repeated_loans(images: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _report_key_violations(update: Update, merged: DataFrame) -> DataFrame:
     """List the rentals that share a unique key. After the first audit, only loaded and listed keys can."""
-    rentals = update.read(RENTALS).select("rental_id", *_LOAN)
+    columns = ["rental_id", *_LOAN]
+    all_rentals = None if KEY_VIOLATIONS in update else measured(update.read(RENTALS).select(columns))
 
     def violations(key: list[str]) -> DataFrame:
-        suspects = rentals
-        if KEY_VIOLATIONS in update:
-            suspects = prefilter(rentals, merged.select(key).union(update.read(KEY_VIOLATIONS).select(key)), key)
+        if (suspects := all_rentals) is None:
+            keys = merged.select(key).union(update.read(KEY_VIOLATIONS).select(key))
+            suspects = update.lookup(RENTALS, keys, key).select(columns)
         return unique_violations(suspects, key).withColumn("unique_key", F.lit(", ".join(key)))
 
     by_id, by_loan = concurrently(update.spark, lambda: violations(["rental_id"]), lambda: violations(_LOAN))

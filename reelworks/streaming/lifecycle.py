@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelworks.concurrency import concurrently
-from reelworks.operators.joins import prefilter
 from reelworks.plans.lifecycle import INCREMENTAL_TABLE, rebuild_profiles, refresh_profiles, start_profiles
 from reelworks.plans.loads import RENTALS, REQUIRED, check_changes, quarantine_changes, rental_images, seed_rentals
 from reelworks.sources.scratch import materialise
 from reelworks.sources.tables import SCHEMAS, Source, open_tables
 from reelworks.sources.warehouse import Update, publishing
-from reelworks.streaming.runner import arriving, follow
+from reelworks.streaming.runner import arriving, follow, unseen_rows
 
 ARRIVED_RENTALS = "arrived_rentals"
 
@@ -34,9 +33,8 @@ def lifecycle_stream(
             start_profiles(update, open_tables(spark, source), INCREMENTAL_TABLE)
 
     def apply(update: Update, load: DataFrame) -> None:
-        known = prefilter(update.read(ARRIVED_RENTALS).select("rental_id"), load, ["rental_id"])
-        added = update.append(ARRIVED_RENTALS, load.dropDuplicates(["rental_id"]).join(known, "rental_id", "anti"))
-        tables = open_tables(spark, source).replace(rental=update.read(ARRIVED_RENTALS))
+        added = update.append(ARRIVED_RENTALS, unseen_rows(update, ARRIVED_RENTALS, load, "rental_id"))
+        tables = open_tables(spark, source).stored_in(update, rental=ARRIVED_RENTALS)
         refresh_profiles(update, tables, INCREMENTAL_TABLE, added)
 
     return follow(arriving(spark, "rental", rental_inbox, files_per_load), target, "lifecycle", apply, every)
@@ -59,17 +57,17 @@ def hourly_load_and_refresh(
     with publishing(spark, target) as update:
         seed_rentals(update, open_tables(spark, source))
         if INCREMENTAL_TABLE not in update:
-            rebuild_profiles(update, open_tables(spark, source).replace(rental=update.read(RENTALS)), INCREMENTAL_TABLE)
+            rebuild_profiles(update, open_tables(spark, source).stored_in(update, rental=RENTALS), INCREMENTAL_TABLE)
 
     def apply(update: Update, load: DataFrame) -> None:
         tables = open_tables(spark, source)
         checked = materialise(check_changes(load, tables, ("rental_id", *REQUIRED)))
 
         def merge_and_refresh() -> None:
-            images = materialise(rental_images(checked.where("size(faults) = 0"), update.read(RENTALS)))
+            images = materialise(rental_images(update, checked.where("size(faults) = 0")))
             update.upsert(RENTALS, images)
             touched = images.selectExpr("explode(array(customer_id, previous.customer_id)) AS customer_id")
-            refresh_profiles(update, tables.replace(rental=update.read(RENTALS)), INCREMENTAL_TABLE, touched)
+            refresh_profiles(update, tables.stored_in(update, rental=RENTALS), INCREMENTAL_TABLE, touched)
 
         concurrently(spark, merge_and_refresh, lambda: quarantine_changes(update, checked))
 

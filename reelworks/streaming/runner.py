@@ -6,6 +6,7 @@ run without adaptive execution, which splits hot join keys. And every load can o
 tables anew, so it sees the copies and films that were added since the stream began.
 """
 
+import json
 import logging
 from collections.abc import Callable
 
@@ -13,15 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from reelworks.sources.scratch import materialise
+from reelworks.sources.storage import StoragePath
 from reelworks.sources.tables import SCHEMAS
-from reelworks.sources.warehouse import Update, publishing
+from reelworks.sources.warehouse import Snapshot, Update, Warehouse, publishing
 
 _log = logging.getLogger(__name__)
 
+# Spark ignores a file modified this long before the newest one, by default a week. A renamed file keeps its old time.
+_OLDEST_FILE = "36500d"
+
 
 def file_reader(spark: SparkSession, files_per_load: int | None) -> DataStreamReader:
-    """A reader whose loads hold all the files that are new, or at most ``files_per_load`` of them."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_load) if files_per_load else spark.readStream
+    """A reader whose loads hold all the files that are new, however old, or at most ``files_per_load`` of them."""
+    reader = spark.readStream.option("maxFileAge", _OLDEST_FILE)
+    return reader.option("maxFilesPerTrigger", files_per_load) if files_per_load else reader
 
 
 def arriving(spark: SparkSession, table: str, inbox: str, files_per_load: int | None) -> DataFrame:
@@ -43,6 +50,20 @@ def separate(load: DataFrame) -> dict[str, DataFrame]:
     return {table: load.where(F.isnotnull(table)).select(f"{table}.*") for table in load.columns}
 
 
+def unseen_rows(update: Update, table: str, load: DataFrame, key: str) -> DataFrame:
+    """One row of the load for each ``key`` that the table does not have."""
+    return load.dropDuplicates([key]).join(update.lookup(table, load, [key]), key, "anti")
+
+
+def first_deliveries(update: Update, stream: str, load: DataFrame, key: str) -> DataFrame:
+    """The rows that a stream has not had before, under whatever file name. Their keys go to ``<stream>_<key>s``."""
+    seen = f"{stream}_{key}s"
+    update.declare(seen, f"{key} bigint")
+    rows = materialise(unseen_rows(update, seen, load, key))
+    update.append(seen, rows)
+    return rows
+
+
 def follow(
     loads: DataFrame, target: str, name: str, apply: Callable[[Update, DataFrame], None], every: str | None
 ) -> StreamingQuery:
@@ -51,11 +72,22 @@ def follow(
     With ``every`` (such as ``"1 hour"``) the stream runs until it is stopped. Without, it drains
     what has arrived and ends. Either way it resumes from the checkpoint kept with the tables. A
     load's number is published with its effects, so one that Spark replays after a stop is skipped.
+    Numbers mean nothing under another checkpoint, so the stream refuses to run if its own is lost.
     """
-    note = f"last_load.{name}"
+    note, id_note, checkpoint = f"last_load.{name}", f"stream_id.{name}", f"{target}/_streams/{name}"
+
+    def own_id(published: Snapshot) -> str | None:
+        metadata = StoragePath(loads.sparkSession, f"{checkpoint}/metadata")
+        stream_id = json.loads(metadata.read_text())["id"] if metadata.exists() else None
+        if note in published.notes and (stream_id is None or stream_id != published.notes.get(id_note, stream_id)):
+            raise RuntimeError(f"the checkpoint {checkpoint} was lost or replaced; put it back, or use a new target")
+        return stream_id
+
+    own_id(Warehouse(loads.sparkSession, target).snapshot())
 
     def apply_once(load: DataFrame, number: int) -> None:
         with publishing(loads.sparkSession, target) as update:
+            update.notes[id_note] = own_id(update)
             if number <= update.notes.get(note, -1):
                 _log.info("%s: load %d was published before, and is skipped", name, number)
                 return
@@ -66,7 +98,7 @@ def follow(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         loads.writeStream.foreachBatch(apply_once)
-        .option("checkpointLocation", f"{target}/_streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelworks.operators.joins import prefilter
 from reelworks.operators.mutations import newer_changes
 from reelworks.plans.facts import open_rentals
 from reelworks.plans.stock import stock_status
@@ -40,11 +39,11 @@ def stock_stream(
         update.create(STOCK, stock_status(tables.inventory, update.read(LOANS)), _COPY)
 
     def apply(update: Update, load: DataFrame) -> None:
-        tracked = prefilter(update.read(LOANS), load, ["rental_id"])
+        tracked = update.lookup(LOANS, load, ["rental_id"])
         newer = materialise(newer_changes(load.dropna(subset=_REQUIRED), tracked, "rental_id", "change_id"))
         update.upsert(LOANS, newer)
         touched = newer.selectExpr("explode(array(inventory_id, previous.inventory_id)) AS inventory_id")
         copies = open_tables(spark, source).inventory.join(touched.distinct(), _COPY, "semi")
-        update.upsert(STOCK, stock_status(copies, prefilter(update.read(LOANS), touched, _COPY)))
+        update.upsert(STOCK, stock_status(copies, update.lookup(LOANS, touched, _COPY)))
 
     return follow(arriving(spark, "rental_feed", feed_inbox, files_per_load), target, STOCK, apply, every)

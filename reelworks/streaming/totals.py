@@ -1,4 +1,7 @@
-"""Live counts and sums. Each load is reduced to differences, which are added to the stored totals."""
+"""Live counts and sums. Each load is reduced to differences, which are added to the stored totals.
+
+A rental or payment counts once, so a file that is delivered again changes nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelworks.concurrency import concurrently
 from reelworks.functions.money import MONEY, total
 from reelworks.functions.temporal import day_of, hour_start, month_end, month_label
-from reelworks.operators.joins import join_null_safe, prefilter, within_range
+from reelworks.operators.joins import join_null_safe
 from reelworks.operators.mutations import newer_changes
 from reelworks.plans.billing import account_entries
 from reelworks.plans.popularity import chart, title_counts
@@ -15,7 +18,7 @@ from reelworks.plans.views import sold_copies, store_labels
 from reelworks.sources.scratch import materialise
 from reelworks.sources.tables import Source, Tables, open_tables
 from reelworks.sources.warehouse import Update, publishing
-from reelworks.streaming.runner import arriving, arriving_together, follow, separate
+from reelworks.streaming.runner import arriving, arriving_together, first_deliveries, follow, separate
 
 HOURLY_COUNTS = "hourly_rentals"
 COUNTED_RENTALS = "counted_rentals"
@@ -32,15 +35,14 @@ def _new_totals(update: Update, table: str, differences: DataFrame) -> DataFrame
     """
     key = update.key(table)
     differences = materialise(differences)
-    in_range = within_range(update.read(table), differences, key[0])
-    stored = join_null_safe(in_range, differences.select(key), key, "semi")
+    stored = join_null_safe(update.lookup(table, differences, key[:1]), differences.select(key), key, "semi")
     sums = (F.sum(column).alias(column) for column in differences.columns if column not in key)
     return stored.select(differences.columns).union(differences).groupBy(key).agg(*sums)
 
 
 def _with_load(tables: Tables, rental: DataFrame, **others: DataFrame) -> Tables:
     """The tables with a load in place of the facts, and the copies prefiltered by its rentals."""
-    return tables.replace(rental=rental, inventory=prefilter(tables.inventory, rental, ["inventory_id"]), **others)
+    return tables.replace(rental=rental, inventory=tables.lookup("inventory", rental, ["inventory_id"]), **others)
 
 
 def hourly_rentals_stream(
@@ -71,7 +73,7 @@ def hourly_rentals_stream(
     def apply(update: Update, load: DataFrame) -> None:
         copies = open_tables(spark, source).inventory.select("inventory_id", "store_id")
         usable = load.dropna(subset=["rental_id", "rental_date"]).join(copies, "inventory_id")
-        counted = prefilter(update.read(COUNTED_RENTALS), load, ["rental_id"])
+        counted = update.lookup(COUNTED_RENTALS, load, ["rental_id"])
         newer = materialise(newer_changes(usable, counted, "rental_id", "change_id"))
         taken_back = newer.selectExpr("previous.*", "-1 AS sign")
         differences = (
@@ -119,7 +121,8 @@ def top_films_stream(
         update.notes["chart_length"] = k
 
     def apply(update: Update, load: DataFrame) -> None:
-        tables = _with_load(open_tables(spark, source), load.withColumn("yearmonth", month_end("rental_date")))
+        rentals = first_deliveries(update, CHART, load, "rental_id")
+        tables = _with_load(open_tables(spark, source), rentals.withColumn("yearmonth", month_end("rental_date")))
         added = title_counts(tables, "yearmonth").withColumn("yearmonth", month_label("yearmonth"))
         risen = materialise(_new_totals(update, TITLE_COUNTS, added))
         unchanged = join_null_safe(update.read(CHART).drop("place"), risen.select(title), title, "anti")
@@ -147,9 +150,10 @@ def sales_by_store_stream(
 
     def apply(update: Update, load: DataFrame) -> None:
         tables = open_tables(spark, source)
-        paid_for = prefilter(tables.rental.select("rental_id", "inventory_id"), load, ["rental_id"])
+        payments = first_deliveries(update, DAILY_SALES, load, "payment_id")
+        paid_for = tables.lookup("rental", payments, ["rental_id"])
         takings = (
-            sold_copies(tables.replace(rental=paid_for, payment=load))
+            sold_copies(tables.replace(rental=paid_for, payment=payments))
             .groupBy("store_id", day_of("payment_date").alias("payment_day"))
             .agg(F.count("*").alias("payments"), total("amount").alias("total_sales"))
         )
@@ -173,7 +177,8 @@ def customer_balance_stream(
         update.declare(BALANCES, schema, ["customer_id"])
 
     def apply(update: Update, load: DataFrame) -> None:
-        entries = account_entries(_with_load(open_tables(spark, source), **separate(load)))
+        new = {name: first_deliveries(update, BALANCES, rows, f"{name}_id") for name, rows in separate(load).items()}
+        entries = account_entries(_with_load(open_tables(spark, source), **new))
         moved = entries.groupBy("customer_id").agg(total("charge").alias("charges"), total("paid").alias("payments"))
         totals = _new_totals(update, BALANCES, moved)
         update.upsert(BALANCES, totals.withColumn("balance", F.expr("charges - payments")))

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelworks.concurrency import concurrently
 from reelworks.functions.temporal import moment
-from reelworks.operators.joins import prefilter
 from reelworks.sources.scratch import materialise
 from reelworks.sources.warehouse import Update, publishing
 from reelworks.streaming.runner import arriving_together, follow, separate
@@ -61,13 +60,12 @@ def _apply(update: Update, load: DataFrame) -> None:
         return unsettled.join(payments, "rental_id").where(timely).selectExpr(*_RENTAL, "true AS is_paid")
 
     is_due = F.col("rental_date") < moment(update.notes[_LATEST_NOTE]) - grace
-    awaiting = update.read(AWAITING)
-    newly_due = awaiting.where(is_due & (F.col("rental_date") >= latest_before - grace))
+    newly_due = update.read(AWAITING).where(is_due & (F.col("rental_date") >= latest_before - grace))
     changed = materialise(
         rentals.union(newly_due)
         .withColumn("is_paid", F.lit(False))
-        .union(paid(rentals, prefilter(update.read(RECEIPTS), rentals, ["rental_id"])))
-        .union(paid(awaiting, receipts))
+        .union(paid(rentals, update.lookup(RECEIPTS, rentals, ["rental_id"])))
+        .union(paid(update.lookup(AWAITING, receipts, ["rental_id"]), receipts))
         .groupBy(_RENTAL)
         .agg(F.bool_or("is_paid").alias("is_paid"))
     )
