@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelworks.concurrency import concurrently
 from reelworks.functions.temporal import Moment
-from reelworks.operators.baskets import both_ways, count_pairs
+from reelworks.operators.baskets import both_ways
 from reelworks.operators.ordered import with_position
 from reelworks.operators.ranking import top_k
 from reelworks.plans.corentals import most_voted_unseen, neighbour_votes
@@ -19,8 +19,8 @@ from reelworks.plans.recommendations import popular_unseen
 from reelworks.sources.scratch import materialise
 from reelworks.sources.tables import Source, open_tables
 
-# Every history is cut into runs of this many films, and films in one run count as close.
-RUN_LENGTH = 16
+# Each film of a history is close to this many films before it and after it.
+CLOSE_WITHIN = 8
 NEIGHBOURS = 10
 
 # Imagined renters added to each film, so that a film with few real ones has a weak vote.
@@ -32,12 +32,15 @@ _VOTE_UNIT = 1e-9
 
 def film_neighbours(watched: DataFrame, films: DataFrame) -> DataFrame:
     """The model: each ``item``'s closest films, with the chance of each as ``weight``. Ties go to the more rented."""
-    runs = (
-        with_position(watched, ["customer_id"], ["first_rented", "film_id"], "position")
-        .groupBy("customer_id", F.expr(f"(position - 1) div {RUN_LENGTH}"))
-        .agg(F.sort_array(F.collect_list("film_id")).alias("items"))
+    history = materialise(with_position(watched, ["customer_id"], ["first_rented", "film_id"], "position"))
+    following = F.explode(F.sequence(F.col("position") + 1, F.col("position") + CLOSE_WITHIN))
+    close = (
+        history.select("customer_id", F.col("film_id").alias("earlier"), following.alias("position"))
+        .join(history, ["customer_id", "position"])
+        .groupBy(F.least("earlier", "film_id").alias("a"), F.greatest("earlier", "film_id").alias("b"))
+        .agg(F.count("*").alias("together"))
     )
-    links = both_ways(count_pairs(runs)).join(films.selectExpr("film_id AS b", "popularity"), "b")
+    links = both_ways(close).join(films.selectExpr("film_id AS b", "popularity"), "b")
     chance = F.col("together") / (F.col("renters") + _SHRINKAGE)
     return (
         top_k(links, ["a"], [F.desc("together"), F.desc("popularity"), "b"], NEIGHBOURS)

@@ -1,15 +1,19 @@
 """Iterative graph algorithms. Every few steps are written to shared storage, so lineage stays short."""
 
+from contextlib import closing
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.operators.baskets import Baskets, both_ways
+from reelworks.operators.sizing import estimated_bytes
+from reelworks.operators.skew import HotGroups
 from reelworks.sources.scratch import materialise
 
 _HOPS_PER_MERGE = 4
 _STEPS_PER_CHECK = 6
+_LINK_BYTES_PER_TASK = 1 << 20
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -67,7 +71,12 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.01)
     """
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("damping must lie strictly between 0 and 1, and tolerance above 0")
-    network, base = _Network(baskets), 1 - damping
+    with closing(Network(baskets)) as network:
+        return _iterate_scores(network, damping, tolerance)
+
+
+def _iterate_scores(network: "Network", damping: float, tolerance: float) -> DataFrame:
+    base = 1 - damping
 
     def step(scores: DataFrame) -> DataFrame:
         return network.pass_on(scores).groupBy("item").agg((base + damping * F.sum("amount")).alias("score"))
@@ -84,11 +93,14 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.01)
         scores = latest.select("item", ((F.col("score") + damping * F.col("previous")) / (1 + damping)).alias("score"))
 
 
-class _Network:
+class Network:
     """Items that are linked by shared baskets. An item's ``strength`` is the weight of all its links.
 
     A wide basket is never turned into links. It acts as a pool: each member pays its share in,
     receives the whole pool, and gives its own share back through a link to itself of weight -1.
+
+    The links are shuffled once and cached by item until ``close``, so that a step moves only scores.
+    A lost part of the cache is rebuilt from the stored links. Those of hot items stay spread out.
     """
 
     def __init__(self, baskets: Baskets):
@@ -99,21 +111,33 @@ class _Network:
             weights = weights.unionByName(members.selectExpr("item", "size - 1 AS weight"))
             links = links.unionByName(members.selectExpr("item", "item AS receiver", "-1 AS weight"))
         self.strengths = materialise(weights.groupBy("item").agg(F.sum("weight").alias("strength")))
-        self._links = self._with_share(links)
+        links = self._with_share(links)
+        self._hot = HotGroups(links, ["item"])
+        self._hot_links, ordinary = links.where(self._hot.contains_row), links.where(~self._hot.contains_row)
+        partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = min(partitions, estimated_bytes(links) // _LINK_BYTES_PER_TASK + 2)
+        self._links = ordinary.repartition(partitions, "item").sortWithinPartitions("item").persist()
+        # The planner relies on a cache's partitioning only once the cache is filled.
+        self._links.count()
         self._members = None if baskets.wide is None else self._with_share(members.withColumn("weight", F.lit(1)))
 
+    def close(self) -> None:
+        self._links.unpersist()
+
     def _with_share(self, weighted: DataFrame) -> DataFrame:
         shares = weighted.join(self.strengths, "item").withColumn("share", F.col("weight") / F.col("strength"))
         return materialise(shares.drop("weight", "strength"))
 
     def pass_on(self, scores: DataFrame) -> DataFrame:
         """Divide each item's ``score`` among its links, giving rows of the receiving ``item`` and an ``amount``."""
+        if self._hot or self._members is not None:
+            scores = materialise(scores)
+        sent = self._links.join(scores, "item")
+        if self._hot:
+            # There are fewer hot items than shuffle partitions.
+            sent = sent.unionByName(self._hot_links.join(F.broadcast(scores.where(self._hot.contains_row)), "item"))
+        amounts = sent.selectExpr("receiver AS item", "score * share AS amount")
         if self._members is None:
-            return self._along_links(scores)
-        scores = materialise(scores)
+            return amounts
         pools = self._members.join(scores, "item").groupBy("basket").agg(F.expr("sum(score * share) AS amount"))
-        from_pools = self._members.join(materialise(pools), "basket").select("item", "amount")
-        return self._along_links(scores).unionByName(from_pools)
-
-    def _along_links(self, scores: DataFrame) -> DataFrame:
-        return self._links.join(scores, "item").selectExpr("receiver AS item", "score * share AS amount")
+        return amounts.unionByName(self._members.join(materialise(pools), "basket").select("item", "amount"))

@@ -1,11 +1,16 @@
-"""An exact Jaccard self-join that compares only owners who share one of their rarest items.
+"""A Jaccard self-join that compares only owners who share one of their rarest items.
 
 Candidates come from the prefix, length and position filters of Xiao, Wang, Lin and Yu (2008), so
 an item that everybody has pairs nobody up. The bitmap filter of Sandes, Teodoro and Melo (2020)
 then discards nearly all wrong ones before they are shuffled. No filter can lose a true pair, and
 no set is ever collected, so an owner of any size is fine.
+
+When owners keep growing and items do not, even the rarest items get crowded. A caller who can
+spare some pairs then has those items split by MinHash bands, which get stricter with the crowd.
 """
 
+from math import ceil, log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +20,24 @@ from reelworks.sources.scratch import materialise
 # The bitmap of a set has this many words of 64 bits. It is most useful for sets with fewer items than bits.
 _BITMAP_WORDS = 4
 
+# An item is crowded when it is among the rarest of more owners than this.
+CROWD = 256
+
+
+def similar_sets(
+    rows: DataFrame, owner: str, item: str, threshold: float, min_size: int = 1, miss_chance: float = 0.0
+) -> DataFrame:
+    """Owner pairs ``a`` < ``b`` whose ``shared`` items give a ``similarity`` of ``threshold`` or more.
 
-def similar_sets(rows: DataFrame, owner: str, item: str, threshold: float, min_size: int = 1) -> DataFrame:
-    """Owner pairs ``a`` < ``b`` whose ``shared`` items give a ``similarity`` of ``threshold`` or more."""
+    Every row is exact. A pair is missed with at most ``miss_chance``, so by default never.
+    """
+    if not 0 <= miss_chance < 1:
+        raise ValueError(f"the chance to miss a pair must be at least 0 and below 1, not {miss_chance}")
     if not 0 < threshold <= 1:
         raise ValueError(f"a similarity threshold must be above 0 and at most 1, not {threshold}")
     members = materialise(rows.select(owner, item).toDF("owner", "item").distinct())
     return (
-        materialise(_candidates(members, threshold, min_size))
+        materialise(_candidates(meeting_places(members, threshold, min_size, miss_chance), threshold))
         .join(members.toDF("a", "item"), "a")
         .join(members.toDF("b", "item"), ["b", "item"])
         .groupBy("a", "b", "size_a", "size_b")
@@ -37,8 +52,8 @@ def similar_sets(rows: DataFrame, owner: str, item: str, threshold: float, min_s
     )
 
 
-def _candidates(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """A superset of the similar pairs, with both sizes and the smaller set as ``a``."""
+def meeting_places(members: DataFrame, threshold: float, min_size: int, miss_chance: float) -> DataFrame:
+    """Each ``place`` at which an ``owner`` is compared with the others there, with what the filters need."""
     sets = members.groupBy("owner").agg(F.count("*").alias("size"), _bitmap("item").alias("bitmap"))
     sets = materialise(sets.where(F.col("size") >= min_size))
     rarity = materialise(members.groupBy("item").agg(F.count("*").alias("owners")))
@@ -48,17 +63,38 @@ def _candidates(members: DataFrame, threshold: float, min_size: int) -> DataFram
     prefixes = materialise(
         rarest_first.where("owners > 1")
         .join(sets, "owner")
-        .selectExpr("item", "owner", "size", "size - position + 1 AS room", "bitmap")
+        .selectExpr("xxhash64(item) AS place", "owner", "size", "size - position + 1 AS room", "bitmap")
         .where(F.col("room") >= _round_up(threshold * F.col("size")))
     )
+    if not miss_chance:
+        return prefixes
+    crowds = materialise(prefixes.groupBy("place").count().where(F.col("count") > CROWD))
+    if not (largest := crowds.agg(F.max("count")).first()[0]):
+        return prefixes
+    crowded = materialise(prefixes.join(crowds, "place", "semi"))
+    bands = _bands(members.join(crowded, "owner", "semi"), ceil(log(largest, 8)), threshold, miss_chance)
+    split = crowded.join(bands, "owner").withColumn("place", F.xxhash64("place", "band")).drop("band")
+    return materialise(prefixes.join(crowds, "place", "anti").unionByName(split))
+
+
+def _bands(members: DataFrame, hashes: int, threshold: float, miss_chance: float) -> DataFrame:
+    """Each ``owner``'s ``band`` values, so many that sets at the threshold share none with only ``miss_chance``."""
+    count = 1 if threshold == 1 else ceil(log(miss_chance) / log(1 - threshold**hashes))
+    lowest = (F.min(F.xxhash64("item", "number", F.lit(seed))) for seed in range(hashes))
+    numbered = members.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    return numbered.groupBy("owner", "number").agg(F.xxhash64(*lowest).alias("band")).drop("number")
+
+
+def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that meet and pass the filters, with both sizes and the smaller set as ``a``."""
     # Two sets are similar when they share this part of their two sizes together.
     part = threshold / (1 + threshold)
     needed = _round_up(part * (F.col("size_a") + F.col("size_b")))
     smaller = prefixes.where(F.col("room") >= _round_up(2 * part * F.col("size")))
     differing_bits = sum(F.expr(f"bit_count(bitmap_a[{i}] ^ bitmap_b[{i}])") for i in range(_BITMAP_WORDS))
     return (
-        smaller.toDF("item", "a", "size_a", "room_a", "bitmap_a")
-        .join(prefixes.toDF("item", "b", "size_b", "room_b", "bitmap_b"), "item")
+        smaller.toDF("place", "a", "size_a", "room_a", "bitmap_a")
+        .join(prefixes.toDF("place", "b", "size_b", "room_b", "bitmap_b"), "place")
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
         .where(F.least("room_a", "room_b") >= needed)
         .where(differing_bits <= F.col("size_a") + F.col("size_b") - 2 * needed)

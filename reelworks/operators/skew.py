@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.operators.sizing import fits_one_task
@@ -31,12 +31,19 @@ class HotGroups:
         even_share = rows.count() / partitions if largest else 0
         return [key_hash for key_hash, size in largest if size > even_share]
 
+    def __bool__(self) -> bool:
+        return bool(self._hashes)
+
+    @property
+    def contains_row(self) -> Column:
+        """Whether a row belongs to one of the hot groups."""
+        return F.xxhash64(*self._by).isin(self._hashes)
+
     def split(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Send the rows of ordinary groups through one transform, and those of hot groups through another."""
-        if not self._hashes:
+        if not self:
             return ordinary(rows)
-        is_hot = F.xxhash64(*self._by).isin(self._hashes)
-        return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+        return ordinary(rows.where(~self.contains_row)).unionByName(hot(rows.where(self.contains_row)))
 
     def per_group(self, rows: DataFrame, steps: Transform) -> DataFrame:
         """Run a chain of aggregations and windows whose keys all include the ``by`` columns.

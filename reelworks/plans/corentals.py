@@ -82,7 +82,14 @@ def film_bundles(spark: SparkSession, source: Source, min_together: int = 3) ->
     return connected_components(links).toDF("film_id", "bundle_id", "bundle_size")
 
 
-def similar_customers(spark: SparkSession, source: Source, threshold: float = 0.5, min_films: int = 5) -> DataFrame:
-    """All pairs of customers for whom films seen by both are at least ``threshold`` of those seen by either."""
-    pairs = similar_sets(rented_films(open_tables(spark, source)), "customer_id", "film_id", threshold, min_films)
+def similar_customers(
+    spark: SparkSession, source: Source, threshold: float = 0.5, min_films: int = 5, miss_chance: float = 0.02
+) -> DataFrame:
+    """Pairs of customers for whom films seen by both are at least ``threshold`` of those seen by either.
+
+    A pair that shares only widely seen films is missed with at most ``miss_chance``. With 0 none is,
+    but the work then grows with the square of a film's renters.
+    """
+    rentals = rented_films(open_tables(spark, source))
+    pairs = similar_sets(rentals, "customer_id", "film_id", threshold, min_films, miss_chance)
     return pairs.toDF("customer_a", "customer_b", "shared_films", "similarity")
