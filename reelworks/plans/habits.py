@@ -8,7 +8,7 @@ from reelworks.functions.text import collect_counted, full_name
 from reelworks.operators.joins import with_placeholders
 from reelworks.operators.ranking import top_k
 from reelworks.operators.skew import HotGroups
-from reelworks.plans.facts import busy_customers, copies_of_known_films, paid_rentals
+from reelworks.plans.facts import busy_customers, copies_of_known_films, paid_rentals, watch_counts
 from reelworks.sources.tables import Source, Tables, open_tables
 
 
@@ -121,14 +121,14 @@ def _merge_spans(spans: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def favourites(rentals: DataFrame, tag: str, busy: HotGroups, k: int) -> DataFrame:
-    """The ``k`` values of ``tag`` with most ``appearances`` in each customer's rows. Null counts, but loses ties."""
+def favourites(watched: DataFrame, tag: str, busy: HotGroups, k: int) -> DataFrame:
+    """Each customer's ``k`` values of ``tag`` with most ``rentals``, as ``appearances``. Null counts but loses ties."""
 
     def most_frequent(rows: DataFrame) -> DataFrame:
-        counts = rows.groupBy("customer_id", tag).agg(F.count("*").alias("appearances"))
+        counts = rows.groupBy("customer_id", tag).agg(F.sum("rentals").alias("appearances"))
         return top_k(counts, ["customer_id"], [F.desc("appearances"), F.asc_nulls_last(tag)], k)
 
-    return busy.per_group(rentals, most_frequent)
+    return busy.per_group(watched, most_frequent)
 
 
 def top_actors(tables: Tables, rentals: DataFrame, busy: HotGroups, k: int) -> DataFrame:
@@ -136,13 +136,14 @@ def top_actors(tables: Tables, rentals: DataFrame, busy: HotGroups, k: int) -> D
     known, unknown = (tables.film_actor.join(tables.actor, "actor_id", how) for how in ("semi", "anti"))
     cast = known.unionByName(unknown.withColumn("actor_id", F.lit(None)))
     names = tables.actor.select("actor_id", full_name().alias("name"))
-    return favourites(rentals.join(cast, "film_id", "left"), "actor_id", busy, k).join(names, "actor_id", "left")
+    with_cast = watch_counts(rentals).join(cast, "film_id", "left")
+    return favourites(with_cast, "actor_id", busy, k).join(names, "actor_id", "left")
 
 
 def top_categories(tables: Tables, rentals: DataFrame, busy: HotGroups, k: int) -> DataFrame:
     """Favourite categories by id, with ``place`` and ``name``. Films without any form a null entry."""
     names = tables.film_category.groupBy("category_id").agg(F.min("name").alias("name"))
-    categorised = rentals.join(tables.film_category, "film_id", "left")
+    categorised = watch_counts(rentals).join(tables.film_category, "film_id", "left")
     return favourites(categorised, "category_id", busy, k).join(names, "category_id", "left")
 
 

@@ -3,7 +3,8 @@
 
 def tier_of(pct_rank: str) -> str:
     """SQL for the tier letter of a percent rank."""
-    return f"'FEDCBA'[1 + len([1 FOR floor IN [0.2, 0.4, 0.6, 0.8, 0.9] IF {pct_rank} >= floor])]"
+    return f"""CASE WHEN {pct_rank} >= 0.9 THEN 'A' WHEN {pct_rank} >= 0.8 THEN 'B' WHEN {pct_rank} >= 0.6 THEN 'C'
+        WHEN {pct_rank} >= 0.4 THEN 'D' WHEN {pct_rank} >= 0.2 THEN 'E' ELSE 'F' END"""
 
 
 FIRST_30_DAYS_REVENUE = """
