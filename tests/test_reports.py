@@ -1,13 +1,13 @@
 """Hand-worked edge cases of the reports, and their arguments."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
 
 from reelworks import Tables
-from reelworks.plans import billing, popularity, rewards, routines, spend, stock, views
+from reelworks.plans import billing, loads, popularity, rewards, routines, spend, stock, tiers, views
 from tests.support import in_order, rows, table
 
 
@@ -148,3 +148,48 @@ def test_joined_texts_skip_nulls_but_keep_empty_strings(spark, make):
     customers = table("address_id email", (1, "b"), (1, None), (1, ""), (1, "b"), (2, None))
     emails = views.household_emails(spark, make(store_customer=customers))
     assert rows(emails) == [(1, 4, ", b, b", ", b"), (2, 1, None, None)]
+
+
+def test_a_new_rental_at_or_before_the_cursor_counts_as_missed(spark, make):
+    first, second = datetime(2006, 3, 1, 1), datetime(2006, 3, 1, 2)
+    feed = table(
+        "change_id load_hour rental_id rental_date",
+        (1, first, 2, "2006-02-28"),
+        (2, first, 3, "2006-03-01"),
+        (2, first, 3, "2006-03-01"),
+        (3, second, 4, "2006-02-28 12:00:00"),
+        (4, second, 1, "2006-02-28"),
+    )
+    audit = loads.load_order_audit(spark, make(rental=table("rental_date", "2006-02-28"), rental_feed=feed))
+    assert rows(audit) == [(first, 3, 2, 2, datetime(2006, 2, 28), 1), (second, 2, 2, 1, datetime(2006, 3, 1), 1)]
+
+
+def test_a_cohort_keeps_its_size_while_its_customers_fall_away(spark, make):
+    source = make(
+        store_customer=[{}, {}, {}],
+        rental=table("customer_id rental_date", *((key, "2005-01-31") for key in (1, 2, 3)), (1, "2005-04-01")),
+        payment=table("rental_id amount", (1, "2.00"), (2, "2.00"), (3, "9.00"), (4, "3.00")),
+    )
+    assert rows(tiers.tier_cohort_retention(spark, source)) == [
+        ("2005-01", "A", 0, 1, 1, 1.0, 9),
+        ("2005-01", "F", 0, 2, 2, 1.0, 4),
+        ("2005-01", "F", 3, 2, 1, 0.5, 3),
+    ]
+
+
+def test_payments_settle_the_oldest_charges_first(spark, make):
+    rented = [(1, "2005-01-01"), (1, "2006-01-15"), (1, "2006-02-20"), (2, "2006-02-20")]
+    source = make(
+        film=table("rental_rate", "5.00"),
+        inventory=[{}],
+        rental=table("customer_id rental_date return_date", *((*loan, None) for loan in rented)),
+        payment=table("customer_id amount", (1, "7.00"), (2, "5.00")),
+    )
+    assert rows(billing.receivables_ageing(spark, source)) == [(1, 8, 5, 3, 0, 0)]
+
+
+def test_utilisation_counts_overlapping_loans_once_and_only_inside_the_period(spark, make):
+    periods = [("2004-12-25", "2005-01-03"), ("2005-01-02", "2005-01-04"), ("2005-01-09", None)]
+    loans = table("rental_date return_date", *periods)
+    used = stock.copy_utilisation(spark, make(inventory=[{}, {}], rental=loans), "2005-01-01", "2005-01-11")
+    assert rows(used) == [(1, 1, 2, 1, 0.25)]
