@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from decimal import Decimal, InvalidOperation
+from functools import partial
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -18,12 +19,15 @@ from reelworks.plans import (
     billing,
     catalogue,
     corentals,
+    exporting,
     habits,
+    inserts,
     lifecycle,
     loads,
     maintenance,
     popularity,
     recommendations,
+    references,
     restore,
     rewards,
     routines,
@@ -36,7 +40,7 @@ from reelworks.session import build_session
 from reelworks.sources.export import read_export_files
 from reelworks.sources.published import published_tables
 from reelworks.sources.scratch import scratch_scope
-from reelworks.sources.tables import Source, Tables
+from reelworks.sources.tables import Tables
 from reelworks.sources.warehouse import Warehouse
 from reelworks.streaming import ingest, totals, unpaid
 from reelworks.streaming import lifecycle as lifecycle_streams
@@ -47,6 +51,11 @@ JOBS: tuple[Callable[..., DataFrame | StreamingQuery], ...] = (
     restore.restore_and_build_results,
     restore.load_table,
     restore.dump_malformed_lines,
+    exporting.export_database,
+    inserts.checked_payment_load,
+    inserts.open_staff_accounts,
+    references.purge_database,
+    references.rekey_database,
     audits.check_primary_key,
     audits.check_unique,
     audits.check_foreign_key,
@@ -193,10 +202,7 @@ def _option(parameter: inspect.Parameter) -> dict:
     return option | {"default": parameter.default, "help": "default: %(default)s"}
 
 
-def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
-    # A stream opens a plain folder anew for every load, and so sees its tables grow.
-    if not (options.database or options.published or options.export_files):
-        return options.source
+def _open_source(spark: SparkSession, options: argparse.Namespace) -> Tables:
     tables = Tables(spark, options.source, options.database)
     if options.published:
         warehouse = Warehouse(spark, options.published)
@@ -231,9 +237,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | StreamingQuery:
-    arguments = {name: getattr(options, name) for name in inspect.signature(options.job).parameters if name != "spark"}
+    signature = inspect.signature(options.job)
+    arguments = {name: getattr(options, name) for name in signature.parameters if name != "spark"}
     if "source" in arguments:
-        arguments["source"] = _source(spark, options)
+        arguments["source"] = _open_source(spark, options)
+        if signature.return_annotation is StreamingQuery:
+            arguments["source"] = partial(_open_source, spark, options)
     return options.job(spark, **arguments)
 
 

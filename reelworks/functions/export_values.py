@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelworks.functions.text import BRACE_LIST, text_to_array
+from reelworks.functions.text import BRACE_LIST, array_to_text, text_to_array
 
 NULL_FIELD = r"\N"
 
@@ -87,3 +87,22 @@ def read_value(text: Column, data_type: str) -> Column:
     if data_type == "array<string>":
         return text_to_array(text)
     return text.try_cast(data_type)
+
+
+def write_value(value: Column, data_type: str) -> Column:
+    """The raw field that ``unescape`` and ``read_value`` turn back into the value."""
+    if data_type == "boolean":
+        text = F.when(value, "t").when(~value, "f")
+    elif data_type == "binary":
+        text = F.concat(F.lit(r"\\x"), F.lower(F.hex(value)))
+    elif data_type in ("string", "array<string>"):
+        text = _escape(value if data_type == "string" else array_to_text(value))
+    else:
+        text = value.cast(data_type).cast("string")
+    return F.coalesce(text, F.lit(NULL_FIELD))
+
+
+def _escape(text: Column) -> Column:
+    for escape, character in ({r"\\": "\\"} | _CONTROL_ESCAPES).items():
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    return text

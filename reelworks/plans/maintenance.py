@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from reelworks.concurrency import concurrently
 from reelworks.functions.temporal import HISTORY_END, Moment, clock, day_of, moment
 from reelworks.operators.constraints import key_violations, require_none
-from reelworks.operators.mutations import highest_id, remap_key, update_rows, with_reference_counts
+from reelworks.operators.mutations import remap_key, update_rows, with_reference_counts
 from reelworks.operators.ordered import with_sequence
+from reelworks.plans.catalogue import with_current_terms
 from reelworks.plans.recommendations import watched_films
+from reelworks.plans.references import purge_rows
 from reelworks.sources.export import parse_lines, typed_rows
-from reelworks.sources.layouts import LAYOUTS
-from reelworks.sources.published import last_id_note
-from reelworks.sources.tables import PRIMARY_KEYS, Source, Tables, children_of, id_column, open_tables
+from reelworks.sources.layouts import LAYOUTS, database_layout, references_to
+from reelworks.sources.ledger import Ledger
+from reelworks.sources.published import database_name, is_restored
+from reelworks.sources.tables import PRIMARY_KEYS, SCHEMAS, Source, Tables, children_of, id_column, open_tables
 from reelworks.sources.warehouse import Update, publishing
 
 CUSTOMERS = "store_customer"
@@ -26,18 +29,22 @@ def number_export_rentals(spark: SparkSession, source: Source, target: str | Non
     """Give the export's rentals gapless ids that follow the rental table's, in order of date and line.
 
     The rows are stored as ``numbered_rentals`` together with the new last id. The result maps
-    each line and its ``source_rental_id`` to the new ``rental_id``.
+    each line and its ``source_rental_id`` to the new ``rental_id``. Ids that the target's loads have
+    issued are skipped, and a line that was numbered before keeps its id.
     """
     tables = open_tables(spark, source)
     layout = LAYOUTS["rental"]
-    incoming = typed_rows(parse_lines(tables.dump_line, [layout]), layout, "line_id")
-    last_id = highest_id("rental_id", tables.rental)
+    incoming = typed_rows(parse_lines(tables.dump_line, [layout]), layout, "line_id", "file_name")
     order = [F.asc_nulls_last("rental_date"), "line_id"]
-    numbered = with_sequence(incoming.withColumnRenamed("rental_id", "source_rental_id"), order, "rental_id", last_id)
     with publishing(spark, target) as update:
-        stored = update.replace("numbered_rentals", numbered, ["rental_id"])
-        note = last_id_note("rental")
-        update.notes[note] = max(last_id + stored.count(), update.notes.get(note) or 0)
+        ledger = Ledger(update, "rental_numbers", "rental")
+        requests = ledger.recall(incoming.withColumnRenamed("rental_id", "source_rental_id"))
+        taken = [tables.rental, *([update.read("rental")] if "rental" in update else [])]
+        numbered = ledger.issue(requests.where("issued_id IS NULL"), "rental_id", order, *taken)
+        ledger.record(numbered, "rental_id")
+        earlier = requests.dropna(subset="issued_id").withColumn("rental_id", F.col("issued_id"))
+        rows = numbered.unionByName(earlier).drop("request", "given", "issued_id")
+        stored = update.replace("numbered_rentals", rows, ["rental_id"])
     return stored.select("line_id", "source_rental_id", "rental_date", "rental_id")
 
 
@@ -70,6 +77,7 @@ def change_ids(update: Update, tables: Tables, table: str, key_map: DataFrame, n
 
     A map is refused if it lists an id twice, or would leave two rows with one id. Its entries for
     ids that the table has are stored as ``<table>_key_map`` and returned; the others are ignored.
+    Restored tables that have no typed counterpart follow too.
     """
     column = id_column(table)
     known = key_map.join(tables[table].select(F.col(column).alias("old_id")), "old_id", "semi")
@@ -77,10 +85,12 @@ def change_ids(update: Update, tables: Tables, table: str, key_map: DataFrame, n
     require_none(key_violations(key_map, ["old_id"]), "the rule that a key map lists each id once")
 
     def rewrite(name: str) -> DataFrame:
-        return update.replace(name, remap_key(tables[name], column, key_map, now), PRIMARY_KEYS[name])
+        rows, key = (tables[name], PRIMARY_KEYS[name]) if name in SCHEMAS else (update.read(name), update.key(name))
+        return update.replace(name, with_current_terms(update, name, remap_key(rows, column, key_map, now)), key)
 
     require_none(key_violations(rewrite(table), [column]), f"the primary key of {table}")
-    concurrently(update.spark, *(partial(rewrite, child) for child in children_of(table)))
+    restored = [child for child, _ in references_to(table) if child in update and child not in SCHEMAS]
+    concurrently(update.spark, *(partial(rewrite, child) for child in children_of(table) + restored))
     return key_map
 
 
@@ -118,15 +128,23 @@ def delete_unreferenced(update: Update, tables: Tables, table: str, requested: C
     counted = with_reference_counts(tables[table].where(requested).select(column), column, **children)
     outcome = F.when(sum(map(F.col, children), F.lit(0)) == 0, "deleted").otherwise("refused")
     requests = update.replace(f"{table}_deletions", counted.withColumn("outcome", outcome), [column])
-    update.replace(table, tables[table].join(requests.where("outcome = 'deleted'"), column, "anti"), [column])
+    staying = tables[table].join(requests.where("outcome = 'deleted'"), column, "anti")
+    update.replace(table, with_current_terms(update, table, staying), [column])
     return requests
 
 
 def delete_rows(
     spark: SparkSession, source: Source, table: str, ids: Sequence[int], target: str | None = None
 ) -> DataFrame:
-    """Publish a table without the rows of the given ids, refusing each one that is still referred to."""
+    """Publish a table without the rows of the given ids, refusing each one that is still referred to.
+
+    If the target holds a restored database, the rows go from there: any of its tables can be named,
+    all its references count, and the result is that of ``purge_rows``.
+    """
     with publishing(spark, target) as update:
+        if is_restored(update):
+            layout = database_layout(database_name(table))
+            return purge_rows(update, {layout.name: F.col(layout.id_column).isin(list(ids))})
         return delete_unreferenced(update, open_tables(spark, source), table, F.col(id_column(table)).isin(list(ids)))
 
 

@@ -15,10 +15,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from reelworks.functions.export_values import plain_format, read_value, reads_as, unescape
 from reelworks.operators.constraints import key_violations
+from reelworks.operators.sizing import fits_broadcast
 from reelworks.sources.layouts import FIRST_YEAR, LAST_YEAR, RATINGS, Field, Layout
 from reelworks.sources.scratch import materialise
+from reelworks.sources.warehouse import Warehouse
 
 END_MARKER = "\\."
+EXPORT_NOTE = "export_folder"
 RAW_LINE = ("line_id", "file_name", "table_name", "line")
 PRIMARY_KEY = ["table_name", "key_1", "key_2"]
 
@@ -30,11 +33,10 @@ _LAYOUT_TYPE = """struct<key_width: int, fields: array<struct<
 
 def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of text files. Large files are read in parallel, one ``block`` per task."""
-    return reader.text(path, lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS block",
-        "value AS line",
+    lines = reader.text(path, lineSep="\n").selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "_metadata.file_block_start AS block", "*"
     )
+    return lines.withColumnRenamed("value", "line")
 
 
 def identify_lines(lines: DataFrame, table_name: Column) -> DataFrame:
@@ -43,10 +45,18 @@ def identify_lines(lines: DataFrame, table_name: Column) -> DataFrame:
     return materialise(lines.withColumns({"line_id": line_id, "table_name": table_name}).select(*RAW_LINE))
 
 
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Export lines from files named ``<table>.<extension>`` or ``<table>_<number>.<extension>``."""
-    table_name = F.regexp_replace("file_name", r"(_[0-9]+)?(\..*)?$", "")
-    return identify_lines(text_lines(spark.read, folder), table_name)
+def export_folder(spark: SparkSession, location: str) -> str:
+    """The folder of the export last published at a location, or the location itself if there is none."""
+    warehouse = Warehouse(spark, location)
+    published = warehouse.snapshot().notes.get(EXPORT_NOTE)
+    return f"{warehouse.location}/{published}" if published else warehouse.location
+
+
+def read_export_files(spark: SparkSession, location: str) -> DataFrame:
+    """Export lines from a published export, or from files named ``<table>[_<number>].<extension>``."""
+    lines = text_lines(spark.read, export_folder(spark, location))
+    named = F.regexp_replace("file_name", r"(_[0-9]+)?(\..*)?$", "")
+    return identify_lines(lines, F.col("table_name") if "table_name" in lines.columns else named)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -162,12 +172,12 @@ def with_primary_key(parsed: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 def classify_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Parsed data lines with their ``outcome``: malformed, invalid, duplicate or loaded.
 
-    Of the faultless lines with one primary key, the first is loaded. One pass finds the repeated
-    keys, and a second marks the lines and stages them by table, so that reading one table from the
-    result touches only that table's files. The lines are shuffled at most once, and not at all if
-    the repeated keys can be broadcast.
+    Of the faultless lines with one primary key, the first is loaded. The lines are parsed once and
+    staged by table, so that reading one table from the result touches only that table's files. They
+    are shuffled at most once, and not at all if the repeated keys can be broadcast.
     """
     keyed = with_primary_key(parse_lines(lines, layouts), layouts).drop("values", "faults")
+    keyed = materialise(keyed, partition_by="table_name")
     repeated = key_violations(keyed.where("fault IS NULL"), PRIMARY_KEY, F.min("line_id").alias("first_line_id"))
     outcome = (
         F.when(F.col("malformed"), "malformed")
@@ -175,5 +185,8 @@ def classify_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         .when(F.col("line_id") > F.col("first_line_id"), "duplicate")
         .otherwise("loaded")
     )
-    marked = keyed.join(materialise(repeated.drop("rows")), PRIMARY_KEY, "left").withColumn("outcome", outcome)
-    return materialise(marked.drop("first_line_id"), partition_by="table_name").withColumn("values", _values())
+    repeated = materialise(repeated.drop("rows"))
+    marked = keyed.join(repeated, PRIMARY_KEY, "left").withColumn("outcome", outcome).drop("first_line_id")
+    if not fits_broadcast(repeated):
+        marked = materialise(marked, partition_by="table_name")
+    return marked.withColumn("values", _values())

@@ -1,6 +1,7 @@
 """What the text export contains: each table's fields in order, with their rules, keys and references."""
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 # The allowed film ratings, from mildest to strictest, and the allowed release years.
 RATINGS = ("G", "PG", "PG-13", "R", "NC-17")
@@ -11,7 +12,10 @@ TIMESTAMP = "timestamp_ntz"
 
 @dataclass(frozen=True)
 class Field:
-    """One field. ``domain`` is ``rating`` or ``year``; ``parent`` is the table whose key it holds."""
+    """One field. ``domain`` is ``rating`` or ``year``; ``parent`` is the table whose key it holds.
+
+    A reference that ``cascades`` follows a change of that key, and any other forbids it.
+    """
 
     name: str
     type: str = "bigint"
@@ -19,6 +23,7 @@ class Field:
     max_length: int | None = None
     domain: str | None = None
     parent: str | None = None
+    cascades: bool = True
 
 
 @dataclass(frozen=True)
@@ -34,6 +39,20 @@ class Layout:
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def key(self) -> list[str]:
+        return [field.name for field in self.fields[: self.key_width]]
+
+    @property
+    def id_column(self) -> str:
+        if self.key_width != 1:
+            raise ValueError(f"{self.name} is not a table with an id of its own")
+        return self.fields[0].name
+
+    @property
+    def references(self) -> list[Field]:
+        return [field for field in self.fields if field.parent]
+
 
 def _table(name: str, *fields: Field, **keys) -> Layout:
     return Layout(name, fields, **keys)
@@ -43,8 +62,8 @@ def _text(name: str, max_length: int | None = None, nullable: bool = False) -> F
     return Field(name, "string", nullable, max_length)
 
 
-def _reference(parent: str) -> Field:
-    return Field(f"{parent}_id", parent=parent)
+def _reference(parent: str, cascades: bool = True) -> Field:
+    return Field(f"{parent}_id", parent=parent, cascades=cascades)
 
 
 _NAME = (_text("first_name", 45), _text("last_name", 45))
@@ -59,13 +78,13 @@ DATABASE = (
         _text("address", 50),
         _text("address2", 50, nullable=True),
         _text("district", 20),
-        _reference("city"),
+        _reference("city", cascades=False),
         _text("postal_code", 10, nullable=True),
         _text("phone", 20),
         _LAST_UPDATE,
     ),
     _table("category", Field("category_id"), _text("name", 25), _LAST_UPDATE),
-    _table("city", Field("city_id"), _text("city", 50), _reference("country"), _LAST_UPDATE),
+    _table("city", Field("city_id"), _text("city", 50), _reference("country", cascades=False), _LAST_UPDATE),
     _table("country", Field("country_id"), _text("country", 50), _LAST_UPDATE),
     _table(
         "customer",
@@ -114,7 +133,7 @@ DATABASE = (
         _reference("inventory"),
         _reference("customer"),
         Field("return_date", TIMESTAMP, nullable=True),
-        _reference("staff"),
+        _reference("staff", cascades=False),
         _LAST_UPDATE,
         unique=("rental_date", "inventory_id", "customer_id"),
     ),
@@ -152,3 +171,22 @@ NEW_FILM = _table(
 )
 
 LAYOUTS = {layout.name: layout for layout in (*DATABASE, NEW_FILM)}
+
+# What a new row gets for a column that is left out. ``last_update`` and ``create_date`` come from the clock.
+DEFAULTS = {
+    "customer": {"activebool": True},
+    "film": {"rental_duration": 3, "rental_rate": Decimal("4.99"), "replacement_cost": Decimal("19.99"), "rating": "G"},
+    "staff": {"active": True},
+}
+
+
+def database_layout(table: str) -> Layout:
+    """The layout of one of the database's tables."""
+    if LAYOUTS.get(table) not in DATABASE:
+        raise ValueError(f"the database has no table {table}")
+    return LAYOUTS[table]
+
+
+def references_to(table: str) -> list[tuple[str, Field]]:
+    """Each table of the database that refers to this one, with the field by which it does."""
+    return [(layout.name, field) for layout in DATABASE for field in layout.references if field.parent == table]

@@ -11,8 +11,12 @@ from reelworks.plans import (
     catalogue_sql,
     corentals,
     corentals_sql,
+    exporting,
+    exporting_sql,
     habits,
     habits_sql,
+    inserts,
+    inserts_sql,
     lifecycle,
     lifecycle_sql,
     loads,
@@ -23,6 +27,8 @@ from reelworks.plans import (
     popularity_sql,
     recommendations,
     recommendations_sql,
+    references,
+    references_sql,
     restore,
     restore_sql,
     rewards,
@@ -104,6 +110,11 @@ STATEMENTS = {
     audits.check_foreign_key: audits_sql.BROKEN_REFERENCES,
     audits.check_columns: audits_sql.BROKEN_COLUMN_RULES,
     audits.reference_audit: audits_sql.ORPHAN_COUNTS,
+    exporting.export_database: exporting_sql.EXPORTED_LINES,
+    inserts.checked_payment_load: inserts_sql.PAYMENT_OUTCOMES,
+    inserts.open_staff_accounts_at_history_end: inserts_sql.STAFF_ACCOUNTS,
+    references.purge_database: references_sql.PURGE_OUTCOMES,
+    references.rekey_database_at_history_end: references_sql.MOVED_KEYS,
     loads.hourly_rental_load: loads_sql.MERGED_RENTALS,
     loads.rental_feed_rejects: loads_sql.RENTAL_FEED_REJECTS,
     loads.load_order_audit: loads_sql.LOAD_ORDER_AUDIT,

@@ -8,6 +8,7 @@ from reelworks import Tables, Warehouse
 from reelworks.operators.mutations import fill_defaults
 from reelworks.operators.stemming import english_stems
 from reelworks.plans import catalogue
+from reelworks.sources.layouts import DEFAULTS
 from tests.support import export, in_order, rows, table
 
 # Words and their stems, worked by hand from the published algorithm. Together they use every step.
@@ -88,5 +89,5 @@ def test_new_films_follow_the_stored_ones_and_bad_lines_are_quarantined(spark, m
 
 def test_a_default_applies_only_to_an_omitted_column(spark, make):
     films = Tables(spark, make(film=table("rating", None))).film
-    assert rows(fill_defaults(films, films.schema, catalogue.FILM_DEFAULTS), "rating") == [(None,)]
-    assert rows(fill_defaults(films.drop("rating"), films.schema, catalogue.FILM_DEFAULTS), "rating") == [("G",)]
+    assert rows(fill_defaults(films, films.schema, DEFAULTS["film"]), "rating") == [(None,)]
+    assert rows(fill_defaults(films.drop("rating"), films.schema, DEFAULTS["film"]), "rating") == [("G",)]

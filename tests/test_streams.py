@@ -1,15 +1,17 @@
-"""Each stream against a brute-force result, fed in shuffled loads, with a restart and a replayed load."""
+"""Each stream against a brute-force result, fed in shuffled loads: one late, one replayed and one sent twice."""
 
+import os
 import random
+import shutil
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from reelworks import Tables, Warehouse
+from reelworks import Tables, Warehouse, cli
 from reelworks.functions.temporal import month_label
 from reelworks.plans import billing, loads, popularity, views
 from reelworks.plans.lifecycle import INCREMENTAL_TABLE
@@ -29,6 +31,11 @@ INBOXES = {
     "payment_inbox": ("payment", PAYMENTS),
     "feed_inbox": ("rental_feed", ROWS["rental_feed"]),
 }
+MONTH = timedelta(days=30)
+
+
+def backdate(file: Path, age: timedelta) -> None:
+    os.utime(file, ((datetime.now() - age).timestamp(),) * 2)
 
 
 @pytest.fixture
@@ -61,20 +68,22 @@ def stop_after_publishing(monkeypatch):
 @pytest.fixture
 def replay(spark, tmp_path, target, stop_after_publishing):
     def run(job, *inboxes: str, **arguments) -> Warehouse:
-        def deliver(load: int) -> None:
+        def deliver(load: int, file: str, age: timedelta = timedelta()) -> None:
             for inbox in inboxes:
                 name, records = INBOXES[inbox]
                 shuffled = random.Random(1).sample(records, len(records))
-                write_table(tmp_path / inbox / f"{load}.parquet", name, shuffled[load::3])
+                write_table(tmp_path / inbox / f"{file}.parquet", name, shuffled[load::3])
+                backdate(tmp_path / inbox / f"{file}.parquet", age)
 
         def start():
             folders = {inbox: str(tmp_path / inbox) for inbox in inboxes}
             return job(spark, target=target, files_per_load=1, **folders, **arguments)
 
-        deliver(0)
+        deliver(0, "first")
         start().awaitTermination()
-        deliver(1)
-        deliver(2)
+        deliver(1, "late", MONTH)
+        deliver(2, "last")
+        deliver(0, "first again")
         stop_after_publishing(start)
         start().awaitTermination()
         return Warehouse(spark, target)
@@ -93,10 +102,8 @@ def has(change: dict, columns: str) -> bool:
     return all(change[column] is not None for column in columns.split())
 
 
-def test_lifecycle_stream_equals_a_rebuild_and_ignores_a_redelivered_file(spark, awkward, replay, tmp_path, target):
+def test_lifecycle_stream_equals_a_rebuild(awkward, replay):
     warehouse = replay(lifecycle.lifecycle_stream, "rental_inbox", source=awkward)
-    write_table(tmp_path / "rental_inbox" / "again.parquet", "rental", RENTALS[:50])
-    lifecycle.lifecycle_stream(spark, awkward, tmp_path / "rental_inbox", target).awaitTermination()
     assert_matches_sql(warehouse.read(INCREMENTAL_TABLE), CUSTOMER_PROFILES, awkward)
     for version in range(1, warehouse.version()):
         assert warehouse.snapshot(version).read(INCREMENTAL_TABLE).count() == len(CUSTOMERS)
@@ -229,8 +236,47 @@ def test_each_text_file_is_loaded_once(spark, tmp_path, target, stop_after_publi
     (inbox / "a.dat").write_bytes("\r\n".join([line(1), line(1), "2\tshort", "\\.", line(3)]).encode())
     start().awaitTermination()
     (inbox / "b.dat").write_text(line(4))
+    backdate(inbox / "b.dat", MONTH)
     stop_after_publishing(start)
     start().awaitTermination()
     stored = Warehouse(spark, target).snapshot()
     assert rows(stored.read("rental_from_files"), "file_name", "rental_id") == [("a.dat", 1)] * 2 + [("b.dat", 4)]
     assert rows(stored.read("rental_from_files_quarantine"), "line", "reason") == [("2\tshort\r", "field_count")]
+
+
+def test_a_stream_refuses_to_run_without_its_own_checkpoint(spark, tmp_path, target):
+    inbox, copy = tmp_path / "inbox", tmp_path / "copy"
+    inbox.mkdir()
+    (inbox / "a.dat").write_text("made up")
+    ingest.export_files_stream(spark, inbox, target).awaitTermination()
+
+    shutil.copytree(target, copy, ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(RuntimeError, match="lost or replaced"):
+        ingest.export_files_stream(spark, inbox, str(copy))
+    (copy / "_streams" / "rental_from_files").mkdir(parents=True)
+    (copy / "_streams" / "rental_from_files" / "metadata").write_text('{"id": "that of another stream"}')
+    with pytest.raises(RuntimeError, match="lost or replaced"):
+        ingest.export_files_stream(spark, inbox, str(copy))
+
+
+def test_a_customer_published_while_a_stream_runs_is_accepted(spark, make, tmp_path, target, monkeypatch):
+    lookups, inbox, started = Warehouse(spark, tmp_path / "lookups"), tmp_path / "feed", []
+
+    def publish_customers(count: int) -> None:
+        with lookups.update() as update:
+            update.replace("store_customer", Tables(spark, make(store_customer=[{}] * count)).store_customer)
+
+    inbox.mkdir()
+    publish_customers(1)
+    monkeypatch.setattr(cli, "_deliver", lambda stream, _: started.append(stream))
+    options = {"source": make(inventory=[{}]), "published": lookups.location, "feed-inbox": inbox, "target": target}
+    cli.main(["hourly_load_and_refresh", "--every=1 second", *(f"--{name}={value}" for name, value in options.items())])
+    try:
+        publish_customers(2)
+        write_table(tmp_path / "draft.parquet", "rental_feed", table("customer_id", 2))
+        (tmp_path / "draft.parquet").rename(inbox / "0.parquet")
+        started[0].processAllAvailable()
+        started[0].processAllAvailable()
+    finally:
+        started[0].stop()
+    assert rows(Warehouse(spark, target).read("rental"), "customer_id") == [(2,)]
