@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def is_held_out(doc_id: Column) -> Column:
-    """A fixed quarter of the ids, whose toxicity labels are kept for judging the scores."""
+    """A fixed quarter of the ids, whose toxicity labels are kept for evaluating the scores."""
     return (F.crc32(doc_id.cast("string")) % 4).eqNullSafe(2)
 
 
