@@ -6,10 +6,13 @@ operators state: null texts are empty, so all but one of them go as duplicates,
 Extra columns pass through, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelworks import build_session
 from reelworks.llm import decontamination, mixing, queries, sharding, simhash, toxicity
-from reelworks.llm.corpus import stored
+from reelworks.sources.scratch import scratch_path, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,6 +52,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("source", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("target", help="new folder for the shards")
+    options = parser.parse_args()
+    sharding.write_shards(run(build_session(), options.source), options.target)
