@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,12 @@ from reelworks.sources.storage import StoragePath
 _written: ContextVar[list[str] | None] = ContextVar("intermediate_tables", default=None)
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder on a single machine, and is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="reelworks-", ignore_cleanup_errors=True)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder."""
     context = spark.sparkContext
@@ -20,8 +27,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="reelworks-"))
-        shared = context.getCheckpointDir()
+        shared = f"file:{_local_folder().name}"
     return f"{shared.rstrip('/')}/reelworks-{label}-{uuid.uuid4().hex}"
 
 

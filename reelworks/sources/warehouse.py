@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from reelworks.operators.constraints import key_violations, require_none
 from reelworks.operators.joins import join_null_safe, prefilter
 from reelworks.operators.mutations import fill_defaults
-from reelworks.sources.scratch import materialise, scratch_path, scratch_scope
+from reelworks.sources.scratch import scratch_path, scratch_scope
 from reelworks.sources.storage import StoragePath
 
 _log = logging.getLogger(__name__)
@@ -145,15 +145,19 @@ class Update(Snapshot):
         if not key:
             raise ValueError(f"table {name} has no key to upsert by")
         removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
-        incoming = materialise(rows.select(*self._typed_columns(name), removed.alias(_REMOVED)))
+        typed = rows.select(*self._typed_columns(name), removed.alias(_REMOVED))
+        folder = self._write(name, typed)
+        incoming = self._scan([folder], typed.schema)
         require_none(key_violations(incoming, key).where(F.col("rows") > 1), f"the primary key of {name}")
-        if table["carried_bytes"] < _MERGE_AFTER_SHARE * self._bytes(table["rows"]):
-            changes = _without_keys(self._changes(name), incoming, key).unionByName(incoming)
-            table["changes"] = [self._write(name, changes.hint("rebalance") if table["changes"] else changes)]
-            table["carried_bytes"] += self._bytes(table["changes"])
-        else:
+        if table["carried_bytes"] >= _MERGE_AFTER_SHARE * self._bytes(table["rows"]):
             added = incoming.where(~F.col(_REMOVED)).drop(_REMOVED)
             self.replace(name, self._in_order(name, _without_keys(self.read(name), incoming, key).union(added)), key)
+            return
+        if table["changes"]:
+            changes = _without_keys(self._changes(name), incoming, key).union(incoming)
+            folder = self._write(name, changes.hint("rebalance"))
+        table["changes"] = [folder]
+        table["carried_bytes"] += self._bytes([folder])
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove the rows whose key occurs in ``keys``. Keys that the table lacks are ignored."""
