@@ -61,11 +61,14 @@ def prefilter(table: DataFrame, load: DataFrame, on: Sequence[str]) -> DataFrame
         return in_range
     if fits_broadcast(keys):
         return in_range.join(keys, list(on), "semi").select(table.columns)
-    return _through_bloom_filter(in_range, keys)
+    return through_bloom_filter(in_range, keys)
 
 
-def _through_bloom_filter(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each key sets three bits of one word. Keys that would fill the largest filter leave the table as it is."""
+def through_bloom_filter(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows of ``table`` that agree with a row of ``keys`` in its columns. The table is not shuffled.
+
+    Each key sets three bits of one word. Keys that would fill the largest filter leave the table as it is.
+    """
     count = keys.count()
     if count > _MOST_KEYS_PER_WORD * MAX_FILTER_WORDS:
         return table
