@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelworks.llm.corpus import broadcast_if_small, is_small, keyed_texts, stored, whole_text, without_documents
 from reelworks.llm.expressions import alphanumeric_words
+from reelworks.operators.joins import through_bloom_filter
 from reelworks.operators.ranking import first_per_group
 
 SHINGLE_WORDS = 3
@@ -36,7 +37,7 @@ def find_contamination(
     window_shingles = stored(_shingles(windows).drop("words"))
 
     widths = sorted(row.width for row in window_shingles.select("width").distinct().collect()) or [SHINGLE_WORDS]
-    corpus_words = texts.select("document", alphanumeric_words(F.col("text")).alias("words"))
+    corpus_words = texts.select("document", _words().alias("words"))
     corpus_shingles = _shingles(corpus_words.withColumn("width", F.explode(F.lit(widths))))
 
     candidates = _candidates(texts, corpus_shingles, _rarest_shingles(window_shingles, corpus_shingles))
@@ -57,8 +58,12 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return without_documents(documents, find_contamination(documents, benchmark, **options).where("contaminated"))
 
 
+def _words() -> Column:
+    return alphanumeric_words(whole_text())
+
+
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    items = benchmark.select("item_id", alphanumeric_words(whole_text()).alias("words")).where(F.size("words") > 0)
+    items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     window = F.array_join(F.slice("words", F.col("start"), window_words), " ")
     return items.withColumn("start", F.explode(starts)).select("item_id", window.alias("window")).distinct()
@@ -74,32 +79,33 @@ def _shingles(rows: DataFrame) -> DataFrame:
 
 
 def _rarest_shingles(window_shingles: DataFrame, corpus_shingles: DataFrame) -> DataFrame:
-    """Each ``window`` with its ``length``, its rarest ``shingle`` and that shingle's ``offset`` in it."""
-    wanted = broadcast_if_small(stored(window_shingles.select("shingle").distinct()))
-    counts = corpus_shingles.select("shingle").join(wanted, "shingle", "semi").groupBy("shingle").count()
-    counted = window_shingles.join(stored(counts), "shingle", "left")
+    """Each ``window`` with its ``length``, its rarest shingle as ``prefix``, and that shingle's ``offset`` in it."""
+    wanted, found = stored(window_shingles.select("shingle").distinct()), corpus_shingles.select("shingle")
+    found = found.join(F.broadcast(wanted), "shingle") if is_small(wanted) else through_bloom_filter(found, wanted)
+    counted = window_shingles.join(stored(found.groupBy("shingle").count()), "shingle", "left")
     rarest = first_per_group(counted, ["window"], [F.asc_nulls_first("count"), "position"])
-    return stored(rarest.selectExpr("window", "int(n_words) AS length", "shingle", "position AS offset"))
+    return stored(rarest.selectExpr("window", "int(n_words) AS length", "shingle AS prefix", "position AS offset"))
 
 
 def _candidates(texts: DataFrame, corpus_shingles: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Each ``start`` at which a ``window`` may stand, with the document's ``words``, and a row for every document."""
-    broadcast = is_small(prefixes)
-    prefixes = prefixes.withColumnRenamed("shingle", "prefix")
+    """Each ``start`` at which a ``window`` may stand, with the document's ``words``, and a row for every document.
+
+    Prefixes too many to broadcast are joined by a shuffle. It carries only the shingles that pass a
+    Bloom filter, and no words; those are read again afterwards.
+    """
     start = F.col("position") - F.col("offset")
     fits = (F.col("shingle") == F.col("prefix")) & (start >= 0) & (start + F.col("length") <= F.col("n_words"))
-    candidates = (
-        corpus_shingles.join(F.broadcast(prefixes) if broadcast else prefixes, fits, "left")
-        .where(F.isnotnull("window") | (F.col("position") == 0))
-        .withColumn("start", start)
+    if is_small(prefixes):
+        joined = corpus_shingles.join(F.broadcast(prefixes), fits, "left")
+        return joined.where(F.isnotnull("window") | (F.col("position") == 0)).withColumn("start", start)
+    places = stored(
+        through_bloom_filter(corpus_shingles.drop("words"), prefixes.select("prefix").toDF("shingle"))
+        .join(prefixes, fits)
+        .groupBy("document")
+        .agg(F.collect_set(F.struct(start.alias("start"), "length", "window")).alias("places"))
     )
-    if broadcast:
-        return candidates
-    # A shuffle must not carry all of a document's words with each shingle, so they are fetched again afterwards.
-    place = F.struct("start", "length", "window")
-    places = candidates.groupBy("document", "n_words").agg(F.collect_set(place).alias("places"))
-    with_words = stored(places).join(texts, "document").withColumn("words", alphanumeric_words(F.col("text")))
-    return with_words.select("document", "n_words", "words", F.inline("places"))
+    words = texts.join(broadcast_if_small(places), "document", "left").withColumn("words", _words())
+    return words.select("document", F.size("words").cast("long").alias("n_words"), "words", F.inline_outer("places"))
 
 
 def _per_document(verified: DataFrame, item_windows: DataFrame) -> DataFrame:
