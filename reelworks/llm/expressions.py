@@ -26,9 +26,20 @@ def alphanumeric_words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0)
 
 
-def spaced_words(text: Column) -> Column:
-    """The runs between ASCII white space, with A to Z lower-cased."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit(r"\S+"), 0)
+def shingle_hashes(text: Column, size: int) -> Column:
+    """The XXH64 of every ``size`` words in a row, or of all words if there are fewer, joined by spaces.
+
+    Words are the runs between ASCII white space, with A to Z lower-cased.
+    """
+
+    def hashes(words: Column) -> Column:
+        def hash_at(start: Column) -> Column:
+            return F.xxhash64(F.concat_ws(" ", *(F.get(words, start + index) for index in range(size))))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0)))
+        return F.when(F.size(words) > 0, F.transform(starts, hash_at)).otherwise(F.array())
+
+    return let(F.regexp_extract_all(ascii_lower(text), F.lit(r"\S+"), 0), hashes)
 
 
 def power_of_two(exponent: Column) -> Column:

@@ -11,12 +11,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm import bk_trees
 from reelworks.llm.corpus import broadcast_if_small, join_documents, key_field, keyed_texts, stored
-from reelworks.llm.expressions import let, spaced_words
+from reelworks.llm.expressions import shingle_hashes
 from reelworks.operators.graph import connected_components
 from reelworks.operators.ranking import first_per_group
 
@@ -30,15 +30,7 @@ def fingerprint_documents(documents: DataFrame, shingle_words: int = 4) -> DataF
     A bit is set if it is set in over half of the XXH64 hashes of the text's word shingles, repeats
     included. A shorter text is one shingle, and one that is null or has no words gets zero.
     """
-
-    def shingle_hashes(words: Column) -> Column:
-        def hash_at(start: Column) -> Column:
-            return F.xxhash64(F.concat_ws(" ", *(F.get(words, start + index) for index in range(shingle_words))))
-
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-        return F.when(F.size(words) > 0, F.transform(starts, hash_at)).otherwise(F.array())
-
-    hashed = keyed_texts(documents).select("document", let(spaced_words(F.col("text")), shingle_hashes).alias("hashes"))
+    hashed = keyed_texts(documents).select("document", shingle_hashes(F.col("text"), shingle_words).alias("hashes"))
     return hashed.mapInArrow(_majority_bits, f"{key_field(hashed)}, fingerprint long")
 
 

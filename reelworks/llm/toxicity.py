@@ -16,20 +16,25 @@ from pyspark.sql import functions as F
 from reelworks.llm.batches import flattened, nested, text_slices
 from reelworks.llm.block_max import BlockMaxIndex, build_index, most_similar
 from reelworks.llm.corpus import key_field, keyed_texts, labelled_texts, stored, without_documents
+from reelworks.llm.expressions import shingle_hashes
 from reelworks.llm.terms import count_terms, find_terms, split_terms
 from reelworks.operators.ordered import with_running
+from reelworks.operators.ranking import first_per_group
 
 STEM_LENGTHS = (4, 6)
 
 # A term in fewer labelled texts than this cannot be told from chance.
 _FEWEST_TEXTS = 3
 
+# A term must be this many times as common in toxic texts. With enough labels, the slightest bias is significant.
+_LEAST_RISK_RATIO = 5
+
 # One labelled text in this many is kept out of a trial model, whose votes on it calibrate the final one.
 _CALIBRATE_ONE_IN = 5
 
 # The slope and intercept that calibration starts from, and stays near when it has few examples.
 _DEFAULT_CURVE = (8.0, -4.0)
-_CURVE_STIFFNESS = 0.5
+_CURVE_STIFFNESS = 0.05
 
 
 def score_toxicity(
@@ -83,14 +88,20 @@ def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.3,
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """One ``document`` for each labelled text, with the majority's ``label`` and whether it ``calibrates``."""
-    majority = (F.avg(F.col("label").cast("int")) >= 0.5).cast("int")
-    return stored(
+    """The ``document`` and ``label`` of each example, and whether it ``calibrates``. An id gives at most one.
+
+    Texts with one label and the same lowest shingle hash count once. Otherwise a toxic text with
+    many near copies would make all of its words look telling.
+    """
+    family = F.coalesce(F.array_min(shingle_hashes(F.col("text"), 5)), F.lit(0))
+    families = (
         labelled_texts(documents, labels, "toxic", max_examples)
-        .groupBy("document.text_hash")
-        .agg(F.min("document").alias("document"), majority.alias("label"))
-        .select("document", "label", (F.pmod("text_hash", F.lit(_CALIBRATE_ONE_IN)) == 0).alias("calibrates"))
+        .select("document", family.alias("family"), F.col("label").cast("boolean").cast("int").alias("label"))
+        .groupBy("family", "label")
+        .agg(F.min_by("document", F.struct("document.text_hash", "document.doc_id")).alias("document"))
+        .select("document", "label", (F.pmod("family", F.lit(_CALIBRATE_ONE_IN)) == 0).alias("calibrates"))
     )
+    return stored(first_per_group(families, ["document.doc_id"], ["document.text_hash"]))
 
 
 def _texts_per_term(examples: DataFrame) -> DataFrame:
@@ -101,7 +112,7 @@ def _texts_per_term(examples: DataFrame) -> DataFrame:
 
 
 def _telling_terms(term_counts: DataFrame, examples: DataFrame, max_terms: int) -> set[str]:
-    """The terms that toxic examples hold more often, by a G-test strict enough for the number of terms tried."""
+    """The terms that toxic examples hold far more often, by a G-test strict enough for the number of terms tried."""
     class_sizes = dict(examples.groupBy("label").count().collect())
     toxic_total, clean_total = class_sizes.get(1, 0), class_sizes.get(0, 0)
     if not (toxic_total and clean_total):
@@ -119,7 +130,8 @@ def _telling_terms(term_counts: DataFrame, examples: DataFrame, max_terms: int)
     counts = term_counts.groupBy("term").agg(texts_with(1).alias("toxic"), texts_with(0).alias("clean"))
     tried = stored(counts.where(toxic + clean >= _FEWEST_TEXTS))
     g_value = 2 * (surprise(toxic, clean) + surprise(toxic_total - toxic, clean_total - clean))
-    telling = tried.where((toxic * clean_total > clean * toxic_total) & (g_value > 2 * log(tried.count() + 1)))
+    is_risky = toxic * clean_total >= _LEAST_RISK_RATIO * clean * toxic_total
+    telling = tried.where(is_risky & (g_value > 2 * log(tried.count() + 1)))
     return {row.term for row in telling.orderBy(g_value.desc(), "term").take(max_terms)}
 
 
