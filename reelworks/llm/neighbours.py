@@ -31,7 +31,7 @@ def nearest_neighbours(
 
     All queries walk together. Each starts at random nodes, and at its own vector if that is indexed.
     It holds its ``beam`` nearest nodes and follows their links until none leads nearer. The results of
-    ``recall_sample`` queries are then compared with a scan of all nodes, and the beam is doubled
+    ``recall_sample`` queries are then compared with a scan of all nodes, and the beam grows by half
     until they reach ``min_recall``. The scan only measures, and adds nothing to the result.
 
     Queries that are not ``usable_vectors`` of the graph's length get no rows, and others fewer than
@@ -42,17 +42,18 @@ def nearest_neighbours(
     members = stored(top_k(graph.members, ["node"], ["vec_id"], k + 1).drop("place"))
     truth = stored(_ranked(_scan(graph, bounded_sample(asked, "query_id", recall_sample), k + 1), members, k))
 
-    starts = asked.join(graph.nodes, F.col("query") == F.col("vector")).select("query_id", "node")
+    own_nodes = asked.join(graph.nodes, F.col("query") == F.col("vector"))
+    held = own_nodes.limit(0).selectExpr("query_id", "node", "0D AS distance", "false AS followed")
     width = max(beam, k + 1)
     while True:
         group = graph.random_group("query_id", F.lit(width)) == graph.random_group("node")
-        reached = _walk(graph, asked, starts.union(asked.join(graph.nodes, group).select("query_id", "node")), width)
-        found = stored(_ranked(reached, members, k))
+        held = _walk(graph, asked, own_nodes.union(asked.join(graph.nodes, group)), held, width)
+        found = stored(_ranked(held, members, k))
         if (measured := recall(found, truth)) >= min_recall or width >= graph.size:
             level = logging.INFO if measured >= min_recall else logging.WARNING
             _log.log(level, "recall %.3f with a beam of %d", measured, width)
             return found.withColumn("sample_recall", F.lit(measured))
-        starts, width = reached.select("query_id", "node"), 2 * width
+        width += width // 2
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:
@@ -61,21 +62,25 @@ def recall(found: DataFrame, truth: DataFrame) -> float:
     return truth.join(found, ["query_id", "vec_id"], "semi").count() / wanted if wanted else 1.0
 
 
-def _walk(graph: NeighbourGraph, asked: DataFrame, starts: DataFrame, width: int) -> DataFrame:
-    """Each query's ``width`` nearest nodes, with their ``distance``, once all their links have been followed."""
-    visits, held = starts.groupBy("query_id").agg(F.collect_set("node").alias("nodes")), None
+def _walk(graph: NeighbourGraph, asked: DataFrame, starts: DataFrame, held: DataFrame, width: int) -> DataFrame:
+    """Add nodes to the ``held`` ones until the links of each query's ``width`` nearest have been ``followed``.
+
+    Twice as many are held, so that a wider walk can go on from where this one ends.
+    """
+    onward = starts.select("query_id", F.array("node").alias("neighbours"))
+    unheld = F.array_except(F.flatten(F.collect_list("neighbours")), F.collect_list("node")).alias("nodes")
+    distance = F.arrow_udf(_distances, "double")("query", "vector").alias("distance")
+    in_beam = F.col("place") <= width
     while True:
+        visits = onward.unionByName(held, allowMissingColumns=True).groupBy("query_id").agg(unheld)
         pairs = visits.join(asked, "query_id").select("query_id", "query", F.explode("nodes").alias("node"))
-        distance = F.arrow_udf(_distances, "double")("query", "vector").alias("distance")
-        met = pairs.join(graph.nodes, "node").select("query_id", "node", distance, F.lit(True).alias("is_new"))
-        if held is not None:
-            met = met.union(held.withColumn("is_new", F.lit(False)))
-        held = stored(top_k(met, ["query_id"], ["distance", "node"], width).drop("place"))
-        if held.where("is_new").isEmpty():
-            return held.drop("is_new")
-        onward = held.where("is_new").join(graph.links, "node").select("query_id", "neighbours")
-        unheld = F.array_except(F.flatten(F.collect_list("neighbours")), F.collect_list("node"))
-        visits = onward.unionByName(held, allowMissingColumns=True).groupBy("query_id").agg(unheld.alias("nodes"))
+        met = pairs.join(graph.nodes, "node").select("query_id", "node", distance, F.lit(False).alias("followed"))
+        ranked = stored(top_k(met.unionByName(held), ["query_id"], ["distance", "node"], 2 * width))
+        frontier = ranked.where(in_beam & ~F.col("followed"))
+        held = ranked.withColumn("followed", in_beam | F.col("followed")).drop("place")
+        if frontier.isEmpty():
+            return held
+        onward = frontier.join(graph.links, "node").select("query_id", "neighbours")
 
 
 def _lengths(differences: np.ndarray) -> np.ndarray:
