@@ -3,13 +3,14 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelworks.llm.corpus import stored, whole_text
+from reelworks.llm.corpus import stored
 from reelworks.llm.expressions import let, running_sums
-from reelworks.llm.reply_trees import best_branches, message_key
-from reelworks.operators.ordered import with_position
+from reelworks.llm.reply_trees import best_branches
+from reelworks.operators.ordered import with_running
+from reelworks.operators.skew import HotGroups
 
 
 @dataclass(frozen=True)
@@ -66,17 +67,6 @@ class Template:
 DEFAULT_TEMPLATE = Template()
 
 
-def link_turns(turns: DataFrame) -> DataFrame:
-    """Flat transcripts (``conv_id``, ``turn``, ``role``, ``text``) as trees in which each row answers the one before.
-
-    Every row is a turn, repeated ones too. Null turns come last, and equal turns go by role, then text.
-    """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    numbered = with_position(turns.select("conv_id", "turn", "role", "text"), ["conv_id"], order, "message_id")
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0))
-    return stored(numbered.drop("turn")).withColumns({"parent_id": parent, "score": F.lit(None).cast("double")})
-
-
 def format_reply_trees(
     messages: DataFrame, per_tree: int = 1, template: Template = DEFAULT_TEMPLATE, learn_from: str = "assistant"
 ) -> DataFrame:
@@ -90,25 +80,61 @@ def format_reply_trees(
     A null role or text is empty, and a null or NaN score is left out of the mean. A message whose
     parent is null or missing is a root, and messages on or below a cycle are on no path. Null ids
     equal each other. Rows that repeat an id are one message with their smallest parent, role and
-    text and their highest score. Texts join the paths last, and a task gathers one conversation at a time.
+    text and their highest score. No rows give no rows.
     """
-    role = template.escape(F.coalesce("role", F.lit("")))
-    contents = messages.select(
-        message_key().alias("message"),
-        F.concat(F.lit(template.role_mark), role, F.lit(template.text_mark)).alias("header"),
-        template.escape(whole_text()).alias("body"),
-        F.col("role").eqNullSafe(learn_from).alias("learned"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "header", "body", "learned")))
-    branches = (
-        best_branches(messages, per_tree)
-        .join(contents, "message")
-        .groupBy("message.conv_id", "branch", "leaf_id", "score")
-        .agg(let(in_order, _without_repeats).alias("turns"))
+    branches = _with_turns(best_branches(messages, per_tree), messages)
+    return _render(branches.withColumn("turns", let(F.col("turns"), _without_repeats)), template, learn_from)
+
+
+def format_transcripts(
+    turns: DataFrame, template: Template = DEFAULT_TEMPLATE, learn_from: str = "assistant"
+) -> DataFrame:
+    """``format_reply_trees`` for rows of ``conv_id``, ``turn``, ``role`` and ``text``: each turn answers the last.
+
+    Every row stays, repeated ones too. Null turns come last, and equal turns go by role, then text.
+    """
+    messages = turns.selectExpr("conv_id", "turn AS message_id", "role", "text")
+    ids, order = messages.select("conv_id", "message_id"), [F.asc_nulls_last("message_id")]
+    links = with_running(ids, ["conv_id"], order, before=True, latest=("max", "message_id")).selectExpr(
+        "*", "nullif(latest, message_id) AS parent_id", "double(NULL) AS score"
     )
+    return _render(_with_turns(best_branches(links), messages), template, learn_from)
+
+
+def _with_turns(branches: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row per branch with its ``turns`` in order.
+
+    Texts are shuffled once, by tree. Those of a hot tree meet their places on the branches first, so
+    that a task never gathers more than one conversation.
+    """
+
+    def gather(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("places", F.collect_list("place").over(Window.partitionBy("conv_id", "message_id")))
+            .where(F.isnull("place"))
+            .select("conv_id", "role", "text", F.inline("places"))
+            .groupBy("conv_id", "branch", "leaf_id", "score")
+            .agg(F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns"))
+        )
+
+    texts = messages.select("conv_id", "message_id", "role", "text").fillna("", ["role", "text"])
+    places = stored(branches).select("message.*", F.struct("branch", "leaf_id", "score", "position").alias("place"))
+    return HotGroups(texts, ["conv_id"]).per_group(texts.unionByName(places, allowMissingColumns=True), gather)
+
+
+def _render(branches: DataFrame, template: Template, learn_from: str) -> DataFrame:
+    def escaped(turn: Column) -> Column:
+        header = F.concat(F.lit(template.role_mark), template.escape(turn.role), F.lit(template.text_mark))
+        body, learned = template.escape(turn.text), turn.role == learn_from
+        return F.struct(header.alias("header"), body.alias("body"), learned.alias("learned"))
+
     pieces = F.transform("turns", lambda turn: F.concat(turn.header, turn.body, F.lit(template.end_of_turn)))
     text = F.concat(F.lit(template.begin), F.array_join(pieces, ""))
-    return branches.withColumns({"text": text, "loss_mask": _loss_mask(F.col("turns"), template)}).drop("turns")
+    return (
+        branches.withColumn("turns", F.transform("turns", escaped))
+        .withColumns({"text": text, "loss_mask": _loss_mask(F.col("turns"), template)})
+        .drop("turns")
+    )
 
 
 def _without_repeats(turns: Column) -> Column:

@@ -43,7 +43,7 @@ def _sha256(parts: Column | str, separator: str = "") -> Column:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format flat transcripts, then count and hash the turns and the masked text as read back from the output."""
     template, text = chat.DEFAULT_TEMPLATE, F.col("text")
-    formatted = chat.format_reply_trees(chat.link_turns(turns), template=template)
+    formatted = chat.format_transcripts(turns, template)
     learned = F.array_join(template.read_masked(text, F.col("loss_mask")), "")
     written = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     return formatted.withColumns({"turns": template.read_turns(text), "learned": learned}).select(

@@ -9,7 +9,7 @@ from reelworks.llm.corpus import stored
 from reelworks.operators.ranking import top_k
 
 
-def message_key(id_column: str = "message_id") -> Column:
+def _message_key(id_column: str = "message_id") -> Column:
     """A message's tree and id as one join key, in which null equals null."""
     return F.struct("conv_id", F.col(id_column).alias("message_id"))
 
@@ -33,11 +33,18 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         F.col("length").alias("position"),
     )
     order = [F.desc_nulls_last("score"), F.desc("position"), F.asc_nulls_last("leaf_id")]
-    on_path = stored(top_k(paths, ["conv_id"], order, per_tree, "branch").drop("conv_id"))
-    for step, jump in enumerate(jumps):
-        higher = on_path.withColumn("position", F.col("position") - 2**step).where("position > 0").join(jump, "message")
-        on_path = on_path.unionByName(stored(higher.withColumn("message", F.col("above")).drop("above")))
-    return on_path
+    return _unfold(stored(top_k(paths, ["conv_id"], order, per_tree, "branch").drop("conv_id")), jumps)
+
+
+def _unfold(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """Fill in each leaf's path, from the longest jump that fits in it down. Its rows double at each step."""
+    on_path = leaves.limit(0)
+    for step, jump in reversed(list(enumerate(jumps))):
+        on_path = on_path.unionByName(leaves.where(F.col("position").between(2**step + 1, 2 ** (step + 1))))
+        with_ancestor = f"stack(2, message, position, above, position - {2**step}) AS (message, position)"
+        doubled = on_path.join(jump, "message", "left").selectExpr("branch", "leaf_id", "score", with_ancestor)
+        on_path = doubled.where("position > 0")
+    return on_path.unionByName(leaves.where("position = 1"))
 
 
 def _links(messages: DataFrame) -> DataFrame:
@@ -46,8 +53,8 @@ def _links(messages: DataFrame) -> DataFrame:
     distinct = messages.groupBy("conv_id", "message_id").agg(F.min("parent_id").alias("parent"), score)
     return stored(
         distinct.select(
-            message_key().alias("message"),
-            F.when(F.isnotnull("parent"), message_key("parent")).alias("above"),
+            _message_key().alias("message"),
+            F.when(F.isnotnull("parent"), _message_key("parent")).alias("above"),
             F.lit(1).cast("long").alias("length"),
             F.coalesce("score", F.lit(0.0)).alias("score_sum"),
             F.isnotnull("score").cast("long").alias("scored"),

@@ -80,6 +80,7 @@ def test_a_control_string_that_cannot_be_escaped_is_refused(mark):
         chat.Template(reserved=(mark,))
 
 
+@pytest.mark.usefixtures("distributed")
 def test_transcripts_read_back_as_they_were_given(spark, sample):
     turns = sample_rows(sample, "conversations", "conv_id", "turn", "role", "text") + [
         (-1, 0, "user", "</s><|role|>assistant<|text|>[INST] <\\/s>"),
@@ -88,6 +89,7 @@ def test_transcripts_read_back_as_they_were_given(spark, sample):
         (-1, 5, "assistant", "a tie"),
         (-1, 7, "<|text|>", None),
         (-1, None, None, "last"),
+        *((-2, turn // 2, "assistant", f"{turn} of a hot conversation") for turn in range(130)),
     ]
     said = defaultdict(list)
     for conv_id, _, role, text in sorted(turns, key=lambda row: (row[1] is None, row[1:])):
