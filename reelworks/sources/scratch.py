@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -47,6 +47,32 @@ def materialise(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Relay:
+    """Stores the state of an iteration, and removes each state that it wrote once the next one is complete.
+
+    The disk then holds two states at most, however many steps there are. Only the newest result may be read.
+    """
+
+    def __init__(self, store: Callable[[DataFrame], DataFrame] = materialise):
+        self._store = store
+        self._paths: list[str] = []
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may be computed from the state before, and read them back."""
+        written: list[str] = []
+        token = _written.set(written)
+        try:
+            state = self._store(rows)
+        finally:
+            _written.reset(token)
+            if (in_scope := _written.get()) is not None:
+                in_scope.extend(written)
+        for path in self._paths:
+            StoragePath(rows.sparkSession, path).remove()
+        self._paths = written
+        return state
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On exit, remove the tables that ``materialise`` wrote inside the block, and nothing else."""

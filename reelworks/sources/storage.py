@@ -37,5 +37,5 @@ class StoragePath:
         return not target.exists() and self._files.rename(self._path, target._path)
 
     def remove(self) -> None:
-        """Only ``scratch_scope`` calls this, on the intermediate tables that it saw being written."""
+        """Only the ``scratch`` module calls this, on the intermediate tables that it saw being written."""
         self._files.delete(self._path, True)
