@@ -55,6 +55,11 @@ def is_small(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def few_id_pairs(count: int) -> bool:
+    """Whether so many rows of two longs are within ``MAX_BROADCAST_BYTES``."""
+    return count * (16 + _ROW_OVERHEAD_BYTES) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Stored rows as one side of a join: broadcast if they are measured to be small, and shuffled otherwise."""
     return F.broadcast(rows) if is_small(rows) else rows

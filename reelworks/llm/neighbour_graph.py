@@ -2,8 +2,10 @@
 
 A neighbour's neighbour is likely a neighbour. Each pass joins the vectors to the links that start
 or end at each node, introduces the nodes of such a neighbourhood to each other, and keeps every node's best.
+Descent starts from the leaves of random projection trees, which saves the passes that random links would need.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +15,14 @@ from pyspark.sql import functions as F
 
 from reelworks.llm.batches import flattened, matrix, nested
 from reelworks.llm.corpus import stored
+from reelworks.llm.projections import projection_orders
 from reelworks.operators.ranking import first_per_group, top_k
+from reelworks.sources.scratch import Relay
+
+_log = logging.getLogger(__name__)
+
+_TREES = 8
+_LEAF_NODES_PER_LINK = 64
 
 # A task handles a block of neighbourhoods that hold at most about this many vector components.
 _COMPONENTS_PER_BLOCK = 1 << 24
@@ -49,71 +58,108 @@ def build_graph(embeddings: DataFrame, degree: int = 32, settled: float = 0.05,
 
     ``nodes`` has ``node`` and ``vector``, ``members`` each ``vec_id`` of a ``node``, and ``links`` the
     ``neighbours`` of a ``node``: its ``degree`` nearest, and the nearest ``degree`` of those that chose it.
-    Descent starts from random groups, and ends when a pass changes at most the share ``settled`` of
-    the links. Every pass is stored, so a lost executor costs at most one.
+    Descent ends when a pass changes at most the share ``settled`` of the links. Every pass is stored
+    in place of the one before, so a lost executor costs at most one.
     """
     rows = stored(usable_vectors(embeddings))
     commonest = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     dimensions = commonest.length if commonest else 0
     nodes = stored(rows.where(F.size("vector") == dimensions).groupBy("vector").agg(F.min("vec_id").alias("node")))
     members = stored(rows.join(nodes, "vector").select("node", "vec_id"))
-    links = embeddings.sparkSession.range(0).select(F.inline(F.array().cast(f"array<struct<{_LINKS}>>")))
-    graph = NeighbourGraph(nodes, members, links, nodes.count(), dimensions, degree)
-
-    # Every node starts in two groups, as links would never lead out of a single one.
-    groups = F.array(*(2 * graph.random_group("node", F.lit(deal)) + deal for deal in (0, 1)))
-    neighbourhoods = nodes.select(F.explode(groups).alias("centre"), "node", F.lit(True).alias("fresh"))
+    size = nodes.count()
+
+    leaves = size // (_LEAF_NODES_PER_LINK * degree) + 1
+    orders = stored(projection_orders(nodes, size, min(_TREES, leaves)))
+    components = size * 2 * degree * max(dimensions, 2 * degree)
+    blocks = max(components // _COMPONENTS_PER_BLOCK + 1, 2 * nodes.sparkSession.sparkContext.defaultParallelism)
+    homes = orders.where("tree = 0").select("node", _part_of_order(size, blocks).alias("block"))
+
+    passes, seatings = Relay(stored), Relay(stored)
+    in_leaves = orders.join(nodes, "node").withColumn("leaf", _part_of_order(size, leaves))
+    first_offers = in_leaves.groupBy("tree", "leaf").applyInArrow(lambda leaf: _link_leaf(leaf, degree), _LINKS)
+    links = passes.advance(_best_links(first_offers.withColumn("offered", F.lit(True)), degree, blocks))
     for _ in range(max_passes):
-        links = stored(_improved_links(graph, links, neighbourhoods))
+        neighbourhoods = _neighbourhoods(links, degree, [F.desc("fresh"), F.xxhash64("node", "chooser")])
+        seated = seatings.advance(neighbourhoods.where(F.array_contains("fresh", True)).join(homes, "node"))
+        offers = _offers(nodes, links, seated, degree).withColumn("offered", F.lit(True))
+        pooled = links.withColumn("offered", F.lit(False)).unionByName(offers)
+        links = passes.advance(_best_links(pooled, degree, blocks))
         changed = links.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
-        if changed <= settled * graph.size * degree:
+        _log.info("a pass changed %d of %d links", changed, size * degree)
+        if changed <= settled * size * degree:
             break
-        neighbourhoods = _neighbourhoods(links, degree, [F.desc("fresh"), F.xxhash64("centre", "node")])
-    both_ways = _neighbourhoods(links, degree, ["distance", "node"]).groupBy("centre").agg(F.collect_set("node"))
-    return graph._replace(links=stored(both_ways.toDF("node", "neighbours")))
+    both_ways = _neighbourhoods(links, degree, ["distance", "chooser"])
+    links = passes.advance(both_ways.select("node", F.array_distinct("neighbours").alias("neighbours")))
+    return NeighbourGraph(nodes, members, links, size, dimensions, degree)
+
+
+def _part_of_order(size: int, parts: int) -> Column:
+    """Which of about equally long stretches of an order a ``place`` is in."""
+    return F.call_function("div", F.col("place"), F.lit(size // parts + 1))
 
 
 def _neighbourhoods(links: DataFrame, degree: int, preference: list) -> DataFrame:
-    """Each ``centre`` with every ``node`` that it chose and, to bound a hub, ``degree`` of those that chose it."""
+    """The ``neighbours`` that each ``node`` chose and, to bound a hub, ``degree`` of those that chose it."""
     edges = links.select("node", F.inline(F.arrays_zip("neighbours", "distances", "fresh")))
-    reverse = top_k(edges.toDF("node", "centre", "distance", "fresh"), ["centre"], preference, degree)
-    return edges.toDF("centre", "node", "distance", "fresh").unionByName(reverse.drop("place"))
-
-
-def _improved_links(graph: NeighbourGraph, links: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
-    """One pass. A vector is sent once to each block that needs it, and not once for each of its links."""
-    degree = graph.degree
-    components = graph.size * 2 * degree * max(graph.dimensions, 2 * degree)
-    blocks = F.lit(max(components // _COMPONENTS_PER_BLOCK + 1, 2 * links.sparkSession.sparkContext.defaultParallelism))
-    routes = (
-        neighbourhoods.groupBy("node", F.pmod(F.xxhash64("centre"), blocks).alias("block"))
-        .agg(F.collect_list(F.struct("centre", "fresh")).alias("roles"))
-        .select("node", "block", "roles.centre", "roles.fresh")
+    reverse = top_k(edges.toDF("chooser", "node", "distance", "fresh"), ["node"], preference, degree)
+    lists = reverse.groupBy("node").agg(F.collect_list("chooser"), F.collect_list("fresh"))
+    return links.join(lists.toDF("node", "choosers", "fresh_choices"), "node", "left").select(
+        "node",
+        F.concat("neighbours", F.coalesce("choosers", F.array())).alias("neighbours"),
+        F.concat("fresh", F.coalesce("fresh_choices", F.array())).alias("fresh"),
     )
-    radii = links.select("node", F.get("distances", degree - 1).alias("radius"))
-    sent = routes.join(graph.nodes, "node").join(radii, "node", "left").fillna({"radius": float("inf")})
-    offers = sent.groupBy("block").applyInArrow(lambda block: _introduce(block, degree), _LINKS)
-    pooled = links.withColumn("offered", F.lit(False)).unionByName(offers.withColumn("offered", F.lit(True)))
-    by_owner = pooled.drop("fresh").withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+
+
+def _offers(nodes: DataFrame, links: DataFrame, neighbourhoods: DataFrame, degree: int) -> DataFrame:
+    """Join the vectors to the neighbourhoods, and let their members meet.
+
+    A vector is sent once to each ``block`` that needs it, and not once for each of its links. Since a
+    block's neighbourhoods lie close together, they share many of their vectors.
+    """
+    routes = neighbourhoods.select(F.col("block").alias("to"), F.explode("neighbours").alias("node")).distinct()
+    radii = links.select("node", F.coalesce(F.get("distances", degree - 1), F.lit(float("inf"))).alias("radius"))
+    sent = routes.join(nodes, "node").join(radii, "node")
+    meetings = neighbourhoods.groupBy("block").cogroup(sent.groupBy("to"))
+    return meetings.applyInArrow(lambda lists, vectors: _introduce(lists, vectors, degree), _LINKS)
+
+
+def _best_links(pooled: DataFrame, degree: int, blocks: int) -> DataFrame:
+    by_owner = pooled.drop("fresh").withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)))
     return by_owner.groupBy("block").applyInArrow(lambda block: _merge(block, degree), _LINKS)
 
 
-def _introduce(block: pa.Table, degree: int) -> pa.Table:
+def _link_leaf(leaf: pa.Table, degree: int) -> pa.Table:
+    """Offer each node half of its links from one leaf. Other leaves and the descent bring the rest."""
+    leaf = leaf.sort_by("node")
+    ids, vectors = leaf["node"].to_numpy(), matrix(leaf["vector"])
+    points, wanted = vectors - vectors[0], min((degree + 1) // 2, len(ids) - 1)
+    norms = np.einsum("ij,ij->i", points, points)
+    others, distances = [], []
+    for chunk in np.array_split(np.arange(len(ids)), len(ids) ** 2 // _CELLS_AT_ONCE + 1):
+        # A node's own norm is the same for its whole row, so it is added only to the cells that are kept.
+        partial = -2 * points[chunk] @ points.T
+        partial += norms
+        partial[np.arange(len(chunk)), chunk] = np.inf
+        nearest = np.argpartition(partial, wanted, axis=1)[:, :wanted]
+        others.append(ids[nearest].ravel())
+        distances.append((np.take_along_axis(partial, nearest, 1) + norms[chunk, None]).ravel())
+    owners = np.arange(len(ids)).repeat(wanted)
+    return _link_lists(ids, owners, np.concatenate(others), np.concatenate(distances), np.ones(len(owners), bool))
+
+
+def _introduce(neighbourhoods: pa.Table, nodes: pa.Table, degree: int) -> pa.Table:
     """Offer each node the members of its neighbourhoods that beat its worst link. Old links have met before."""
-    block = block.sort_by("node")
-    ids, vectors, radii = block["node"].to_numpy(), matrix(block["vector"]), block["radius"].to_numpy()
-    members, centres = flattened(block["centre"])
-    order = np.argsort(centres, kind="stable")
-    _, starts, groups = np.unique(centres[order], return_index=True, return_inverse=True)
-    seats = np.arange(len(order)) - starts[groups]
-    seated = np.full((len(starts), seats.max() + 1), -1)
+    nodes = nodes.sort_by("node")
+    ids, vectors, radii = nodes["node"].to_numpy(), matrix(nodes["vector"]), nodes["radius"].to_numpy()
+    groups, neighbours = flattened(neighbourhoods["neighbours"])
+    members, seats = np.searchsorted(ids, neighbours), np.arange(len(groups)) - np.searchsorted(groups, groups)
+    seated = np.full((len(neighbourhoods), seats.max() + 1), -1)
     fresh = np.zeros(seated.shape, bool)
-    seated[groups, seats], fresh[groups, seats] = members[order], flattened(block["fresh"])[1][order]
+    seated[groups, seats], fresh[groups, seats] = members, flattened(neighbourhoods["fresh"])[1]
 
     offers, held = [(members[:0], members[:0], radii[:0])], 0
-    active = np.flatnonzero(fresh.any(axis=1))
-    cells = len(active) * seated.shape[1] * max(seated.shape[1], vectors.shape[1])
-    for chunk in np.array_split(active, cells // _CELLS_AT_ONCE + 1):
+    cells = seated.size * max(seated.shape[1], vectors.shape[1])
+    for chunk in np.array_split(np.arange(len(seated)), cells // _CELLS_AT_ONCE + 1):
         present, new = seated[chunk], fresh[chunk]
         # Measuring from one of the members keeps the products accurate in a tight cluster far from the origin.
         points = vectors[present] - vectors[present[:, :1]]

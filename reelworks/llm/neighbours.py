@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm.batches import matrix
-from reelworks.llm.corpus import bounded_sample, stored
+from reelworks.llm.corpus import bounded_sample, broadcast_if_small, few_id_pairs, stored
 from reelworks.llm.neighbour_graph import NeighbourGraph, usable_vectors
 from reelworks.operators.ranking import top_k
+from reelworks.sources.scratch import Relay
 
 _log = logging.getLogger(__name__)
 
@@ -42,12 +43,13 @@ def nearest_neighbours(
     members = stored(top_k(graph.members, ["node"], ["vec_id"], k + 1).drop("place"))
     truth = stored(_ranked(_scan(graph, bounded_sample(asked, "query_id", recall_sample), k + 1), members, k))
 
+    asked, steps = broadcast_if_small(asked), Relay(stored)
     own_nodes = asked.join(graph.nodes, F.col("query") == F.col("vector"))
     held = own_nodes.limit(0).selectExpr("query_id", "node", "0D AS distance", "false AS followed")
     width = max(beam, k + 1)
     while True:
         group = graph.random_group("query_id", F.lit(width)) == graph.random_group("node")
-        held = _walk(graph, asked, own_nodes.union(asked.join(graph.nodes, group)), held, width)
+        held = _walk(graph, asked, own_nodes.union(asked.join(graph.nodes, group)), held, width, steps)
         found = stored(_ranked(held, members, k))
         if (measured := recall(found, truth)) >= min_recall or width >= graph.size:
             level = logging.INFO if measured >= min_recall else logging.WARNING
@@ -62,25 +64,32 @@ def recall(found: DataFrame, truth: DataFrame) -> float:
     return truth.join(found, ["query_id", "vec_id"], "semi").count() / wanted if wanted else 1.0
 
 
-def _walk(graph: NeighbourGraph, asked: DataFrame, starts: DataFrame, held: DataFrame, width: int) -> DataFrame:
+def _walk(
+    graph: NeighbourGraph, asked: DataFrame, starts: DataFrame, held: DataFrame, width: int, steps: Relay
+) -> DataFrame:
     """Add nodes to the ``held`` ones until the links of each query's ``width`` nearest have been ``followed``.
 
-    Twice as many are held, so that a wider walk can go on from where this one ends.
+    Twice as many are held, so that a wider walk can go on from where this one ends. Most steps serve
+    the last few queries. Their ids are counted and broadcast, so the graph is scanned but not shuffled.
     """
-    onward = starts.select("query_id", F.array("node").alias("neighbours"))
+    onward, few_visits = starts.select("query_id", F.array("node").alias("neighbours")), False
     unheld = F.array_except(F.flatten(F.collect_list("neighbours")), F.collect_list("node")).alias("nodes")
-    distance = F.arrow_udf(_distances, "double")("query", "vector").alias("distance")
+    node, distance = F.explode("nodes").alias("node"), F.arrow_udf(_distances, "double")("query", "vector")
     in_beam = F.col("place") <= width
     while True:
         visits = onward.unionByName(held, allowMissingColumns=True).groupBy("query_id").agg(unheld)
-        pairs = visits.join(asked, "query_id").select("query_id", "query", F.explode("nodes").alias("node"))
-        met = pairs.join(graph.nodes, "node").select("query_id", "node", distance, F.lit(False).alias("followed"))
-        ranked = stored(top_k(met.unionByName(held), ["query_id"], ["distance", "node"], 2 * width))
-        frontier = ranked.where(in_beam & ~F.col("followed"))
+        if few_visits:
+            pairs = graph.nodes.join(F.broadcast(visits.select("query_id", node)), "node").join(asked, "query_id")
+        else:
+            pairs = visits.join(asked, "query_id").select("query_id", "query", node).join(graph.nodes, "node")
+        met = pairs.select("query_id", "node", distance.alias("distance"), F.lit(False).alias("followed"))
+        ranked = steps.advance(top_k(met.unionByName(held), ["query_id"], ["distance", "node"], 2 * width))
+        frontier = ranked.where(in_beam & ~F.col("followed")).select("query_id", "node")
         held = ranked.withColumn("followed", in_beam | F.col("followed")).drop("place")
-        if frontier.isEmpty():
+        if not (unfollowed := frontier.count()):
             return held
-        onward = frontier.join(graph.links, "node").select("query_id", "neighbours")
+        onward = graph.links.join(F.broadcast(frontier) if few_id_pairs(unfollowed) else frontier, "node").drop("node")
+        few_visits = few_id_pairs(unfollowed * 2 * graph.degree)
 
 
 def _lengths(differences: np.ndarray) -> np.ndarray:

@@ -6,7 +6,8 @@ import pytest
 from reelworks.llm import queries
 from reelworks.llm.neighbour_graph import build_graph
 from reelworks.llm.neighbours import nearest_neighbours
-from tests.llm.support import documents, sample_rows
+from reelworks.llm.projections import projection_orders
+from tests.llm.support import documents, frame, sample_rows
 from tests.support import rows
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -43,6 +44,28 @@ def test_descent_finds_the_true_links_and_a_narrow_beam_widens_for_new_queries(s
     assert rows(found, "query_id", "vec_id") == sorted(truth)
 
 
+def test_each_order_numbers_all_nodes_and_keeps_clusters_together(spark):
+    draw = np.random.default_rng(4)
+    points = draw.normal(size=(20, 8)).repeat(30, axis=0) + draw.normal(size=(600, 8)) * 1e-9 + 1000
+    nodes = frame(spark, [*enumerate(points.tolist())], "node long, vector array<double>")
+    orders = np.array(rows(projection_orders(nodes, 600, trees=3), "tree", "place", "node")).reshape(3, 600, 3)
+    for _, places, ids in orders.transpose(0, 2, 1):
+        assert places.tolist() == sorted(ids) == [*range(600)]
+        assert np.count_nonzero(np.diff(ids // 30)) < 60
+
+
+def test_a_third_of_the_vectors_may_be_near_copies(spark):
+    draw = np.random.default_rng(5)
+    points = np.vstack([draw.normal(size=(1200, 8)), 1 + draw.normal(size=(600, 8)) * 1e-5])
+    vectors = dict(enumerate(points.tolist()))
+    embeddings = documents(spark, [*vectors.items()], EMBEDDINGS)
+    graph = build_graph(embeddings, degree=8)
+    assert all(8 <= len(neighbours) <= 16 for _, neighbours in rows(graph.links))
+    found = rows(nearest_neighbours(graph, embeddings.where("vec_id % 100 = 0")), "query_id", "vec_id")
+    truth = {(query, key) for query in range(0, 1800, 100) for _, key in nearest(vectors, query, vectors[query], 10)}
+    assert len(found) == len(truth) and len(truth & set(found)) >= 0.95 * len(truth)
+
+
 def test_copies_tie_by_id_and_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 1.0, 1.0]]
     records = [(key, [1.0, 1.0]) for key in range(100, 400)] + [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [1.0, 3.0])]
