@@ -74,15 +74,16 @@ def _walk(
     """
     onward, few_visits = starts.select("query_id", F.array("node").alias("neighbours")), False
     unheld = F.array_except(F.flatten(F.collect_list("neighbours")), F.collect_list("node")).alias("nodes")
-    node, distance = F.explode("nodes").alias("node"), F.arrow_udf(_distances, "double")("query", "vector")
+    distance = F.arrow_udf(_distances, "double")("query", "vector").alias("distance")
     in_beam = F.col("place") <= width
     while True:
-        visits = onward.unionByName(held, allowMissingColumns=True).groupBy("query_id").agg(unheld)
+        reached = onward.unionByName(held, allowMissingColumns=True).groupBy("query_id").agg(unheld)
+        visits = reached.select("query_id", F.explode("nodes").alias("node"))
         if few_visits:
-            pairs = graph.nodes.join(F.broadcast(visits.select("query_id", node)), "node").join(asked, "query_id")
+            pairs = graph.nodes.join(F.broadcast(visits), "node").join(asked, "query_id")
         else:
-            pairs = visits.join(asked, "query_id").select("query_id", "query", node).join(graph.nodes, "node")
-        met = pairs.select("query_id", "node", distance.alias("distance"), F.lit(False).alias("followed"))
+            pairs = visits.join(asked, "query_id").join(graph.nodes, "node")
+        met = pairs.select("query_id", "node", distance, F.lit(False).alias("followed"))
         ranked = steps.advance(top_k(met.unionByName(held), ["query_id"], ["distance", "node"], 2 * width))
         frontier = ranked.where(in_beam & ~F.col("followed")).select("query_id", "node")
         held = ranked.withColumn("followed", in_beam | F.col("followed")).drop("place")
