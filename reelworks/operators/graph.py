@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelworks.operators.baskets import Baskets, both_ways
 from reelworks.operators.sizing import estimated_bytes
 from reelworks.operators.skew import HotGroups
-from reelworks.sources.scratch import materialise
+from reelworks.sources.scratch import Relay, materialise
 
 _HOPS_PER_MERGE = 4
 _STEPS_PER_CHECK = 6
@@ -23,12 +23,13 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     nearby one with a lower hash, and the hash changes at each step. The graph shrinks by a
     constant factor on average, so even a long chain takes logarithmically few steps.
     """
-    links = materialise(pairs.select("a", "b"))
+    contractions = Relay()
+    links = contractions.advance(pairs.select("a", "b"))
     merges = []
     for step in count():
         merge = materialise(_merge_targets(links, step))
         merges.append(merge)
-        links = materialise(
+        links = contractions.advance(
             links.join(merge.toDF("a", "new_a"), "a")
             .join(merge.toDF("b", "new_b"), "b")
             .where("new_a != new_b")
@@ -81,12 +82,12 @@ def _iterate_scores(network: "Network", damping: float, tolerance: float) -> Dat
     def step(scores: DataFrame) -> DataFrame:
         return network.pass_on(scores).groupBy("item").agg((base + damping * F.sum("amount")).alias("score"))
 
-    scores = network.strengths.select("item", F.lit(1.0).alias("score"))
+    scores, checks = network.strengths.select("item", F.lit(1.0).alias("score")), Relay()
     while True:
         for _ in range(_STEPS_PER_CHECK - 1):
             scores = step(scores)
-        previous = materialise(scores)
-        latest = materialise(step(previous).join(previous.toDF("item", "previous"), "item"))
+        previous = checks.advance(scores)
+        latest = checks.advance(step(previous).join(previous.toDF("item", "previous"), "item"))
         if latest.where(F.abs(F.col("score") - F.col("previous")) > tolerance * base).isEmpty():
             return network.strengths.join(latest.drop("previous"), "item")
         # In a chain or a star, scores swing back and forth and settle slowly. This mean cancels the swing.
