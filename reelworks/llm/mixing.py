@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm.batches import matrix, nested, text_slices
-from reelworks.llm.corpus import join_documents, key_field, keyed_texts, labelled_texts, stored
+from reelworks.llm.corpus import broadcast_if_small, join_documents, key_field, keyed_texts, labelled_texts, stored
 from reelworks.llm.terms import count_terms, find_terms, split_terms
+from reelworks.sources.scratch import Relay
 
 _log = logging.getLogger(__name__)
 
 MAX_DOMAINS = 256
 
-# Without given weights, this many of the largest sources get a target each, and all others share one.
-NAMED_SOURCES = 1000
-
 # Each document counts once among the domains and once among the sources, so any step below 1 converges.
 _STEP = 0.75
 
@@ -103,44 +101,50 @@ def fit_rates(
 
     Rates from 0 to ``max_rate`` minimise the squared gaps between expected tokens and targets, each
     divided by the group's tokens; targets out of reach get the closest fit. A step of projected
-    gradient descent is one sum over all rows, and only a number per group comes back from it. Tasks
-    replay those numbers to get their rows' rates, so no state can be lost. A row is drawn ``rate``
-    times on average, by a hash of its key.
+    gradient descent is one sum over all rows, and leaves a number per group. Those of the sources
+    stay in a table that is joined to the rows, so there may be any number of sources. Tasks replay
+    the numbers to get their rows' rates. A row is drawn ``rate`` times on average, by a hash of its key.
 
-    Null and empty texts have no tokens and do not affect the fit. A null source is one of the unnamed
-    ones. Repeated rows each count, and share a draw. Other columns are ignored, and no rows give no rows.
+    Null and empty texts have no tokens and do not affect the fit. Null counts as one more source.
+    Repeated rows each count, and share a draw. Other columns are ignored, and no rows give no rows.
     """
     if budget <= 0 or max_rate <= 0:
         raise ValueError("the budget and the highest rate must be above 0")
     if unknown := sorted((domain_weights or {}).keys() - set(classifier.domains)):
         raise ValueError(f"the classifier knows no domain {', '.join(unknown)}")
+    for weights in (domain_weights, source_weights):
+        if weights and (min(weights.values()) < 0 or not any(weights.values())):
+            raise ValueError("weights must not be negative, nor all zero")
     rows = stored(domain_posteriors(documents, classifier))
-    sources = list(source_weights) if source_weights else _largest_sources(rows)
-    slot = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    rows = rows.withColumn("source_group", F.coalesce(slot, F.lit(0)) + len(classifier.domains))
-
-    groups = len(classifier.domains) + 1 + len(sources)
-    supply, _ = _Descent(1.0, 1.0, ()).totals(rows, groups)
-    by_domain, by_source = np.split(supply, [len(classifier.domains)])
-    domain_shares = _shares(domain_weights, classifier.domains, by_domain)
-    source_shares = _shares(source_weights, [None, *sources], by_source)
-    targets = budget * by_source.sum() * np.concatenate([domain_shares, source_shares])
-
-    descent = _Descent(min(budget, max_rate), max_rate, ())
+    supply, targets = _domain_targets(rows, classifier.domains, domain_weights, budget)
+    sources = _source_targets(rows, source_weights, budget).withColumn("gradients", F.array().cast("array<double>"))
+
+    descent, relay = _Descent(min(budget, max_rate), max_rate, ()), Relay(stored)
+    gap, is_moving = F.col("expected") - F.col("target"), F.col("moved") > tolerance * budget * F.col("supply")
     for step in range(max_steps):
-        expected, moved = descent.totals(rows, groups)
-        _log.info("after %d steps the largest gap to a target is %.0f tokens", step, np.abs(expected - targets).max())
-        if step and (moved <= tolerance * budget * supply).all():
+        totals = relay.advance(descent.totals(rows, sources, len(supply)))
+        by_domain = F.collect_list(F.when(F.isnotnull("domain"), F.struct("domain", "expected", "moved")))
+        domain_sums, source_gap, sources_move = totals.agg(by_domain, F.max(F.abs(gap)), F.max(is_moving)).first()
+        expected, moved = np.zeros((2, len(supply)))
+        for domain, *sums in domain_sums:
+            expected[domain], moved[domain] = sums
+        largest_gap = max(np.abs(expected - targets).max(), source_gap or 0)
+        _log.info("after %d steps the largest gap to a target is %.0f tokens", step, largest_gap)
+        if step and not sources_move and (moved <= tolerance * budget * supply).all():
+            sources = totals.where(F.isnull("domain"))
             break
         # Rounding hides the order in which the sums were taken, so that every run takes the same steps.
         gradient = np.round((expected - targets) / np.maximum(supply, 1), 9)
         descent = descent._replace(gradients=(*descent.gradients, gradient))
+        source_gradients = F.array_append("gradients", F.round(gap / F.greatest("supply", F.lit(1)), 9))
+        sources = totals.where(F.isnull("domain")).withColumn("gradients", source_gradients)
 
-    def rate(posteriors: pa.Array, source_group: pa.Array) -> pa.Array:
-        return pa.array(descent.replay(matrix(posteriors), source_group.to_numpy())[0])
+    def rate(posteriors: pa.Array, gradients: pa.Array) -> pa.Array:
+        return pa.array(descent.replay(matrix(posteriors), matrix(gradients))[0])
 
     draw = F.pmod(F.xxhash64("document", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
-    return rows.withColumn("rate", F.arrow_udf(rate, "double")("posteriors", "source_group")).select(
+    rated = _with_gradients(rows, sources).withColumn("rate", F.arrow_udf(rate, "double")("posteriors", "gradients"))
+    return rated.select(
         "document",
         "source",
         "tokens",
@@ -158,48 +162,70 @@ def mix(documents: DataFrame, classifier: DomainClassifier, **options) -> DataFr
 
 
 class _Descent(NamedTuple):
-    """The path of the descent: the rate at which all rows start, and each step's gradient by group."""
+    """The path of the descent: the rate at which all rows start, and each step's gradient by domain."""
 
     start: float
     max_rate: float
     gradients: tuple[np.ndarray, ...]
 
-    def replay(self, posteriors: np.ndarray, source_groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows' rates after all steps, and before the last one."""
+    def replay(self, posteriors: np.ndarray, source_gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows' rates after all steps, and before the last one. ``source_gradients`` has a column per step."""
         rates = earlier = np.full(len(posteriors), self.start, np.float64)
-        for gradient in self.gradients:
-            slope = posteriors @ gradient[: posteriors.shape[1]] + gradient[source_groups]
+        for by_domain, of_source in zip(self.gradients, source_gradients.T, strict=True):
+            slope = posteriors @ by_domain + of_source
             rates, earlier = np.clip(rates - _STEP * slope, 0, self.max_rate), rates
         return rates, earlier
 
-    def totals(self, rows: DataFrame, groups: int) -> np.ndarray:
-        """For each domain and source, its expected tokens, and the tokens that the last step moved."""
+    def totals(self, rows: DataFrame, sources: DataFrame, domains: int) -> DataFrame:
+        """The ``sources`` and a row per ``domain``, with ``expected`` tokens and those that the last step ``moved``."""
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((2, groups))
+            columns = ["domain", "source", "expected", "moved"]
             for batch in batches:
-                posteriors, source_groups = matrix(batch["posteriors"]), batch["source_group"].to_numpy()
-                rates, earlier = self.replay(posteriors, source_groups)
-                for total, tokens in zip(sums, batch["tokens"].to_numpy() * [rates, np.abs(rates - earlier)]):
-                    total[: posteriors.shape[1]] += tokens @ posteriors
-                    total += np.bincount(source_groups, tokens, groups)
-            yield pa.record_batch([np.arange(groups), *sums], ["group", "expected", "moved"])
-
-        inputs = rows.select("tokens", "posteriors", "source_group")
-        partial = inputs.mapInArrow(add_up, "group long, expected double, moved double")
-        totals = np.zeros((2, groups))
-        for group, *sums in partial.groupBy("group").sum("expected", "moved").collect():
-            totals[:, group] = sums
-        return totals
-
-
-def _largest_sources(rows: DataFrame) -> list[str]:
-    sizes = rows.where(F.isnotnull("source")).groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    return [row.source for row in sizes.orderBy(F.desc("tokens"), "source").take(NAMED_SOURCES)]
-
-
-def _shares(weights: Mapping[str, float] | None, names: list[str | None], supply: np.ndarray) -> np.ndarray:
-    if weights and (min(weights.values()) < 0 or not any(weights.values())):
-        raise ValueError("weights must not be negative, nor all zero")
-    values = np.array([weights.get(name, 0.0) for name in names]) if weights else np.sqrt(supply)
-    return values / (values.sum() or 1)
+                posteriors = matrix(batch["posteriors"])
+                rates, earlier = self.replay(posteriors, matrix(batch["gradients"]))
+                tokens = batch["tokens"].to_numpy() * [rates, np.abs(rates - earlier)]
+                coded = batch["source"].dictionary_encode(null_encoding="encode")
+                names, by_source = coded.dictionary, [np.bincount(coded.indices.to_numpy(), part) for part in tokens]
+                by_domain = tokens @ posteriors
+                yield pa.record_batch([pa.nulls(len(names), pa.int64()), names, *by_source], columns)
+                yield pa.record_batch([np.arange(domains), pa.nulls(domains, names.type), *by_domain], columns)
+
+        inputs = _with_gradients(rows, sources).select("source", "tokens", "posteriors", "gradients")
+        partial = inputs.mapInArrow(add_up, "domain long, source string, expected double, moved double")
+        carried = ["supply", "target", "gradients"]
+        both = partial.unionByName(sources.select("source", *carried), allowMissingColumns=True)
+        return both.groupBy("domain", "source").agg(
+            *(F.sum(name).alias(name) for name in ("expected", "moved")),
+            *(F.first(name, ignorenulls=True).alias(name) for name in carried),
+        )
+
+
+def _with_gradients(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    paths = broadcast_if_small(sources.select(F.col("source").alias("name"), "gradients"))
+    return rows.join(paths, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+
+
+def _domain_targets(
+    rows: DataFrame, domains: list[str], weights: Mapping[str, float] | None, budget: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that each domain has, and those that it should get."""
+    shares = rows.select("tokens", F.posexplode("posteriors").alias("domain", "share"))
+    supply = np.zeros(len(domains))
+    for domain, tokens in shares.groupBy("domain").agg(F.sum(F.col("tokens") * F.col("share"))).collect():
+        supply[domain] = tokens
+    values = np.array([weights.get(name, 0.0) for name in domains]) if weights else np.sqrt(supply)
+    return supply, budget * supply.sum() * values / (values.sum() or 1)
+
+
+def _source_targets(rows: DataFrame, weights: Mapping[str, float] | None, budget: float) -> DataFrame:
+    """Each ``source`` with the ``supply`` of tokens that it has, and the ``target`` that it should get."""
+    sources = stored(rows.groupBy("source").agg(F.sum("tokens").alias("supply")))
+    weight = F.sqrt("supply")
+    tokens, all_weight = sources.agg(F.sum("supply"), F.sum(weight)).first()
+    if weights:
+        pairs = [(name, float(value)) for name, value in weights.items()]
+        given = rows.sparkSession.createDataFrame(pairs, "name string, weight double")
+        sources = stored(sources.join(given, F.col("source").eqNullSafe(F.col("name")), "left"))
+        weight, all_weight = F.coalesce("weight", F.lit(0.0)), sum(weights.values())
+    return sources.select("source", "supply", (weight * (budget * (tokens or 0) / (all_weight or 1))).alias("target"))

@@ -81,6 +81,23 @@ def test_without_labels_all_texts_share_one_domain_and_are_counted_whole(spark):
     assert rows(fitted, "tokens", "posteriors", "rate") == [(size, [("unknown", 1.0)], 0.5) for size in (2, 800_000)]
 
 
+def test_ten_thousand_equal_sources_all_get_the_same_rate(spark):
+    given = documents(spark, [(number, "salt pan", f"site{number}") for number in range(10_000)], SOURCED)
+    fitted = mixing.fit_rates(given, mixing.train_domain_classifier(given, frame(spark, [], LABELS)))
+    assert Counter(round(row.rate, 3) for row in fitted.collect()) == {0.5: 10_000}
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_each_of_many_sources_and_null_is_mixed_to_the_root_of_its_own_size(spark):
+    sizes = {f"site{number}": 1 + number % 9 for number in range(1500)} | {None: 2, "": 7}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    given = documents(spark, [(doc_id, "salt", source) for doc_id, source in enumerate(sources)], SOURCED)
+    classifier = mixing.train_domain_classifier(given, frame(spark, [], LABELS))
+    totals = expected_tokens(mixing.fit_rates(given, classifier, budget=0.25).collect())
+    scale = 0.25 * len(sources) / sum(map(sqrt, sizes.values()))
+    assert all(totals[source] == pytest.approx(scale * sqrt(size), rel=0.001) for source, size in sizes.items())
+
+
 def test_bad_weights_are_refused(corpus):
     with pytest.raises(ValueError, match="knows no domain"):
         mixing.fit_rates(*corpus, {"chess": 1})
