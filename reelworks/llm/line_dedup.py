@@ -1,11 +1,12 @@
-"""Removing lines that repeat, exactly or within a few edits, anywhere in a corpus.
+"""Removing lines that repeat, exactly, within a few edits or but for one word, anywhere in a corpus.
 
 This is a segment-partition join (Li, Deng, Wang and Feng, 2011) in DataFrame code. A line is indexed
 by one more segment than there may be edits, so a near copy holds one of them unchanged and close to
 its place. Lines travel as hashes, and only those that share a segment are fetched as text.
+A changed word may take any number of edits, so such lines are found by the half that they still share.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelworks.llm.corpus import broadcast_if_small, join_documents, keyed_texts, stored
@@ -16,30 +17,35 @@ from reelworks.operators.graph import connected_components
 LINES_PER_TILE = 1000
 
 
-def repeated_lines(documents: DataFrame, max_edits: int = 2, shortest: int = 12) -> DataFrame:
+def repeated_lines(documents: DataFrame, max_edits: int = 2, shortest: int = 12, fewest_words: int = 10) -> DataFrame:
     """The ``place`` of every line that repeats an earlier one, and the place of the line that is ``kept`` for it.
 
     A place is a ``document`` key and a ``line`` number from 0. Lines of at least ``shortest`` code points
     link within ``max_edits`` edits. Shorter ones link only when equal, since "1 + 2" is no copy of
-    "3 + 4". A class is all that links reach, and keeps its first line by ``doc_id``, null first, and
-    line number. Blank lines take no part.
+    "3 + 4". Unless ``max_edits`` is 0, lines that also have at least ``fewest_words`` words link when
+    one word of any length is changed, added or left out. Words are the runs between ASCII white space.
+    A class is all that links reach, and keeps its first line by ``doc_id``, null first, and line
+    number. Blank lines take no part.
     """
     if not 0 <= max_edits < shortest:
         raise ValueError("max_edits must be at least 0, and below the length of the shortest line that may be edited")
     lines = _lines(documents)
     text = F.col("text")
     probes = F.when(F.length(text) >= shortest, _probe_keys(text, max_edits))
+    halves = F.when((F.length(text) >= shortest) & F.lit(max_edits > 0), _half_keys(text, fewest_words))
     # Two hashes of 64 bits tell apart the lines of any corpus.
     digest = F.xxhash64(text).alias("high"), F.xxhash64(F.lit(1), text).alias("low")
-    occurrences = stored(lines.select("place", *digest, probes.alias("keys")))
+    occurrences = stored(lines.select("place", *digest, probes.alias("keys"), halves.alias("halves")))
+    keys = (F.first(name).alias(name) for name in ("keys", "halves"))
     distinct = stored(
         occurrences.groupBy("high", "low")
-        .agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("keys").alias("keys"))
+        .agg(F.min("place").alias("place"), F.count("*").alias("copies"), *keys)
         .withColumn("id", F.monotonically_increasing_id())
     )
 
-    components = connected_components(_similar_pairs(lines, distinct, max_edits)).selectExpr("node AS id", "component")
-    linked = stored(distinct.join(broadcast_if_small(stored(components)), "id").drop("keys"))
+    links = _similar_pairs(lines, distinct, max_edits).select("a", "b").union(_word_links(lines, distinct))
+    components = connected_components(links).selectExpr("node AS id", "component")
+    linked = stored(distinct.join(broadcast_if_small(stored(components)), "id").drop("keys", "halves"))
     firsts = stored(linked.groupBy("component").agg(F.min("place").alias("kept")))
     near = linked.join(firsts, "component").select("high", "low", "kept")
     exact = distinct.where("copies > 1").selectExpr("high", "low", "place AS kept")
@@ -113,10 +119,7 @@ def _similar_pairs(lines: DataFrame, distinct: DataFrame, max_edits: int) -> Dat
     entries = entries.select("id", "key", (F.col("number") <= max_edits).alias("is_segment"))
     usage = entries.groupBy("key").agg(((F.count("*") > 1) & F.max("is_segment")).alias("is_shared"))
     shared = stored(entries.join(broadcast_if_small(stored(usage.where("is_shared").select("key"))), "key", "semi"))
-
-    ids = broadcast_if_small(stored(shared.select("id").distinct()))
-    places = broadcast_if_small(stored(distinct.join(ids, "id", "semi").select("id", "place")))
-    texts = stored(lines.join(places, "place").select("id", "text").distinct())
+    texts = _texts_of(shared, lines, distinct)
 
     candidates = stored(_candidate_pairs(stored(shared.join(_sketches(texts), "id")), max_edits))
     pairs = candidates.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
@@ -124,6 +127,13 @@ def _similar_pairs(lines: DataFrame, distinct: DataFrame, max_edits: int) -> Dat
     return stored(measured).where(F.col("edits") <= max_edits)
 
 
+def _texts_of(entries: DataFrame, lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The ``id`` and ``text`` of the distinct lines that the entries name."""
+    ids = broadcast_if_small(stored(entries.select("id").distinct()))
+    places = broadcast_if_small(stored(distinct.join(ids, "id", "semi").select("id", "place")))
+    return stored(lines.join(places, "place").select("id", "text").distinct())
+
+
 def _sketches(texts: DataFrame) -> DataFrame:
     """Each line's ``length``, and the parities of its hashed ``letters`` and ``bigrams``. An edit flips 2 and 4."""
     characters = texts.select("id", F.split("text", "").alias("all"))
@@ -156,3 +166,57 @@ def _candidate_pairs(entries: DataFrame, max_edits: int) -> DataFrame:
     plausible = (flipped("bigrams") <= 4 * max_edits) & (flipped("letters") <= 2 * max_edits)
     pairs = probes.join(index, ["key", "length", "tile"]).where(plausible).where("a < b")
     return pairs.selectExpr("a.id AS a", "b.id AS b").distinct()
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+
+
+def _half_keys(text: Column, fewest_words: int) -> Column:
+    """Hashes of the first and last half of the words, with halves as wide as here and as in a line one word shorter."""
+
+    def keys_of(words: Column) -> Column:
+        def keys_in(width: Column) -> Column:
+            starts = (F.lit(1), F.size(words) - width + 1)
+            return F.array(*(F.xxhash64(F.lit(side), F.slice(words, at, width)) for side, at in enumerate(starts)))
+
+        widths = F.array_distinct(F.array(*(F.shiftright(F.size(words) - less, 1) for less in (0, 1))))
+        return F.when(F.size(words) >= fewest_words, F.flatten(F.transform(widths, keys_in)))
+
+    return let(_words(text), keys_of)
+
+
+def _word_links(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Ids ``a`` and ``b`` that connect all distinct lines that are one word apart.
+
+    Lines that read the same around a gap each link to the first of them, so a large group is never paired.
+    """
+    halves = distinct.select("id", F.explode("halves").alias("key"))
+    shared = stored(halves.groupBy("key").count().where("count > 1").select("key"))
+    gaps = stored(_gap_keys(_texts_of(halves.join(broadcast_if_small(shared), "key", "semi"), lines, distinct)))
+    groups = gaps.groupBy("high", "low").agg(F.min("id").alias("a"), F.count("*").alias("size"))
+    linked = gaps.join(broadcast_if_small(stored(groups.where("size > 1"))), ["high", "low"])
+    return stored(linked.where("a != id").selectExpr("a", "id AS b").distinct())
+
+
+def _gap_keys(texts: DataFrame) -> DataFrame:
+    """For each gap of one word or none in a line, the hashes ``high`` and ``low`` of the words before and after it.
+
+    Words before a gap are hashed with their place from the start, and those after it with their place
+    from the end. Running parities of these hashes then give all of a line's keys in one pass.
+    """
+    # An empty word at the end stands for the gap after the last one.
+    padded = texts.select("id", F.array_append(_words(F.col("text")), "").alias("words"))
+    words = padded.select("id", F.size("words").alias("size"), F.posexplode("words").alias("at", "word"))
+    line = Window.partitionBy("id").orderBy("at")
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def hashes(seed: int, name: str) -> list[Column]:
+        left, right = (F.xxhash64(F.lit(seed), at, "word") for at in (F.col("at"), F.col("at") - F.col("size")))
+        before = F.bit_xor(left).over(so_far).bitwiseXOR(left)
+        after = F.bit_xor(right).over(whole).bitwiseXOR(F.bit_xor(right).over(so_far))
+        return [F.xxhash64(before, rest).alias(name) for rest in (after, after.bitwiseXOR(right))]
+
+    gaps = F.array(*(F.struct(*key) for key in zip(hashes(0, "high"), hashes(1, "low"))))
+    return words.select("id", gaps.alias("gaps")).select("id", F.inline("gaps"))

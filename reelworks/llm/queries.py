@@ -151,6 +151,6 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that repeat earlier ones within two edits, and which line stays for each."""
+    """Each document without the lines within two edits or one word of earlier ones, and which line stays for each."""
     cleaned = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cleaned.withColumn("n_removed", _count("removed_lines"))

@@ -61,6 +61,24 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, max_edits):
     assert rows(found, "place.document.doc_id", "place.line", "kept.document.doc_id", "kept.line") == expected
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_long_lines_link_when_one_word_is_changed_added_or_left_out(spark):
+    # Each made-up line is followed by a copy that is corrupted on purpose.
+    draw, near, far = random.Random(12), [], []
+    for size in (10, 11, 12, 60):
+        for at in range(size + 1):
+            for cut, new in ((1, ["x" * draw.randint(3, 80)]), (0, ["added"]), (1, [])):
+                words = prose(draw, size).split()
+                copy = words[:at] + new + words[at + cut :]
+                (near if len(copy) >= 10 else far).append((words, copy))
+        words = prose(draw, size).split()
+        far.append((words, words[:-2] + ["something", "else"]))
+    texts = ["\n".join(map(" ".join, pair)) for pair in near + far]
+    found = line_dedup.repeated_lines(documents(spark, [*enumerate(texts)]))
+    expected = [(doc_id, 1, doc_id, 0) for doc_id in range(len(near))]
+    assert rows(found, "place.document.doc_id", "place.line", "kept.document.doc_id", "kept.line") == expected
+
+
 def test_odd_rows_and_very_long_lines(spark):
     long_line = prose(random.Random(11), 30_000)
     before_and_after = [
