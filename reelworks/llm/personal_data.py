@@ -60,13 +60,16 @@ FORMATS = {
 }
 
 # Seeds of the kind "secret": well-known prefixes of access keys, and the words that introduce a credential.
-_SECRET_FORMAT = r"^(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opsur]_\w{36}|xox[abp]-[\w-]{10,}|sk-[\w-]{20,})$"
-_SECRET_CUE = r"""(?:password|passwd|secret|token|api[ _-]?key)["']? ?[=:] ?["']?$"""
+_SECRET_FORMAT = r"(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opsur]_\w{36}|xox[abp]-[\w-]{10,}|sk-[\w-]{20,})"
+_ASSIGNMENT = r"""[=:] ?["']?"""
+_SECRET_CUE = rf"""(?i:password|passwd|secret|token|api[ _-]?key)["']? ?{_ASSIGNMENT}"""
 
-# What may be an identifier: a token with a digit or an at sign, and any groups of digits that continue it.
+# What may be an identifier: a token that has a digit or an at sign, starts like an access key or follows a cue, and any
+# groups of digits that continue it. The short look back for an assignment spares most tokens the long one for a cue.
 _TOKEN = f"[{_ALNUM}_.%+@/-]"
 _CANDIDATE = (
-    rf"(?<!{_TOKEN})(?=[{ascii_letters}_.%+/-]*+[{digits}@]){_TOKEN}*[{_ALNUM}]"
+    rf"(?<!{_TOKEN})(?=[{ascii_letters}_.%+/-]*+[{digits}@]|{_SECRET_FORMAT}|(?<={_ASSIGNMENT})(?<={_SECRET_CUE}))"
+    rf"{_TOKEN}*[{_ALNUM}]"
     r"(?:(?<=\d)[ ()]{1,2}\d++(?:-\d++)*+)*+"
 )
 _SHORTEST_IDENTIFIER = 6
@@ -90,7 +93,7 @@ def find_personal_data(
     patterns are scored by distinct values. Other columns are ignored, and no rows give no rows.
     """
     text = F.col("text")
-    worth_reading = F.when(text.rlike(f"[{digits}@]"), text).otherwise("")
+    worth_reading = F.when(text.rlike(f"[{digits}@]|{_SECRET_FORMAT}|{_SECRET_CUE}"), text).otherwise("")
     scanned = stored(
         keyed_texts(documents)
         .withColumn("text", worth_reading)
@@ -182,14 +185,14 @@ def _masked(text: Column, spans: Column) -> Column:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """The ``value``, ``start`` and ``end`` of each match, and the unmatched text ``before`` and ``after`` it."""
+    """Each match's ``value``, ``start`` and ``end``, the gaps ``before`` and ``after``, and the ``previous`` one."""
 
     def place(parts: Column) -> Column:
         def match(end: Column, index: Column) -> Column:
             value = parts.found[index]
             before, after = parts.gaps[index].alias("before"), parts.gaps[index + 1].alias("after")
-            start = end - F.length(value)
-            return F.struct(value.alias("value"), start.alias("start"), end.alias("end"), before, after)
+            start, previous = end - F.length(value), F.get(parts.found, index - 1).alias("previous")
+            return F.struct(value.alias("value"), start.alias("start"), end.alias("end"), before, after, previous)
 
         lengths = F.transform(parts.found, lambda value, index: F.length(parts.gaps[index]) + F.length(value))
         return F.transform(running_sums(lengths), match)
@@ -221,7 +224,9 @@ def _mentions(text: Column) -> Column:
         left, right = (F.regexp_extract_all(side, F.lit(r"\p{L}+"), 0) for side in (before, after))
         patterns = let(F.struct(F.reverse(left).alias("left"), right.alias("right")), _patterns)
         kinds = [F.when(form.describes(value), kind) for kind, form in FORMATS.items()]
-        secret = F.when(value.rlike(_SECRET_FORMAT) | before.rlike(_SECRET_CUE), "secret")
+        # The word of a cue may be a candidate itself, as in "secret: password=...".
+        lead = F.lower(F.right(F.concat_ws("", match.previous, match.before), reach))
+        secret = F.when(value.rlike(f"^{_SECRET_FORMAT}$") | lead.rlike(f"{_SECRET_CUE}$"), "secret")
         place = (match[name].alias(name) for name in ("value", "start", "end"))
         return F.struct(*place, patterns.alias("patterns"), F.coalesce(*kinds, secret).alias("seed_kind"))
 

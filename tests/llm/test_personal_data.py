@@ -94,5 +94,23 @@ def test_redaction_merges_overlaps_and_keeps_the_other_columns(spark):
     assert rows(redacted, "doc_id", "text") == [*enumerate(expected)]
 
 
+def test_secrets_without_a_digit_are_found_by_their_cue_or_format(spark):
+    # These credentials are made up for the test.
+    keys = ["AKIA" + "X" * 16, "ghp_" + "x" * 36, "xoxb-" + "x" * 10, "sk-" + "x" * 20]
+    expected = {f"use {key}.": [key] for key in keys} | {
+        "password = correcthorse": ["correcthorse"],
+        '😀 {"API Key": "OpenSesame"} in room 12': ["OpenSesame"],
+        "db1_passwd=swordfish": ["swordfish"],
+        "secret: token=hunter22x": ["hunter22x"],
+        "secret: token=swordfish": ["swordfish"],
+        "the password remains unchanged, note: nothing": [],
+        f"{keys[0]}X": [],
+    }
+    texts = list(expected)
+    found = spans_found(personal_data.find_personal_data(documents(spark, [*enumerate(texts)])))
+    assert {texts[at]: [texts[at][start:end] for _, start, end in spans] for at, spans in found} == expected
+    assert {span[0] for _, spans in found for span in spans} == {"secret"}
+
+
 def test_no_documents_give_no_rows(no_documents):
     assert rows(personal_data.find_personal_data(no_documents)) == []
