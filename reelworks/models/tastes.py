@@ -70,9 +70,9 @@ def learned_recommendations(
     everyone = watched.selectExpr("customer_id", "0 AS shelf").distinct()
     votes, popular = concurrently(
         spark,
-        lambda: neighbour_votes(watched, film_neighbours(watched, films)),
+        lambda: neighbour_votes(watched, film_neighbours(watched, films), NEIGHBOURS),
         lambda: popular_unseen(catalogue, everyone, watched, ["shelf"], k),
     )
     fillers = popular.selectExpr("customer_id", "film_id", "0 AS weight", "popularity")
-    lists = most_voted_unseen(votes.unionByName(fillers), watched, k, tie_breaks=["popularity"])
+    lists = most_voted_unseen(votes.unionByName(fillers), watched, k, NEIGHBOURS, tie_breaks=["popularity"])
     return lists.withColumn("score", F.col("score") * _VOTE_UNIT)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelworks.operators.baskets import Baskets
 from reelworks.operators.graph import connected_components, page_rank
 from reelworks.operators.similarity import similar_sets
+from reelworks.operators.skew import HotGroups
 from reelworks.plans.facts import busy_customers, rented_films
 from reelworks.plans.recommendations import POSITION, best_per_customer, watched_films
 from reelworks.sources.scratch import materialise
@@ -37,17 +38,24 @@ def films_rented_together(spark: SparkSession, source: Source, min_together: int
     )
 
 
-def neighbour_votes(watched: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """For each film that a customer has seen, one vote of some ``weight`` for each of its neighbours."""
-    votes = watched.selectExpr("customer_id", "film_id AS item").join(materialise(neighbours), "item")
+def neighbour_votes(watched: DataFrame, neighbours: DataFrame, votes_per_film: int) -> DataFrame:
+    """For each film that a customer has seen, one vote of some ``weight`` for each of its neighbours.
+
+    ``votes_per_film``, the most neighbours that a film has, only sizes the tasks.
+    """
+    seen = watched.selectExpr("customer_id", "film_id AS item")
+    votes = HotGroups(seen, ["item"], votes_per_film).join(seen, materialise(neighbours))
     return votes.drop("item").withColumnRenamed("neighbour", "film_id")
 
 
-def most_voted_unseen(votes: DataFrame, watched: DataFrame, k: int, tie_breaks: Sequence[str] = ()) -> DataFrame:
+def most_voted_unseen(
+    votes: DataFrame, watched: DataFrame, k: int, votes_per_film: int, tie_breaks: Sequence[str] = ()
+) -> DataFrame:
     """Each customer's list of the ``k`` unseen films with the highest sum of votes as ``score``.
 
     Ties go to the higher value in the votes' ``tie_breaks`` columns, and then to the lower id. Seen
     films join the votes with a marker, so one shuffle sums the votes, rules those out and cuts the lists.
+    It has as many tasks as ``votes_per_film`` for each seen film call for.
     """
     vetoes = watched.selectExpr("customer_id", "film_id", "true AS seen")
 
@@ -57,7 +65,8 @@ def most_voted_unseen(votes: DataFrame, watched: DataFrame, k: int, tie_breaks:
         )
         return best_per_customer(tally.where("seen IS NULL"), [*map(F.desc, ("score", *tie_breaks)), "film_id"], k)
 
-    lists = busy_customers(watched).per_group(votes.unionByName(vetoes, allowMissingColumns=True), count)
+    busy = busy_customers(watched, votes_per_film + 1)
+    lists = busy.per_group(votes.unionByName(vetoes, allowMissingColumns=True), count)
     return lists.select(*POSITION, "film_id", "score")
 
 
@@ -68,7 +77,8 @@ def corental_recommendations(spark: SparkSession, source: Source, k: int = 10, n
     """
     tables = open_tables(spark, source)
     watched = materialise(watched_films(spark, tables))
-    return most_voted_unseen(neighbour_votes(watched, checkouts(tables).neighbours(neighbours)), watched, k)
+    votes = neighbour_votes(watched, checkouts(tables).neighbours(neighbours), neighbours)
+    return most_voted_unseen(votes, watched, k, neighbours)
 
 
 def film_centrality(spark: SparkSession, source: Source, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:

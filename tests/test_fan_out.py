@@ -5,8 +5,11 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
-from reelworks.plans import habits
+from reelworks.operators import skew
+from reelworks.plans import corentals, habits
+from reelworks.plans.corentals_sql import CORENTAL_RECOMMENDATIONS
 from reelworks.plans.habits_sql import FAVOURITE_ACTORS
 from tests.support import assert_matches_sql, shuffled_rows, table, write_tables
 
@@ -58,3 +61,12 @@ def test_favourite_actors_are_found_without_a_shuffled_row_per_appearance(spark,
     result, shuffled = run_counting_shuffles(lambda: habits.favourite_actors(spark, large_casts))
     assert shuffled < APPEARANCES / 4
     assert_matches_sql(result, FAVOURITE_ACTORS, large_casts)
+
+
+@pytest.mark.usefixtures("distributed")
+def test_more_votes_are_counted_in_more_tasks(spark, large_casts, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 5000)
+    result = corentals.corental_recommendations(spark, large_casts)
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"].unique()
+    assert len(tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_matches_sql(result, CORENTAL_RECOMMENDATIONS, large_casts)
