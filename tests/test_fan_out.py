@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from reelworks import Tables
 from reelworks.operators import skew
-from reelworks.plans import corentals, habits
+from reelworks.plans import corentals, facts, habits, lifecycle, tiers
 from reelworks.plans.corentals_sql import CORENTAL_RECOMMENDATIONS
 from reelworks.plans.habits_sql import FAVOURITE_ACTORS
-from tests.support import assert_matches_sql, shuffled_rows, table, write_tables
+from tests.support import assert_matches_sql, rows, settings, shuffled_rows, table, write_tables
 
 CUSTOMERS, FILMS_EACH, FILMS, CAST, ACTORS = 100, 100, 211, 40, 2000
 RENTALS = CUSTOMERS * FILMS_EACH
@@ -70,3 +71,28 @@ def test_more_votes_are_counted_in_more_tasks(spark, large_casts, monkeypatch):
     tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"].unique()
     assert len(tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert_matches_sql(result, CORENTAL_RECOMMENDATIONS, large_casts)
+
+
+def test_only_rentals_at_the_ends_of_a_history_are_joined_for_their_titles(spark, large_casts, monkeypatch):
+    joined = []
+
+    def watched(rentals: DataFrame, key_dates: DataFrame) -> DataFrame:
+        joined.append(rentals.count())
+        return habits.first_and_last_checkouts(rentals, key_dates)
+
+    monkeypatch.setattr(lifecycle, "first_and_last_checkouts", watched)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        lifecycle.customer_profiles(Tables(spark, large_casts))
+    assert 8 * CUSTOMERS <= sum(joined) < RENTALS / 5
+
+
+def test_an_ordinary_history_is_aggregated_once_and_agrees_with_the_one_by_days(spark):
+    rentals = spark.range(0, 600, 1, 2).selectExpr(
+        "nullif(id % 7, 0) AS customer_id",
+        "if(id % 11 = 0 OR id % 7 = 1, NULL, TIMESTAMP_NTZ '2005-01-01' + make_dt_interval(0, int(id div 20) * 37))"
+        " AS rental_date",
+        "CAST(nullif(id % 5, 0) AS decimal(15,2)) AS revenue",
+    )
+    histories = tiers.histories(rentals, facts.busy_customers(rentals))
+    assert histories._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+    assert rows(histories) == rows(tiers.rental_history(rentals))
