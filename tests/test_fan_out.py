@@ -12,6 +12,7 @@ from reelworks.operators import skew
 from reelworks.plans import corentals, facts, habits, lifecycle, tiers
 from reelworks.plans.corentals_sql import CORENTAL_RECOMMENDATIONS
 from reelworks.plans.habits_sql import FAVOURITE_ACTORS
+from reelworks.plans.lifecycle_sql import CUSTOMER_LIFECYCLE
 from tests.support import assert_matches_sql, rows, settings, shuffled_rows, table, write_tables
 
 CUSTOMERS, FILMS_EACH, FILMS, CAST, ACTORS = 100, 100, 211, 40, 2000
@@ -96,3 +97,9 @@ def test_an_ordinary_history_is_aggregated_once_and_agrees_with_the_one_by_days(
     histories = tiers.histories(rentals, facts.busy_customers(rentals))
     assert histories._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
     assert rows(histories) == rows(tiers.rental_history(rentals))
+
+
+def test_profiles_are_built_without_a_shuffled_row_per_appearance(spark, large_casts):
+    result, shuffled = run_counting_shuffles(lambda: lifecycle.customer_lifecycle(spark, large_casts))
+    assert shuffled < APPEARANCES / 4
+    assert_matches_sql(result, CUSTOMER_LIFECYCLE, large_casts)
