@@ -103,3 +103,10 @@ def test_profiles_are_built_without_a_shuffled_row_per_appearance(spark, large_c
     result, shuffled = run_counting_shuffles(lambda: lifecycle.customer_lifecycle(spark, large_casts))
     assert shuffled < APPEARANCES / 4
     assert_matches_sql(result, CUSTOMER_LIFECYCLE, large_casts)
+
+
+def test_profiles_are_refreshed_without_a_shuffled_row_per_appearance(spark, large_casts, target):
+    lifecycle.refresh_lifecycle(spark, Tables(spark, large_casts).rented_before("2005-01-10"), target)
+    result, shuffled = run_counting_shuffles(lambda: lifecycle.refresh_lifecycle(spark, large_casts, target))
+    assert shuffled < APPEARANCES / 4
+    assert rows(result) == rows(lifecycle.rebuild_lifecycle(spark, large_casts))
