@@ -110,3 +110,10 @@ def test_profiles_are_refreshed_without_a_shuffled_row_per_appearance(spark, lar
     result, shuffled = run_counting_shuffles(lambda: lifecycle.refresh_lifecycle(spark, large_casts, target))
     assert shuffled < APPEARANCES / 4
     assert rows(result) == rows(lifecycle.rebuild_lifecycle(spark, large_casts))
+
+
+def test_drift_is_found_without_a_shuffled_row_per_appearance(spark, large_casts, target):
+    lifecycle.refresh_lifecycle(spark, Tables(spark, large_casts).rented_before("2005-01-10"), target)
+    result, shuffled = run_counting_shuffles(lambda: lifecycle.lifecycle_drift(spark, large_casts, target))
+    assert shuffled < APPEARANCES / 4
+    assert ["last_rental_datetime" in stale for (stale,) in rows(result, "stale_columns")] == [True] * CUSTOMERS
