@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from reelworks.concurrency import concurrently
 from reelworks.functions.temporal import Moment
-from reelworks.operators.baskets import both_ways
 from reelworks.operators.ordered import with_position
 from reelworks.operators.ranking import top_k
+from reelworks.operators.skew import HotGroups
 from reelworks.plans.corentals import most_voted_unseen, neighbour_votes
 from reelworks.plans.facts import rented_films
 from reelworks.plans.recommendations import popular_unseen
@@ -23,6 +23,9 @@ from reelworks.sources.tables import Source, open_tables
 CLOSE_WITHIN = 8
 NEIGHBOURS = 10
 
+# A history is read in stretches of this many films, so that a long one spreads over many tasks.
+_STRETCH = 128
+
 # Imagined renters added to each film, so that a film with few real ones has a weak vote.
 _SHRINKAGE = 10
 
@@ -30,20 +33,48 @@ _SHRINKAGE = 10
 _VOTE_UNIT = 1e-9
 
 
-def film_neighbours(watched: DataFrame, films: DataFrame) -> DataFrame:
-    """The model: each ``item``'s closest films, with the chance of each as ``weight``. Ties go to the more rented."""
-    history = materialise(with_position(watched, ["customer_id"], ["first_rented", "film_id"], "position"))
-    following = F.explode(F.sequence(F.col("position") + 1, F.col("position") + CLOSE_WITHIN))
-    close = (
-        history.select("customer_id", F.col("film_id").alias("earlier"), following.alias("position"))
-        .join(history, ["customer_id", "position"])
-        .groupBy(F.least("earlier", "film_id").alias("a"), F.greatest("earlier", "film_id").alias("b"))
-        .agg(F.count("*").alias("together"))
+def _close_films(watched: DataFrame, films: DataFrame, hits: HotGroups) -> DataFrame:
+    """Each film of each history with its ``popularity``, and the ``ids`` and ``popularities`` of those close to it."""
+    stretches = f"sequence((position - {CLOSE_WITHIN}) div {_STRETCH}, (position + {CLOSE_WITHIN}) div {_STRETCH})"
+    history = (
+        with_position(watched, ["customer_id"], ["first_rented", "film_id"], "position")
+        .join(films, "film_id", "left")
+        .selectExpr("customer_id", "position", "film_id", "popularity", f"explode({stretches}) AS stretch")
+    )
+    before, after = f"greatest(i - {CLOSE_WITHIN}, 0) + 1, least(i, {CLOSE_WITHIN})", f"i + 2, {CLOSE_WITHIN}"
+    close = (f"concat(slice({name}, {before}), slice({name}, {after})) AS {name}" for name in ("ids", "popularities"))
+    return (
+        hits.gather(history, ["customer_id", "stretch"])
+        .groupBy("customer_id", "stretch")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "film_id", "popularity"))).alias("run"))
+        .selectExpr("stretch", "run[0].position AS start", "run.film_id AS ids", "run.popularity AS popularities")
+        .selectExpr("*", "posexplode_outer(ids) AS (i, film_id)")
+        .where(f"(start + i) div {_STRETCH} = stretch AND film_id IS NOT NULL")
+        .selectExpr("film_id", "popularities[i] AS popularity", *close)
     )
-    links = both_ways(close).join(films.selectExpr("film_id AS b", "popularity"), "b")
+
+
+def film_neighbours(watched: DataFrame, films: DataFrame) -> DataFrame:
+    """The model: each ``item``'s closest films, with the chance of each as ``weight``. Ties go to the more rented.
+
+    Close films travel as lists, and become pairs in the task that counts and cuts them.
+    """
+
+    def closest(lists: DataFrame) -> DataFrame:
+        # A film that is close to a copy without a film id is linked to itself, both ways.
+        links = (
+            lists.selectExpr("film_id", "popularity", "inline(arrays_zip(ids, popularities)) AS (other, rented)")
+            .selectExpr("film_id AS a", "coalesce(other, film_id) AS b", "coalesce(rented, popularity) AS popularity")
+            .groupBy("a", "b", "popularity")
+            .agg(F.count("*").alias("together"))
+            .withColumn("b", F.expr("explode(if(a = b, array(a, b), array(b)))"))
+        )
+        return top_k(links, ["a"], [F.desc("together"), F.desc("popularity"), "b"], NEIGHBOURS)
+
+    hits = HotGroups(watched, ["film_id"], 2 * CLOSE_WITHIN)
     chance = F.col("together") / (F.col("renters") + _SHRINKAGE)
     return (
-        top_k(links, ["a"], [F.desc("together"), F.desc("popularity"), "b"], NEIGHBOURS)
+        hits.per_group(_close_films(watched, films, hits), closest)
         .join(films.selectExpr("film_id AS a", "renters"), "a")
         .select("a", "b", F.ceil(chance / _VOTE_UNIT), "popularity")
         .toDF("item", "neighbour", "weight", "popularity")

@@ -1,5 +1,6 @@
 """Jobs in which every rental stands for many actors, votes or links must not shuffle or hold them all at once."""
 
+from collections import Counter
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelworks import Tables
+from reelworks.models import tastes
 from reelworks.operators import skew
 from reelworks.plans import corentals, facts, habits, lifecycle, tiers
 from reelworks.plans.corentals_sql import CORENTAL_RECOMMENDATIONS
@@ -117,3 +119,28 @@ def test_drift_is_found_without_a_shuffled_row_per_appearance(spark, large_casts
     result, shuffled = run_counting_shuffles(lambda: lifecycle.lifecycle_drift(spark, large_casts, target))
     assert shuffled < APPEARANCES / 4
     assert ["last_rental_datetime" in stale for (stale,) in rows(result, "stale_columns")] == [True] * CUSTOMERS
+
+
+def test_close_films_are_counted_exactly_without_a_shuffled_row_per_pair(spark):
+    histories = [[(customer * 5 + turn * (customer % 4 + 1)) % 401 for turn in range(300)] for customer in range(30)]
+    renters = Counter(film for history in histories for film in history)
+    close = {film: Counter() for film in renters}
+    for history in histories:
+        for turn, film in enumerate(history):
+            for other in history[turn + 1 : turn + 1 + tastes.CLOSE_WITHIN]:
+                close[film][other] += 1
+                close[other][film] += 1
+    expected = [
+        (film, other, renters[other])
+        for film, counts in close.items()
+        for *_, other in sorted((-count, -renters[other], other) for other, count in counts.items())[:10]
+    ]
+
+    seen = [(customer, turn, film) for customer, history in enumerate(histories) for turn, film in enumerate(history)]
+    watched = spark.createDataFrame(seen, "customer_id long, first_rented long, film_id long")
+    films = spark.createDataFrame([*renters.items()], "film_id long, renters long")
+    films = films.withColumn("popularity", F.col("renters"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        model, shuffled = run_counting_shuffles(lambda: tastes.film_neighbours(watched, films))
+    assert rows(model, "item", "neighbour", "popularity") == sorted(expected)
+    assert shuffled < 6 * len(seen)
