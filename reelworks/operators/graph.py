@@ -13,7 +13,7 @@ from reelworks.sources.scratch import Relay, materialise
 
 _HOPS_PER_MERGE = 4
 _STEPS_PER_CHECK = 6
-_LINK_BYTES_PER_TASK = 1 << 20
+_LEAST_LINK_BYTES_PER_TASK, _MOST_LINK_BYTES_PER_TASK = 1 << 20, 32 << 20
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -102,6 +102,7 @@ class Network:
 
     The links are shuffled once and cached by item until ``close``, so that a step moves only scores.
     A lost part of the cache is rebuilt from the stored links. Those of hot items stay spread out.
+    The cache has few, large parts, because a task sums what it sends to each item before the shuffle.
     """
 
     def __init__(self, baskets: Baskets):
@@ -115,9 +116,9 @@ class Network:
         links = self._with_share(links)
         self._hot = HotGroups(links, ["item"])
         self._hot_links, ordinary = links.where(self._hot.contains_row), links.where(~self._hot.contains_row)
-        partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(partitions, estimated_bytes(links) // _LINK_BYTES_PER_TASK + 2)
-        self._links = ordinary.repartition(partitions, "item").sortWithinPartitions("item").persist()
+        size, cores = estimated_bytes(links), links.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(min(cores, size // _LEAST_LINK_BYTES_PER_TASK + 2), size // _MOST_LINK_BYTES_PER_TASK + 1)
+        self._links = ordinary.repartition(self._tasks, "item").sortWithinPartitions("item").persist()
         # The planner relies on a cache's partitioning only once the cache is filled.
         self._links.count()
         self._members = None if baskets.wide is None else self._with_share(members.withColumn("weight", F.lit(1)))
@@ -133,7 +134,8 @@ class Network:
         """Divide each item's ``score`` among its links, giving rows of the receiving ``item`` and an ``amount``."""
         if self._hot or self._members is not None:
             scores = materialise(scores)
-        sent = self._links.join(scores, "item")
+        # Scores that came in more partitions than the links have would make Spark move the links to them.
+        sent = self._links.join(scores.repartition(self._tasks, "item"), "item")
         if self._hot:
             # There are fewer hot items than shuffle partitions.
             sent = sent.unionByName(self._hot_links.join(F.broadcast(scores.where(self._hot.contains_row)), "item"))

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable
+from contextlib import closing
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from reelworks import Tables
 from reelworks.models import tastes
 from reelworks.operators import skew
+from reelworks.operators.baskets import Baskets
+from reelworks.operators.graph import Network
 from reelworks.plans import corentals, facts, habits, lifecycle, tiers
 from reelworks.plans.corentals_sql import CORENTAL_RECOMMENDATIONS
 from reelworks.plans.habits_sql import FAVOURITE_ACTORS
@@ -144,3 +147,14 @@ def test_close_films_are_counted_exactly_without_a_shuffled_row_per_pair(spark):
         model, shuffled = run_counting_shuffles(lambda: tastes.film_neighbours(watched, films))
     assert rows(model, "item", "neighbour", "popularity") == sorted(expected)
     assert shuffled < 6 * len(seen)
+
+
+def test_links_stay_in_place_when_the_scores_come_in_more_partitions(spark):
+    items = spark.range(30_000).selectExpr("id div 6 AS number", "pmod(hash(id), 500) AS item")
+    baskets = Baskets(items, ["number"], "item")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), closing(Network(baskets)) as network:
+        scores = network.strengths.selectExpr("item", "1.0 AS score")
+        for _ in range(3):
+            scores = network.pass_on(scores).groupBy("item").agg(F.sum("amount").alias("score"))
+        assert sum(score for _, score in scores.collect()) == pytest.approx(500)
+        assert shuffled_rows(scores) < 10_000
