@@ -14,10 +14,11 @@ from reelworks.models import tastes
 from reelworks.operators import skew
 from reelworks.operators.baskets import Baskets
 from reelworks.operators.graph import Network
-from reelworks.plans import corentals, facts, habits, lifecycle, tiers
+from reelworks.plans import corentals, facts, habits, lifecycle, recommendations, tiers
 from reelworks.plans.corentals_sql import CORENTAL_RECOMMENDATIONS
 from reelworks.plans.habits_sql import FAVOURITE_ACTORS
 from reelworks.plans.lifecycle_sql import CUSTOMER_LIFECYCLE
+from reelworks.plans.recommendations_sql import ACTOR_BASED_RECOMMENDATIONS
 from tests.support import assert_matches_sql, rows, settings, shuffled_rows, table, write_tables
 
 CUSTOMERS, FILMS_EACH, FILMS, CAST, ACTORS = 100, 100, 211, 40, 2000
@@ -158,3 +159,11 @@ def test_links_stay_in_place_when_the_scores_come_in_more_partitions(spark):
             scores = network.pass_on(scores).groupBy("item").agg(F.sum("amount").alias("score"))
         assert sum(score for _, score in scores.collect()) == pytest.approx(500)
         assert shuffled_rows(scores) < 10_000
+
+
+def test_films_of_favourite_actors_are_found_without_a_shuffled_row_per_appearance(spark, large_casts):
+    job = recommendations.actor_based_recommendations
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        result, shuffled = run_counting_shuffles(lambda: job(spark, large_casts))
+    assert shuffled < APPEARANCES / 4
+    assert_matches_sql(result, ACTOR_BASED_RECOMMENDATIONS, large_casts)
