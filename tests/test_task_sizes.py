@@ -12,7 +12,7 @@ from reelworks import Tables
 from reelworks.operators import sizing, skew
 from reelworks.operators.joins import prefilter
 from reelworks.plans import facts, lifecycle
-from reelworks.plans.lifecycle_sql import CUSTOMER_LIFECYCLE
+from reelworks.plans.lifecycle_sql import CUSTOMER_LIFECYCLE, CUSTOMER_PROFILES
 from tests.support import assert_matches_sql, physical_plan, rows, settings, table, write_tables
 
 CUSTOMERS, RENTALS, FILMS, ROWS_PER_TASK = 2500, 6000, 50, 1000
@@ -111,3 +111,12 @@ def test_profiles_are_built_in_tasks_of_bounded_size(spark, chain):
         result = lifecycle.customer_lifecycle(spark, chain)
     assert max(loads) <= ROWS_PER_TASK
     assert_matches_sql(result, CUSTOMER_LIFECYCLE, chain)
+
+
+@pytest.mark.usefixtures("few_partitions")
+def test_profiles_are_refreshed_in_tasks_of_bounded_size(spark, chain, target):
+    lifecycle.refresh_lifecycle(spark, Tables(spark, chain).rented_before("2005-08-20"), target)
+    with rows_per_task() as loads:
+        result = lifecycle.refresh_lifecycle(spark, chain, target)
+    assert max(loads) <= ROWS_PER_TASK
+    assert_matches_sql(result, CUSTOMER_PROFILES, chain)
