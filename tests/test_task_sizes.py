@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from reelworks import Tables
+from reelworks import Tables, publishing
 from reelworks.operators import sizing, skew
 from reelworks.operators.joins import prefilter
 from reelworks.plans import facts, lifecycle
 from reelworks.plans.lifecycle_sql import CUSTOMER_LIFECYCLE, CUSTOMER_PROFILES
-from tests.support import assert_matches_sql, physical_plan, rows, settings, table, write_tables
+from reelworks.plans.tiers_sql import LIFETIME_REVENUE
+from reelworks.sources.scratch import materialise
+from tests.support import assert_matches_sql, physical_plan, rows, run_sql, settings, table, write_tables
 
 CUSTOMERS, RENTALS, FILMS, ROWS_PER_TASK = 2500, 6000, 50, 1000
 
@@ -120,3 +122,13 @@ def test_profiles_are_refreshed_in_tasks_of_bounded_size(spark, chain, target):
         result = lifecycle.refresh_lifecycle(spark, chain, target)
     assert max(loads) <= ROWS_PER_TASK
     assert_matches_sql(result, CUSTOMER_PROFILES, chain)
+
+
+@pytest.mark.usefixtures("few_partitions")
+def test_drift_is_found_in_tasks_of_bounded_size(spark, chain, target):
+    with publishing(spark, target) as update:
+        lifecycle.start_profiles(update, Tables(spark, chain), lifecycle.INCREMENTAL_TABLE)
+    with rows_per_task() as loads:
+        result = materialise(lifecycle.lifecycle_drift(spark, chain, target))
+    assert max(loads) <= ROWS_PER_TASK
+    assert rows(result, "customer_id", "current_revenue") == rows(run_sql(LIFETIME_REVENUE, chain))
