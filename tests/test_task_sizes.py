@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelworks import Tables, publishing
-from reelworks.operators import sizing, skew
+from reelworks.operators import joins, sizing, skew
 from reelworks.operators.joins import prefilter
 from reelworks.plans import facts, lifecycle
 from reelworks.plans.lifecycle_sql import CUSTOMER_LIFECYCLE, CUSTOMER_PROFILES
@@ -132,3 +132,30 @@ def test_drift_is_found_in_tasks_of_bounded_size(spark, chain, target):
         result = materialise(lifecycle.lifecycle_drift(spark, chain, target))
     assert max(loads) <= ROWS_PER_TASK
     assert rows(result, "customer_id", "current_revenue") == rows(run_sql(LIFETIME_REVENUE, chain))
+
+
+@pytest.mark.usefixtures("few_partitions")
+def test_drift_has_its_own_bounded_tasks_when_most_stored_customers_are_gone(spark, chain, make, target):
+    with publishing(spark, target) as update:
+        lifecycle.start_profiles(update, Tables(spark, chain), lifecycle.INCREMENTAL_TABLE)
+    drift = lifecycle.lifecycle_drift(spark, make(store_customer=[{}]), target)
+    with rows_per_task() as loads:
+        result = materialise(drift)
+    assert max(loads) <= ROWS_PER_TASK
+    assert "Aggregate" not in physical_plan(drift)
+    assert rows(result) == [(customer, "customer_id", None, None) for customer in range(2, CUSTOMERS + 1)]
+
+
+@pytest.mark.usefixtures("few_partitions")
+def test_pending_changes_are_applied_in_tasks_of_bounded_size_even_to_null_keys(spark, target, monkeypatch):
+    monkeypatch.setattr(joins, "STORED_BYTES_PER_TASK", 4 * ROWS_PER_TASK)
+    stock = spark.range(0, 6000, 1, 2).selectExpr("nullif(id % 3, 0) AS shelf", "nullif(id div 3, 0) AS slot", "id")
+    with publishing(spark, target) as update:
+        update.replace("stock", stock, ["shelf", "slot"])
+        update.upsert("stock", stock.where("id < 3000").withColumn("id", -F.col("id")), remove=F.col("id") % 2 == 0)
+    with rows_per_task() as loads:
+        result = materialise(update.read("stock"))
+    assert max(loads) <= ROWS_PER_TASK
+    assert len(loads) == 2
+    expected = stock.where("id >= 3000 OR id % 2 = 1").withColumn("id", F.expr("if(id < 3000, -id, id)"))
+    assert rows(result) == rows(expected)
